@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
+def as_column(column: ColumnOrName) -> Column:
+    """The column itself, or the column of that name."""
+    return F.col(column) if isinstance(column, str) else column
+
+
 def all_present(columns: Iterable[ColumnOrName]) -> Column:
     """True if none of the columns is null."""
     return reduce(and_, map(F.isnotnull, columns))

@@ -11,18 +11,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tidyreel.functions.logic import ColumnOrName
-from tidyreel.functions.text import matching
+from tidyreel.functions.text import matches, matching
 
 MAX_INT = 2**31 - 1
 
-_DATE_PARTS = {"yyyy": "(?<y>(?!0000)[0-9]{4})", "MM": "(?<m>[0-9]{2})", "dd": "(?<d>[0-9]{2})"}
+_DATE_PARTS = {"yyyy": "(?!0000)[0-9]{4}", "MM": "[0-9]{2}", "dd": "[0-9]{2}"}
 
 
 def parse_int(text: ColumnOrName, lowest: int = 0, highest: int = MAX_INT) -> Column:
     """Read unsigned digits as an integer from ``lowest`` to ``highest``."""
-    number = matching(F.trim(text), "[0-9]+").try_cast("int")
-    if (lowest, highest) == (0, MAX_INT):
-        return number
+    number = matching(text, " *[0-9]+ *").try_cast("int")
     return F.when(number.between(lowest, highest), number)
 
 
@@ -37,5 +35,6 @@ def parse_date(text: ColumnOrName, layouts: Sequence[str]) -> Column:
     iso_dates = []
     for layout in layouts:
         pattern = re.sub("yyyy|MM|dd", lambda part: _DATE_PARTS[part[0]], re.escape(layout))
-        iso_dates.append(F.regexp_replace(matching(trimmed, pattern), pattern, "${y}-${m}-${d}"))
+        parts = [trimmed.substr(layout.index(part) + 1, len(part)) for part in _DATE_PARTS]
+        iso_dates.append(F.when(matches(trimmed, pattern), F.concat_ws("-", *parts)))
     return F.coalesce(*iso_dates).try_cast("date")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidyreel.functions.logic import ColumnOrName
+from tidyreel.functions.logic import ColumnOrName, as_column
 
 WORD_CHARACTERS = r"\p{L}\p{N}"
 
@@ -34,10 +34,13 @@ def title_case(text: ColumnOrName) -> Column:
         F.lit(rf"(?:\A|[{WORD_CHARACTERS}]+)[^{WORD_CHARACTERS}]*"),
         0,
     )
-    capitalized = F.transform(
-        pieces, lambda piece: F.concat(F.upper(F.substring(piece, 1, 1)), F.substr(piece, F.lit(2)))
+    piece_by_piece = F.substr(F.array_join(F.transform(pieces, _raise_first), ""), F.lit(2))
+    # Most names are a single word, and the first two branches are several times faster.
+    return (
+        F.when(matches(text, "[A-Z][a-z]*"), as_column(text))
+        .when(matches(text, r"\p{L}+"), _raise_first(lower_case(text)))
+        .otherwise(piece_by_piece)
     )
-    return F.substr(F.array_join(capitalized, ""), F.lit(2))
 
 
 def digits(text: ColumnOrName) -> Column:
@@ -47,7 +50,7 @@ def digits(text: ColumnOrName) -> Column:
 
 def blank_to_null(text: ColumnOrName) -> Column:
     """Trim, giving null if nothing is left."""
-    return F.nullif(F.trim(text), F.lit(""))
+    return F.when(F.trim(text) != "", F.trim(text))
 
 
 def fill_default(text: ColumnOrName, default: str) -> Column:
@@ -57,12 +60,12 @@ def fill_default(text: ColumnOrName, default: str) -> Column:
 
 def matches(text: ColumnOrName, pattern: str) -> Column:
     """True if the whole text matches; unlike ``$``, a trailing line break does not pass."""
-    return F.rlike(text, _whole(pattern))
+    return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
 def matching(text: ColumnOrName, pattern: str) -> Column:
-    """The text if it is not empty and matches as a whole, else null."""
-    return F.regexp_substr(text, _whole(pattern))
+    """The text if it matches as a whole, else null."""
+    return F.when(matches(text, pattern), as_column(text))
 
 
 def value_shape(text: ColumnOrName) -> Column:
@@ -76,5 +79,5 @@ def group_concat(text: ColumnOrName, separator: str = ", ", distinct: bool = Fal
     return F.when(F.count(text) > 0, F.array_join(texts, separator))
 
 
-def _whole(pattern: str) -> Column:
-    return F.lit(rf"\A(?:{pattern})\z")
+def _raise_first(text: Column) -> Column:
+    return F.concat(F.upper(F.substring(text, 1, 1)), F.substr(text, F.lit(2)))

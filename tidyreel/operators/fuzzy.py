@@ -1,105 +1,129 @@
 """Exact joins on an edit distance of at most two, without comparing all pairs.
 
-Two filters find the candidates, and neither can miss a true pair.
+Two edits leave at least one third of a text intact, at nearly the same position (Li et al.,
+"Pass-Join", 2011). So texts need only be compared within blocks that share such a third.
 
-* Thirds (Li et al., "Pass-Join", 2011): two edits leave one third of a text intact, at nearly the
-  same position. This costs a few keys per text but says little when many texts share a third.
-* Deletions (Bocek et al., "Fast Similarity Search in Large Dictionaries", 2007): near texts become
-  equal once each loses at most two characters. This is sharp but costs length**2 / 2 keys per text.
+A block stands for texts of one length, its owners. Its other members are visitors: texts that would
+fit it after some insertions or deletions. ``_rest`` is the part of a member that the block has not
+yet fixed, and ``_extra`` is how much longer the member is than the owners.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyreel.operators.lookup import join_totals
+from tidyreel.operators.metrics import union_all
 from tidyreel.sources.scratch import materialize
 
 MAX_EDITS = 2
+
+# A member is compared with at most this many owners. A block with more is split further.
+BLOCK_OWNERS = 32
+
 _PARTS = MAX_EDITS + 1
 
 
 def near_matches(texts: DataFrame, text: str, known: DataFrame, known_text: str) -> DataFrame:
     """Join distinct ``texts`` to the rows of a dictionary within two edits, adding ``distance``."""
-    probes = _thirds(texts, text, [], range(-MAX_EDITS, MAX_EDITS + 1), MAX_EDITS)
-    candidates = probes.join(_thirds(known, known_text), "_block").drop("_block")
-    return _within_reach(candidates, text, known_text).distinct()
+    visitors = _split_by_thirds(_by_length(texts, text, [], range(-MAX_EDITS, MAX_EDITS + 1)))
+    owners = _split_by_thirds(_by_length(known, known_text, [], [0])).where("_owner")
+    candidates = visitors.join(owners.select("_block", *known.columns), "_block")
+    return _within_reach(candidates.select(*texts.columns, *known.columns), text, known_text)
 
 
 def near_pairs(rows: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
     """Return ``(*keys, text_a, text_b, distance)`` for the near texts that share non-null keys.
 
-    Texts that share a third are compared directly only while they are fewer than the deletions of
-    one of them. More crowded texts are matched through their deletions.
+    Many texts may share a third, as emails share a domain. What remains of two near texts is still
+    near, so a crowded block is split again by the thirds of its members' remainders, until every
+    block is small.
     """
-    distinct = rows.select(*keys, F.col(text).alias("_text")).distinct()
+    distinct = materialize(rows.select(*keys, F.col(text).alias("_text")).distinct())
     shared = distinct.groupBy(*keys).count().where("count > 1")
-    texts = materialize(join_totals(distinct, shared, keys, "left_semi"))
-
-    probes = _thirds(texts, "_text", keys, range(MAX_EDITS + 1), MAX_EDITS)
-    crowds = probes.groupBy("_block").agg(
-        F.count("*").alias("texts"), F.min(F.length("_text")).alias("length")
+    texts = join_totals(distinct, shared, keys, "left_semi")
+    members = _by_length(texts, "_text", keys, range(MAX_EDITS + 1))
+
+    # Remainders too short to split cannot be many, since the alphabet bounds them.
+    is_crowded = F.expr(f"_owners > {BLOCK_OWNERS} AND length(_rest) - _extra >= {_PARTS}")
+    candidates = []
+    while True:
+        members = materialize(_in_shared_blocks(members))
+        candidates.append(_meet_owners(members.where(~is_crowded), keys))
+        crowded = members.where(is_crowded).drop("_owners")
+        if crowded.isEmpty():
+            return _within_reach(union_all(candidates), "text_a", "text_b")
+        members = _split_by_thirds(_strip_common_ends(crowded))
+
+
+def _by_length(rows: DataFrame, text: str, keys: Sequence[str], extras: Iterable[int]) -> DataFrame:
+    members = rows.withColumn("_extra", F.explode(F.lit(list(extras))))
+    return members.withColumns(
+        {
+            "_block": F.xxhash64(*keys, F.length(text) - F.col("_extra")),
+            "_rest": F.col(text),
+            "_owner": F.col("_extra") == 0,
+        }
     )
-    crowded = materialize(crowds.where("texts > power(length, 2) / 2").select("_block"))
-
-    sparse = probes.join(crowded, "_block", "left_anti")
-    own_thirds = _thirds(texts, "_text", keys).join(crowded, "_block", "left_anti")
-    candidates = _meet(sparse, own_thirds, keys)
-    if not crowded.isEmpty():
-        in_crowds = probes.join(crowded, "_block", "left_semi").drop("_block").distinct()
-        deletions = _deletions(in_crowds, keys)
-        candidates = candidates.unionByName(_meet(deletions, deletions, keys))
-    return _within_reach(candidates, "text_a", "text_b").distinct()
-
-
-def _thirds(
-    rows: DataFrame,
-    text: str,
-    keys: Sequence[str] = (),
-    longer_by: Sequence[int] = (0,),
-    edits: int = 0,
-) -> DataFrame:
-    """Add a ``_block`` for each third that the text may have kept from a partner.
-
-    The text is ``longer_by`` characters longer than the partner and differs from it by ``edits``.
-    A third can only have moved as far as the edits before and after it allow. With the defaults,
-    these are the text's own three thirds.
+
+
+def _split_by_thirds(members: DataFrame) -> DataFrame:
+    """Move each member to one new block for every third that it may have in common with an owner.
+
+    Some intact third has at most one edit for each third before it, and likewise after it, which
+    limits how far it can have shifted.
     """
-    placements = [
-        f"named_struct('extra', {extra}, 'part', {part}, 'shift', {shift})"
-        for extra in longer_by
-        for part in range(_PARTS)
-        for shift in range(-edits, edits + 1)
-        if abs(shift) <= part and abs(extra - shift) <= MAX_EDITS - part
-    ]
-    placed = rows.withColumn("_at", F.explode(F.expr(f"array({', '.join(placements)})")))
-    part, shift, length = F.col("_at.part"), F.col("_at.shift"), F.length(text) - F.col("_at.extra")
-    begin, end = (F.floor(length * cut / _PARTS).cast("int") + shift for cut in (part, part + 1))
-    block = F.xxhash64(*keys, length, part, F.substring(text, begin + 1, end - begin))
-    possible = placed.where((length >= 0) & (begin >= 0) & (end <= F.length(text)))
-    return possible.select(*rows.columns, block.alias("_block"))
-
-
-def _deletions(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add a ``_block`` for each text left by deleting up to two characters."""
-    # Each row multiplies by hundreds, so the input is spread out first, however small it is.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    variants = texts.repartition(tasks, *keys, "_text").withColumn("_rest", F.col("_text"))
-    for _ in range(MAX_EDITS):
-        cuts = variants.withColumn("_cut", F.explode(F.expr("sequence(0, length(_rest))")))
-        variants = cuts.withColumn("_rest", F.expr("left(_rest, _cut) || substr(_rest, _cut + 2)"))
-    return variants.select(*keys, "_text", F.xxhash64(*keys, "_rest").alias("_block")).distinct()
-
-
-def _meet(longer: DataFrame, shorter: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # Spark would take the exploded sides to be as small as their source and might broadcast one.
-    pairs = longer.join(shorter.withColumnRenamed("_text", "_other").hint("merge"), ["_block", *keys])
-    return pairs.where("(length(_text), _text) > (length(_other), _other)").selectExpr(
+    part, shift, extra = F.col("_part"), F.col("_shift"), F.col("_extra")
+    after = MAX_EDITS - part
+    shifts = F.sequence(F.greatest(-part, extra - after), F.least(part, extra + after))
+    parts = members.withColumn("_part", F.explode(F.lit(list(range(_PARTS)))))
+    placed = parts.withColumn("_shift", F.explode(shifts))
+    length = F.length("_rest") - extra
+    begin, end = ((length * cut / _PARTS).cast("int") + shift for cut in (part, part + 1))
+    moved = placed.where((begin >= 0) & (end <= F.length("_rest"))).withColumns(
+        {
+            "_block": F.xxhash64("_block", part, F.substring("_rest", begin + 1, end - begin)),
+            "_rest": F.concat(F.left("_rest", begin), F.substr("_rest", end + 1)),
+            "_owner": F.col("_owner") & (shift == 0),
+        }
+    )
+    return moved.select(*members.columns)
+
+
+def _in_shared_blocks(members: DataFrame) -> DataFrame:
+    """Keep the members of blocks that can hold a pair, adding the number of ``_owners``."""
+    sizes = members.groupBy("_block").agg(
+        F.count_if("_owner").alias("_owners"), F.count("*").alias("_members")
+    )
+    shared = sizes.where("_owners > 0 AND _members > 1").drop("_members")
+    # Spark would take the exploded members to be as small as their source and might broadcast them.
+    return join_totals(members.hint("merge"), shared, "_block")
+
+
+def _strip_common_ends(members: DataFrame) -> DataFrame:
+    """Cut off the start and end that all of a block's remainders share; no distance changes."""
+    ends = members.groupBy("_block").agg(
+        _common_start(F.col("_rest")).alias("_head"), _common_start(F.reverse("_rest")).alias("_tail")
+    )
+    middle = F.expr("substr(_rest, _head + 1, length(_rest) - _head - _tail)")
+    return join_totals(members, ends, "_block").withColumn("_rest", middle).drop("_head", "_tail")
+
+
+def _common_start(text: Column) -> Column:
+    """Aggregate how many leading characters all texts share: as many as the least and greatest."""
+    agree = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), lambda a, b: a.eqNullSafe(b))
+    return F.array_position(F.array_append(agree, False), False) - 1
+
+
+def _meet_owners(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    owners = members.where("_owner").selectExpr("_block", *keys, "_text AS _other")
+    pairs = members.join(owners, ["_block", *keys]).where("_extra > 0 OR _text > _other")
+    return pairs.selectExpr(
         *keys, "least(_text, _other) AS text_a", "greatest(_text, _other) AS text_b"
     )
 
 
 def _within_reach(candidates: DataFrame, first: str, second: str) -> DataFrame:
     measured = candidates.withColumn("distance", F.levenshtein(first, second, MAX_EDITS))
-    return measured.where("distance >= 0")
+    return measured.where("distance >= 0").distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidyreel.functions.numbers import percent
 from tidyreel.functions.text import blank_to_null, value_shape
 from tidyreel.operators.metrics import measure
-from tidyreel.sources.tables import literal_table
+from tidyreel.sources.literals import literal_table
 
 
 def blank_count(column: str) -> Column:

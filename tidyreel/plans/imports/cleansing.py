@@ -16,7 +16,7 @@ from tidyreel.functions.text import fill_default, lower_case
 from tidyreel.operators.lookup import standardize_lookup
 from tidyreel.operators.writes import generated_columns
 from tidyreel.schemas import FINAL_CUSTOMERS
-from tidyreel.sources.tables import literal_table
+from tidyreel.sources.literals import literal_table
 
 MAX_AGE = 120
 DATE_LAYOUTS = ("yyyy-MM-dd", "dd/MM/yyyy", "dd.MM.yyyy")

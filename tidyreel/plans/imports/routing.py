@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyreel.functions.clock import moment
-from tidyreel.functions.logic import all_present
 from tidyreel.operators.dedup import keep_latest, rank_duplicates
 from tidyreel.operators.keys import assign_keys
 from tidyreel.operators.writes import conform
@@ -56,7 +55,8 @@ _STORED_NAMES = {
 def candidate_table(staging: DataFrame, cities: DataFrame) -> DataFrame:
     """Return every staged row typed and enriched, with its rank ``rn`` within its contact."""
     orders = standardize_cities(clean_orders(staging), cities).select(*CANDIDATE_FIELDS)
-    return rank_duplicates(orders, CONTACT, RECENCY).withColumnsRenamed(_STORED_NAMES)
+    # Ranking reads its input several times when a placeholder contact is hot.
+    return rank_duplicates(materialize(orders), CONTACT, RECENCY).withColumnsRenamed(_STORED_NAMES)
 
 
 def customer_table(candidates: DataFrame, run_time: datetime) -> DataFrame:
@@ -90,14 +90,13 @@ def raw_record() -> Column:
 
 
 def leading_orders(orders: DataFrame, *fields: str, **totals: Column) -> DataFrame:
-    """Return the most recent cleaned order of each complete contact, and whether it is ``valid``.
+    """Return the most recent cleaned order of each contact, and whether it is ``valid``.
 
     Only the contact, the recency columns and the given ``fields`` are shuffled. Where full ranks
     are not needed, this aggregate is much cheaper than the candidate table.
     """
     columns = dict.fromkeys([*CONTACT, *RECENCY, *fields])
-    complete = orders.where(all_present(CONTACT)).select(*columns, is_valid().alias("valid"))
-    return keep_latest(complete, CONTACT, RECENCY, **totals)
+    return keep_latest(orders.select(*columns, is_valid().alias("valid")), CONTACT, RECENCY, **totals)
 
 
 def accepted_orders(orders: DataFrame, *fields: str) -> DataFrame:

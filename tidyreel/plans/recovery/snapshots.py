@@ -23,7 +23,7 @@ from tidyreel.operators.metrics import stack_metrics
 from tidyreel.operators.reconcile import compare_contents
 from tidyreel.session import run_together
 from tidyreel.sources.folders import Folder
-from tidyreel.sources.tables import literal_table
+from tidyreel.sources.literals import literal_table
 from tidyreel.sources.warehouse import Warehouse, scratch_warehouse
 
 MANIFEST = "manifest"

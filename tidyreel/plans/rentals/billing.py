@@ -22,6 +22,7 @@ LOST_AFTER_DURATIONS = 2
 
 # Rewards are given for the calendar month that lies this many months back.
 REWARD_MONTHS_BACK = 3
+ZERO_MINIMUM = "the minimum purchases and the minimum amount must not be 0"
 
 
 def rental_charges(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
@@ -140,6 +141,13 @@ def overdue_rentals(
     )
 
 
+def monthly_payments(payment: DataFrame) -> DataFrame:
+    """Return ``(customer_id, month_end, purchases, amount)`` for each month a customer paid in."""
+    return payment.groupBy("customer_id", month_end("payment_date").alias("month_end")).agg(
+        F.count("*").alias("purchases"), F.sum("amount").alias("amount")
+    )
+
+
 def rewards_report(
     rental_customer: DataFrame,
     payment: DataFrame,
@@ -149,14 +157,12 @@ def rewards_report(
 ) -> DataFrame:
     """Return the customers whose payments in the reward month exceed both minimums."""
     if min_purchases == 0 or min_amount == 0:
-        raise ValueError("the minimum purchases and the minimum amount must not be 0")
-    months = as_of.year * 12 + as_of.month - 1 - REWARD_MONTHS_BACK
-    start, end = (moment(datetime(month // 12, month % 12 + 1, 1)) for month in (months, months + 1))
-    qualified = (
-        payment.where((F.col("payment_date") >= start) & (F.col("payment_date") < end))
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("purchases"), F.sum("amount").alias("amount"))
-        .where((F.col("purchases") > min_purchases) & (F.col("amount") > min_amount))
+        raise ValueError(ZERO_MINIMUM)
+    month = as_of.year * 12 + as_of.month - 1 - REWARD_MONTHS_BACK
+    start, end = (moment(datetime(index // 12, index % 12 + 1, 1)) for index in (month, month + 1))
+    in_month = payment.where((F.col("payment_date") >= start) & (F.col("payment_date") < end))
+    qualified = monthly_payments(in_month).where(
+        (F.col("purchases") > min_purchases) & (F.col("amount") > min_amount)
     )
     return rental_customer.join(qualified, "customer_id", "left_semi")
 

@@ -16,23 +16,33 @@ _SECONDS_PER_HOUR = 3600
 _SECONDS_PER_DAY = 86_400
 
 
-def inventory_held_by_customer(inventory: DataFrame, rental: DataFrame) -> DataFrame:
-    """Name the customer on each copy's latest open rental, or null if it has none."""
+def copy_holders(rental: DataFrame) -> DataFrame:
+    """Return ``(inventory_id, customer_id)`` from the latest open rental of each copy."""
     recency = ["rental_date", "rental_id"]
     loans = _open(rental).select("inventory_id", "customer_id", *recency)
-    holders = keep_latest(loans, ["inventory_id"], recency)
-    return inventory.join(holders, "inventory_id", "left").select("inventory_id", "customer_id")
+    return keep_latest(loans, ["inventory_id"], recency).drop(*recency)
+
+
+def with_stock_flag(inventory: DataFrame, rental: DataFrame) -> DataFrame:
+    """Add ``in_stock`` to each copy."""
+    out = _copies_out(rental).withColumn("in_stock", F.lit(False))
+    return inventory.join(out, "inventory_id", "left").fillna({"in_stock": True})
+
+
+def inventory_held_by_customer(inventory: DataFrame, rental: DataFrame) -> DataFrame:
+    """Name the customer who has each copy, or null if it is on the shelf."""
+    return inventory.select("inventory_id").join(copy_holders(rental), "inventory_id", "left")
 
 
 def inventory_in_stock(inventory: DataFrame, rental: DataFrame) -> DataFrame:
     """Tell for each copy whether it is on the shelf."""
-    return _with_stock_flag(inventory, rental).select("inventory_id", "in_stock")
+    return with_stock_flag(inventory, rental).select("inventory_id", "in_stock")
 
 
 def film_in_stock(inventory: DataFrame, rental: DataFrame) -> DataFrame:
     """Count each store's copies of each film, and list the available ones."""
     available_id = F.when(F.col("in_stock"), F.col("inventory_id"))
-    shelves = _with_stock_flag(inventory, rental).groupBy(*SHELF)
+    shelves = with_stock_flag(inventory, rental).groupBy(*SHELF)
     return shelves.agg(
         F.count("*").alias("copies"),
         F.count(available_id).alias("available_count"),
@@ -125,11 +135,6 @@ def _copies_out(rental: DataFrame) -> DataFrame:
     return _open(rental).select("inventory_id").distinct()
 
 
-def _with_stock_flag(inventory: DataFrame, rental: DataFrame) -> DataFrame:
-    out = _copies_out(rental).withColumn("in_stock", F.lit(False))
-    return inventory.join(out, "inventory_id", "left").fillna({"in_stock": True})
-
-
 def _hot_copies(rental: DataFrame) -> list[int]:
     return hot_groups(rental, ["inventory_id"])
 

@@ -1,31 +1,26 @@
-"""Input tables: Parquet files with fixed schemas, and small tables given as values."""
+"""The input tables of a data folder.
 
-from collections.abc import Sequence
+A data folder is either a warehouse that a job has published, or holds each table as
+``<name>.parquet``, a file or a folder of files. Schemas are fixed and never inferred.
+"""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tidyreel.schemas import INPUT_TABLES
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, a file or a folder of files, with the table's schema."""
-    return spark.read.schema(INPUT_TABLES[name].schema).parquet(f"{folder}/{name}.parquet")
+from tidyreel.sources.warehouse import Warehouse
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
-    """Read several tables of one folder and return them by name."""
-    return {name: read_table(spark, folder, name) for name in names}
+    """Return several tables by name; those of a warehouse all come from the same release."""
+    release = Warehouse(spark, folder).current()
+    if release.number:
+        return {name: release.read(name) for name in names}
+    return {
+        name: spark.read.schema(INPUT_TABLES[name].schema).parquet(f"{folder}/{name}.parquet")
+        for name in names
+    }
 
 
-def literal_table(spark: SparkSession, rows: Sequence[Sequence], columns: str) -> DataFrame:
-    """Build a small table, such as a lookup, from tuples in the order of the DDL ``columns``.
-
-    Arrow hands the rows to the JVM directly, so the optimizer knows their size and no Python
-    worker is started.
-    """
-    schema = StructType.fromDDL(columns)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Return one table."""
+    return read_tables(spark, folder, name)[name]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidyreel.functions.logic import all_present
 from tidyreel.functions.numbers import percent
 from tidyreel.plans.imports.cleansing import (
     CONTACT,
@@ -29,7 +30,7 @@ def accept_customers(
 
     Invalid orders compete too, so a newer invalid order withdraws the customer.
     """
-    orders = standardize_cities(clean_orders(staging), cities)
+    orders = standardize_cities(clean_orders(staging), cities).where(all_present(CONTACT))
     customers = leading_orders(orders, *_CUSTOMER_FIELDS, rows_seen=F.count("*")).selectExpr(
         *CONTACT,
         "staging_id AS source_staging_id",
