@@ -1,15 +1,29 @@
 """Helpers for building small tables and comparing results."""
 
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
 
 import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyreel.schemas import INPUT_TABLES
+from tidyreel.operators.ordered import HOT_GROUP_SETTING
+from tidyreel.schemas import INPUT_TABLES, ORDER_FIELDS
 from tidyreel.session import build_session
+from tidyreel.sources.literals import literal_table
+from tidyreel.tablespec import TableSpec
+
+NOW = datetime(2026, 7, 1)
+
+SPLIT_SMALL_GROUPS = {
+    HOT_GROUP_SETTING: "3",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+# A made-up order that passes every rule.
+VALID_ORDER = "ada,lune,ada@mail.test,5550000001,30,izmir,TR,2026-01-05,7,2,10.00"
 
 
 def data_folder(scale: str) -> str:
@@ -21,7 +35,7 @@ def local_session() -> SparkSession:
     """A small local session, in a time zone with daylight saving so that relying on UTC shows."""
     settings = {
         "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
@@ -29,6 +43,26 @@ def local_session() -> SparkSession:
     return build_session("local[*]", settings)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Another session of the same application, with some settings changed."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+def table_of(spark: SparkSession, spec: TableSpec, *rows: Mapping) -> DataFrame:
+    """A table with all columns of ``spec``; the values that a row omits are null."""
+    values = [[row.get(name) for name in spec.names] for row in rows]
+    return literal_table(spark, values, spec.schema.toNullable().toDDL())
+
+
+def order(staging_id: int, **fields: str | None) -> dict:
+    """A staged row that is valid but for the given raw fields."""
+    values = dict(zip(ORDER_FIELDS, VALID_ORDER.split(","))) | fields
+    return {"staging_id": staging_id, **{f"{name}_raw": value for name, value in values.items()}}
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the input tables of a folder."""
     with duckdb.connect() as database:
