@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyreel.operators.ordered import HOT_GROUP_SETTING
+from tidyreel.operators.slicing import HOT_GROUP_SETTING
 from tidyreel.schemas import INPUT_TABLES, ORDER_FIELDS
 from tidyreel.session import build_session
 from tidyreel.sources.literals import literal_table

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, rows_of, session_with
 from tidyreel.operators import baskets, fuzzy, graph, intervals, linkage, ordered, ranking
 from tidyreel.operators.keys import assign_keys
+from tidyreel.operators.slicing import hot_groups, slice_hot_groups
 from tidyreel.sources.literals import literal_table
 
 
@@ -34,8 +35,9 @@ def test_scans_do_not_depend_on_how_groups_are_split(request, dice, session):
     scanned = ordered.scan_groups(
         literal_table(request.getfixturevalue(session), rows, "key string, step int, value int"),
         ["key"],
-        [F.desc("step")],
+        [-F.col("step")],
         number=ordered.row_number(),
+        remaining=ordered.row_number(backward=True),
         total=ordered.running_sum("value"),
         highest=ordered.max_before("value"),
         earlier=ordered.previous("value"),
@@ -48,13 +50,25 @@ def test_scans_do_not_depend_on_how_groups_are_split(request, dice, session):
         padded = [None, *values, None]
         for index, row in enumerate(group):
             so_far = sum(values[: index + 1]), max(values[:index], default=None)
-            expected.append((*row, index + 1, *so_far, padded[index], padded[index + 2]))
+            numbers = index + 1, len(group) - index
+            expected.append((*row, *numbers, *so_far, padded[index], padded[index + 2]))
     assert_rows(scanned, expected)
 
 
 def test_only_large_groups_are_hot(spark):
     rows = spark.range(300_000).selectExpr("if(id < 100000, -1, id div 1000) AS key")
-    assert ordered.hot_groups(rows, ["key"]) == [spark.sql("SELECT xxhash64(-1L)").first()[0]]
+    hot_hash = spark.sql("SELECT xxhash64(-1L)").first()[0]
+    assert hot_groups(rows, ["key"]) == {hot_hash: pytest.approx(100_000, rel=0.2)}
+
+
+def test_a_hot_group_is_cut_evenly_even_if_all_its_times_are_equal(spark):
+    rows = spark.range(300_000).selectExpr(
+        "if(id < 100000, null, id) AS key", "TIMESTAMP_NTZ '2026-03-08 02:30:00.000007' AS at", "id"
+    )
+    slicing = slice_hot_groups(rows, ["key"], ["at", "id"])
+    sizes = dict(rows_of(rows.groupBy(slicing.number).count()))
+    assert sizes.pop(None) == 200_000
+    assert max(sizes.values()) < 100_000 / 4
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
@@ -74,7 +88,9 @@ def test_pointers_are_followed_along_long_chains_and_into_cycles(spark):
     assert_rows(resolved, expected + [(node, None, None) for node, _ in circular])
 
 
-def test_components_of_a_shuffled_path_and_a_star(spark, dice):
+@pytest.mark.parametrize("session", ["spark", "splitting"])
+def test_components_of_a_shuffled_path_and_a_star(request, dice, session):
+    spark = request.getfixturevalue(session)
     path = dice.sample(range(-50, 50), 60)
     edges = [*zip(path, path[1:]), *((200, leaf) for leaf in range(100, 140)), (300, 300)]
     labels = graph.connected_components(literal_table(spark, edges, "a long, b long"))
@@ -135,7 +151,7 @@ def test_nearby_intervals_merge_across_slices(splitting):
 def test_top_rows_with_and_without_sparks_group_limit(spark, threshold):
     session = session_with(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": threshold})
     rows = session.range(7).selectExpr("id < 6 AS key", "id")
-    top = ranking.top_per_group(rows, ["key"], [F.desc("id")], 2)
+    top = ranking.top_per_group(rows, ["key"], [-F.col("id")], 2)
     assert_rows(top, [(True, 5, 1), (True, 4, 2), (False, 6, 1)])
 
 

@@ -53,7 +53,7 @@ def test_dump_lines_name_their_first_problem_and_end_at_the_marker(spark):
     parsed = dump.parse_dump_lines(dump.data_lines(lines_of(spark, *texts)), schema)
     assert_rows(dump.sound_records(parsed), [(1, "\\n\nq"), (2, None), (3, "")])
     assert_rows(
-        dump.unsound_lines(parsed).select("line_no", "problem"),
+        parsed.where("problem IS NOT NULL").select("line_no", "problem"),
         [(4, "bad id"), (5, "bad id"), (6, "expected 2 fields")],
     )
 

@@ -79,5 +79,11 @@ def group_concat(text: ColumnOrName, separator: str = ", ", distinct: bool = Fal
     return F.when(F.count(text) > 0, F.array_join(texts, separator))
 
 
+def to_json(record: Column) -> Column:
+    """A struct as a JSON object that keeps its nulls and the microseconds of its timestamps."""
+    options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return F.to_json(record, options)
+
+
 def _raise_first(text: Column) -> Column:
     return F.concat(F.upper(F.substring(text, 1, 1)), F.substr(text, F.lit(2)))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyreel.functions.logic import all_labels, all_present, any_of
+from tidyreel.functions.text import to_json
 from tidyreel.operators.dedup import repeated_keys
 from tidyreel.operators.metrics import stack_metrics, union_all
 from tidyreel.tablespec import TableSpec
@@ -65,28 +66,25 @@ def check_foreign_keys(
 ) -> DataFrame:
     """Return ``(table_name, column_name, missing_id, violation_count)`` for all orphaned rows.
 
-    Referring rows are counted per value before the join, so a hot value is joined as one row, and
-    all foreign keys share a single join.
+    Each parent's ids are counted together with the ids that point to it. All foreign keys thus share
+    one shuffle of partial counts, and a hot value reaches it as one row per task.
     """
-    pointers, parents = [], {}
-    for name, rows in tables.items():
-        for key in catalogue[name].foreign_keys:
-            parent_id = catalogue[key.parent].id_column
-            parents[key.parent] = tables[key.parent].selectExpr(f"{parent_id} AS missing_id")
-            pointers.append(
-                rows.where(f"{key.column} IS NOT NULL").selectExpr(
-                    f"'{name}' AS table_name",
-                    f"'{key.column}' AS column_name",
-                    f"'{key.parent}' AS parent",
-                    f"{key.column} AS missing_id",
-                )
-            )
-    referring = union_all(pointers)
-    return (
-        referring.groupBy(*referring.columns)
-        .agg(F.count("*").alias(COUNT))
-        .join(stack_metrics(parents, "parent"), ["parent", "missing_id"], "left_anti")
-        .select("table_name", "column_name", "missing_id", COUNT)
+    families = _key_families(tables, catalogue)
+    ids = union_all(
+        tables[name].selectExpr(f"{family} AS family", f"{member} AS member", f"{column} AS id")
+        for family, members in enumerate(families)
+        for member, (name, column) in enumerate(members)
+    )
+    counts = [F.count_if(F.col("member") == member) for member in range(max(map(len, families)))]
+    uses = ids.where("id IS NOT NULL").groupBy("family", "id").agg(F.array(counts).alias("counts"))
+    orphans = uses.where("counts[0] = 0").select("*", F.posexplode("counts").alias("member", COUNT))
+    labels = F.lit([[list(member) for member in members] for members in families])
+    label = labels[F.col("family")][F.col("member")]
+    return orphans.where(F.col(COUNT) > 0).select(
+        label[0].alias("table_name"),
+        label[1].alias("column_name"),
+        F.col("id").alias("missing_id"),
+        COUNT,
     )
 
 
@@ -97,8 +95,8 @@ def key_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """
 
     def repeats(candidates: DataFrame, key: Sequence[str]) -> DataFrame:
-        as_json = F.to_json(F.struct(*key), {"ignoreNullFields": "false"})
-        return repeated_keys(candidates, key, COUNT).select(as_json.alias("key"), COUNT)
+        as_json = to_json(F.struct(*key)).alias("key")
+        return repeated_keys(candidates, key, COUNT).select(as_json, COUNT)
 
     violations = {"primary key": repeats(rows, spec.primary_key)}
     for key in spec.unique:
@@ -130,6 +128,18 @@ def enforce(rows: DataFrame, spec: TableSpec) -> None:
         raise ConstraintError(f"{spec.name} breaks its constraints ({details})")
 
 
+def _key_families(
+    tables: Mapping[str, DataFrame], catalogue: Mapping[str, TableSpec]
+) -> list[list[tuple[str, str]]]:
+    """For each parent, the table and column of its id, and then of all that point to it."""
+    families = {}
+    for name in tables:
+        for key in catalogue[name].foreign_keys:
+            own_id = (key.parent, catalogue[key.parent].id_column)
+            families.setdefault(key.parent, [own_id]).append((name, key.column))
+    return list(families.values())
+
+
 def _count_broken(
     rows: DataFrame, rules: Mapping[str, Column], row_ids: Sequence[str], label: str
 ) -> DataFrame:

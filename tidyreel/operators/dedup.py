@@ -12,8 +12,7 @@ def rank_duplicates(
     rows: DataFrame, keys: Sequence[str], recency: Sequence[str], name: str = "rn"
 ) -> DataFrame:
     """Number the rows of each key from 1, greatest ``recency`` first and null values last."""
-    order = [F.desc_nulls_last(column) for column in recency]
-    return scan_groups(rows, keys, order, **{name: row_number()})
+    return scan_groups(rows, keys, recency, **{name: row_number(backward=True)})
 
 
 def keep_latest(

@@ -1,7 +1,10 @@
 """Following chains and grouping linked rows, in a number of passes logarithmic in chain length."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,9 @@ from tidyreel.sources.scratch import materialize
 # Each pass makes every pointer this many jumps longer, so its reach grows fourfold.
 _JUMPS_PER_PASS = 3
 
+# A task holds at most this many Arrow batches of edges in memory at once.
+_BATCHES_AT_ONCE = 200
+
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
     """Follow ``(node, target)``, one row per node, to the first id that points nowhere.
@@ -33,8 +39,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
         arrived.append(stored.where("ended"))
         walking = stored.where("NOT ended")
         # Of the chains that do end, at least one ends in every pass.
-        some_ended, all_ended = stored.selectExpr("bool_or(ended)", "bool_and(ended)").first()
-        if all_ended or not some_ended:
+        if walking.isEmpty() or arrived[-1].isEmpty():
             return union_all([*arrived, walking]).selectExpr(
                 "node", "if(ended, target, null) AS root", "if(ended, hops, null) AS hops"
             )
@@ -46,33 +51,58 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The roots themselves get no row. In each pass every node points to its lowest neighbour and each
     resulting tree shrinks to its root, which at least halves a component every two passes.
     """
-    remaining = materialize(_downhill(edges))
+    remaining = materialize(_as_stars(edges))
     labels = remaining.toDF("node", "root").limit(0)
     while not remaining.isEmpty():
         roots = follow_pointers(remaining.groupBy("node").agg(F.min("target").alias("target")))
         labels = _relabel(labels, "root", roots).unionByName(roots.drop("hops"))
-        remaining = materialize(
-            _downhill(_relabel(_relabel(remaining, "node", roots), "target", roots))
-        )
+        between_trees = _relabel(_relabel(remaining, "node", roots), "target", roots)
+        remaining = materialize(_as_stars(between_trees))
     return labels
 
 
 def link_rows(rows: DataFrame, row_id: str, columns: Sequence[str], name: str) -> DataFrame:
     """Add the lowest id among all rows connected to each row through equal values in ``columns``.
 
-    Nulls link nothing. A row is linked only to the first row with its value, so a value shared by
-    many rows makes one edge per row, not one per pair. ``rows`` are read several times.
+    Nulls link nothing. The first row with a shared value stands for all that hold it, so only rows
+    that bridge two shared values make an edge. ``rows`` are read several times.
     """
     cell = ["_column", "_value"]
     cells = rows.unpivot(row_id, list(columns), *cell).where("_value IS NOT NULL")
     holders = cells.groupBy(*cell).agg(F.min(row_id).alias("_first"), F.count("*").alias("_rows"))
-    edges = join_totals(cells, holders.where("_rows > 1"), cell).select(row_id, "_first")
-    return _relabel(rows.withColumn(name, F.col(row_id)), name, connected_components(edges))
+    firsts = [F.min(F.when(F.col("_column") == column, F.col("_first"))) for column in columns]
+    linked = materialize(
+        join_totals(cells, holders.where("_rows > 1"), cell)
+        .groupBy(F.col(row_id).alias("node"))
+        .agg(F.min("_first").alias("root"), F.array(firsts).alias("firsts"))
+    )
+    components = connected_components(linked.select("root", F.explode("firsts")))
+    roots = _relabel(linked, "root", components)
+    return _relabel(rows.withColumn(name, F.col(row_id)), name, roots)
+
 
+def _as_stars(edges: DataFrame) -> DataFrame:
+    """Link the same ids by ``(node, target)``, where the target is the lowest that its task finds.
 
-def _downhill(edges: DataFrame) -> DataFrame:
-    ends = edges.toDF("a", "b").where("a != b")
-    return ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS target").distinct()
+    There are never more edges than before, and paths within a task take no passes to follow.
+    """
+    batches_at_once = _BATCHES_AT_ONCE
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, batches_at_once)):
+            ids, places = np.unique(pa.Table.from_batches(held).columns, return_inverse=True)
+            ends, root = places.reshape(2, -1), np.arange(len(ids))
+            while (ends[0] != ends[1]).any():
+                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+                while (root[root] != root).any():
+                    root = root[root]
+                ends = root[ends]
+            moved = ids != ids[root]
+            yield pa.record_batch([ids[moved], ids[root][moved]], ["node", "target"])
+
+    pairs = edges.toDF("a", "b").where("a != b")
+    downhill = pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS target").distinct()
+    return downhill.mapInArrow(shorten, downhill.schema.toNullable())
 
 
 def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:

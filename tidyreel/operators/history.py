@@ -6,20 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyreel.operators.ordered import following, previous, scan_groups
+from tidyreel.operators.slicing import Slicing, slice_hot_groups
 
 
 def validity_periods(
-    states: DataFrame, keys: Sequence[str], tracked: Sequence[str], hot: Sequence[int] | None = None
+    states: DataFrame, keys: Sequence[str], tracked: Sequence[str], slicing: Slicing | None = None
 ) -> DataFrame:
     """Return each longest period in which a key is present with the same ``tracked`` values.
 
     ``states`` hold the keys, the tracked columns, ``present`` and ``valid_from``, which is unique
     within a key and null for its starting state. A period runs from ``valid_from`` up to but
-    excluding ``valid_to``, which is null while it lasts. ``hot`` is as in `scan_groups`.
+    excluding ``valid_to``, which is null while it lasts. ``slicing`` is as in `scan_groups`.
     """
     state = F.struct("present", F.when(F.col("present"), F.struct(*tracked)).alias("values"))
-    order = [F.asc_nulls_first("valid_from")]
-    compared = scan_groups(states, keys, order, hot=hot, earlier=previous(state))
+    order = ["valid_from"]
+    slicing = slicing or slice_hot_groups(states, keys, order)
+    compared = scan_groups(states, keys, order, slicing, earlier=previous(state))
     turns = compared.where(~state.eqNullSafe(F.col("earlier"))).drop("earlier")
-    periods = scan_groups(turns, keys, order, hot=hot, valid_to=following("valid_from"))
+    periods = scan_groups(turns, keys, order, slicing, valid_to=following("valid_from"))
     return periods.where("present").select(*keys, "valid_from", "valid_to", *tracked)

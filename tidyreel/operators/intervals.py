@@ -1,36 +1,37 @@
-"""Operators on intervals, given as the columns ``start`` and ``end`` within groups of one key.
-
-``hot`` is as in `tidyreel.operators.ordered.scan_groups`.
-"""
-
-from collections.abc import Sequence
+"""Operators on intervals, given as the columns ``start`` and ``end`` within groups of one key."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyreel.operators.ordered import max_before, running_sum, scan_groups
+from tidyreel.operators.slicing import Slicing, slice_hot_groups
 from tidyreel.sources.scratch import materialize
 
 # Partners are looked up in runs of 2**5 consecutive ranks.
 _RUN_BITS = 5
 
 
-def trim_overlaps(intervals: DataFrame, key: str, hot: Sequence[int] | None = None) -> DataFrame:
+def trim_overlaps(intervals: DataFrame, key: str, row_id: str) -> DataFrame:
     """Cut half-open intervals down to pieces that cover the same points, each only once."""
-    scanned = scan_groups(intervals, [key], ["start", "end"], hot=hot, reached=max_before("end"))
+    lasting = intervals.where("start < end")
+    scanned = scan_groups(lasting, [key], ["start", row_id], reached=max_before("end"))
     pieces = scanned.withColumn("start", F.greatest("start", "reached")).drop("reached")
     return pieces.where("start < end")
 
 
 def merge_nearby(
-    intervals: DataFrame, key: str, gap: Column, hot: Sequence[int] | None = None, **totals: Column
+    intervals: DataFrame, key: str, gap: Column, slicing: Slicing | None = None, **totals: Column
 ) -> DataFrame:
-    """Merge intervals that are at most ``gap`` apart, aggregating ``totals`` over each result."""
+    """Merge intervals that are at most ``gap`` apart, aggregating ``totals`` over each result.
+
+    ``slicing`` is as in `scan_groups`.
+    """
     order = ["start", "end"]
-    scanned = scan_groups(intervals, [key], order, hot=hot, reached=max_before("end"))
+    slicing = slicing or slice_hot_groups(intervals, [key], order)
+    scanned = scan_groups(intervals, [key], order, slicing, reached=max_before("end"))
     opens = F.when(F.col("start") <= F.col("reached") + gap, 0).otherwise(1)
     marked = scanned.withColumn("opens", opens)
-    runs = scan_groups(marked, [key], [*order, F.desc("opens")], hot=hot, run=running_sum("opens"))
+    runs = scan_groups(marked, [key], [*order, -F.col("opens")], slicing, run=running_sum("opens"))
     merged = runs.groupBy(key, "run").agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
@@ -39,9 +40,7 @@ def merge_nearby(
     return merged.drop("run")
 
 
-def overlapping_pairs(
-    intervals: DataFrame, key: str, row_id: str, hot: Sequence[int] | None = None
-) -> DataFrame:
+def overlapping_pairs(intervals: DataFrame, key: str, row_id: str) -> DataFrame:
     """Return ``(key, id_a, id_b, start, end)`` for the common part of every overlapping pair.
 
     Intervals are half-open, and a null ``end`` never comes. When a key's intervals are ranked by
@@ -51,8 +50,8 @@ def overlapping_pairs(
     lasting = intervals.where("end IS NULL OR end > start").select(key, row_id, "start", "end")
     events = lasting.withColumn("opens", F.explode(F.array(F.lit(1), F.lit(0))))
     events = events.withColumn("at", F.expr("if(opens = 1, start, end)"))
-    order = [F.asc_nulls_last("at"), "opens", row_id]
-    counted = scan_groups(events, [key], order, hot=hot, started=running_sum("opens"))
+    order = [F.isnull("at"), "at", "opens", row_id]
+    counted = scan_groups(events, [key], order, started=running_sum("opens"))
     ranked = materialize(
         counted.groupBy(*lasting.columns).agg(
             F.min("started").alias("rank"), F.max("started").alias("last_partner")

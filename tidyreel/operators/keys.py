@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyreel.operators.ordered import row_number, running_sum, scan_groups
+from tidyreel.operators.slicing import UNSLICED
 from tidyreel.sources.scratch import materialize
 
 _BLOCK_BITS = 14
@@ -26,7 +27,7 @@ def assign_keys(rows: DataFrame, name: str, order: Sequence[str], start: int = 1
 
     sizes = materialize(blocked.groupBy(*block).agg(F.count("*").alias("_size")))
     offsets = scan_groups(sizes, [], block, _through=running_sum("_size"))
-    numbered = scan_groups(blocked, block, [last], hot=[], _number=row_number())
+    numbered = scan_groups(blocked, block, [last], UNSLICED, _number=row_number())
     key = F.col("_through") - F.col("_size") + F.col("_number") + (start - 1)
     return numbered.join(offsets, block).select(key.alias(name), *rows.columns)
 

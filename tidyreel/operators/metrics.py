@@ -5,6 +5,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyreel.functions.logic import ColumnOrName
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames that have the same column names."""
@@ -26,3 +28,8 @@ def measure(rows: DataFrame, metrics: Mapping[str, Column], label: str, value: s
     """
     wide = rows.agg(*[metric.alias(name) for name, metric in metrics.items()])
     return wide.unpivot([], None, label, value)
+
+
+def order_report(report: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """Sort a report that has a fixed number of rows, such as one per metric, without a shuffle."""
+    return report.coalesce(1).orderBy(*order)

@@ -2,24 +2,18 @@
 
 A Spark window gives each group to one task, and adaptive execution cannot split it. A walk-in
 account or a placeholder email that holds a third of all rows would stall the job. `scan_groups`
-cuts such hot groups into ordered slices, runs the window in each slice, and then corrects each
-slice with one value carried over from the others. All other groups use a plain window.
+runs the window in each slice of such a hot group, and then corrects each slice with one value
+carried over from the others. Hot and ordinary groups share a single shuffle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidyreel.functions.logic import ColumnOrName
-from tidyreel.sources.scratch import materialize
-
-HOT_GROUP_SETTING = "spark.tidyreel.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 50_000
-
-# How many rows of a group at the limit are counted to estimate its size, to within about 7%.
-_ROWS_TO_SEE = 200
+from tidyreel.operators.slicing import UNSLICED, Slicing, slice_hot_groups
 
 
 @dataclass(frozen=True)
@@ -30,18 +24,28 @@ class Scan:
         over: The function over an ordered window of rows.
         summary: The aggregate of a slice that matters to the other slices.
         carry: What a slice receives, given the summaries and the ordered window of slices.
-        merge: The final value, given the slice's own result and what it received.
+        merge: The final value, given the slice's own result and what it received, if anything.
+        backward: Whether the scan runs from a group's last row to its first.
     """
 
     over: Callable[[WindowSpec], Column]
     summary: Column
     carry: Callable[[str, WindowSpec], Column]
     merge: Callable[[Column, Column], Column]
+    backward: bool = False
+
+    def window(self, keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
+        """The window over each group of ``keys``, in this scan's direction."""
+        return Window.partitionBy(*keys).orderBy(*map(F.desc if self.backward else F.asc, order))
+
+
+def row_number(backward: bool = False) -> Scan:
+    """The row's position in its group, from 1, counted from the last row if ``backward``."""
 
+    def over(rows: WindowSpec) -> Column:
+        return F.row_number().over(rows).cast("long")
 
-def row_number() -> Scan:
-    """The row's position in its group, from 1."""
-    return Scan(lambda rows: F.row_number().over(rows).cast("long"), F.count("*"), _sum_before, _add)
+    return Scan(over, F.count("*"), _sum_before, _add, backward)
 
 
 def running_sum(value: ColumnOrName) -> Scan:
@@ -79,86 +83,56 @@ def following(value: ColumnOrName) -> Scan:
     )
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Return the hashes of the groups too large for one task. This runs a Spark job.
-
-    Sizes are estimated, which is safe because they only choose between two exact methods. At most
-    one hash per shuffle partition is returned, as any further group is smaller than a partition.
-    """
-    settings = rows.sparkSession.conf
-    limit = int(settings.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    share = min(1.0, _ROWS_TO_SEE / limit)
-    sizes = rows.sample(share, seed=0).groupBy(_group_hash(keys).alias("hash")).count()
-    largest = sizes.where(F.col("count") > limit * share).orderBy(F.desc("count"))
-    return [row.hash for row in largest.take(int(settings.get("spark.sql.shuffle.partitions")))]
-
-
 def scan_groups(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
-    *,
-    hot: Sequence[int] | None = None,
+    slicing: Slicing | None = None,
     **scans: Scan,
 ) -> DataFrame:
-    """Add one column per scan, computed in ``order`` within each group of equal ``keys``.
+    """Add one column per scan, computed within each group of equal ``keys``.
 
-    Null keys are equal, and ``order`` should leave no ties. If ``rows`` are costly to compute, pass
-    as ``hot`` the `hot_groups` of the stored table that they come from.
+    Null keys are equal. ``order`` is ascending with nulls first, and should leave no ties. Finding
+    the hot groups samples ``rows``; if they are costly to compute, pass the ``slicing`` of the
+    stored table that they come from.
     """
-    window = Window.partitionBy(*keys).orderBy(*order)
-    plain = {name: scan.over(window) for name, scan in scans.items()}
-    if hot is None:
-        hot = hot_groups(rows, keys)
-    if not hot:
-        return rows.withColumns(plain)
-
-    is_hot = _group_hash(keys).isin(*hot)
-    ordinary = rows.where(~is_hot).withColumns(plain)
-    sliced = _scan_in_slices(rows.where(is_hot), keys, order, scans)
-    types = {name: F.col(name).cast(ordinary.schema[name].dataType) for name in scans}
-    return ordinary.unionByName(sliced.withColumns(types))
-
-
-def _scan_in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], scans: dict[str, Scan]
-) -> DataFrame:
-    # Range boundaries differ between evaluations, so the slices are stored before they are used.
-    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    sliced = materialize(
-        ranged.withColumns(
-            {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-        )
-    )
-
-    summaries = sliced.groupBy(*keys, "_slice").agg(
-        F.min("_position").alias("_first"),
-        *[scan.summary.alias(name) for name, scan in scans.items()],
+    slicing = slicing or slice_hot_groups(rows, keys, order)
+    if slicing is UNSLICED:
+        return _scanned(rows, keys, order, scans)
+
+    piece = [*keys, "_slice"]
+    sliced = rows.withColumn("_slice", slicing.number)
+    summaries = (
+        sliced.where(slicing.is_hot)
+        .withColumn("_position", F.struct(*order))
+        .groupBy(*piece)
+        .agg(*[scan.summary.alias(name) for name, scan in scans.items()])
     )
-    slices = Window.partitionBy(*keys).orderBy("_slice")
     carried = summaries.select(
-        "_first", *[scan.carry(name, slices).alias(f"_into_{name}") for name, scan in scans.items()]
-    )
-
-    within = Window.partitionBy(*keys, "_slice").orderBy("_position")
-    partial = sliced.withColumns(
-        {
-            "_first": F.min("_position").over(within),
-            **{name: scan.over(within) for name, scan in scans.items()},
-        }
-    )
-    # There is at most one carried row per hot group plus one per shuffle partition.
-    return partial.join(F.broadcast(carried), "_first").select(
-        *rows.columns,
+        *[F.col(column).alias(f"_to_{column}") for column in piece],
         *[
-            scan.merge(F.col(name), F.col(f"_into_{name}")).alias(name)
+            scan.carry(name, scan.window(keys, ["_slice"])).alias(f"_into_{name}")
             for name, scan in scans.items()
         ],
     )
 
+    partial = _scanned(sliced, piece, order, scans)
+    merged = {
+        name: scan.merge(F.col(name), F.col(f"_into_{name}")).cast(partial.schema[name].dataType)
+        for name, scan in scans.items()
+    }
+    same_piece = [F.col(column).eqNullSafe(F.col(f"_to_{column}")) for column in piece]
+    # There is one carried row per slice, and there are a few slices per shuffle partition.
+    corrected = partial.join(F.broadcast(carried), same_piece, "left").withColumns(merged)
+    return corrected.select(*rows.columns, *scans)
+
 
-def _group_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
+def _scanned(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], scans: Mapping[str, Scan]
+) -> DataFrame:
+    return rows.withColumns(
+        {name: scan.over(scan.window(keys, order)) for name, scan in scans.items()}
+    )
 
 
 def _sum_before(value: ColumnOrName, window: WindowSpec) -> Column:

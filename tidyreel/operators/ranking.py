@@ -12,7 +12,7 @@ from tidyreel.operators.ordered import row_number, scan_groups
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], size: int
 ) -> DataFrame:
-    """Keep the first ``size`` rows of each group, with their ``place`` counted from 1."""
+    """Keep each group's first ``size`` rows in ascending ``order``, with their ``place`` from 1."""
     if size < int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         # Up to this size, Spark keeps each task's own best rows before the shuffle.
         ranked = rows.withColumn(

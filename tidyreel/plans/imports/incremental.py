@@ -24,7 +24,6 @@ from tidyreel.plans.imports.cleansing import (
     standardize_cities,
 )
 from tidyreel.plans.imports.routing import CANDIDATE_FIELDS, raw_record
-from tidyreel.session import run_together
 from tidyreel.sources.scratch import materialize
 from tidyreel.sources.warehouse import DELETED, Warehouse
 
@@ -52,20 +51,15 @@ def merge_load(warehouse: Warehouse, name: str, staging: DataFrame, cities: Data
     with warehouse.publish() as draft:
         draft.declare(ACCEPTED, orders.schema, CONTACT)
         holders = draft.last_written(ACCEPTED, matching=orders.select(*CONTACT)).drop(DELETED)
-        rivals = orders.unionByName(materialize(holders))
+        rivals = orders.unionByName(materialize(holders)) if finished else orders
         leaders = keep_latest(rivals.where(all_present(CONTACT)), CONTACT, RECENCY)
-        rejected = (
-            rivals.join(leaders.where(is_valid()), "staging_id", "left_anti")
-            .dropDuplicates(["staging_id"])
-            .withColumn("reject_reason", F.coalesce(invalid_reason(), F.lit(DUPLICATE_REASON)))
-            .select("staging_id", *CONTACT, "reject_reason", "raw_record")
-        )
+        leaders = draft.upsert(ACCEPTED, leaders.withColumn(DELETED, ~is_valid()))
+
+        # An order that an earlier load brought too is among the rivals twice.
+        beaten = rivals.where(is_valid()).join(leaders, "staging_id", "left_anti")
+        rejected = _rejections(orders.where(~is_valid())).union(_rejections(beaten).distinct())
         draft.declare(REJECTED, rejected.schema, ["staging_id"])
-        writes = {
-            ACCEPTED: lambda: draft.upsert(ACCEPTED, leaders.withColumn(DELETED, ~is_valid())),
-            REJECTED: lambda: draft.upsert(REJECTED, rejected),
-        }
-        run_together(warehouse.spark, writes)
+        draft.upsert(REJECTED, rejected)
         draft.marks[_FINISHED_LOADS] = [*finished, name]
     return True
 
@@ -94,3 +88,8 @@ def outcomes(warehouse: Warehouse) -> DataFrame:
         "staging_id", *CONTACT, "false AS accepted", "reject_reason"
     )
     return accepted.unionByName(rejected, allowMissingColumns=True)
+
+
+def _rejections(orders: DataFrame) -> DataFrame:
+    reason = F.coalesce(invalid_reason(), F.lit(DUPLICATE_REASON))
+    return orders.select("staging_id", *CONTACT, reason.alias("reject_reason"), "raw_record")

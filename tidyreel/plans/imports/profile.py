@@ -11,7 +11,7 @@ from tidyreel.functions.contacts import EMAIL_PATTERN
 from tidyreel.functions.text import digits, folded, matches, matching
 from tidyreel.operators.dedup import repeated_keys
 from tidyreel.operators.fuzzy import near_matches
-from tidyreel.operators.metrics import measure
+from tidyreel.operators.metrics import measure, order_report
 from tidyreel.operators.profiling import blank_count
 from tidyreel.plans.imports.cleansing import MAX_AGE, UNKNOWN_CITY, city_alias
 from tidyreel.schemas import ORDER_FIELDS, RAW_COLUMNS
@@ -67,15 +67,12 @@ def profile_staging(staging: DataFrame) -> DataFrame:
         for check, fields in checks.items()
         for field, count in fields.items()
     }
-    return (
-        measure(raw_fields(staging), counts, "label", "failed_count")
-        .selectExpr(
-            "split_part(label, ' ', 1) AS check_name",
-            "split_part(label, ' ', 2) AS column_name",
-            "failed_count",
-        )
-        .orderBy("check_name", "column_name")
+    report = measure(raw_fields(staging), counts, "label", "failed_count").selectExpr(
+        "split_part(label, ' ', 1) AS check_name",
+        "split_part(label, ' ', 2) AS column_name",
+        "failed_count",
     )
+    return order_report(report, "check_name", "column_name")
 
 
 def profile_duplicates(staging: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tidyreel.functions.numbers import money_sum, percent
 from tidyreel.functions.text import matches
 from tidyreel.operators import profiling
 from tidyreel.operators.dedup import duplicate_excess, keep_latest
-from tidyreel.operators.metrics import measure, stack_metrics
+from tidyreel.operators.metrics import measure, order_report, stack_metrics
 from tidyreel.operators.ranking import sample_per_group
 from tidyreel.plans.imports.cleansing import (
     CONTACT,
@@ -76,11 +76,8 @@ def reject_breakdown(orders: DataFrame) -> DataFrame:
     contacts = keep_latest(judged, CONTACT, RECENCY, valid=F.count_if(F.isnull("invalid")), **tallies)
     totals = {reason: F.sum(reason) for reason in INVALID_REASONS}
     totals[DUPLICATE_REASON] = F.sum("valid") - F.count_if(F.isnull("invalid"))
-    return (
-        measure(contacts, totals, "reject_reason", "rejected_count")
-        .where("rejected_count > 0")
-        .orderBy(F.desc("rejected_count"), "reject_reason")
-    )
+    counts = measure(contacts, totals, "reject_reason", "rejected_count").where("rejected_count > 0")
+    return order_report(counts, F.desc("rejected_count"), "reject_reason")
 
 
 def quality_log(orders: DataFrame, customers: DataFrame, run_time: datetime) -> DataFrame:
@@ -105,20 +102,20 @@ def quality_log(orders: DataFrame, customers: DataFrame, run_time: datetime) ->
         F.lit("rejected_count").alias("metric_name"),
         F.when(F.col("metric_name") == "row_count", signed).alias("value"),
     )
-    return (
+    report = (
         measured.select(F.inline(F.array(F.struct(*measured.columns), rejected)))
         .groupBy(F.lit(RUN_NAME).alias("run_name"), "stage", "metric_name")
         .agg(F.sum("value").cast("decimal(18,4)").alias("metric_value"))
         .withColumns({"metric_unit": F.lit("count"), "measured_at": moment(run_time)})
-        .orderBy("metric_name", "stage")
     )
+    return order_report(report, "metric_name", "stage")
 
 
 def fill_rates(orders: DataFrame) -> DataFrame:
     """Measure how completely the main fields are filled; ``orders`` also need their city."""
     stages = {"candidates": orders, "final": accepted_orders(orders, *FILL_RATE_FIELDS)}
     rates = {stage: profiling.fill_rates(rows, FILL_RATE_FIELDS) for stage, rows in stages.items()}
-    return stack_metrics(rates, "stage").orderBy("stage", "column_name")
+    return order_report(stack_metrics(rates, "stage"), "stage", "column_name")
 
 
 def rule_failures_by_file(orders: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyreel.operators import profiling, sketches
+from tidyreel.operators.metrics import order_report
 from tidyreel.plans.dates import RUN_TIME
 from tidyreel.plans.imports import (
     accounts,
@@ -213,7 +214,7 @@ def quality_log(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIM
     customers = routing.accepted_orders(orders, *cleansing.CONTACT)
     with scratch_warehouse(spark).publish() as draft:
         stored = draft.replace(etl.QUALITY_LOG, quality.quality_log(orders, customers, run_time))
-    return stored.orderBy("metric_name", "stage")
+    return order_report(stored, "metric_name", "stage")
 
 
 def fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyreel.functions.clock import moment
+from tidyreel.functions.text import to_json
 from tidyreel.operators.dedup import keep_latest, rank_duplicates
 from tidyreel.operators.keys import assign_keys
 from tidyreel.operators.writes import conform
@@ -55,8 +56,7 @@ _STORED_NAMES = {
 def candidate_table(staging: DataFrame, cities: DataFrame) -> DataFrame:
     """Return every staged row typed and enriched, with its rank ``rn`` within its contact."""
     orders = standardize_cities(clean_orders(staging), cities).select(*CANDIDATE_FIELDS)
-    # Ranking reads its input several times when a placeholder contact is hot.
-    return rank_duplicates(materialize(orders), CONTACT, RECENCY).withColumnsRenamed(_STORED_NAMES)
+    return rank_duplicates(orders, CONTACT, RECENCY).withColumnsRenamed(_STORED_NAMES)
 
 
 def customer_table(candidates: DataFrame, run_time: datetime) -> DataFrame:
@@ -85,8 +85,7 @@ def rejected_table(rejections: DataFrame, staging: DataFrame, run_time: datetime
 
 def raw_record() -> Column:
     """A whole staged row as a JSON object, nulls included."""
-    options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    return F.to_json(F.struct(*STAGING_CUSTOMERS.names), options)
+    return to_json(F.struct(*STAGING_CUSTOMERS.names))
 
 
 def leading_orders(orders: DataFrame, *fields: str, **totals: Column) -> DataFrame:

@@ -13,7 +13,7 @@ from tidyreel.functions.clock import moment
 from tidyreel.operators.dedup import keep_latest
 from tidyreel.operators.graph import follow_pointers
 from tidyreel.operators.history import validity_periods
-from tidyreel.operators.ordered import hot_groups
+from tidyreel.operators.slicing import slice_hot_groups
 from tidyreel.operators.writes import LAST_UPDATE, apply_changes
 
 CUSTOMER = ("customer_id",)
@@ -49,7 +49,8 @@ def customer_history(rental_customer: DataFrame, changes: DataFrame) -> DataFram
     )
     settled = keep_latest(logged, [*CUSTOMER, "valid_from"], ["change_id"]).drop("change_id")
     states = settled.unionByName(initial, allowMissingColumns=True)
-    return validity_periods(states, CUSTOMER, TRACKED_COLUMNS, hot_groups(changes, CUSTOMER))
+    slicing = slice_hot_groups(logged, CUSTOMER, ["valid_from"])
+    return validity_periods(states, CUSTOMER, TRACKED_COLUMNS, slicing)
 
 
 def move_requests(changes: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def recommend_films(
         .agg(F.max("score").alias("score"))
         .join(seen, ["customer_id", "film_id"], "left_anti")
     )
-    best = top_per_group(unseen, ["customer_id"], [F.desc("score"), "film_id"], size)
+    best = top_per_group(unseen, ["customer_id"], _best_first(), size)
     return best.select("customer_id", "place", "film_id", "score")
 
 
@@ -86,6 +86,10 @@ def _each(template: str) -> list[Column]:
     return [F.expr(template.format(k=taste)) for taste in range(TASTES)]
 
 
+def _best_first() -> list[Column]:
+    return [-F.col("score"), F.col("film_id")]
+
+
 def _usual_stores(visits: DataFrame) -> DataFrame:
     stores = visits.groupBy("customer_id", "store_id").agg(F.sum("count").alias("rentals"))
     return keep_latest(stores, ["customer_id"], ["rentals", "store_id"]).drop("rentals")
@@ -130,7 +134,7 @@ def _list_heads(
     customers: DataFrame, scores: DataFrame, segment: Sequence[str], size: int
 ) -> DataFrame:
     """Give each customer enough of their segment's best films to hold ``size`` unseen ones."""
-    ranked = scan_groups(scores, segment, [F.desc("score"), "film_id"], rank=row_number())
+    ranked = scan_groups(scores, segment, _best_first(), rank=row_number())
     pages = ranked.withColumn("page", F.shiftright("rank", _PAGE_BITS))
     depth = F.col("seen") + size
     wanted = customers.withColumn(

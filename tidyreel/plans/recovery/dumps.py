@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from tidyreel.operators.constraints import COUNT, audit_keys
 from tidyreel.operators.keys import next_key
-from tidyreel.operators.metrics import stack_metrics, union_all
+from tidyreel.operators.metrics import stack_metrics
 from tidyreel.operators.reconcile import compare_by_key
 from tidyreel.schemas import RENTAL_TABLES
 from tidyreel.session import run_together
 from tidyreel.sources import dump
 from tidyreel.sources.lines import read_lines
-from tidyreel.sources.warehouse import Warehouse
+from tidyreel.sources.literals import literal_table
+from tidyreel.sources.warehouse import Draft, Warehouse
 from tidyreel.tablespec import TableSpec
 
 REJECTED_LINES = "rejected_lines"
@@ -42,6 +43,27 @@ def parse_tables(lines: DataFrame, catalogue: Mapping[str, TableSpec]) -> dict[s
     }
 
 
+def load_tables(
+    draft: Draft, lines: DataFrame, catalogue: Mapping[str, TableSpec], *line_columns: str
+) -> dict[str, DataFrame]:
+    """Replace each table with its folder's sound lines, and ``rejected_lines`` with all others.
+
+    Each line is parsed once. The tables, which are returned, start with any ``line_columns``.
+    """
+
+    def load(name: str, parsed: DataFrame) -> DataFrame:
+        draft.reset(name, dump.sound_records(parsed, *line_columns).schema)
+        is_sound = F.isnull("problem")
+        outcomes = parsed.withColumn("line_text", F.when(~is_sound, F.col("line_text")))
+        table = F.when(is_sound, name).otherwise(REJECTED_LINES)
+        draft.route(outcomes.select(*lines.columns, "problem", "record.*"), table)
+        return draft.read(name)
+
+    draft.reset(REJECTED_LINES, f"{lines.schema.toDDL()}, problem string")
+    tables = parse_tables(lines, catalogue)
+    return run_together(draft.spark, {name: partial(load, name, tables[name]) for name in tables})
+
+
 def restore_dump(
     spark: SparkSession,
     dump_folder: str,
@@ -55,14 +77,11 @@ def restore_dump(
     and do not stop the restore. Returns the stored ``restore_summary``, which also holds the id
     that each table should give out next.
     """
-    parsed = parse_tables(read_lines(spark, dump_folder, line_end), catalogue)
-    loads = {name: dump.sound_records(lines) for name, lines in parsed.items()}
-    loads[REJECTED_LINES] = union_all(map(dump.unsound_lines, parsed.values()))
     with Warehouse(spark, target_folder).publish() as draft:
-        tables = draft.replace_all(loads)
-        rejected = tables.pop(REJECTED_LINES)
+        tables = load_tables(draft, read_lines(spark, dump_folder, line_end), catalogue)
         violations = draft.replace(KEY_VIOLATIONS, audit_keys(tables, catalogue))
-        return draft.replace(RESTORE_SUMMARY, _summary(tables, rejected, violations))
+        summary = _summary(tables, draft.read(REJECTED_LINES), violations)
+        return draft.replace(RESTORE_SUMMARY, summary)
 
 
 def reconcile_dump(
@@ -82,20 +101,16 @@ def reconcile_dump(
 def _summary(
     tables: Mapping[str, DataFrame], rejected: DataFrame, violations: DataFrame
 ) -> DataFrame:
-    sizes = {
-        name: rows.agg(F.count("*").alias("loaded_rows"), next_key(rows.columns[0]).alias("next_id"))
-        for name, rows in tables.items()
-    }
-    unsound = rejected.groupBy("folder").count().toDF("table_name", "rejected_lines")
-    broken = violations.groupBy("table_name").agg(
+    ids = {name: rows.select(rows[0].alias("id")) for name, rows in tables.items()}
+    every_table = literal_table(rejected.sparkSession, list(zip(tables)), "table_name string")
+    facts = stack_metrics(ids, "table_name")
+    for more in (rejected.selectExpr("folder AS table_name", "problem"), violations, every_table):
+        facts = facts.unionByName(more, allowMissingColumns=True)
+    summary = facts.groupBy("table_name").agg(
+        F.count("id").alias("loaded_rows"),
+        F.count("problem").alias("rejected_lines"),
         F.expr(f"sum({COUNT} - 1) FILTER (WHERE constraint = 'primary key') AS duplicate_keys"),
         F.expr(f"sum({COUNT}) FILTER (WHERE constraint LIKE 'foreign key%') AS orphan_references"),
+        next_key("id").alias("next_id"),
     )
-    counts = ["loaded_rows", "rejected_lines", "duplicate_keys", "orphan_references"]
-    return (
-        stack_metrics(sizes, "table_name")
-        .join(unsound, "table_name", "left")
-        .join(broken, "table_name", "left")
-        .select("table_name", *counts, "next_id")
-        .fillna(0, counts)
-    )
+    return summary.fillna(0)

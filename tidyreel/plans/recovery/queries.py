@@ -32,13 +32,9 @@ def export_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_dump_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the film dump's lines into typed rows, quarantining those that do not fit."""
-    parsed = dumps.parse_tables(read_table(spark, data_dir, "raw_lines"), by_name(FILM))[FILM.name]
-    outputs = {
-        FILM.name: dump.sound_records(parsed, "file_id", "line_no"),
-        dumps.REJECTED_LINES: dump.unsound_lines(parsed),
-    }
+    lines = read_table(spark, data_dir, "raw_lines")
     with scratch_warehouse(spark).publish() as draft:
-        return draft.replace_all(outputs)[FILM.name]
+        return dumps.load_tables(draft, lines, by_name(FILM), "file_id", "line_no")[FILM.name]
 
 
 def reconcile_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tidyreel.functions.clock import day_of, exact_seconds, moment, month_end, whole_days
 from tidyreel.functions.numbers import money, money_sum
-from tidyreel.operators.ordered import hot_groups, previous, running_sum, scan_groups
+from tidyreel.operators.ordered import previous, running_sum, scan_groups
+from tidyreel.operators.slicing import slice_hot_groups
 from tidyreel.plans.rentals.facts import rented_films
 
 LATE_FEE_PER_DAY = Decimal("1.00")
@@ -92,13 +93,10 @@ def receivables_aging(
         .agg((-money_sum("amount")).alias("charge"))
         .where("charge < 0")
     )
-    debts = scan_groups(
-        charges.unionByName(credits, allowMissingColumns=True),
-        ["customer_id"],
-        [F.asc_nulls_first("booked_at"), "rental_id"],
-        hot=hot_groups(rental, ["customer_id"]),
-        debt=running_sum("charge"),
-    )
+    account, order = ["customer_id"], ["booked_at", "rental_id"]
+    slicing = slice_hot_groups(rental.withColumnRenamed("rental_date", "booked_at"), account, order)
+    entries = charges.unionByName(credits, allowMissingColumns=True)
+    debts = scan_groups(entries, account, order, slicing, debt=running_sum("charge"))
     return debts.where("debt > 0").select(
         "rental_id",
         "customer_id",

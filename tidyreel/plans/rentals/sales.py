@@ -60,7 +60,7 @@ def top_films_by_category(
     earners = _total_by(_sales_by_copy(payment, rental, inventory), "film_id").join(film, "film_id")
     films = materialize(by_category(earners).select("category", "film_id", "title", "total_sales"))
     categories = _total_by(films, "category").withColumnRenamed("total_sales", "category_sales")
-    best = top_per_group(films, ["category"], [F.desc("total_sales"), "film_id"], size)
+    best = top_per_group(films, ["category"], [-F.col("total_sales"), "film_id"], size)
     return best.join(categories, "category").selectExpr(
         "category",
         "place",

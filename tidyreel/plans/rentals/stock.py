@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tidyreel.functions.clock import exact_seconds, moment
 from tidyreel.operators.dedup import keep_latest
 from tidyreel.operators.intervals import overlapping_pairs, trim_overlaps
-from tidyreel.operators.ordered import hot_groups
 
 SHELF = ("film_id", "store_id")
 
+_LOAN = ("inventory_id", "rental_id")
 _SECONDS_PER_HOUR = 3600
 _SECONDS_PER_DAY = 86_400
 
@@ -71,11 +71,11 @@ def copies_out_by_day(
         return F.ceil(exact_seconds(origin, F.col(timestamp)) / _SECONDS_PER_DAY).cast("int")
 
     spans = rental.select(
-        "inventory_id",
+        *_LOAN,
         F.greatest(next_midnight("rental_date"), F.lit(0)).alias("start"),
         F.least(next_midnight("return_date"), F.lit(days)).alias("end"),
     )
-    absences = _time_out(spans, rental).join(inventory, "inventory_id")
+    absences = trim_overlaps(spans, *_LOAN).join(inventory, "inventory_id")
     steps = absences.selectExpr("store_id", "stack(2, start, 1L, end, -1L) AS (day, step)")
     calendar = (
         inventory.groupBy("store_id")
@@ -101,12 +101,12 @@ def film_utilization(
 ) -> DataFrame:
     """Measure how much of a period each store's copies of a film were out; overlaps count once."""
     spans = rental.select(
-        "inventory_id",
+        *_LOAN,
         F.greatest("rental_date", moment(start)).alias("start"),
         F.least("return_date", moment(end)).alias("end"),
     )
     seconds_out = F.sum(exact_seconds(F.col("start"), F.col("end"))).alias("seconds_out")
-    lent = _time_out(spans, rental).groupBy("inventory_id").agg(seconds_out)
+    lent = trim_overlaps(spans, *_LOAN).groupBy("inventory_id").agg(seconds_out)
     shelves = (
         inventory.join(lent, "inventory_id", "left")
         .groupBy(*SHELF)
@@ -123,7 +123,7 @@ def film_utilization(
 def overlapping_rentals(rental: DataFrame) -> DataFrame:
     """List every two rentals that claim the same copy at once, and the time they share."""
     loans = rental.withColumnsRenamed({"rental_date": "start", "return_date": "end"})
-    pairs = overlapping_pairs(loans, "inventory_id", "rental_id", _hot_copies(rental))
+    pairs = overlapping_pairs(loans, *_LOAN)
     return pairs.toDF("inventory_id", "rental_id_a", "rental_id_b", "overlap_start", "overlap_end")
 
 
@@ -133,11 +133,3 @@ def _open(rental: DataFrame) -> DataFrame:
 
 def _copies_out(rental: DataFrame) -> DataFrame:
     return _open(rental).select("inventory_id").distinct()
-
-
-def _hot_copies(rental: DataFrame) -> list[int]:
-    return hot_groups(rental, ["inventory_id"])
-
-
-def _time_out(spans: DataFrame, rental: DataFrame) -> DataFrame:
-    return trim_overlaps(spans.where("start < end"), "inventory_id", _hot_copies(rental))

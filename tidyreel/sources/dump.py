@@ -75,11 +75,6 @@ def sound_records(parsed: DataFrame, *line_columns: str) -> DataFrame:
     return parsed.where("problem IS NULL").select(*line_columns, "record.*")
 
 
-def unsound_lines(parsed: DataFrame) -> DataFrame:
-    """Return the lines that cannot be loaded, each with its first problem."""
-    return parsed.where("problem IS NOT NULL").drop("record")
-
-
 def format_dump_lines(rows: DataFrame) -> DataFrame:
     """Return each row as one ``line_text`` that `parse_dump_lines` reads back without loss."""
     null = F.lit(NULL_MARKER)

@@ -31,18 +31,14 @@ def number_lines(text: DataFrame) -> DataFrame:
     counts from 1. A large file is read in many splits at once. Each split numbers its own lines,
     and is then shifted by the lines of the splits before it, so the text needs no sort.
     """
-    lines = materialize(text.withColumn("position", F.monotonically_increasing_id()))
-    split = ["file_id", "split_start"]
+    # The folder is stored with the text, so that a reader of one folder skips all the others.
+    placed = {"folder": _path_part(-2), "position": F.monotonically_increasing_id()}
+    lines = materialize(text.withColumns(placed))
+    split = ["folder", "file_id", "split_start"]
     sizes = lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("position").alias("last"))
     last_line_no = F.sum("size").over(Window.partitionBy("file_id").orderBy("split_start"))
-    shifts = materialize(
-        sizes.select(
-            *split,
-            _path_part(-2).alias("folder"),
-            _path_part(-1).alias("file_name"),
-            (last_line_no - F.col("last")).alias("shift"),
-        )
-    )
+    shift = (last_line_no - F.col("last")).alias("shift")
+    shifts = materialize(sizes.select(*split, _path_part(-1).alias("file_name"), shift))
     return lines.join(shifts, split).selectExpr(
         "file_id", "folder", "file_name", "position + shift AS line_no", "line_text"
     )
@@ -54,6 +50,6 @@ def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) ->
 
 
 def _path_part(index: int) -> Column:
-    part = F.split_part("file_id", F.lit("/"), F.lit(index))
+    part = F.substring_index(F.substring_index("file_id", "/", index), "/", 1)
     # Paths are percent-encoded, but unlike in a web form a plus sign stands for itself.
     return F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))

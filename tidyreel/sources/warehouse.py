@@ -14,7 +14,7 @@ from functools import partial
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,9 +24,12 @@ from tidyreel.sources.folders import Folder
 from tidyreel.sources.scratch import scratch_folder, write_and_read
 
 DELETED = "_deleted"
-_RELEASE = "_release"
+_VERSION = "_version"
 
-# An upsert folds a keyed table back into one folder once it has this many.
+# Where the rows lie that one write has divided among several tables.
+_ROUTED = "routed"
+
+# An upsert first folds a keyed table back into one folder once it has this many.
 MAX_UPSERT_FOLDERS = 32
 
 
@@ -48,32 +51,49 @@ class Release:
         return sorted(self._tables)
 
     def folders(self, table: str) -> list[str]:
-        """Return the paths of the Parquet folders that make up a table."""
-        return [f"{self._root}/{table}/{name}" for name in self._tables[table]["folders"]]
+        """Return the paths of the Parquet folders that make up a table, oldest first."""
+        return [f"{self._root}/{folder}" for folder in self._entry(table)["folders"]]
 
     def read(self, table: str) -> DataFrame:
         """Return the current rows of a table."""
-        if self._tables[table]["keys"]:
-            return self.last_written(table).where(~F.col(DELETED)).drop(DELETED)
-        return self._scan(table, self._schema(table))
+        keys, schema, folders = self._entry(table)["keys"], self._schema(table), self.folders(table)
+        if not keys:
+            return self._scan(folders, schema)
+        # The first folder holds most rows. Only the upserts since then are grouped by key.
+        rows = self._versions(table, folders[:1])
+        if folders[1:]:
+            upserts = self._versions(table, folders[1:])
+            untouched = rows.join(upserts, keys, "left_anti")
+            rows = untouched.unionByName(keep_latest(upserts, keys, [_VERSION]))
+        return rows.where(~F.col(DELETED)).select(*schema.names)
 
     def last_written(self, table: str, matching: DataFrame | None = None) -> DataFrame:
         """Return the last upserted row of each key, with ``DELETED`` marking the deletions.
 
-        ``matching`` holds some or all key columns; only rows with these values are shuffled.
+        ``matching`` holds some or all key columns; only rows with these values are grouped.
         """
-        schema = self._schema(table).add(DELETED, "boolean").add(_RELEASE, "long")
-        versions = self._scan(table, schema)
+        folders = self.folders(table)
+        rows = self._versions(table, folders)
         if matching is not None:
-            versions = versions.join(matching.distinct(), matching.columns, "left_semi")
-        latest = keep_latest(versions, self._tables[table]["keys"], [_RELEASE])
-        return latest.select(*self._schema(table).names, DELETED)
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+        if len(folders) > 1:
+            rows = keep_latest(rows, self._entry(table)["keys"], [_VERSION])
+        return rows.select(*self._schema(table).names, DELETED)
+
+    def _entry(self, table: str) -> dict[str, Any]:
+        if table not in self._tables:
+            raise KeyError(f"{self._root} has no table {table}")
+        return self._tables[table]
 
     def _schema(self, table: str) -> StructType:
-        return StructType.fromJson(self._tables[table]["schema"])
+        return StructType.fromJson(self._entry(table)["schema"])
+
+    def _versions(self, table: str, folders: Sequence[str]) -> DataFrame:
+        schema = self._schema(table).add(DELETED, "boolean").add(_VERSION, "integer")
+        return self._scan(folders, schema)
 
-    def _scan(self, table: str, schema: StructType) -> DataFrame:
-        if folders := self.folders(table):
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if folders:
             return self.spark.read.schema(schema).parquet(*folders)
         return self.spark.createDataFrame([], schema).limit(0)
 
@@ -82,15 +102,19 @@ class Draft(Release):
     """The next release while a job writes it. The job can read what it has written so far."""
 
     def declare(self, table: str, schema: StructType | str, keys: Sequence[str] = ()) -> None:
-        """Start an empty table unless it exists. A table with ``keys`` is changed by upserts."""
+        """Start an empty table unless it exists. One with non-null ``keys`` takes upserts."""
         if table not in self._tables:
-            parsed = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._tables[table] = {"schema": parsed.jsonValue(), "keys": list(keys), "folders": []}
+            self.reset(table, schema, keys)
+
+    def reset(self, table: str, schema: StructType | str, keys: Sequence[str] = ()) -> None:
+        """Start a table anew and empty."""
+        parsed = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._tables[table] = {"schema": parsed.jsonValue(), "keys": list(keys), "folders": []}
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's only contents and return them as stored."""
-        self._tables.pop(table, None)
-        return self.append(table, rows)
+        self.reset(table, rows.schema)
+        return self._store(table, rows)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables, writing them at the same time."""
@@ -100,39 +124,50 @@ class Draft(Release):
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table without keys and return the added rows as stored."""
         self.declare(table, rows.schema)
-        if self._tables[table]["keys"]:
+        if self._entry(table)["keys"]:
             raise ValueError(f"{table} has keys; upsert its rows")
         return self._store(table, rows.to(self._schema(table).toNullable()))
 
-    def upsert(self, table: str, rows: DataFrame) -> None:
+    def route(self, rows: DataFrame, table: Column) -> None:
+        """Append each row to the declared ``table`` that it names, computing the rows only once.
+
+        ``rows`` hold the columns of all these tables, and each table shows only its own.
+        """
+        folder = self._new_folder(_ROUTED)
+        rows.withColumn("to", table).write.parquet(f"{self._root}/{folder}", partitionBy="to")
+        for name in Folder(self.spark, f"{self._root}/{folder}").names():
+            if name.startswith("to="):
+                self._entry(name.removeprefix("to="))["folders"].append(f"{folder}/{name}")
+
+    def upsert(self, table: str, rows: DataFrame) -> DataFrame:
         """Insert or replace one row per key, or delete it where the column ``DELETED`` is true.
 
-        Only the given rows are written. A release can upsert each table once.
+        Only the given rows are written, and they are returned as stored.
         """
-        entry = self._tables[table]
+        entry = self._entry(table)
         if not entry["keys"]:
             raise ValueError(f"{table} was declared without keys")
-        if entry.get("upserted_in") == self.number:
-            raise ValueError(f"{table} was already upserted in this release")
+        if len(entry["folders"]) >= MAX_UPSERT_FOLDERS:
+            folded = self.last_written(table)
+            entry["folders"] = []
+            self.upsert(table, folded)
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         rows = rows.to(self._schema(table).add(DELETED, "boolean").toNullable())
-        rows = rows.withColumn(_RELEASE, F.lit(self.number).cast("long"))
-        if len(entry["folders"]) >= MAX_UPSERT_FOLDERS:
-            earlier = self.last_written(table).withColumn(_RELEASE, F.lit(0))
-            rows = keep_latest(rows.unionByName(earlier), entry["keys"], [_RELEASE])
-            entry["folders"] = []
-        self._store(table, rows)
-        entry["upserted_in"] = self.number
+        versioned = rows.withColumn(_VERSION, F.lit(len(entry["folders"])))
+        return self._store(table, versioned).drop(_VERSION)
 
     def to_json(self) -> str:
         """Return the text of the release file."""
         return json.dumps({"number": self.number, "marks": self.marks, "tables": self._tables})
 
+    def _new_folder(self, parent: str) -> str:
+        return f"{parent}/{self.number:08d}-{uuid4().hex[:12]}"
+
     def _store(self, table: str, rows: DataFrame) -> DataFrame:
-        name = f"{self.number:08d}-{uuid4().hex[:12]}"
-        stored = write_and_read(rows, f"{self._root}/{table}/{name}")
-        self._tables[table]["folders"].append(name)
+        folder = self._new_folder(table)
+        stored = write_and_read(rows, f"{self._root}/{folder}")
+        self._entry(table)["folders"].append(folder)
         return stored
 
 
@@ -165,10 +200,11 @@ class Warehouse:
         """List replaced and abandoned folders, for a storage clean-up while no job is running."""
         release = self.current()
         used = {path for table in release.table_names() for path in release.folders(table)}
+        used |= {path.rpartition("/")[0] for path in used}
         stored = [
-            f"{self.root}/{table}/{name}"
-            for table in release.table_names()
-            for name in Folder(self.spark, f"{self.root}/{table}").names()
+            f"{self.root}/{parent}/{name}"
+            for parent in sorted({*release.table_names(), _ROUTED})
+            for name in Folder(self.spark, f"{self.root}/{parent}").names()
         ]
         return [path for path in stored if path not in used]
 

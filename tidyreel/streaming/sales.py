@@ -1,4 +1,9 @@
-"""Each store's sliding sales totals over a stream of payments."""
+"""Each store's sliding sales totals over a stream of payments.
+
+Spark turns adaptive execution off in a stateful stream, so a join there would shuffle all rentals
+for every batch and leave a hot rental to one task. Here each batch is totalled before it is joined,
+and the stored totals are the state.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,11 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tidyreel.functions.clock import day_of
 from tidyreel.functions.numbers import money_sum
 from tidyreel.plans.rentals.facts import rented_copies
-from tidyreel.sources.warehouse import Warehouse
-from tidyreel.streaming.runner import CATCH_UP, Trigger, maintain_table
+from tidyreel.sources.scratch import materialize
+from tidyreel.sources.warehouse import DELETED, Draft, Warehouse
+from tidyreel.streaming.runner import CATCH_UP, Trigger, declare_table, publish_batches
 
 STORE_SALES = "store_sales"
 
+_COLUMNS = "store_id bigint, period_start date, payments bigint, total_sales decimal(18,2)"
+_PERIOD = ("store_id", "period_start")
+
 
 def track_store_sales(
     payment: DataFrame,
@@ -25,12 +34,26 @@ def track_store_sales(
 
     ``rental`` and ``inventory`` are fixed tables. A late payment corrects its own periods.
     """
-    paid_rentals = payment.join(rental.select("rental_id", "inventory_id"), "rental_id")
-    periods = rented_copies(paid_rentals, inventory).groupBy(
-        "store_id", F.window("payment_date", f"{period_days} days", "1 day")
+    declare_table(warehouse, STORE_SALES, _COLUMNS, _PERIOD)
+
+    def update(batch: DataFrame, draft: Draft) -> None:
+        paid = _totals(batch, "rental_id", "day").join(rental, "rental_id")
+        daily = materialize(_totals(rented_copies(paid, inventory), "store_id", "day"))
+        first_days = F.sequence(F.date_sub("day", period_days - 1), "day")
+        added = daily.withColumn("period_start", F.explode(first_days)).drop("day")
+        stored = draft.last_written(STORE_SALES, matching=added.select(*_PERIOD)).drop(DELETED)
+        draft.upsert(STORE_SALES, _totals(added.unionByName(stored), *_PERIOD))
+
+    single_payments = payment.select(
+        "rental_id",
+        day_of("payment_date").alias("day"),
+        F.lit(1).alias("payments"),
+        F.col("amount").alias("total_sales"),
     )
-    totals = periods.agg(F.count("*").alias("payments"), money_sum("amount").alias("total_sales"))
-    sales = totals.select(
-        "store_id", day_of("window.start").alias("period_start"), "payments", "total_sales"
+    return publish_batches(single_payments, warehouse, update, trigger)
+
+
+def _totals(sales: DataFrame, *keys: str) -> DataFrame:
+    return sales.groupBy(*keys).agg(
+        F.sum("payments").alias("payments"), money_sum("total_sales").alias("total_sales")
     )
-    return maintain_table(sales, warehouse, STORE_SALES, ["store_id", "period_start"], trigger)

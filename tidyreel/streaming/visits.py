@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidyreel.functions.clock import EPOCH, exact_seconds, moment
 from tidyreel.operators.intervals import merge_nearby
+from tidyreel.operators.slicing import UNSLICED
 from tidyreel.sources.scratch import materialize
 from tidyreel.sources.warehouse import DELETED, Draft, Warehouse
 from tidyreel.streaming.runner import CATCH_UP, Trigger, declare_table, publish_batches
@@ -41,7 +42,7 @@ def track_visits(
             arrived.unionByName(stored),
             "customer_id",
             F.expr(f"INTERVAL {pause_seconds} SECONDS"),
-            hot=[],
+            UNSLICED,
             rentals=F.sum("rentals"),
         )
         draft.upsert(VISITS, _differences(stored, visits))
