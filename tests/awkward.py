@@ -16,7 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tidyreel.schemas import INPUT_TABLES, ORDER_FIELDS, RENTAL_TABLES
 
 NAMES = ["ada", " ADA ", "İrem", "ışıl", "anne-marie o'neil", "\tada", "a b", "3rd", "-x", "𐐨𐐀"]
-TEXTS = [*NAMES, "", "NULL", "a\tb\nc\rd", "\\N", "\\.", "\\\\n", 'say "{a,b}"', "x" * 46, "é" * 300]
+TEXTS = [
+    *NAMES, "", "NULL", "a\tb\nc\rd", "\\N", "\\.", "\\\\n", 'say "{a,b}"', "x" * 46, "é" * 300
+]
 WORDS = ["Lighthouse", "keeper", "STORM", "the", "lighthouse-keeper's", "İzmir", "of", "12", "…"]
 CATEGORIES = ["Noir", "noir", "Noir ", "Noir: x", "Épopée", "", "null", 'a"b\\c', None]
 CITIES = {"izmir": "İzmir", "izmit": "İzmit", "muş": "Muş", "of": "Of", "Van": "Van"}
@@ -37,7 +39,9 @@ RAW_VALUES = {
         ["0", "24", " 25 ", "34", "35", "49", "50", "120", "0" * 30 + "7"],
         [None, "", "121", "-0", "-4", "+5", "12\n", "1e1", "9" * 30],
     ),
-    "city": (["İZMİR", " izmit ", "MUŞ", "of"], [None, " ", "van", "izmri", "mus", "o", "Bilinmiyor"]),
+    "city": (
+        ["İZMİR", " izmit ", "MUŞ", "of"], [None, " ", "van", "izmri", "mus", "o", "Bilinmiyor"]
+    ),
     "country": (["TR"], [None, 'a "b", c']),
     "order_date": (
         ["2026-03-08", " 08/03/2026 ", "09.03.2026", "2024-02-29", "0001-01-01", "1582-10-10"],
@@ -69,7 +73,9 @@ DELAYS = [
     for seconds in (0, 60, 1800, 3600, 86_400, 4 * 86_400, -9 * 86_400)
     for micros in (0, 1, -1)
 ]
-BAD_FIELDS = ["\\N", "", "x", "+1", "-007", "\\1", "1.234", "100.00", "9" * 19, "true", "{a,}", '{"a}']
+BAD_FIELDS = [
+    "\\N", "", "x", "+1", "-007", "\\1", "1.234", "100.00", "9" * 19, "true", "{a,}", '{"a}'
+]
 BAD_FIELDS += ["2026-02-30", "2026-01-01 24:00:00", "2026-01-01 00:00:00.1234567", "\\\\xabc"]
 
 
@@ -116,8 +122,9 @@ class AwkwardTables(Random):
         """Return the rows of every table, in no particular order."""
         tables = self._rental_tables()
         tables["dim_city_lookup"] = [(alias, city, "XA") for alias, city in CITIES.items()]
+        files = ["a.csv", "b.csv", "", None]
         tables["staging_customers"] = [
-            (key, self._pick(["a.csv", "b.csv", "", None]), *self._order(), self._maybe(self._time()))
+            (key, self._pick(files), *self._order(), self._maybe(self._time()))
             for key in {*self._ids(400), 250, 126, 0, -124, 1500}
         ]
         tables["raw_lines"] = self._raw_lines(tables)
@@ -149,7 +156,9 @@ class AwkwardTables(Random):
 
     def _order(self) -> list[str | None]:
         pools = [RAW_VALUES[field] for field in ORDER_FIELDS]
-        return [self._pick(good) if self.random() < 0.9 else self.choice(bad) for good, bad in pools]
+        return [
+            self._pick(good) if self.random() < 0.9 else self.choice(bad) for good, bad in pools
+        ]
 
     def _account(self, addresses: list[int]) -> list:
         email = self._maybe(self._pick([*RAW_VALUES["email"][0][:30], "", "x" * 51]))
@@ -191,7 +200,9 @@ class AwkwardTables(Random):
             rental_id, start = self._pick([*rentals, (5000, BOUNDARIES[0])])[:2]
             parties = self._parent(customers[:30]), self._parent(staff)
             payments.append((key, *parties, rental_id, self._amount(), start + self._pick(DELAYS)))
-        roles = [(self._pick(list(range(20))), self._maybe(self._parent(films))) for _ in range(150)]
+        roles = [
+            (self._pick(list(range(20))), self._maybe(self._parent(films))) for _ in range(150)
+        ]
         changes = [self._change(key, customers, addresses) for key in self._ids(250)]
         return {
             "address": [(key, *self._texts(7), self._time()) for key in addresses],

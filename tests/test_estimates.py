@@ -16,7 +16,9 @@ from tidyreel.sources.tables import read_table
 
 @pytest.fixture(params=["large", "awkward", "empty"])
 def folder(request):
-    return data_folder("sf0.1") if request.param == "large" else request.getfixturevalue(request.param)
+    return data_folder("sf0.1") if request.param == "large" else request.getfixturevalue(
+        request.param
+    )
 
 
 def keyed(table, key_columns: int = 1) -> dict:

@@ -108,6 +108,8 @@ def test_english_stems(check):
 
 
 def test_group_concat_sorts_and_skips_nulls(spark):
-    rows = literal_table(spark, [(1, "b"), (1, None), (1, "a"), (1, "b"), (2, None)], "k int, v string")
+    rows = literal_table(
+        spark, [(1, "b"), (1, None), (1, "a"), (1, "b"), (2, None)], "k int, v string"
+    )
     joined = rows.groupBy("k").agg(text.group_concat("v"), text.group_concat("v", distinct=True))
     assert sorted(rows_of(joined)) == [(1, "a, b, b", "a, b"), (2, None, None)]

@@ -55,7 +55,8 @@ def test_the_import_accounts_for_every_line_and_a_failed_rerun_changes_nothing(
         read(etl.REJECTED).select("staging_id", "reject_reason"),
         [(2, "Duplicate kayit"), (3, "Gecersiz veya eksik e-posta")],
     )
-    assert [read(name).count() for name in (etl.STAGING, etl.PROFILE, etl.QUALITY_LOG)] == [3, 12, 7]
+    sizes = [read(name).count() for name in (etl.STAGING, etl.PROFILE, etl.QUALITY_LOG)]
+    assert sizes == [3, 12, 7]
 
 
 def test_a_later_load_continues_the_staging_ids_and_a_full_import_restarts_them(
@@ -73,7 +74,8 @@ def test_rejected_records_keep_the_whole_raw_row(spark, awkward, awkward_rows):
     judged = f"SELECT staging_id, reject_reason FROM ({statement('judged_orders')})"
     expected = rows_of(run_sql(awkward, f"{judged} WHERE reject_reason IS NOT NULL"))
     assert_rows(rejected.select("staging_id", "reject_reason"), expected)
-    assert rejected.where("rejected_id > 0").select("rejected_id").distinct().count() == len(expected)
+    positive_ids = rejected.where("rejected_id > 0").select("rejected_id")
+    assert positive_ids.distinct().count() == len(expected)
 
     staged = {row[0]: row for row in awkward_rows["staging_customers"]}
     for staging_id, raw_record in rows_of(rejected.select("staging_id", "raw_record")):
@@ -86,7 +88,9 @@ def test_an_invalid_newer_order_withdraws_a_customer_for_good(spark, warehouse):
     cities = built_in_city_lookup(spark)
     loads = [order(1), order(2, age="200", order_date="2026-02-01"), order(3)]
     for number, row in enumerate(loads):
-        incremental.merge_load(warehouse, str(number), table_of(spark, STAGING_CUSTOMERS, row), cities)
+        incremental.merge_load(
+            warehouse, str(number), table_of(spark, STAGING_CUSTOMERS, row), cities
+        )
     assert_rows(
         incremental.outcomes(warehouse).select("staging_id", "reject_reason"),
         [(1, "Duplicate kayit"), (2, "Gecersiz yas"), (3, "Duplicate kayit")],
@@ -102,6 +106,15 @@ def test_repeated_and_overlapping_loads_end_like_a_full_rebuild(spark, awkward,
     assert_rows(incremental.outcomes(warehouse), rows_of(expected))
 
 
+def test_a_delivery_is_repeated_only_if_it_holds_the_same_records_equally_often(spark):
+    first, shifted = {"city": None, "country": "TR"}, {"city": "TR", "country": None}
+    files = {"a": [first, {}], None: [{}, first], "c": [shifted, {}], "d": [first, {}, {}]}
+    records = [(name, fields) for name, file in files.items() for fields in file]
+    rows = [order(n, **fields) | {"source_file": name} for n, (name, fields) in enumerate(records)]
+    repeats = profile.repeated_deliveries(table_of(spark, STAGING_CUSTOMERS, *rows))
+    assert_rows(repeats.select("source_file", "row_count", "original_file"), [(None, 2, "a")])
+
+
 def test_account_ids_continue_across_runs(spark, warehouse):
     existing = table_of(spark, RENTAL_CUSTOMER, {"customer_id": 40, "email": " ADA@mail.test"})
     rows = [order(1), order(2, email="b@mail.test"), order(3, email="c@mail.test")]
@@ -121,13 +134,17 @@ def test_the_rules_catch_exactly_the_scheduled_damage_in_5000_rows(spark):
         day = date(2026, 1, 1) + timedelta(n % 180)
         return n, "Ada", "Lune", *contact, "30", "Izmir", "TR", str(day), "7", "2", "25.00"
 
-    columns = ", ".join(["staging_id bigint", *(f"{name} string" for name in drills.EXPORTED_FIELDS)])
+    columns = ", ".join(
+        ["staging_id bigint", *(f"{name} string" for name in drills.EXPORTED_FIELDS)]
+    )
     clean = literal_table(spark, [customer(n) for n in range(1, 5001)], columns)
     damaged = drills.damage_customers(clean, "staging_id").toDF("staging_id", *RAW_COLUMNS)
     staging = materialize(drills.plant_duplicates(damaged))
     orders = clean_orders(staging)
 
-    failures = {f"{check} {field}": n for check, field, n in rows_of(profile.profile_staging(staging))}
+    failures = {
+        f"{check} {field}": n for check, field, n in rows_of(profile.profile_staging(staging))
+    }
     assert {name: count for name, count in failures.items() if count} == {
         "blank city": 263,
         "blank email": 161,

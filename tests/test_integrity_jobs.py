@@ -51,7 +51,9 @@ def test_enforce_names_every_broken_constraint_and_lets_nulls_pass(spark, club):
 
 
 def test_defaults_fill_omitted_columns_but_not_explicit_nulls(spark):
-    film = writes.conform(literal_table(spark, [(1, None)], "film_id long, rating string"), FILM, NOW)
+    film = writes.conform(
+        literal_table(spark, [(1, None)], "film_id long, rating string"), FILM, NOW
+    )
     assert film.schema.simpleString() == FILM.schema.simpleString()
     filled = film.select("rental_duration", "rental_rate", "rating", "last_update", "description")
     assert rows_of(filled) == [(3, Decimal("4.99"), None, NOW, None)]
@@ -79,7 +81,9 @@ def test_deleting_sets_optional_keys_to_null_and_is_blocked_by_required_ones(spa
     assert_rows(deletion.tables["fan"], [(10, None, NOW), (11, 2, EARLIER)])
 
 
-def test_merging_a_batch_twice_changes_nothing_and_refuses_each_change_once(spark, awkward, warehouse):
+def test_merging_a_batch_twice_changes_nothing_and_refuses_each_change_once(
+    spark, awkward, warehouse
+):
     customers, changes = read_tables(spark, awkward, "rental_customer", "customer_changes").values()
     with warehouse.publish() as draft:
         draft.replace(maintenance.CUSTOMERS, customers)
@@ -115,4 +119,6 @@ def test_purging_removes_exactly_the_rows_it_reports(spark, awkward, awkward_row
         gone = {row_id for table, row_id, _, deleted in verdicts if table == name and deleted}
         assert gone
         assert_rows(warehouse.read(name), [row for row in awkward_rows[name] if row[0] not in gone])
-    assert_rows(warehouse.read(maintenance.BLOCKED_DELETES), [row for row in verdicts if not row[3]])
+    assert_rows(
+        warehouse.read(maintenance.BLOCKED_DELETES), [row for row in verdicts if not row[3]]
+    )

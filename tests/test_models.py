@@ -13,7 +13,7 @@ from tidyreel.plans.dates import LAST_QUARTER
 from tidyreel.plans.imports.cleansing import clean_orders
 from tidyreel.plans.imports.identity import probable_matches
 from tidyreel.plans.models import categories, late_returns, queries
-from tidyreel.plans.rentals.catalogue import film_stems
+from tidyreel.plans.rentals.catalogue import film_search_stemmed, film_stems
 from tidyreel.schemas import FILM, STAGING_CUSTOMERS
 from tidyreel.sources.tables import read_tables
 
@@ -101,7 +101,9 @@ def test_the_demand_forecast_beats_the_recent_mean(spark, large):
     days = queries.forecast_store_demand(spark, large).toArrow().to_pandas()
     recent_mean = days.store_id.map(dict(rows_of(run_sql(large, sql)))).fillna(0)
     assert set(days.groupby("store_id").size()) == {28} and (days.forecast >= 0).all()
-    assert ((days.forecast - days.actual) ** 2).sum() <= 0.85 * ((recent_mean - days.actual) ** 2).sum()
+    assert ((days.forecast - days.actual) ** 2).sum() <= 0.85 * (
+        (recent_mean - days.actual) ** 2
+    ).sum()
 
 
 def test_suggested_categories_are_mostly_right(spark, large):
@@ -136,6 +138,14 @@ def test_inflected_words_share_one_stem(spark):
     assert_rows(film_stems(table_of(spark, FILM, film)), [(1, "chase", [2, 4, 7])])
 
 
+def test_a_stemmed_search_needs_every_word_in_some_form(spark):
+    titles = ["The Keeper Chased Keepers", "A Chase", "keeper's KEEPER", ""]
+    films = table_of(spark, FILM, *({"film_id": n, "title": t} for n, t in enumerate(titles)))
+    assert_rows(film_search_stemmed(films, "Chasing the keepers, keeper"), [(0, titles[0], 3)])
+    with pytest.raises(ValueError, match="stop word"):
+        film_search_stemmed(films, "what of it")
+
+
 def test_matching_finds_returning_customers_but_not_users_of_a_placeholder(spark):
     dice = Random(3)
 

@@ -31,7 +31,9 @@ def dice():
 @pytest.mark.parametrize("session", ["spark", "splitting"])
 def test_scans_do_not_depend_on_how_groups_are_split(request, dice, session):
     keys = [None, None, None, "hot", "hot", "hot", *"abcdefgh"]
-    rows = [(dice.choice(keys), step, dice.randrange(-9, 99)) for step in dice.sample(range(999), 300)]
+    rows = [
+        (dice.choice(keys), step, dice.randrange(-9, 99)) for step in dice.sample(range(999), 300)
+    ]
     scanned = ordered.scan_groups(
         literal_table(request.getfixturevalue(session), rows, "key string, step int, value int"),
         ["key"],
@@ -83,7 +85,9 @@ def test_keys_are_gapless_and_follow_the_order(splitting, dice, partitions):
 def test_pointers_are_followed_along_long_chains_and_into_cycles(spark):
     chain = [(node, node + 1) for node in range(70)]
     circular = [(100, 100), (101, 102), (102, 103), (103, 101), (104, 101)]
-    resolved = graph.follow_pointers(literal_table(spark, chain + circular, "node long, target long"))
+    resolved = graph.follow_pointers(
+        literal_table(spark, chain + circular, "node long, target long")
+    )
     expected = [(node, 70, 70 - node) for node, _ in chain]
     assert_rows(resolved, expected + [(node, None, None) for node, _ in circular])
 

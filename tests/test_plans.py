@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import session_with
-from tidyreel.cli import named_queries
 from tidyreel.operators.lookup import join_totals
+from tidyreel.plans.registry import named_queries
 from tidyreel.plans.rentals.facts import rented_copies
 
 QUERIES = named_queries()
@@ -83,7 +83,9 @@ def test_a_top_list_is_cut_before_the_shuffle(spark, sample, plan):
 
 
 def test_a_hot_copy_is_split_in_the_join_to_inventory(large_tables, skewed, plan):
-    inventory = large_tables.range(100).selectExpr("id AS inventory_id", "id film_id", "id store_id")
+    inventory = large_tables.range(100).selectExpr(
+        "id AS inventory_id", "id film_id", "id store_id"
+    )
     joined = rented_copies(skewed, inventory)
     joined.toArrow()
     assert "skew=true" in plan(joined)

@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.support import assert_matches_sql, rows_of, run_sql
-from tidyreel.cli import named_queries
+from tidyreel.plans.registry import named_queries
 from tidyreel.plans.statements import statement, statement_names
 
 QUERIES = named_queries()

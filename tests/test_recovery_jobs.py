@@ -7,11 +7,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.awkward import dump_line
-from tests.support import NOW, assert_rows, rows_of
-from tidyreel.plans.recovery import dumps, normalized, queries
+from tests.support import NOW, assert_rows, rows_of, table_of
+from tidyreel.plans.recovery import dumps, normalized, point_in_time, queries
 from tidyreel.plans.recovery.snapshots import BackupError, Backups
 from tidyreel.plans.rentals import queries as reports
-from tidyreel.schemas import RENTAL_TABLES
+from tidyreel.schemas import CUSTOMER_CHANGES, RENTAL_CUSTOMER, RENTAL_TABLES
 from tidyreel.sources.literals import literal_table
 from tidyreel.sources.tables import read_tables
 
@@ -84,6 +84,40 @@ def test_reports_run_on_a_restored_normalized_dump(spark, tmp_path, warehouse):
     )
 
 
+def test_normalizing_and_flattening_gives_back_the_tables(spark, awkward, awkward_rows, warehouse):
+    normalized.publish_normalized(warehouse, read_tables(spark, awkward, *RENTAL_TABLES))
+    flat = normalized.flatten(read_tables(spark, warehouse.root, *normalized.NORMALIZED_TABLES))
+    for name in RENTAL_TABLES.keys() - {"film", "film_actor"}:
+        assert_rows(flat[name], awkward_rows[name])
+
+    # Only repeated and null categories, and an actor's other names, do not survive.
+    films = [
+        (*row[:-1], sorted(set(row[-1] or []) - {None}) or None) for row in awkward_rows["film"]
+    ]
+    assert_rows(flat["film"], films)
+    roles = [row[:2] for row in awkward_rows["film_actor"] if row[1] is not None]
+    assert_rows(flat["film_actor"].select("actor_id", "film_id").dropna(), roles)
+
+
+def test_undoing_a_mass_delete_keeps_ordinary_deletes_and_later_changes(spark, warehouse):
+    burst = NOW + timedelta(minutes=7, seconds=30)
+    log = [(NOW + timedelta(minutes=minute), "update", 0) for minute in range(100)]
+    log += [(NOW, "delete", 1), *((burst, "delete", key) for key in range(2, 9))]
+    columns = "change_id", "changed_at", "op", "customer_id"
+    entries = [dict(zip(columns, (key, *entry))) for key, entry in enumerate(log)]
+    changes = table_of(spark, CUSTOMER_CHANGES, *entries, *entries)
+    snapshot = table_of(spark, RENTAL_CUSTOMER, *({"customer_id": key} for key in range(9)))
+
+    found = point_in_time.find_mass_deletes(changes)
+    assert rows_of(found) == [(burst.replace(second=0), 7, burst - timedelta(microseconds=1))]
+    kept = point_in_time.without_mass_deletes(changes)
+    recovered = point_in_time.recover_customers(snapshot, kept, NOW + timedelta(1), warehouse)
+    assert_rows(
+        recovered.select("customer_id", "last_update"),
+        [(0, NOW + timedelta(minutes=99)), *((key, None) for key in range(2, 9))],
+    )
+
+
 def test_a_snapshot_restores_every_table_exactly(spark, awkward, awkward_rows, backups, warehouse):
     tables = read_tables(spark, awkward, *RENTAL_TABLES)
     manifest = backups.take(tables, NOW).where("size_bytes > 0").drop("size_bytes")
@@ -100,7 +134,9 @@ def test_the_manifest_lists_empty_tables_too(spark, empty):
     assert_rows(manifest, [(name, 0) for name in RENTAL_TABLES])
 
 
-def test_failed_backups_are_logged_and_neither_restored_nor_retire_others(spark, backups, warehouse):
+def test_failed_backups_are_logged_and_neither_restored_nor_retire_others(
+    spark, backups, warehouse
+):
     tables = {"numbers": spark.range(1000)}
     with pytest.raises(BackupError, match="no complete snapshot"):
         backups.verify_latest(tables)

@@ -4,8 +4,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of, session_with
+from tidyreel.session import run_together
 from tidyreel.sources import csv, dump, scratch
 from tidyreel.sources import warehouse as warehouses
 from tidyreel.sources.lines import LINE_COLUMNS, read_lines
@@ -44,7 +46,9 @@ def test_csv_tells_null_from_empty_and_accounts_for_every_line(spark):
         csv.csv_records(lines, "abc").select(*"abc"),
         [(None, "", " c"), ('a,"b"', "\\", None), ('x,"' * 20_000, None, None)],
     )
-    assert_rows(csv.malformed_csv_lines(lines, "abc").select("line_no", "line_text"), enumerate(bad, 5))
+    assert_rows(
+        csv.malformed_csv_lines(lines, "abc").select("line_no", "line_text"), enumerate(bad, 5)
+    )
 
 
 def test_dump_lines_name_their_first_problem_and_end_at_the_marker(spark):
@@ -65,6 +69,28 @@ def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
         scratch.shared_root(cluster_session({}))
 
 
+def test_a_scratch_scope_removes_only_what_was_written_inside_it(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    session.conf.set(scratch.CHECKPOINT_SETTING, str(tmp_path))
+    rows = session.range(3, numPartitions=1)
+    kept = scratch.materialize(rows)
+    with scratch.scratch_scope(session):
+        run_together(session, {"in a thread": lambda: scratch.materialize(rows)})
+        assert len(list(tmp_path.rglob("*.parquet"))) == 2
+    assert len(list(tmp_path.rglob("*.parquet"))) == 1 and kept.count() == 3
+
+
+def test_routed_rows_reach_their_own_tables(spark, warehouse):
+    rows = spark.range(3).selectExpr("id", "2 * id AS twice")
+    with warehouse.publish() as draft:
+        draft.declare("small", "id bigint")
+        draft.declare("large", "twice bigint")
+        draft.route(rows, F.expr("if(id < 2, 'small', 'large')"))
+    assert_rows(warehouse.read("small"), [(0,), (1,)])
+    assert_rows(warehouse.read("large"), [(4,)])
+    assert warehouse.unused_folders() == []
+
+
 def test_a_job_that_stops_publishes_nothing(spark, warehouse):
     with warehouse.publish() as draft:
         draft.replace("numbers", spark.range(2))
@@ -110,7 +136,9 @@ def test_upserts_and_deletions_survive_folding(spark, warehouse, monkeypatch):
     for rows in [*batches, [(1, "new", False)], [(4, "d", False)]]:
         with warehouse.publish() as draft:
             draft.declare("notes", "id int, note string", ["id"])
-            draft.upsert("notes", literal_table(spark, rows, f"id int, note string, {DELETED} boolean"))
+            draft.upsert(
+                "notes", literal_table(spark, rows, f"id int, note string, {DELETED} boolean")
+            )
     release = warehouse.current()
     assert len(release.folders("notes")) == 2
     assert_rows(release.read("notes"), [(1, "new"), (3, "c"), (4, "d")])

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_rows, rows_of, run_sql
+from tests.support import VALID_ORDER, assert_matches_sql, assert_rows, rows_of, run_sql
 from tidyreel.cli import main
 from tidyreel.plans.rentals.queries import rewards_report
 from tidyreel.plans.rentals.sql_functions import register_sql
@@ -81,3 +81,28 @@ def test_a_named_query_is_shown_and_published(sample, warehouse, capsys):
     assert main(["query", sample, "staff_list", "--output", warehouse.root]) == 0
     assert "zip_code" in capsys.readouterr().out
     assert_rows(warehouse.read("staff_list"), rows_of(run_sql(sample, statement("staff_list"))))
+
+
+def test_staged_files_are_transformed_in_a_later_run(tmp_path, warehouse):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text(f"header\n{VALID_ORDER}\n{VALID_ORDER}\n")
+    assert main(["ingest-csv", str(tmp_path / "in"), warehouse.root]) == 0
+    assert main(["transform", warehouse.root]) == 0
+    assert rows_of(warehouse.read("final_customers").select("source_staging_id")) == [(2,)]
+
+
+def test_maintenance_commands_change_a_warehouse_in_turn(spark, sample, warehouse):
+    changes = f"{sample}/customer_changes.parquet"
+    assert main(["recover", sample, changes, warehouse.root, "--to", "2026-07-20T12:00"]) == 0
+    assert_matches_sql(
+        warehouse.read("rental_customer"), sample, statement("recover_point_in_time")
+    )
+    with warehouse.publish() as draft:
+        draft.replace_all(read_tables(spark, sample, "rental", "payment"))
+
+    assert main(["purge", changes, warehouse.root, "--returned-before", "2025-04-01"]) == 0
+    assert main(["renumber-customers", changes, warehouse.root]) == 0
+    assert main(["merge-changes", changes, warehouse.root]) == 0
+    assert main(["open-accounts", sample, warehouse.root]) == 0
+    for table in ("blocked_deletes", "moved_rows", "refused_changes", "new_accounts"):
+        assert not warehouse.read(table).isEmpty()

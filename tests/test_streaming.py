@@ -19,11 +19,11 @@ from tidyreel.schemas import (
 )
 from tidyreel.sources.folders import Folder
 from tidyreel.streaming import checkouts, customers, ingest, replica, sales, stock, visits
-from tidyreel.streaming.runner import parquet_stream
+from tidyreel.streaming.jobs import STREAMS, start_stream
+from tidyreel.streaming.runner import await_all, parquet_stream
+from tidyreel.streaming.stock import STOCK_EVENTS
 from tidyreel.tablespec import TableSpec
 
-STOCK_EVENTS = TableSpec("stock_events", stock.EVENT_COLUMNS)
-
 
 def minute(number: float):
     return NOW + timedelta(minutes=number)
@@ -107,7 +107,9 @@ def test_a_late_payment_corrects_its_own_periods(spark, tmp_path, warehouse):
     inventory = table_of(spark, INVENTORY, {"inventory_id": 5, "store_id": 9})
     for rows in ([payment(1, 0), payment(404, 0)], [payment(1, -1)]):
         payments.deliver(*rows)
-        query = sales.track_store_sales(payments.stream, rental, inventory, warehouse, period_days=2)
+        query = sales.track_store_sales(
+            payments.stream, rental, inventory, warehouse, period_days=2
+        )
         query.awaitTermination()
     assert_rows(
         warehouse.read(sales.STORE_SALES).select("period_start", "payments"),
@@ -139,7 +141,9 @@ def test_payments_wait_for_their_rental_and_are_then_forgotten(spark, tmp_path,
     ]
     for arrivals, rows in steps:
         arrivals.deliver(*rows)
-        checkouts.match_checkout_payments(rentals.stream, payments.stream, warehouse).awaitTermination()
+        checkouts.match_checkout_payments(
+            rentals.stream, payments.stream, warehouse
+        ).awaitTermination()
     assert_rows(
         warehouse.read(checkouts.CHECKOUTS).drop("rental_date"),
         [(1, 7, 2, Decimal("5.00"), NOW), (2, 7, 0, Decimal("0.00"), None)],
@@ -175,3 +179,14 @@ def test_a_late_rental_unites_two_visits(spark, tmp_path, warehouse):
             warehouse.read(visits.VISITS),
             [(7, minute(start), minute(end), count) for start, end, count in expected],
         )
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_publishes_its_empty_tables_before_anything_arrives(
+    empty, tmp_path, warehouse, name
+):
+    for spec in (CUSTOMER_CHANGES, PAYMENT, RENTAL, STAGING_CUSTOMERS, STOCK_EVENTS):
+        (tmp_path / spec.name).mkdir()
+    await_all(start_stream(name, str(tmp_path), empty, warehouse))
+    tables = warehouse.current().table_names()
+    assert tables and all(warehouse.read(table).isEmpty() for table in tables)

@@ -1,49 +1,34 @@
 """Run the jobs and queries from a shell or a scheduler. A failed job exits with status 1."""
 
-import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from tidyreel import commands
 from tidyreel.operators.constraints import ConstraintError
-from tidyreel.plans.imports import etl, incremental
-from tidyreel.plans.imports import queries as import_queries
-from tidyreel.plans.imports.cleansing import built_in_city_lookup
-from tidyreel.plans.integrity import maintenance
-from tidyreel.plans.integrity import queries as integrity_queries
-from tidyreel.plans.models import queries as model_queries
-from tidyreel.plans.recovery import dumps, normalized, snapshots
-from tidyreel.plans.recovery import queries as recovery_queries
-from tidyreel.plans.recovery.point_in_time import recover_customers
-from tidyreel.plans.rentals import queries as rental_queries
-from tidyreel.plans.rentals.reports import publish_reports
-from tidyreel.plans.rentals.sql_functions import register_sql
-from tidyreel.schemas import CITY_LOOKUP, CUSTOMER_CHANGES, RENTAL_TABLES, STAGING_CUSTOMERS
+from tidyreel.plans.recovery.snapshots import MIN_SIZE_BYTES, RETENTION_DAYS, BackupError
+from tidyreel.plans.registry import named_queries
 from tidyreel.session import build_session
-from tidyreel.sources.tables import read_table, read_tables
-from tidyreel.sources.warehouse import Warehouse
-from tidyreel.streaming.ingest import delivery_report, ingest_csv
-from tidyreel.streaming.runner import CATCH_UP
-from tidyreel.tablespec import TableSpec
-
-_QUERY_MODULES = (import_queries, rental_queries, integrity_queries, recovery_queries, model_queries)
+from tidyreel.streaming.jobs import STREAMS
+
+_FOLDERS = {
+    "arrivals": "a folder with one subfolder of arriving Parquet files per table",
+    "changes": "a Parquet folder of customer changes",
+    "data": "a warehouse, or a folder that holds each table as NAME.parquet",
+    "dump": "a folder with one subfolder of dump files per table",
+    "input": "a folder of customer CSV files",
+    "output": "the warehouse to publish to",
+    "root": "the folder of all snapshots and their log",
+    "staging": "a Parquet folder of staged rows",
+    "warehouse": "the warehouse whose tables are read and changed",
+}
 
 log = logging.getLogger("tidyreel")
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Return every query that runs on a data folder, by name."""
-    return {
-        name: function
-        for module in _QUERY_MODULES
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
@@ -51,7 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         result = options.run(SparkSession.getActiveSession() or build_session(), options)
-    except (ConstraintError, snapshots.BackupError) as error:
+    except (ConstraintError, BackupError) as error:
         log.error("%s", error)
         return 1
     if result is not None:
@@ -59,155 +44,63 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _import_customers(spark: SparkSession, options: Namespace) -> None:
-    """Import a folder of customer CSV files, replacing the earlier import."""
-    cities = _cities(spark, options)
-    etl.run_customer_etl(spark, options.input, options.output, options.run_time, cities)
-
-
-def _load_csv(spark: SparkSession, options: Namespace) -> None:
-    """Append a folder of customer CSV files to the staging table."""
-    etl.load_customer_csv(spark, options.input, options.output, options.run_time)
-
-
-def _ingest_csv(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Stage the CSV files that have arrived since the last run, or keep watching for more."""
-    warehouse = Warehouse(spark, options.output)
-    trigger = {"processingTime": options.every} if options.every else CATCH_UP
-    ingest_csv(options.input, warehouse, trigger).awaitTermination()
-    return delivery_report(warehouse)
-
-
-def _merge_load(spark: SparkSession, options: Namespace) -> None:
-    """Merge a Parquet folder of staged rows into the accepted and rejected tables, once."""
-    staging = _read(spark, options.staging, STAGING_CUSTOMERS)
-    warehouse = Warehouse(spark, options.output)
-    if not incremental.merge_load(warehouse, options.staging, staging, _cities(spark, options)):
-        log.info("%s has been merged before", options.staging)
-
-
-def _merge_changes(spark: SparkSession, options: Namespace) -> None:
-    """Merge a Parquet folder of changes into a warehouse's customer table."""
-    changes = _read(spark, options.changes, CUSTOMER_CHANGES)
-    maintenance.merge_changes(Warehouse(spark, options.warehouse), changes, options.run_time)
-
-
-def _export_dump(spark: SparkSession, options: Namespace) -> None:
-    """Write the rental tables as tab-separated dump files."""
-    dumps.export_dump(spark, _rental_tables(spark, options), options.dump)
-
-
-def _restore_dump(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Restore the rental tables from dump files and audit their keys."""
-    restore = normalized.restore_normalized_dump if options.normalized else dumps.restore_dump
-    return restore(spark, options.dump, options.output)
-
-
-def _backup(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Take a snapshot of the rental tables and retire the old ones."""
-    return snapshots.Backups(spark, options.root).take(
-        _rental_tables(spark, options),
-        options.run_time,
-        options.level,
-        options.min_size_bytes,
-        options.retention_days,
-    )
-
-
-def _verify_backup(spark: SparkSession, options: Namespace) -> None:
-    """Restore the newest snapshot to scratch space and compare it with the rental tables."""
-    report = snapshots.Backups(spark, options.root).verify_latest(_rental_tables(spark, options))
-    report.show(truncate=False)
-    if not report.where("NOT matches").isEmpty():
-        raise snapshots.BackupError("the newest snapshot differs from the tables")
-
-
-def _restore_backup(spark: SparkSession, options: Namespace) -> None:
-    """Copy the newest snapshot into a warehouse."""
-    snapshot = snapshots.Backups(spark, options.root).restore_latest(Warehouse(spark, options.output))
-    log.info("restored %s", snapshot.name)
-
-
-def _recover(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild the customer table as it stood at a moment, from a snapshot and the change log."""
-    snapshot = read_table(spark, options.snapshot, "rental_customer")
-    changes = _read(spark, options.changes, CUSTOMER_CHANGES)
-    recover_customers(snapshot, changes, options.to, Warehouse(spark, options.output))
-
-
-def _publish_reports(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Refresh the stored copies of the standing reports."""
-    return publish_reports(Warehouse(spark, options.output), _rental_tables(spark, options))
-
-
-def _query(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run a named query, and publish its whole result if an output is given."""
-    result = named_queries()[options.name](spark, options.data)
-    if not options.output:
-        return result
-    with Warehouse(spark, options.output).publish() as draft:
-        return draft.replace(options.name, result)
-
-
-def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run Spark SQL over the rental tables, reports and functions."""
-    register_sql(spark, _rental_tables(spark, options))
-    return spark.sql(options.statement)
-
-
-def _rental_tables(spark: SparkSession, options: Namespace) -> dict[str, DataFrame]:
-    return read_tables(spark, options.data, *RENTAL_TABLES)
-
-
-def _cities(spark: SparkSession, options: Namespace) -> DataFrame:
-    return _read(spark, options.cities, CITY_LOOKUP) if options.cities else built_in_city_lookup(spark)
-
-
-def _read(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    return spark.read.schema(spec.schema).parquet(path)
-
-
 def _parser() -> ArgumentParser:
+    moment = datetime.fromisoformat
     parser = ArgumentParser("tidyreel", description=__doc__)
-    parser.add_argument(
-        "--run-time", type=datetime.fromisoformat, default=datetime.now(), help="default: now"
-    )
+    parser.add_argument("--run-time", type=moment, default=datetime.now(), help="default: now")
     parser.add_argument("--show", type=int, default=20, help="how many result rows to print")
-    commands = parser.add_subparsers(required=True, metavar="command")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, *positionals: str) -> ArgumentParser:
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def command(run: Callable, *folders: str) -> ArgumentParser:
+        name = run.__name__.replace("_", "-")
+        subparser = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
-        for positional in positionals:
-            subparser.add_argument(positional)
+        for folder in folders:
+            subparser.add_argument(folder, help=_FOLDERS[folder])
         return subparser
 
     for importing in (
-        command("import-customers", _import_customers, "input", "output"),
-        command("merge-load", _merge_load, "staging", "output"),
+        command(commands.import_customers, "input", "output"),
+        command(commands.transform, "warehouse"),
+        command(commands.merge_load, "staging", "output"),
     ):
         importing.add_argument("--cities", help="a Parquet city lookup; default: the built-in one")
-    command("load-csv", _load_csv, "input", "output")
-    command("ingest-csv", _ingest_csv, "input", "output").add_argument(
-        "--every", help="keep running, and look for files at an interval such as '1 minute'"
-    )
-    command("merge-changes", _merge_changes, "changes", "warehouse")
-    command("export-dump", _export_dump, "data", "dump")
-    command("restore-dump", _restore_dump, "dump", "output").add_argument(
-        "--normalized", action="store_true", help="the dump holds the fifteen normalized tables"
-    )
-    backup = command("backup", _backup, "data", "root")
-    backup.add_argument("--level", default="daily")
-    backup.add_argument("--min-size-bytes", type=int, default=snapshots.MIN_SIZE_BYTES)
-    backup.add_argument("--retention-days", type=int, default=snapshots.RETENTION_DAYS)
-    command("verify-backup", _verify_backup, "data", "root")
-    command("restore-backup", _restore_backup, "root", "output")
-    command("recover", _recover, "snapshot", "changes", "output").add_argument(
-        "--to", type=datetime.fromisoformat, required=True, help="the last moment to replay"
+    command(commands.load_csv, "input", "output")
+    command(commands.open_accounts, "data", "output")
+
+    command(commands.merge_changes, "changes", "warehouse")
+    command(commands.renumber_customers, "changes", "warehouse")
+    command(commands.purge, "changes", "warehouse").add_argument(
+        "--returned-before", type=moment, required=True, help="which rentals are old enough to go"
     )
-    command("publish-reports", _publish_reports, "data", "output")
-    query = command("query", _query, "data")
-    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
-    query.add_argument("--output")
-    command("sql", _sql, "data", "statement")
+
+    for dumping in (
+        command(commands.export_dump, "data", "dump"),
+        command(commands.restore_dump, "dump", "output"),
+    ):
+        dumping.add_argument(
+            "--normalized", action="store_true", help="the dump has the fifteen normalized tables"
+        )
+    backup = command(commands.backup, "data", "root")
+    backup.add_argument("--level", default="daily", help="a label for the snapshot's name")
+    backup.add_argument("--min-size-bytes", type=int, default=MIN_SIZE_BYTES)
+    backup.add_argument("--retention-days", type=int, default=RETENTION_DAYS)
+    command(commands.verify_backup, "data", "root")
+    command(commands.restore_backup, "root", "output")
+    command(commands.backup_log, "root")
+    recover = command(commands.recover, "data", "changes", "output")
+    recover.add_argument("--to", type=moment, help="the last moment to replay; default: run time")
+    recover.add_argument("--skip-mass-deletes", action="store_true")
+
+    stream = command(commands.stream, "arrivals", "data", "output")
+    stream.add_argument("name", choices=STREAMS)
+    for watching in (stream, command(commands.ingest_csv, "input", "output")):
+        watching.add_argument("--every", help="keep running, with a pause such as '1 minute'")
+
+    command(commands.publish_reports, "data", "output")
+    command(commands.list_queries)
+    query = command(commands.query, "data")
+    query.add_argument("name", choices=named_queries(), metavar="name", help="see list-queries")
+    query.add_argument("--output", help=_FOLDERS["output"])
+    command(commands.sql, "data").add_argument("statement")
     return parser

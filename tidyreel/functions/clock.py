@@ -32,6 +32,11 @@ def exact_seconds(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")
 
 
+def minute_of(timestamp: str) -> Column:
+    """The start of the clock minute of a timestamp column."""
+    return F.col(timestamp) - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), timestamp))
+
+
 def day_of(timestamp: str) -> Column:
     """The calendar day of a timestamp column."""
     return F.col(timestamp).cast("date")

@@ -105,7 +105,7 @@ _STEPS = [
 
 
 def english_stem(word: Column) -> Column:
-    """The stem of a lower-case word of letters or numbers: ``chases`` and ``chased`` give ``chase``.
+    """The stem of a lower-case word of letters or numbers: ``chased`` gives ``chase``.
 
     This runs some fifty patterns, so apply it to a vocabulary rather than to every token.
     """

@@ -66,8 +66,8 @@ def check_foreign_keys(
 ) -> DataFrame:
     """Return ``(table_name, column_name, missing_id, violation_count)`` for all orphaned rows.
 
-    Each parent's ids are counted together with the ids that point to it. All foreign keys thus share
-    one shuffle of partial counts, and a hot value reaches it as one row per task.
+    Each parent's ids are counted together with the ids that point to it. All foreign keys thus
+    share one shuffle of partial counts, and a hot value reaches it as one row per task.
     """
     families = _key_families(tables, catalogue)
     ids = union_all(

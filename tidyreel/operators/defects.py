@@ -18,7 +18,9 @@ class Defect(NamedTuple):
     offset: int = 0
 
 
-def inject_defects(rows: DataFrame, key: str, schedule: Mapping[str, Sequence[Defect]]) -> DataFrame:
+def inject_defects(
+    rows: DataFrame, key: str, schedule: Mapping[str, Sequence[Defect]]
+) -> DataFrame:
     """Replace each scheduled column by the first of its defects that falls on the row's key."""
 
     def damaged(column: str, defects: Sequence[Defect]) -> Column:

@@ -6,14 +6,17 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyreel.functions.stemming import english_stem
+from tidyreel.functions.stemming import ENGLISH_STOP_WORDS, english_stem
 from tidyreel.functions.terms import term_positions, tokens
+from tidyreel.sources.literals import literal_table
 from tidyreel.sources.scratch import materialize
 
 # The usual BM25 constants: how fast repeats stop counting, and how much length is penalised.
 _SATURATION = 1.2
 _LENGTH_PENALTY = 0.75
 
+_ONLY_STOP_WORDS = "the search needs a term that is not a stop word"
+
 
 def fulltext_terms(
     rows: DataFrame, row_id: str, texts: Sequence[str], stop_words: Collection[str]
@@ -28,14 +31,37 @@ def english_lexicon(rows: DataFrame, texts: Sequence[str]) -> DataFrame:
     return materialize(vocabulary.withColumn("stem", english_stem(F.col("term"))))
 
 
-def apply_lexicon(terms: DataFrame, row_id: str, lexicon: DataFrame) -> DataFrame:
-    """Replace `fulltext_terms` by their stems, merging positions. Unlisted terms stay."""
-    stemmed = terms.join(lexicon.where("stem != term"), "term", "left")
+def stemmed_terms(
+    rows: DataFrame,
+    row_id: str,
+    texts: Sequence[str],
+    stop_words: Collection[str],
+    lexicon: DataFrame,
+) -> DataFrame:
+    """Like `fulltext_terms`, with each term replaced by its stem if the ``lexicon`` lists one."""
+    words = rows.select(row_id, F.posexplode(tokens(*texts)).alias("index", "term"))
+    kept = words.where(~F.col("term").isin(*stop_words))
+    stemmed = kept.join(lexicon.where("stem != term"), "term", "left")
     return stemmed.groupBy(row_id, F.coalesce("stem", "term").alias("term")).agg(
-        F.sort_array(F.flatten(F.collect_list("positions"))).alias("positions")
+        F.sort_array(F.collect_list(F.col("index") + 1)).alias("positions")
     )
 
 
+def holding_all_stems(index: DataFrame, row_id: str, words: str) -> DataFrame:
+    """Return ``(row_id, mentions)`` for the rows that hold the stem of every one of the ``words``.
+
+    ``index`` holds English `stemmed_terms`. If it is stored, the stems become a filter on its scan.
+    """
+    question = literal_table(index.sparkSession, [(words,)], "words string")
+    meaningful = english_lexicon(question, ["words"]).where(~F.col("term").isin(ENGLISH_STOP_WORDS))
+    stems = {word.stem for word in meaningful.collect()}
+    if not stems:
+        raise ValueError(_ONLY_STOP_WORDS)
+    hits = index.where(F.col("term").isin(stems)).groupBy(row_id)
+    counted = hits.agg(F.count("*").alias("held"), F.sum(F.size("positions")).alias("mentions"))
+    return counted.where(F.col("held") == len(stems)).drop("held")
+
+
 def search(
     rows: DataFrame,
     keep: Sequence[str],
@@ -51,7 +77,7 @@ def search(
     """
     wanted = [term for term in dict.fromkeys(terms) if term not in stop_words]
     if not wanted:
-        raise ValueError("the search needs a term that is not a stop word")
+        raise ValueError(_ONLY_STOP_WORDS)
     spaced = F.concat(F.lit(" "), F.array_join("_words", " "), F.lit(" "))
     counted = materialize(
         rows.withColumn("_words", tokens(*texts)).select(

@@ -104,7 +104,8 @@ def _in_shared_blocks(members: DataFrame) -> DataFrame:
 def _strip_common_ends(members: DataFrame) -> DataFrame:
     """Cut off the start and end that all of a block's remainders share; no distance changes."""
     ends = members.groupBy("_block").agg(
-        _common_start(F.col("_rest")).alias("_head"), _common_start(F.reverse("_rest")).alias("_tail")
+        _common_start(F.col("_rest")).alias("_head"),
+        _common_start(F.reverse("_rest")).alias("_tail"),
     )
     middle = F.expr("substr(_rest, _head + 1, length(_rest) - _head - _tail)")
     return join_totals(members, ends, "_block").withColumn("_rest", middle).drop("_head", "_tail")
@@ -112,7 +113,9 @@ def _strip_common_ends(members: DataFrame) -> DataFrame:
 
 def _common_start(text: Column) -> Column:
     """Aggregate how many leading characters all texts share: as many as the least and greatest."""
-    agree = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), lambda a, b: a.eqNullSafe(b))
+    agree = F.zip_with(
+        F.split(F.min(text), ""), F.split(F.max(text), ""), lambda a, b: a.eqNullSafe(b)
+    )
     return F.array_position(F.array_append(agree, False), False) - 1
 
 

@@ -32,6 +32,14 @@ def assign_keys(rows: DataFrame, name: str, order: Sequence[str], start: int = 1
     return numbered.join(offsets, block).select(key.alias(name), *rows.columns)
 
 
+def extract_dimension(
+    rows: DataFrame, name: str, columns: Sequence[str], *totals: Column
+) -> DataFrame:
+    """Number the distinct values of ``columns`` from 1, with their ``row_count`` and ``totals``."""
+    values = materialize(rows.groupBy(*columns).agg(F.count("*").alias("row_count"), *totals))
+    return scan_groups(values, [], columns, **{name: row_number()})
+
+
 def next_key(column: str) -> Column:
     """Aggregate the id that follows all used ones; 1 if there are none."""
     return F.coalesce(F.max(column), F.lit(0)).cast("long") + 1

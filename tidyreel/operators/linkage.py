@@ -134,7 +134,9 @@ def _fingerprints(
     hashed = rows.select(
         row_id, filled.alias("filled"), *[F.xxhash64(name).alias(name) for name in fields]
     )
-    chosen = [F.expr(f"if(getbit(pattern, {bit}) = 1, {name}, 0)") for bit, name in enumerate(fields)]
+    chosen = [
+        F.expr(f"if(getbit(pattern, {bit}) = 1, {name}, 0)") for bit, name in enumerate(fields)
+    ]
     return (
         hashed.withColumn("pattern", F.explode(F.lit(list(patterns)).cast("array<int>")))
         .where("(pattern & filled) = pattern")

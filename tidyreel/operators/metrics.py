@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tidyreel.functions.logic import ColumnOrName
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames that have the same column names."""
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """Stack frames by column name. With ``fill_missing``, the columns that one lacks are null."""
     stacked, *others = frames
     for frame in others:
-        stacked = stacked.unionByName(frame)
+        stacked = stacked.unionByName(frame, allowMissingColumns=fill_missing)
     return stacked
 
 

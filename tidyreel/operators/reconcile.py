@@ -1,11 +1,19 @@
 """Comparing two copies of a table. Values compare exactly, and null equals null."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyreel.functions.logic import all_labels, any_of, first_label
 
 
+def content_checksum(columns: Sequence[str]) -> Column:
+    """Aggregate a checksum of a group's rows that ignores their order but not their repeats."""
+    # Hashing each column on its own keeps the places of nulls, which one hash would skip.
+    return F.sum(F.xxhash64(*map(F.xxhash64, columns)).cast("decimal(28,0)"))
+
+
 def compare_contents(source: DataFrame, restored: DataFrame) -> DataFrame:
     """Return one row that tells whether two tables hold the same rows equally often.
 

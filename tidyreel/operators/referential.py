@@ -83,7 +83,9 @@ def update_keys(
     for name, column in [(parent, parent_id), *cascading]:
         changed[name] = _repoint(changed.get(name, tables[name]), column, moves, run_time)
         pointers = tables[name].selectExpr(
-            f"'{name}' AS table_name", f"{catalogue[name].id_column} AS row_id", f"{column} AS old_id"
+            f"'{name}' AS table_name",
+            f"{catalogue[name].id_column} AS row_id",
+            f"{column} AS old_id",
         )
         moved_rows.append(pointers.join(moves, "old_id").select(*pointers.columns, "new_id"))
     return KeyUpdate(changed, union_all(moved_rows), verdicts.where("reason IS NOT NULL"))

@@ -28,12 +28,11 @@ def distinct_sketch(column: str) -> Column:
 
 def approx_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return ``(column_name, filled_count, distinct_estimate)``; ``filled_count`` is exact."""
-    lanes = rows.groupBy(_lane()).agg(
-        *[
-            F.struct(F.count(name).alias("filled"), distinct_sketch(name).alias("sketch")).alias(name)
-            for name in columns
-        ]
-    )
+
+    def summary(name: str) -> Column:
+        return F.struct(F.count(name).alias("filled"), distinct_sketch(name).alias("sketch"))
+
+    lanes = rows.groupBy(_lane()).agg(*[summary(name).alias(name) for name in columns])
     profiles = {
         name: F.struct(
             F.zeroifnull(F.sum(f"{name}.filled")).alias("filled_count"),
@@ -45,7 +44,7 @@ def approx_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def approx_frequent(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
-    """Return ``(column_name, value, count_estimate)`` for values in more than ``share`` of the rows.
+    """Return ``(column_name, value, count_estimate)`` for values in over ``share`` of the rows.
 
     No such value is missed. Values a little below the share may appear too.
     """

@@ -23,7 +23,9 @@ def apply_defaults(rows: DataFrame, spec: TableSpec, run_time: datetime) -> Data
         literal = moment(run_time) if value is Clock.RUN_TIME else F.lit(value)
         return literal.cast(spec.schema[column].dataType)
 
-    return rows.withColumns({name: default(name) for name in spec.names if name not in rows.columns})
+    return rows.withColumns(
+        {name: default(name) for name in spec.names if name not in rows.columns}
+    )
 
 
 def generated_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:

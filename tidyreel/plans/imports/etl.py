@@ -81,8 +81,8 @@ def route_staged_rows(
         return customers.count()
 
     def reject() -> int:
-        rejections = routing.candidate_rejections(candidates)
-        return draft.replace(REJECTED, routing.rejected_table(rejections, staging, run_time)).count()
+        rows = routing.rejected_table(routing.candidate_rejections(candidates), staging, run_time)
+        return draft.replace(REJECTED, rows).count()
 
     steps = {"staged": candidates.count, "accepted": accept, "rejected": reject}
     counts = LoadCounts(**run_together(draft.spark, steps))
@@ -90,6 +90,19 @@ def route_staged_rows(
     return counts
 
 
+def transform_staging(draft: Draft, cities: DataFrame, run_time: datetime) -> LoadCounts:
+    """Rebuild the profile, the routed tables and the quality log from the stored staging table."""
+    staging = draft.read(STAGING)
+    steps = {
+        PROFILE: lambda: draft.replace(PROFILE, profile_staging(staging)),
+        CUSTOMERS: lambda: route_staged_rows(draft, staging, cities, run_time),
+    }
+    counts = run_together(draft.spark, steps)[CUSTOMERS]
+    metrics = quality.quality_log(draft.read(CANDIDATES), draft.read(CUSTOMERS), run_time)
+    draft.replace(QUALITY_LOG, metrics)
+    return counts
+
+
 def load_customer_csv(
     spark: SparkSession,
     input_folder: str,
@@ -119,12 +132,4 @@ def run_customer_etl(
         cities = built_in_city_lookup(spark)
     with Warehouse(spark, output_folder).publish() as draft:
         stage_lines(draft, read_lines(spark, input_folder, line_end), run_time, append=False)
-        staging = draft.read(STAGING)
-        steps = {
-            PROFILE: lambda: draft.replace(PROFILE, profile_staging(staging)),
-            CUSTOMERS: lambda: route_staged_rows(draft, staging, cities, run_time),
-        }
-        counts = run_together(spark, steps)[CUSTOMERS]
-        metrics = quality.quality_log(draft.read(CANDIDATES), draft.read(CUSTOMERS), run_time)
-        draft.replace(QUALITY_LOG, metrics)
-    return counts
+        return transform_staging(draft, cities, run_time)

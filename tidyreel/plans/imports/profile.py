@@ -11,10 +11,13 @@ from tidyreel.functions.contacts import EMAIL_PATTERN
 from tidyreel.functions.text import digits, folded, matches, matching
 from tidyreel.operators.dedup import repeated_keys
 from tidyreel.operators.fuzzy import near_matches
+from tidyreel.operators.lookup import join_totals
 from tidyreel.operators.metrics import measure, order_report
 from tidyreel.operators.profiling import blank_count
+from tidyreel.operators.reconcile import content_checksum
 from tidyreel.plans.imports.cleansing import MAX_AGE, UNKNOWN_CITY, city_alias
 from tidyreel.schemas import ORDER_FIELDS, RAW_COLUMNS
+from tidyreel.sources.scratch import materialize
 
 FIELDS_EXPECTED = ("first_name", "last_name", "email", "phone", "city", "order_date")
 FIELDS_WITH_LAYOUTS = ("phone", "age", "order_date", "product_id", "quantity", "unit_price")
@@ -80,7 +83,9 @@ def profile_duplicates(staging: DataFrame) -> DataFrame:
     contacts = staging.select(
         folded("email_raw").alias("email_norm"), digits("phone_raw").alias("phone_digits")
     )
-    return repeated_keys(contacts.where("email_norm != '' AND phone_digits != ''"), contacts.columns)
+    return repeated_keys(
+        contacts.where("email_norm != '' AND phone_digits != ''"), contacts.columns
+    )
 
 
 def top_duplicates(staging: DataFrame, size: int = 10) -> DataFrame:
@@ -90,9 +95,37 @@ def top_duplicates(staging: DataFrame, size: int = 10) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
+def repeated_deliveries(staging: DataFrame) -> DataFrame:
+    """Return the loads that staged the same records as an earlier one, under whatever file name.
+
+    A load is a ``source_file`` and a ``loaded_at``. Only one checksum per load is shuffled.
+    """
+    contents = ["row_count", "checksum"]
+    loads = materialize(
+        staging.groupBy("source_file", "loaded_at").agg(
+            F.min("staging_id").alias("first_id"),
+            F.count("*").alias("row_count"),
+            content_checksum(RAW_COLUMNS).alias("checksum"),
+        )
+    )
+    originals = loads.groupBy(*contents).agg(
+        F.min(F.struct("first_id", "source_file", "loaded_at")).alias("original")
+    )
+    repeats = join_totals(loads, originals, contents).where("first_id != original.first_id")
+    return repeats.selectExpr(
+        "source_file",
+        "loaded_at",
+        "row_count",
+        "original.source_file AS original_file",
+        "original.loaded_at AS originally_loaded_at",
+    )
+
+
 def suggest_city_aliases(staging: DataFrame, cities: DataFrame) -> DataFrame:
     """Return the city spellings that the lookup misses, with any alias within two edits."""
-    spellings = staging.groupBy(city_alias().alias("city_alias")).agg(F.count("*").alias("row_count"))
+    spellings = staging.groupBy(city_alias().alias("city_alias")).agg(
+        F.count("*").alias("row_count")
+    )
     named = spellings.where(F.col("city_alias") != UNKNOWN_CITY.lower())
     misses = named.join(cities, "city_alias", "left_anti")
 

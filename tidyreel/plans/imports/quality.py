@@ -73,11 +73,14 @@ def reject_breakdown(orders: DataFrame) -> DataFrame:
     """Count the rejected rows by reason, commonest first, without listing them."""
     judged = orders.select(*CONTACT, *RECENCY, invalid_reason().alias("invalid"))
     tallies = {reason: F.count_if(F.col("invalid") == reason) for reason in INVALID_REASONS}
-    contacts = keep_latest(judged, CONTACT, RECENCY, valid=F.count_if(F.isnull("invalid")), **tallies)
+    contacts = keep_latest(
+        judged, CONTACT, RECENCY, valid=F.count_if(F.isnull("invalid")), **tallies
+    )
     totals = {reason: F.sum(reason) for reason in INVALID_REASONS}
     totals[DUPLICATE_REASON] = F.sum("valid") - F.count_if(F.isnull("invalid"))
-    counts = measure(contacts, totals, "reject_reason", "rejected_count").where("rejected_count > 0")
-    return order_report(counts, F.desc("rejected_count"), "reject_reason")
+    counts = measure(contacts, totals, "reject_reason", "rejected_count")
+    occurring = counts.where("rejected_count > 0")
+    return order_report(occurring, F.desc("rejected_count"), "reject_reason")
 
 
 def quality_log(orders: DataFrame, customers: DataFrame, run_time: datetime) -> DataFrame:

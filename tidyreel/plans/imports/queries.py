@@ -97,6 +97,11 @@ def top_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.top_duplicates(_staging(spark, data_dir))
 
 
+def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the files that were loaded again, found by their contents rather than their names."""
+    return profile.repeated_deliveries(_staging(spark, data_dir))
+
+
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the nulls, distinct values, lengths and commonest value of every raw column."""
     return profiling.profile_columns(_raw_fields(spark, data_dir), ORDER_FIELDS)
@@ -166,7 +171,9 @@ def final_customers(spark: SparkSession, data_dir: str, run_time: datetime = RUN
     return warehouse.read(etl.CUSTOMERS)
 
 
-def rejected_records(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def rejected_records(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Publish every invalid or duplicate staged row, with its reason and the raw row as JSON."""
     rejections = routing.order_rejections(_orders(spark, data_dir))
     rejected = routing.rejected_table(rejections, _staging(spark, data_dir), run_time)

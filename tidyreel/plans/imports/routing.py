@@ -55,8 +55,8 @@ _STORED_NAMES = {
 
 def candidate_table(staging: DataFrame, cities: DataFrame) -> DataFrame:
     """Return every staged row typed and enriched, with its rank ``rn`` within its contact."""
-    orders = standardize_cities(clean_orders(staging), cities).select(*CANDIDATE_FIELDS)
-    return rank_duplicates(orders, CONTACT, RECENCY).withColumnsRenamed(_STORED_NAMES)
+    ranked = standardize_cities(rank_duplicates(clean_orders(staging), CONTACT, RECENCY), cities)
+    return ranked.select(*CANDIDATE_FIELDS, "rn").withColumnsRenamed(_STORED_NAMES)
 
 
 def customer_table(candidates: DataFrame, run_time: datetime) -> DataFrame:
@@ -95,7 +95,9 @@ def leading_orders(orders: DataFrame, *fields: str, **totals: Column) -> DataFra
     are not needed, this aggregate is much cheaper than the candidate table.
     """
     columns = dict.fromkeys([*CONTACT, *RECENCY, *fields])
-    return keep_latest(orders.select(*columns, is_valid().alias("valid")), CONTACT, RECENCY, **totals)
+    return keep_latest(
+        orders.select(*columns, is_valid().alias("valid")), CONTACT, RECENCY, **totals
+    )
 
 
 def accepted_orders(orders: DataFrame, *fields: str) -> DataFrame:

@@ -27,7 +27,7 @@ def is_delete() -> Column:
 
 
 def last_changes(changes: DataFrame) -> DataFrame:
-    """Keep each customer's last change, with its time as ``last_update``, in a batch or a stream."""
+    """Keep each customer's last change, with its time as ``last_update``; also for streams."""
     return keep_latest(changes, CUSTOMER, LOG_ORDER).withColumn(LAST_UPDATE, F.col("changed_at"))
 
 

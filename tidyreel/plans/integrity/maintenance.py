@@ -16,6 +16,8 @@ from tidyreel.schemas import RENTAL_CUSTOMER, RENTAL_TABLES
 from tidyreel.sources.warehouse import Warehouse
 
 CUSTOMERS = RENTAL_CUSTOMER.name
+ACCOUNT_TABLES = (CUSTOMERS, "rental", "payment")
+
 REFUSED_CHANGES = "refused_changes"
 MOVED_ROWS = "moved_rows"
 BLOCKED_MOVES = "blocked_moves"
@@ -35,7 +37,9 @@ def merge_changes(warehouse: Warehouse, changes: DataFrame, run_time: datetime)
     with warehouse.publish() as draft:
         draft.declare(REFUSED_CHANGES, refused.schema, ["change_id"])
         draft.upsert(REFUSED_CHANGES, refused)
-        draft.replace(CUSTOMERS, apply_changes(draft.read(CUSTOMERS), admitted, CUSTOMER, is_delete()))
+        draft.replace(
+            CUSTOMERS, apply_changes(draft.read(CUSTOMERS), admitted, CUSTOMER, is_delete())
+        )
 
 
 def renumber_customers(
@@ -74,5 +78,7 @@ def purge(
     }
     deletion = delete_rows(tables, RENTAL_TABLES, requests, run_time)
     with warehouse.publish() as draft:
-        draft.replace_all(deletion.tables | {BLOCKED_DELETES: deletion.verdicts.where("NOT deleted")})
+        draft.replace_all(
+            deletion.tables | {BLOCKED_DELETES: deletion.verdicts.where("NOT deleted")}
+        )
     return deletion.verdicts

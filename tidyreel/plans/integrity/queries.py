@@ -25,8 +25,6 @@ AUDITED_KEYS = {
     "staging_customers": ("email_raw", "phone_raw"),
 }
 
-_ACCOUNT_TABLES = ("rental_customer", "rental", "payment")
-
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "customer_changes")
@@ -46,21 +44,25 @@ def check_values(spark: SparkSession, data_dir: str) -> DataFrame:
         if spec.checks or spec.max_lengths:
             rows = read_table(spark, data_dir, name).withColumn("row_id", F.col(spec.id_column))
             violations[name] = constraints.check_values(rows, spec, "row_id")
-    return stack_metrics(violations, "table_name").select("table_name", "column_name", "row_id", COUNT)
+    return stack_metrics(violations, "table_name").select(
+        "table_name", "column_name", "row_id", COUNT
+    )
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the groups of rows that share a key which should be unique."""
     violations = {}
     for name, key in AUDITED_KEYS.items():
-        rows = read_table(spark, data_dir, name)
-        violations[name] = constraints.check_unique(rows, key, INPUT_TABLES[name].id_column).drop(*key)
+        rows, row_id = read_table(spark, data_dir, name), INPUT_TABLES[name].id_column
+        violations[name] = constraints.check_unique(rows, key, row_id).drop(*key)
     return stack_metrics(violations, "table_name")
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that rows of the rental tables point to but that have no parent row."""
-    return constraints.check_foreign_keys(read_tables(spark, data_dir, *RENTAL_TABLES), RENTAL_TABLES)
+    return constraints.check_foreign_keys(
+        read_tables(spark, data_dir, *RENTAL_TABLES), RENTAL_TABLES
+    )
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +92,7 @@ def cascade_key_updates(
 ) -> DataFrame:
     """Renumber customers with their rentals and payments, and return the rows that changed."""
     warehouse = scratch_warehouse(spark)
-    tables = read_tables(spark, data_dir, *_ACCOUNT_TABLES)
+    tables = read_tables(spark, data_dir, *maintenance.ACCOUNT_TABLES)
     maintenance.renumber_customers(warehouse, tables, _changes(spark, data_dir), run_time)
     return warehouse.read(maintenance.MOVED_ROWS)
 
@@ -102,6 +104,6 @@ def restrict_deletes(
     run_time: datetime = CHANGE_LOG_END,
 ) -> DataFrame:
     """Delete closed accounts and old rentals, and return which requests had to be refused."""
-    tables = read_tables(spark, data_dir, *_ACCOUNT_TABLES)
+    tables = read_tables(spark, data_dir, *maintenance.ACCOUNT_TABLES)
     changes = _changes(spark, data_dir)
     return maintenance.purge(scratch_warehouse(spark), tables, changes, returned_before, run_time)

@@ -32,7 +32,9 @@ def suggest_film_category(film: DataFrame) -> DataFrame:
 
     category = F.explode("own").alias("category")
     counts = uses.select("word", category).groupBy("word", "category").count()
-    totals = films.select("length", category).groupBy("category").agg(F.sum("length").alias("total"))
+    totals = films.select("length", category).groupBy("category").agg(
+        F.sum("length").alias("total")
+    )
     model = materialize(join_totals(counts, totals, "category"))
 
     is_own = F.array_contains("own", F.col("category")).cast("int")
@@ -40,7 +42,9 @@ def suggest_film_category(film: DataFrame) -> DataFrame:
         {"count": F.col("count") - is_own, "total": F.col("total") - is_own * F.col("length")}
     )
     # With add-one smoothing, a word that the category lacks adds nothing to the first sum.
-    log_chance = F.sum(F.log1p("count")) - F.max(F.col("length") * F.log(F.col("total") + vocabulary))
+    log_chance = F.sum(F.log1p("count")) - F.max(
+        F.col("length") * F.log(F.col("total") + vocabulary)
+    )
     scores = evidence.where("count > 0").groupBy("film_id", "category")
     best = (
         scores.agg(F.round(-log_chance, 6).alias("surprise"))

@@ -16,7 +16,7 @@ WEEKLY_DECAY = 0.75
 def forecast_store_demand(
     rental: DataFrame, inventory: DataFrame, first_day: date, days: int = 28
 ) -> DataFrame:
-    """Forecast ``days`` days from ``first_day`` out of earlier rentals, beside the ``actual`` count.
+    """Forecast ``days`` days from ``first_day`` out of earlier rentals, beside the ``actual``.
 
     A store without history is forecast to rent nothing.
     """
@@ -42,6 +42,8 @@ def forecast_store_demand(
     return (
         stores.withColumn("day", F.explode(F.sequence(first, last)))
         .join(daily.where(F.col("day").between(first, last)), ["store_id", "day"], "left")
-        .select("store_id", F.col("day").alias("forecast_date"), forecast.alias("forecast"), "actual")
+        .select(
+            "store_id", F.col("day").alias("forecast_date"), forecast.alias("forecast"), "actual"
+        )
         .fillna(0, ["forecast", "actual"])
     )

@@ -24,7 +24,7 @@ def predict_late_returns(
 ) -> DataFrame:
     """Learn from the rentals returned before ``cutoff`` and score those that start from then on.
 
-    ``was_late`` is the actual outcome, null while the rental is open. It plays no part in the score.
+    ``was_late`` is the actual outcome, null while the rental is open. The score ignores it.
     """
     was_late = whole_days(F.col("rental_date"), F.col("return_date")) > F.col("rental_duration")
     rentals = rented_films(rental, inventory, film).withColumn("was_late", was_late)
@@ -49,5 +49,7 @@ def predict_late_returns(
     scored = join_totals(rentals.where(~is_past), usual, "rental_duration", "left")
     scored = join_totals(scored, habits, "customer_id", "left").fillna({"rate": 0.5, "effect": 0.0})
     return scored.selectExpr(
-        "rental_id", "round(rate / (rate + (1 - rate) * exp(-effect)), 9) AS late_probability", "was_late"
+        "rental_id",
+        "round(rate / (rate + (1 - rate) * exp(-effect)), 9) AS late_probability",
+        "was_late",
     )

@@ -1,12 +1,12 @@
 """Film recommendations from a mixture of tastes.
 
 What a customer rents depends on two things: what their usual store's customers rent at all, and
-their taste, which makes some films more likely and others less. Tastes are learned across all stores
-by expectation maximisation, in joins and aggregates on the distinct rentals.
+their taste, which makes some films more likely and others less. Tastes are learned across all
+stores by expectation maximisation, in joins and aggregates on the distinct rentals.
 
 Customers with the same store and taste share one ranked list. A customer who has seen n films finds
-their ten best unseen ones among its first n + 10 entries, so no customer is scored against the whole
-catalogue and yet no better film is missed.
+their ten best unseen ones among its first n + 10 entries, so no customer is scored against the
+whole catalogue and yet no better film is missed.
 """
 
 from collections.abc import Sequence

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidyreel.operators.constraints import COUNT, audit_keys
 from tidyreel.operators.keys import next_key
-from tidyreel.operators.metrics import stack_metrics
+from tidyreel.operators.metrics import stack_metrics, union_all
 from tidyreel.operators.reconcile import compare_by_key
 from tidyreel.schemas import RENTAL_TABLES
 from tidyreel.session import run_together
@@ -29,7 +29,8 @@ RESTORE_SUMMARY = "restore_summary"
 def export_dump(spark: SparkSession, tables: Mapping[str, DataFrame], dump_folder: str) -> None:
     """Write each table to its own new subfolder of ``dump_folder``."""
     writes = {
-        name: partial(dump.write_dump, rows, f"{dump_folder}/{name}") for name, rows in tables.items()
+        name: partial(dump.write_dump, rows, f"{dump_folder}/{name}")
+        for name, rows in tables.items()
     }
     run_together(spark, writes)
 
@@ -64,6 +65,33 @@ def load_tables(
     return run_together(draft.spark, {name: partial(load, name, tables[name]) for name in tables})
 
 
+def audit_load(draft: Draft, catalogue: Mapping[str, TableSpec]) -> DataFrame:
+    """Write the loaded tables' broken keys to ``key_violations``, and summarise each table.
+
+    The summary also holds the id that the table should give out next.
+    """
+    tables = {name: draft.read(name) for name in catalogue}
+    violations = draft.replace(KEY_VIOLATIONS, audit_keys(tables, catalogue))
+    ids = {
+        name: rows.selectExpr(f"{catalogue[name].id_column} AS id", "true AS loaded")
+        for name, rows in tables.items()
+    }
+    every_table = literal_table(
+        draft.spark, [(name, None) for name in tables], "table_name string, problem string"
+    )
+    facts = [stack_metrics(ids, "table_name"), violations, every_table]
+    if REJECTED_LINES in draft.table_names():
+        facts.append(draft.read(REJECTED_LINES).selectExpr("folder AS table_name", "problem"))
+    by_table = union_all(facts, fill_missing=True).groupBy("table_name")
+    return by_table.agg(
+        F.count("loaded").alias("loaded_rows"),
+        F.count("problem").alias("rejected_lines"),
+        F.expr(f"sum({COUNT} - 1) FILTER (WHERE constraint = 'primary key') AS duplicate_keys"),
+        F.expr(f"sum({COUNT}) FILTER (WHERE constraint LIKE 'foreign key%') AS orphan_references"),
+        next_key("id").alias("next_id"),
+    ).fillna(0)
+
+
 def restore_dump(
     spark: SparkSession,
     dump_folder: str,
@@ -74,14 +102,11 @@ def restore_dump(
     """Replace the tables of the warehouse at ``target_folder`` with those of a dump.
 
     Unsound lines go to ``rejected_lines``. Keys are audited after loading, into ``key_violations``,
-    and do not stop the restore. Returns the stored ``restore_summary``, which also holds the id
-    that each table should give out next.
+    and do not stop the restore. Returns the stored ``restore_summary`` of `audit_load`.
     """
     with Warehouse(spark, target_folder).publish() as draft:
-        tables = load_tables(draft, read_lines(spark, dump_folder, line_end), catalogue)
-        violations = draft.replace(KEY_VIOLATIONS, audit_keys(tables, catalogue))
-        summary = _summary(tables, draft.read(REJECTED_LINES), violations)
-        return draft.replace(RESTORE_SUMMARY, summary)
+        load_tables(draft, read_lines(spark, dump_folder, line_end), catalogue)
+        return draft.replace(RESTORE_SUMMARY, audit_load(draft, catalogue))
 
 
 def reconcile_dump(
@@ -96,21 +121,3 @@ def reconcile_dump(
         for name, rows in live.items()
     }
     return stack_metrics(differences, "table_name")
-
-
-def _summary(
-    tables: Mapping[str, DataFrame], rejected: DataFrame, violations: DataFrame
-) -> DataFrame:
-    ids = {name: rows.select(rows[0].alias("id")) for name, rows in tables.items()}
-    every_table = literal_table(rejected.sparkSession, list(zip(tables)), "table_name string")
-    facts = stack_metrics(ids, "table_name")
-    for more in (rejected.selectExpr("folder AS table_name", "problem"), violations, every_table):
-        facts = facts.unionByName(more, allowMissingColumns=True)
-    summary = facts.groupBy("table_name").agg(
-        F.count("id").alias("loaded_rows"),
-        F.count("problem").alias("rejected_lines"),
-        F.expr(f"sum({COUNT} - 1) FILTER (WHERE constraint = 'primary key') AS duplicate_keys"),
-        F.expr(f"sum({COUNT}) FILTER (WHERE constraint LIKE 'foreign key%') AS orphan_references"),
-        next_key("id").alias("next_id"),
-    )
-    return summary.fillna(0)

@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyreel import schemas
-from tidyreel.plans.recovery.dumps import restore_dump
+from tidyreel.functions.text import group_concat
+from tidyreel.operators.dedup import keep_latest
+from tidyreel.operators.keys import extract_dimension
+from tidyreel.plans.recovery.dumps import audit_load, restore_dump
+from tidyreel.plans.rentals.catalogue import by_category, film_stems
+from tidyreel.session import run_together
 from tidyreel.sources.warehouse import Warehouse
 from tidyreel.tablespec import Action, ForeignKey, TableSpec, by_name
 
@@ -96,7 +101,9 @@ def flatten(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         .groupBy("film_id")
         .agg(F.sort_array(F.collect_set("name")).alias("categories"))
     )
-    films = tables["film"].join(languages, "language_id", "left").join(categories, "film_id", "left")
+    films = tables["film"].join(languages, "language_id", "left").join(
+        categories, "film_id", "left"
+    )
     roles = tables["film_actor"].drop("last_update")
     stores = tables["store"].selectExpr(
         "manager_staff_id AS staff_id",
@@ -114,6 +121,60 @@ def flatten(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: wide[name].select(*spec.names) for name, spec in schemas.RENTAL_TABLES.items()}
 
 
+def normalize(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Split the rental tables into the `NORMALIZED_TABLES`, the reverse of `flatten`.
+
+    Countries, cities, languages and categories are numbered in the order of their names. An actor
+    takes the name of their latest row, and each film's search terms are derived anew.
+    """
+    address, film, roles, staff = map(tables.get, ("address", "film", "film_actor", "staff"))
+    shelved = by_category(film)
+    stamp = F.max("last_update").alias("last_update")
+    made = run_together(
+        film.sparkSession,
+        {
+            "country": lambda: extract_dimension(address, "country_id", ["country"], stamp),
+            "city": lambda: extract_dimension(address, "city_id", ["country", "city"], stamp),
+            "language": lambda: extract_dimension(film, "language_id", ["language_name"], stamp),
+            "category": lambda: extract_dimension(shelved, "category_id", ["category"], stamp),
+            "film": lambda: _with_search_terms(film),
+        },
+    )
+    ids = {name: rows.drop("last_update") for name, rows in made.items()}
+    films = made["film"].join(ids["language"], "language_name")
+    narrow = {
+        **tables,
+        "actor": keep_latest(roles, ["actor_id"], ["last_update", "film_id"]),
+        "address": address.join(ids["city"], ["country", "city"]),
+        "category": made["category"].withColumnRenamed("category", "name"),
+        "city": made["city"].join(ids["country"], "country"),
+        "country": made["country"],
+        "customer": tables["rental_customer"],
+        "film": films.withColumnRenamed("film_length", "length"),
+        "film_actor": roles.where("film_id IS NOT NULL"),
+        "film_category": shelved.join(ids["category"], "category"),
+        "language": made["language"].withColumnRenamed("language_name", "name"),
+        "staff": staff.withColumn("password", F.lit(None).cast("string")),
+        "store": staff.where("coalesce(managed_store_id, store_address_id) IS NOT NULL").selectExpr(
+            "managed_store_id AS store_id",
+            "staff_id AS manager_staff_id",
+            "store_address_id AS address_id",
+            "last_update",
+        ),
+    }
+    return {name: narrow[name].select(*spec.names) for name, spec in NORMALIZED_TABLES.items()}
+
+
+def publish_normalized(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Publish the rental tables in normal form with the keys that a database would refuse.
+
+    Returns each table's rows, repeated keys, orphaned references and next id.
+    """
+    with warehouse.publish() as draft:
+        draft.replace_all(normalize(tables))
+        return audit_load(draft, NORMALIZED_TABLES).drop("rejected_lines")
+
+
 def restore_normalized_dump(spark: SparkSession, dump_folder: str, target_folder: str) -> DataFrame:
     """Restore a dump of the fifteen tables, publish them flattened, and return the summary.
 
@@ -126,3 +187,11 @@ def restore_normalized_dump(spark: SparkSession, dump_folder: str, target_folder
     with Warehouse(spark, target_folder).publish() as draft:
         draft.replace_all(flatten({name: release.read(name) for name in NORMALIZED_TABLES}))
     return summary
+
+
+def _with_search_terms(film: DataFrame) -> DataFrame:
+    """Add ``fulltext``: each film's stems and their positions, as in ``'fox':3 'red':2,4``."""
+    places = F.array_join(F.col("positions").cast("array<string>"), ",")
+    entries = group_concat(F.concat(F.lit("'"), "term", F.lit("':"), places), " ")
+    texts = film_stems(film).groupBy("film_id").agg(entries.alias("fulltext"))
+    return film.join(texts, "film_id", "left").fillna({"fulltext": ""})

@@ -3,11 +3,44 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tidyreel.plans.integrity.changelog import table_as_of
+from tidyreel.functions.clock import minute_of
+from tidyreel.plans.integrity.changelog import is_delete, table_as_of
 from tidyreel.schemas import RENTAL_CUSTOMER
 from tidyreel.sources.warehouse import Warehouse
 
+# A mass delete removes more than this many customers in a minute, at this multiple of the log's
+# mean rate.
+MASS_DELETE_CUSTOMERS = 5
+MASS_DELETE_RATE_FACTOR = 50
+
+
+def find_mass_deletes(changes: DataFrame) -> DataFrame:
+    """Return the clock minutes in which the log deletes far more customers than it usually does.
+
+    ``recover_to`` is the last instant before the minute's first delete.
+    """
+    first_delete = F.min(F.when(is_delete(), F.col("changed_at")))
+    minutes = changes.groupBy(minute_of("changed_at").alias("minute")).agg(
+        F.count_distinct(F.when(is_delete(), F.col("customer_id"))).alias("deleted_customers"),
+        (first_delete - F.expr("INTERVAL 1 MICROSECOND")).alias("recover_to"),
+    )
+    deleted = F.col("deleted_customers")
+    usual = minutes.agg(F.avg(deleted)).scalar()
+    return minutes.where(
+        (deleted > MASS_DELETE_CUSTOMERS) & (deleted > usual * MASS_DELETE_RATE_FACTOR)
+    )
+
+
+def without_mass_deletes(changes: DataFrame) -> DataFrame:
+    """Return the log without the deletes of the minutes that `find_mass_deletes` reports.
+
+    Replaying it undoes the mistake yet keeps the later changes, which stopping before it loses.
+    """
+    in_mass_delete = is_delete() & (minute_of("changed_at") == F.col("minute"))
+    return changes.join(find_mass_deletes(changes), in_mass_delete, "left_anti")
+
 
 def recover_customers(
     snapshot: DataFrame, changes: DataFrame, target_time: datetime, destination: Warehouse

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyreel.operators.metrics import stack_metrics
-from tidyreel.plans.dates import NIGHTLY_BACKUP
-from tidyreel.plans.recovery import dumps
-from tidyreel.plans.recovery.point_in_time import recover_customers
+from tidyreel.plans.dates import CHANGE_LOG_END, NIGHTLY_BACKUP
+from tidyreel.plans.recovery import dumps, normalized, point_in_time
 from tidyreel.plans.recovery.snapshots import Backups
 from tidyreel.schemas import FILM, RENTAL_TABLES
 from tidyreel.sources import dump
@@ -37,6 +36,12 @@ def load_dump_films(spark: SparkSession, data_dir: str) -> DataFrame:
         return dumps.load_tables(draft, lines, by_name(FILM), "file_id", "line_no")[FILM.name]
 
 
+def normalize_rental_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the rental tables in third normal form, and summarise the audit of their keys."""
+    tables = read_tables(spark, data_dir, *RENTAL_TABLES)
+    return normalized.publish_normalized(scratch_warehouse(spark), tables)
+
+
 def reconcile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the dumped customers, rentals and payments with the live ones, row by row."""
     live = read_tables(spark, data_dir, "rental_customer", "rental", "payment")
@@ -56,4 +61,18 @@ def recover_point_in_time(
 ) -> DataFrame:
     """Recover the customer table as it stood at a moment, from its snapshot and change log."""
     snapshot, changes = read_tables(spark, data_dir, "rental_customer", "customer_changes").values()
-    return recover_customers(snapshot, changes, target_time, scratch_warehouse(spark))
+    return point_in_time.recover_customers(snapshot, changes, target_time, scratch_warehouse(spark))
+
+
+def find_mass_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the bursts of deletes in the change log, each with the moment to recover to."""
+    return point_in_time.find_mass_deletes(read_table(spark, data_dir, "customer_changes"))
+
+
+def undo_mass_deletes(
+    spark: SparkSession, data_dir: str, target_time: datetime = CHANGE_LOG_END
+) -> DataFrame:
+    """Rebuild the customer table from all logged changes but the bursts of deletes."""
+    snapshot, changes = read_tables(spark, data_dir, "rental_customer", "customer_changes").values()
+    kept = point_in_time.without_mass_deletes(changes)
+    return point_in_time.recover_customers(snapshot, kept, target_time, scratch_warehouse(spark))

@@ -173,4 +173,6 @@ class Backups:
             entry["duration_seconds"] = time.monotonic() - started
             entry["logged_at"] = datetime.now().astimezone().isoformat()
             log.log(logging.INFO if entry["status"] == "ok" else logging.ERROR, "%s", entry)
-            Folder(self.spark, f"{self.root}/log").add_text(f"{uuid4().hex}.json", json.dumps(entry))
+            Folder(self.spark, f"{self.root}/log").add_text(
+                f"{uuid4().hex}.json", json.dumps(entry)
+            )

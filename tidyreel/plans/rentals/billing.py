@@ -15,6 +15,7 @@ from tidyreel.functions.numbers import money, money_sum
 from tidyreel.operators.ordered import previous, running_sum, scan_groups
 from tidyreel.operators.slicing import slice_hot_groups
 from tidyreel.plans.rentals.facts import rented_films
+from tidyreel.sources.scratch import materialize
 
 LATE_FEE_PER_DAY = Decimal("1.00")
 
@@ -38,9 +39,13 @@ def rental_charges(rental: DataFrame, inventory: DataFrame, film: DataFrame) ->
     )
 
 
-def ledger(rental: DataFrame, inventory: DataFrame, film: DataFrame, payment: DataFrame) -> DataFrame:
+def ledger(
+    rental: DataFrame, inventory: DataFrame, film: DataFrame, payment: DataFrame
+) -> DataFrame:
     """Stack `rental_charges` and the amounts ``paid``, so that one shuffle totals both."""
-    paid = payment.selectExpr("customer_id", "payment_date AS booked_at", "amount AS paid")
+    paid = payment.selectExpr(
+        "customer_id", "payment_date AS booked_at", "payment_id", "amount AS paid"
+    )
     return rental_charges(rental, inventory, film).unionByName(paid, allowMissingColumns=True)
 
 
@@ -62,6 +67,25 @@ def customer_balances(
     return accounts.withColumn("balance", money(F.expr("rental_fees + late_fees - payments")))
 
 
+def balances_at(requests: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add to each request the ``balance`` of its customer at its own moment, from the `ledger`.
+
+    ``requests`` have three columns: a unique id, the customer's id and the moment. Joining each to
+    all earlier entries would be quadratic for a busy customer. Instead they are sorted in among the
+    entries, where one running sum answers them all.
+    """
+    amount = money(F.coalesce(_charge(), -F.col("paid"))).alias("amount")
+    entry_id = F.coalesce("rental_id", "payment_id").alias("entry_id")
+    questions = requests.toDF("request_id", "customer_id", "booked_at")
+    events = entries.select("customer_id", "booked_at", entry_id, amount).unionByName(
+        questions.withColumn("amount", F.lit(0)), allowMissingColumns=True
+    )
+    order = ["booked_at", "request_id", "entry_id"]
+    summed = scan_groups(materialize(events), ["customer_id"], order, owed=running_sum("amount"))
+    answers = summed.where("request_id IS NOT NULL").select(*questions.columns, money("owed"))
+    return answers.toDF(*requests.columns, "balance")
+
+
 def monthly_statements(rental_customer: DataFrame, entries: DataFrame) -> DataFrame:
     """Give each customer's charges, payments and closing balance for every month with entries."""
     months = entries.groupBy("customer_id", month_end("booked_at").alias("month_end")).agg(
@@ -142,7 +166,16 @@ def overdue_rentals(
 def monthly_payments(payment: DataFrame) -> DataFrame:
     """Return ``(customer_id, month_end, purchases, amount)`` for each month a customer paid in."""
     return payment.groupBy("customer_id", month_end("payment_date").alias("month_end")).agg(
-        F.count("*").alias("purchases"), F.sum("amount").alias("amount")
+        F.count("*").alias("purchases"), money_sum("amount").alias("amount")
+    )
+
+
+def reward_months(payment: DataFrame, min_purchases: int, min_amount: Decimal) -> DataFrame:
+    """Return the `monthly_payments` that exceed both minimums."""
+    if min_purchases == 0 or min_amount == 0:
+        raise ValueError(ZERO_MINIMUM)
+    return monthly_payments(payment).where(
+        (F.col("purchases") > min_purchases) & (F.col("amount") > min_amount)
     )
 
 
@@ -154,19 +187,15 @@ def rewards_report(
     min_amount: Decimal,
 ) -> DataFrame:
     """Return the customers whose payments in the reward month exceed both minimums."""
-    if min_purchases == 0 or min_amount == 0:
-        raise ValueError(ZERO_MINIMUM)
     month = as_of.year * 12 + as_of.month - 1 - REWARD_MONTHS_BACK
     start, end = (moment(datetime(index // 12, index % 12 + 1, 1)) for index in (month, month + 1))
     in_month = payment.where((F.col("payment_date") >= start) & (F.col("payment_date") < end))
-    qualified = monthly_payments(in_month).where(
-        (F.col("purchases") > min_purchases) & (F.col("amount") > min_amount)
-    )
+    qualified = reward_months(in_month, min_purchases, min_amount)
     return rental_customer.join(qualified, "customer_id", "left_semi")
 
 
 def double_charges(payment: DataFrame, within_seconds: int = 60) -> DataFrame:
-    """List the payments that closely follow an equal one by the same customer for the same rental."""
+    """List the payments that closely follow an equal one for the same customer and rental."""
     charge = ["customer_id", "rental_id", "amount"]
     order = ["payment_date", "payment_id"]
     taken = payment.where("amount > 0").select(*charge, *order)

@@ -55,8 +55,8 @@ def film_terms(film: DataFrame) -> DataFrame:
 
 def film_stems(film: DataFrame) -> DataFrame:
     """Like `film_terms`, with English stems as terms and all English stop words left out."""
-    terms = fulltext.fulltext_terms(film, "film_id", SEARCHED_TEXTS, ENGLISH_STOP_WORDS)
-    return fulltext.apply_lexicon(terms, "film_id", fulltext.english_lexicon(film, SEARCHED_TEXTS))
+    lexicon = fulltext.english_lexicon(film, SEARCHED_TEXTS)
+    return fulltext.stemmed_terms(film, "film_id", SEARCHED_TEXTS, ENGLISH_STOP_WORDS, lexicon)
 
 
 def film_search(film: DataFrame, terms: Sequence[str], phrase: Sequence[str]) -> DataFrame:
@@ -64,6 +64,12 @@ def film_search(film: DataFrame, terms: Sequence[str], phrase: Sequence[str]) ->
     return fulltext.search(film, ["film_id", "title"], SEARCHED_TEXTS, STOP_WORDS, terms, phrase)
 
 
+def film_search_stemmed(film: DataFrame, words: str) -> DataFrame:
+    """Return the films that mention all the ``words`` in any form, and how often they do."""
+    hits = fulltext.holding_all_stems(film_stems(film), "film_id", words)
+    return film.select("film_id", "title").join(hits, "film_id")
+
+
 def _films_with_cast(film: DataFrame, film_actor: DataFrame, actor: Column) -> DataFrame:
     casts = film_actor.groupBy("film_id").agg(group_concat(actor).alias("actors"))
     return by_category(film.join(casts, "film_id")).selectExpr(

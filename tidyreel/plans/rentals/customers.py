@@ -31,7 +31,9 @@ def cohort_retention(rental: DataFrame) -> DataFrame:
     """
     month = F.trunc(day_of("rental_date"), "month").alias("month")
     active = rental.select("customer_id", month).distinct()
-    members = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    members = active.withColumn(
+        "cohort_month", F.min("month").over(Window.partitionBy("customer_id"))
+    )
     months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
     cohorts = members.groupBy("cohort_month", months_since).agg(
         F.count("*").alias("active_customers")

@@ -16,7 +16,9 @@ _RANK_ACCURACY = 2000
 
 def rental_time_quantiles(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
     """Estimate, per category, percentiles of the seconds for which returned films were kept."""
-    returned = rented_films(rental.where("return_date >= rental_date"), inventory, by_category(film))
+    returned = rented_films(
+        rental.where("return_date >= rental_date"), inventory, by_category(film)
+    )
     kept = whole_seconds(F.col("rental_date"), F.col("return_date"))
     quantiles = F.percentile_approx(kept, [rank / 100 for rank in PERCENTILES], _RANK_ACCURACY)
     return returned.groupBy("category").agg(

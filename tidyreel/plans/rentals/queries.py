@@ -21,6 +21,10 @@ from tidyreel.schemas import RENTAL_TABLES
 from tidyreel.sources.tables import read_table, read_tables
 from tidyreel.sources.warehouse import scratch_warehouse
 
+# A reward takes more than this many payments in a month, adding up to more than this amount.
+REWARD_PURCHASES = 5
+REWARD_AMOUNT = Decimal("30.00")
+
 _CAST = ("film", "film_actor")
 _STOCK = ("inventory", "rental")
 _SALES = ("payment", "rental", "inventory")
@@ -72,6 +76,13 @@ def film_search(
     return catalogue.film_search(read_table(spark, data_dir, "film"), terms, phrase)
 
 
+def film_search_stemmed(
+    spark: SparkSession, data_dir: str, words: str = "chasing the keepers"
+) -> DataFrame:
+    """Find the films that mention all the search words in any inflected form."""
+    return catalogue.film_search_stemmed(read_table(spark, data_dir, "film"), words)
+
+
 def sales_by_film_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the payments for each film category, best first."""
     return sales.sales_by_film_category(**read_tables(spark, data_dir, *_SALES, "film"))
@@ -147,6 +158,13 @@ def get_customer_balance(
     return billing.customer_balances(accounts, entries, effective)
 
 
+def balance_at_checkout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give for every rental what its customer owed at that moment, the rental included."""
+    tables = read_tables(spark, data_dir, *_BILLING)
+    checkouts = tables["rental"].select("rental_id", "customer_id", "rental_date")
+    return billing.balances_at(checkouts, billing.ledger(**tables))
+
+
 def monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce every customer's month-end statements, with a running balance."""
     entries = billing.ledger(**read_tables(spark, data_dir, *_BILLING))
@@ -168,14 +186,26 @@ def rewards_report(
     spark: SparkSession,
     data_dir: str,
     as_of: date = date(2026, 6, 15),
-    min_purchases: int = 5,
-    min_amount: Decimal = Decimal("30.00"),
+    min_purchases: int = REWARD_PURCHASES,
+    min_amount: Decimal = REWARD_AMOUNT,
 ) -> DataFrame:
     """Select the customers who paid often enough and much enough in the reward month."""
     accounts, payments = read_tables(spark, data_dir, "rental_customer", "payment").values()
     return billing.rewards_report(accounts, payments, as_of, min_purchases, min_amount)
 
 
+def rewards_by_month(
+    spark: SparkSession,
+    data_dir: str,
+    min_purchases: int = REWARD_PURCHASES,
+    min_amount: Decimal = REWARD_AMOUNT,
+) -> DataFrame:
+    """List every month in which a known customer earned a reward, with what they paid in it."""
+    accounts, payments = read_tables(spark, data_dir, "rental_customer", "payment").values()
+    months = billing.reward_months(payments, min_purchases, min_amount)
+    return months.join(accounts, "customer_id", "left_semi")
+
+
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the payments that repeat an equal one within a minute."""
     return billing.double_charges(read_table(spark, data_dir, "payment"))

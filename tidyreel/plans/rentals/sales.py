@@ -21,7 +21,11 @@ def sales_by_film_category(
 
 
 def sales_by_store(
-    payment: DataFrame, rental: DataFrame, inventory: DataFrame, staff: DataFrame, address: DataFrame
+    payment: DataFrame,
+    rental: DataFrame,
+    inventory: DataFrame,
+    staff: DataFrame,
+    address: DataFrame,
 ) -> DataFrame:
     """Total the payments per store that owns the copy, once for each of the store's managers."""
     stores = _total_by(_sales_by_copy(payment, rental, inventory), "store_id")

@@ -27,8 +27,10 @@ _DEFINITIONS = (
     WHERE customer_id = account AND booked_at <= effective""",
     f"""rewards_report(min_purchases int, min_amount decimal(18,2), as_of date DEFAULT NULL)
     RETURNS TABLE
-    RETURN SELECT accounts.* FROM rental_customer AS accounts JOIN monthly_payments USING (customer_id)
-    WHERE month_end = last_day(add_months(ifnull(as_of, current_date), -{billing.REWARD_MONTHS_BACK}))
+    RETURN SELECT accounts.* FROM rental_customer AS accounts
+    JOIN monthly_payments USING (customer_id)
+    WHERE
+        month_end = last_day(add_months(ifnull(as_of, current_date), -{billing.REWARD_MONTHS_BACK}))
         AND if(
             min_purchases = 0 OR min_amount = 0,
             raise_error('{billing.ZERO_MINIMUM}'),

@@ -107,13 +107,14 @@ def film_utilization(
     )
     seconds_out = F.sum(exact_seconds(F.col("start"), F.col("end"))).alias("seconds_out")
     lent = trim_overlaps(spans, *_LOAN).groupBy("inventory_id").agg(seconds_out)
+    hours_out = F.zeroifnull(F.sum("seconds_out")).cast("double") / _SECONDS_PER_HOUR
     shelves = (
         inventory.join(lent, "inventory_id", "left")
         .groupBy(*SHELF)
         .agg(
             F.count("*").alias("copies"),
             F.count_if(F.isnull("seconds_out")).alias("idle_copies"),
-            (F.zeroifnull(F.sum("seconds_out")).cast("double") / _SECONDS_PER_HOUR).alias("hours_out"),
+            hours_out.alias("hours_out"),
         )
     )
     hours = (end - start) / timedelta(hours=1)

@@ -50,19 +50,16 @@ def parse_dump_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     A line is sound if it has one field per column, each fits its column's type, and no required
     column is null.
     """
-    fields = F.col("fields")
-    values = [F.get(fields, index) for index in range(len(schema))]
-    record = F.struct(
-        *[_typed(value, column.dataType).alias(column.name) for value, column in zip(values, schema)]
-    )
-    problems = {f"expected {len(schema)} fields": F.size(fields) != len(schema)}
-    for value, column in zip(values, schema):
-        lost = F.isnull(f"record.{column.name}")
-        problems[f"bad {column.name}"] = lost & value.isNotNull() if column.nullable else lost
+    record, problems = [], {f"expected {len(schema)} fields": F.size("fields") != len(schema)}
+    for index, column in enumerate(schema):
+        field = f"get(fields, {index})"
+        record.append(_typed(F.expr(field), column.dataType).alias(column.name))
+        needs_value = f"{field} IS NOT NULL" if column.nullable else "true"
+        problems[f"bad {column.name}"] = F.expr(f"record.{column.name} IS NULL AND {needs_value}")
 
     parsed = (
         lines.withColumn("fields", _decoded_fields(F.col("line_text")))
-        .withColumn("record", record)
+        .withColumn("record", F.struct(record))
         .withColumn("outcome", F.struct("record", first_label(problems).alias("problem")))
     )
     # A filter on plain columns would be pushed below them and split the line anew for every
@@ -78,7 +75,9 @@ def sound_records(parsed: DataFrame, *line_columns: str) -> DataFrame:
 def format_dump_lines(rows: DataFrame) -> DataFrame:
     """Return each row as one ``line_text`` that `parse_dump_lines` reads back without loss."""
     null = F.lit(NULL_MARKER)
-    fields = [F.coalesce(_formatted(rows[field.name], field.dataType), null) for field in rows.schema]
+    fields = [
+        F.coalesce(_formatted(rows[field.name], field.dataType), null) for field in rows.schema
+    ]
     return rows.select(F.concat_ws("\t", *fields).alias("line_text"))
 
 

@@ -1,5 +1,7 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -52,3 +54,13 @@ class Folder:
         self._system.mkdirs(made)
         self._system.deleteOnExit(made)
         return made.toString()
+
+    @contextmanager
+    def working_folder(self, prefix: str) -> Iterator[str]:
+        """Give the block the path of a new subfolder, and remove that subfolder afterwards."""
+        made = self._make_path(self._path, f"{prefix}-{uuid4().hex}")
+        self._system.mkdirs(made)
+        try:
+            yield made.toString()
+        finally:
+            self._system.delete(made, True)

@@ -1,6 +1,9 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
 
@@ -11,6 +14,7 @@ from tidyreel.sources.folders import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _workspaces: dict[str, str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -28,11 +32,22 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Return an unused path in shared storage that lasts until the application exits."""
-    root = shared_root(spark)
-    if root not in _workspaces:
-        _workspaces[root] = Folder(spark, root).add_temporary_folder("tidyreel")
-    return f"{_workspaces[root]}/{purpose}-{uuid4().hex}"
+    """Return an unused path in shared storage.
+
+    It lasts until the enclosing `scratch_scope` ends, or else until the application exits.
+    """
+    return f"{_scope.get() or _workspace(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the block's own scratch data when it ends, so that a stream's does not pile up."""
+    with Folder(spark, _workspace(spark)).working_folder("scope") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
@@ -48,3 +63,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     optimizer knows the true size when it decides whether a join side is small enough to broadcast.
     """
     return write_and_read(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+def _workspace(spark: SparkSession) -> str:
+    root = shared_root(spark)
+    if root not in _workspaces:
+        _workspaces[root] = Folder(spark, root).add_temporary_folder("tidyreel")
+    return _workspaces[root]

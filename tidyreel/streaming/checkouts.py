@@ -55,7 +55,9 @@ def match_checkout_payments(
         )
         writes = {
             CHECKOUTS: lambda: draft.upsert(CHECKOUTS, totals),
-            WAITING: lambda: draft.replace(WAITING, payments.join(rentals, "rental_id", "left_anti")),
+            WAITING: lambda: draft.replace(
+                WAITING, payments.join(rentals, "rental_id", "left_anti")
+            ),
         }
         run_together(draft.spark, writes)
 

@@ -41,7 +41,9 @@ def accept_customers(
     return maintain_table(customers, warehouse, ACCEPTED, CONTACT, trigger)
 
 
-def quarantine_invalid(staging: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+def quarantine_invalid(
+    staging: DataFrame, folder: str, trigger: Trigger = CATCH_UP
+) -> StreamingQuery:
     """Append each invalid row once to a Parquet folder, with its reason and the raw row as JSON."""
     invalid = clean_orders(staging).where(~is_valid())
     rejected = invalid.select(

@@ -28,7 +28,9 @@ def ingest_csv(
 
     Each file's header is stored too, as the receipt that the file was taken in.
     """
-    declare_table(warehouse, STAGING, f"{STAGING_CUSTOMERS.columns}, file_id string, line_no bigint")
+    declare_table(
+        warehouse, STAGING, f"{STAGING_CUSTOMERS.columns}, file_id string, line_no bigint"
+    )
     declare_table(warehouse, MALFORMED, LINE_COLUMNS)
     declare_table(warehouse, HEADERS, LINE_COLUMNS)
 

@@ -12,7 +12,10 @@ REPLICA = "customer_replica"
 
 
 def replicate_customers(
-    changes: DataFrame, rental_customer: DataFrame, warehouse: Warehouse, trigger: Trigger = CATCH_UP
+    changes: DataFrame,
+    rental_customer: DataFrame,
+    warehouse: Warehouse,
+    trigger: Trigger = CATCH_UP,
 ) -> StreamingQuery:
     """Start the replica from ``rental_customer`` and apply the ``changes`` in whatever order.
 

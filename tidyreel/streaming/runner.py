@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tidyreel.sources.scratch import scratch_scope
 from tidyreel.sources.warehouse import DELETED, Draft, Warehouse
 
 # The arguments of ``DataStreamWriter.trigger``, such as {"processingTime": "1 minute"}.
@@ -49,7 +50,7 @@ def publish_batches(
             # Stateful operators save their state only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        with warehouse.publish() as draft:
+        with scratch_scope(warehouse.spark), warehouse.publish() as draft:
             apply_batch(batch, draft)
             draft.marks[_LAST_BATCH] = batch_id
 
@@ -79,6 +80,17 @@ def maintain_table(
     )
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 def declare_table(
     warehouse: Warehouse, table: str, schema: StructType | str, keys: Sequence[str] = ()
 ) -> None:

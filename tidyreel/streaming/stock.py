@@ -13,8 +13,13 @@ from tidyreel.plans.rentals.stock import SHELF
 from tidyreel.sources.scratch import materialize
 from tidyreel.sources.warehouse import Draft, Warehouse
 from tidyreel.streaming.runner import CATCH_UP, Trigger, declare_table, publish_batches, seed_table
+from tidyreel.tablespec import TableSpec
 
-EVENT_COLUMNS = "rental_id bigint, inventory_id bigint, is_return boolean, event_at timestamp_ntz"
+STOCK_EVENTS = TableSpec(
+    "stock_events",
+    "rental_id bigint, inventory_id bigint, is_return boolean, event_at timestamp_ntz",
+    composite_key=("rental_id", "is_return"),
+)
 
 STOCK_LEVELS = "stock_levels"
 UNPAIRED = "unpaired_rentals"
@@ -29,7 +34,7 @@ def track_stock_levels(
 ) -> StreamingQuery:
     """Keep the checkouts, open rentals and available copies of every film in every store.
 
-    ``events`` have the `EVENT_COLUMNS`. Those of copies that are not in ``inventory`` are ignored.
+    ``events`` are `STOCK_EVENTS`. Those of copies that are not in ``inventory`` are ignored.
     """
     untouched = inventory.groupBy(*SHELF).count().selectExpr(
         *SHELF,
