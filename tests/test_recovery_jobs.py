@@ -11,7 +11,7 @@ from tests.support import NOW, assert_rows, rows_of, table_of
 from tidyreel.plans.recovery import dumps, normalized, point_in_time, queries
 from tidyreel.plans.recovery.snapshots import BackupError, Backups
 from tidyreel.plans.rentals import queries as reports
-from tidyreel.schemas import CUSTOMER_CHANGES, RENTAL_CUSTOMER, RENTAL_TABLES
+from tidyreel.schemas import CUSTOMER_CHANGES, FILM, RENTAL_CUSTOMER, RENTAL_TABLES
 from tidyreel.sources.literals import literal_table
 from tidyreel.sources.tables import read_tables
 
@@ -90,11 +90,12 @@ def test_normalizing_and_flattening_gives_back_the_tables(spark, awkward, awkwar
     for name in RENTAL_TABLES.keys() - {"film", "film_actor"}:
         assert_rows(flat[name], awkward_rows[name])
 
-    # Only repeated and null categories, and an actor's other names, do not survive.
-    films = [
-        (*row[:-1], sorted(set(row[-1] or []) - {None}) or None) for row in awkward_rows["film"]
-    ]
-    assert_rows(flat["film"], films)
+    # A film is in each category once, and language names are stored padded with blanks.
+    films = [dict(zip(FILM.names, row)) for row in awkward_rows["film"]]
+    for film in films:
+        film["categories"] = sorted(set(film["categories"] or []) - {None}) or None
+        film["language_name"] = film["language_name"].rstrip(" ")
+    assert_rows(flat["film"], [film.values() for film in films])
     roles = [row[:2] for row in awkward_rows["film_actor"] if row[1] is not None]
     assert_rows(flat["film_actor"].select("actor_id", "film_id").dropna(), roles)
 
