@@ -40,7 +40,8 @@ def local_session() -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }
-    return build_session("local[*]", settings)
+    # Each task may fail once, as it could on a cluster.
+    return build_session("local[*,2]", settings)
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:

@@ -1,5 +1,7 @@
 """Each stream is stopped after every delivery and restarted. All rows are made up for the tests."""
 
+import os
+import time
 from datetime import timedelta
 from decimal import Decimal
 
@@ -45,12 +47,15 @@ class Arrivals:
         table_of(self.spark, self.spec, *rows).coalesce(1).write.parquet(str(self.folder), "append")
 
 
-def test_csv_files_are_staged_once_each(tmp_path, warehouse):
+def test_csv_files_are_staged_once_each_however_old_they_are(tmp_path, warehouse):
     folder = tmp_path / "incoming"
     folder.mkdir()
     deliveries = {"b.csv": f'header\n{VALID_ORDER}\n\n"",,,,,,,,,,x\n', "a.csv": "header\n"}
     for name, text in deliveries.items():
         (folder / name).write_text(text)
+        if name == "a.csv":
+            a_year_ago = time.time() - 365 * 86_400
+            os.utime(folder / name, (a_year_ago, a_year_ago))
         ingest.ingest_csv(str(folder), warehouse).awaitTermination()
     report = ingest.delivery_report(warehouse).drop("file_id")
     assert_rows(report, [("a.csv", 0, 0, 0), ("b.csv", 2, 1, 9)])

@@ -12,6 +12,7 @@ from tidyreel.operators.constraints import ConstraintError
 from tidyreel.plans.recovery.snapshots import MIN_SIZE_BYTES, RETENTION_DAYS, BackupError
 from tidyreel.plans.registry import named_queries
 from tidyreel.session import build_session
+from tidyreel.sources.warehouse import MissingTableError
 from tidyreel.streaming.jobs import STREAMS
 
 _FOLDERS = {
@@ -36,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         result = options.run(SparkSession.getActiveSession() or build_session(), options)
-    except (ConstraintError, BackupError) as error:
+    except (BackupError, ConstraintError, MissingTableError) as error:
         log.error("%s", error)
         return 1
     if result is not None:

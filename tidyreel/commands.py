@@ -14,7 +14,7 @@ from tidyreel.plans.registry import named_queries
 from tidyreel.plans.rentals import reports
 from tidyreel.plans.rentals.sql_functions import register_sql
 from tidyreel.schemas import CITY_LOOKUP, CUSTOMER_CHANGES, RENTAL_TABLES, STAGING_CUSTOMERS
-from tidyreel.sources.tables import read_table, read_tables
+from tidyreel.sources.tables import read_table, read_tables, table_names
 from tidyreel.sources.warehouse import Warehouse
 from tidyreel.streaming import ingest
 from tidyreel.streaming.jobs import start_stream
@@ -167,8 +167,8 @@ def query(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def sql(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run Spark SQL over the rental tables, reports and functions."""
-    register_sql(spark, _rental_tables(spark, options))
+    """Run Spark SQL over a folder's tables, and over the rental reports and functions."""
+    register_sql(spark, read_tables(spark, options.data, *table_names(spark, options.data)))
     return spark.sql(options.statement)
 
 

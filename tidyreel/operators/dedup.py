@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyreel.operators.ordered import row_number, scan_groups
+from tidyreel.operators.slicing import Slicing
 
 
 def rank_duplicates(
-    rows: DataFrame, keys: Sequence[str], recency: Sequence[str], name: str = "rn"
+    rows: DataFrame, keys: Sequence[str], recency: Sequence[str], slicing: Slicing | None = None
 ) -> DataFrame:
-    """Number the rows of each key from 1, greatest ``recency`` first and null values last."""
-    return scan_groups(rows, keys, recency, **{name: row_number(backward=True)})
+    """Number the rows of each key from 1 in ``rn``, greatest ``recency`` first and nulls last."""
+    return scan_groups(rows, keys, recency, slicing, rn=row_number(backward=True))
 
 
 def keep_latest(

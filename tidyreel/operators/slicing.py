@@ -4,7 +4,7 @@ Samples only decide where the cuts fall, and any cuts give the same results. Onc
 a row's slice follows from its own values, so a task that is run again puts it in the same slice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from math import ceil
 
@@ -40,39 +40,46 @@ class Slicing:
 # For groups that are known to be small.
 UNSLICED = Slicing()
 
+# Adds costly key or order columns, row by row. It is applied only to the sampled rows.
+Derivation = Callable[[DataFrame], DataFrame]
 
-def hot_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+
+def hot_groups(
+    rows: DataFrame, keys: Sequence[str], derive: Derivation | None = None
+) -> dict[int, float]:
     """Return the hashes and estimated sizes of the groups too large for one task.
 
     At most one group per shuffle partition is returned, as any other is smaller than a partition.
     """
     limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
     share = min(1.0, _ROWS_TO_SEE / limit)
-    seen = rows.select(_group_hash(keys).alias("hash")).sample(share, seed=0)
-    largest = seen.groupBy("hash").count().where(F.col("count") > limit * share)
-    hottest = largest.orderBy(F.desc("count")).take(_shuffle_partitions(rows))
-    return {group: count / share for group, count in hottest}
+    seen = _sample(rows, share, derive).groupBy(_group_hash(keys).alias("hash")).count()
+    largest = seen.where(F.col("count") > limit * share).orderBy(F.desc("count"))
+    return {group: count / share for group, count in largest.take(_shuffle_partitions(rows))}
 
 
 def slice_hot_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    derive: Derivation | None = None,
 ) -> Slicing:
     """Choose cuts that divide the hot groups evenly along ``order``, a few per shuffle partition.
 
     This samples the key columns of ``rows``, and then the order columns if any group is hot.
     """
-    sizes = hot_groups(rows, keys)
+    sizes = hot_groups(rows, keys, derive)
     if not sizes:
         return UNSLICED
 
     parts = [_group_hash(keys), *map(as_column, order)]
     position = F.struct(*[part.alias(f"part{index}") for index, part in enumerate(parts)])
-    positions = rows.select(position.alias("position"))
     cut_count = _CUTS_PER_PARTITION * _shuffle_partitions(rows)
     wanted = cut_count * _SAMPLES_PER_CUT
+    share = min(1.0, wanted / sum(sizes.values()))
+    positions = _sample(rows, share, derive).select(position.alias("position"))
     sample = (
-        positions.sample(min(1.0, wanted / sum(sizes.values())), seed=0)
-        .where(F.col("position.part0").isin(*sizes))
+        positions.where(F.col("position.part0").isin(*sizes))
         .orderBy("position")
         .select(to_json(F.col("position")))
         .take(2 * wanted)
@@ -87,6 +94,11 @@ def slice_hot_groups(
     return Slicing(is_hot, F.when(is_hot, number))
 
 
+def _sample(rows: DataFrame, share: float, derive: Derivation | None) -> DataFrame:
+    sample = rows.sample(share, seed=0)
+    return derive(sample) if derive else sample
+
+
 def _count_up_to(value: Column, ascending: Column, size: int) -> Column:
     """How many of a sorted array's ``size`` entries are at most ``value``, by bisection."""
 

@@ -17,13 +17,14 @@ from tidyreel.operators.writes import apply_defaults
 from tidyreel.plans.imports import quality, routing
 from tidyreel.plans.imports.cleansing import built_in_city_lookup
 from tidyreel.plans.imports.profile import profile_staging
-from tidyreel.schemas import FINAL_CUSTOMERS, RAW_COLUMNS, STAGING_CUSTOMERS
+from tidyreel.schemas import CITY_LOOKUP, FINAL_CUSTOMERS, RAW_COLUMNS, STAGING_CUSTOMERS
 from tidyreel.session import run_together
 from tidyreel.sources.csv import csv_records, malformed_csv_lines
 from tidyreel.sources.lines import read_lines
 from tidyreel.sources.warehouse import Draft, Warehouse
 
 STAGING = STAGING_CUSTOMERS.name
+CITIES = CITY_LOOKUP.name
 MALFORMED = "malformed_lines"
 PROFILE = "staging_profile"
 CANDIDATES = "clean_customer_candidates"
@@ -91,9 +92,13 @@ def route_staged_rows(
 
 
 def transform_staging(draft: Draft, cities: DataFrame, run_time: datetime) -> LoadCounts:
-    """Rebuild the profile, the routed tables and the quality log from the stored staging table."""
+    """Rebuild the profile, the routed tables and the quality log from the stored staging table.
+
+    The city lookup that was used is stored with them.
+    """
     staging = draft.read(STAGING)
     steps = {
+        CITIES: lambda: draft.replace(CITIES, cities),
         PROFILE: lambda: draft.replace(PROFILE, profile_staging(staging)),
         CUSTOMERS: lambda: route_staged_rows(draft, staging, cities, run_time),
     }

@@ -13,6 +13,7 @@ from tidyreel.functions.clock import moment
 from tidyreel.functions.text import to_json
 from tidyreel.operators.dedup import keep_latest, rank_duplicates
 from tidyreel.operators.keys import assign_keys
+from tidyreel.operators.slicing import slice_hot_groups
 from tidyreel.operators.writes import conform
 from tidyreel.plans.imports.cleansing import (
     CONTACT,
@@ -55,8 +56,10 @@ _STORED_NAMES = {
 
 def candidate_table(staging: DataFrame, cities: DataFrame) -> DataFrame:
     """Return every staged row typed and enriched, with its rank ``rn`` within its contact."""
-    ranked = standardize_cities(rank_duplicates(clean_orders(staging), CONTACT, RECENCY), cities)
-    return ranked.select(*CANDIDATE_FIELDS, "rn").withColumnsRenamed(_STORED_NAMES)
+    slicing = slice_hot_groups(staging, CONTACT, RECENCY, derive=clean_orders)
+    ranked = rank_duplicates(clean_orders(staging), CONTACT, RECENCY, slicing)
+    candidates = standardize_cities(ranked, cities).select(*CANDIDATE_FIELDS, "rn")
+    return candidates.withColumnsRenamed(_STORED_NAMES)
 
 
 def customer_table(candidates: DataFrame, run_time: datetime) -> DataFrame:

@@ -3,6 +3,7 @@
 A dump folder has one subfolder per table, holding any number of files.
 """
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -16,6 +17,7 @@ from tidyreel.operators.reconcile import compare_by_key
 from tidyreel.schemas import RENTAL_TABLES
 from tidyreel.session import run_together
 from tidyreel.sources import dump
+from tidyreel.sources.folders import Folder
 from tidyreel.sources.lines import read_lines
 from tidyreel.sources.literals import literal_table
 from tidyreel.sources.warehouse import Draft, Warehouse
@@ -25,6 +27,8 @@ REJECTED_LINES = "rejected_lines"
 KEY_VIOLATIONS = "key_violations"
 RESTORE_SUMMARY = "restore_summary"
 
+log = logging.getLogger(__name__)
+
 
 def export_dump(spark: SparkSession, tables: Mapping[str, DataFrame], dump_folder: str) -> None:
     """Write each table to its own new subfolder of ``dump_folder``."""
@@ -104,6 +108,8 @@ def restore_dump(
     Unsound lines go to ``rejected_lines``. Keys are audited after loading, into ``key_violations``,
     and do not stop the restore. Returns the stored ``restore_summary`` of `audit_load`.
     """
+    if absent := sorted(catalogue.keys() - set(Folder(spark, dump_folder).names())):
+        log.warning("%s lacks %s, which will be empty", dump_folder, ", ".join(absent))
     with Warehouse(spark, target_folder).publish() as draft:
         load_tables(draft, read_lines(spark, dump_folder, line_end), catalogue)
         return draft.replace(RESTORE_SUMMARY, audit_load(draft, catalogue))

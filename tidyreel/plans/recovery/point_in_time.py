@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidyreel.functions.clock import minute_of
 from tidyreel.plans.integrity.changelog import is_delete, table_as_of
 from tidyreel.schemas import RENTAL_CUSTOMER
+from tidyreel.sources.scratch import materialize
 from tidyreel.sources.warehouse import Warehouse
 
 # A mass delete removes more than this many customers in a minute, at this multiple of the log's
@@ -39,7 +40,8 @@ def without_mass_deletes(changes: DataFrame) -> DataFrame:
     Replaying it undoes the mistake yet keeps the later changes, which stopping before it loses.
     """
     in_mass_delete = is_delete() & (minute_of("changed_at") == F.col("minute"))
-    return changes.join(find_mass_deletes(changes), in_mass_delete, "left_anti")
+    # Once they are stored, Spark sees how few these minutes are and need not shuffle the log.
+    return changes.join(materialize(find_mass_deletes(changes)), in_mass_delete, "left_anti")
 
 
 def recover_customers(

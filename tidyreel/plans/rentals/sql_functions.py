@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyreel.plans.rentals import billing, stock
 from tidyreel.plans.rentals.reports import register_views
+from tidyreel.schemas import RENTAL_TABLES
 
 _DEFINITIONS = (
     """inventory_in_stock(copy_id bigint) RETURNS boolean
@@ -40,8 +41,18 @@ _DEFINITIONS = (
 
 
 def register_sql(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
-    """Make the rental tables, their reports and the functions available to ``spark.sql``."""
-    register_views(tables)
+    """Make the ``tables`` available to ``spark.sql``.
+
+    If all rental tables are among them, the standing reports and the functions are added.
+    """
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    if RENTAL_TABLES.keys() <= tables.keys():
+        register_views(tables)
+        _register_functions(spark, tables)
+
+
+def _register_functions(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
     rental, inventory, payment = tables["rental"], tables["inventory"], tables["payment"]
     helper_views = {
         "copy_stock": stock.with_stock_flag(inventory, rental),

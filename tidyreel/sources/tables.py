@@ -7,9 +7,19 @@ A data folder is either a warehouse that a job has published, or holds each tabl
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyreel.schemas import INPUT_TABLES
+from tidyreel.sources.folders import Folder
 from tidyreel.sources.warehouse import Warehouse
 
 
+def table_names(spark: SparkSession, folder: str) -> list[str]:
+    """Return the names of all tables that `read_tables` can read from a data folder."""
+    release = Warehouse(spark, folder).current()
+    if release.number:
+        return release.table_names()
+    entries = Folder(spark, folder).names()
+    return [name for name in INPUT_TABLES if f"{name}.parquet" in entries]
+
+
 def read_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
     """Return several tables by name; those of a warehouse all come from the same release."""
     release = Warehouse(spark, folder).current()

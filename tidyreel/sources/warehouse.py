@@ -33,6 +33,10 @@ _ROUTED = "routed"
 MAX_UPSERT_FOLDERS = 32
 
 
+class MissingTableError(LookupError):
+    """A job needs a table that the warehouse does not hold."""
+
+
 class Release:
     """The tables and marks of a warehouse at one moment.
 
@@ -82,7 +86,7 @@ class Release:
 
     def _entry(self, table: str) -> dict[str, Any]:
         if table not in self._tables:
-            raise KeyError(f"{self._root} has no table {table}")
+            raise MissingTableError(f"{self._root} has no table {table}")
         return self._tables[table]
 
     def _schema(self, table: str) -> StructType:

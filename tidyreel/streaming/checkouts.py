@@ -65,4 +65,4 @@ def match_checkout_payments(
         "rental_id", "1L AS payments", "amount AS paid_amount", "payment_date AS first_paid_at"
     )
     both = rental.select(*_RENTAL).unionByName(single_payments, allowMissingColumns=True)
-    return publish_batches(both, warehouse, settle, trigger)
+    return publish_batches(both, warehouse, CHECKOUTS, settle, trigger)

@@ -40,7 +40,7 @@ def ingest_csv(
         draft.append(HEADERS, lines.where("line_no = 1"))
 
     text = scan_text(file_reader(warehouse.spark, files_per_batch), input_folder, line_end)
-    return publish_batches(text, warehouse, stage, trigger)
+    return publish_batches(text, warehouse, STAGING, stage, trigger)
 
 
 def delivery_report(warehouse: Warehouse) -> DataFrame:

@@ -23,7 +23,7 @@ STREAMS = ("checkouts", "customers", "quality", "replica", "sales", "stock", "vi
 def start_stream(
     name: str, arrivals: str, data_dir: str, warehouse: Warehouse, trigger: Trigger = CATCH_UP
 ) -> list[StreamingQuery]:
-    """Start the queries of one of the `STREAMS`, which needs a warehouse of its own.
+    """Start the queries of one of the `STREAMS`. While they run, they are the only writer.
 
     Each streamed table arrives in ``<arrivals>/<table>``. Fixed tables are read from ``data_dir``.
     """

@@ -15,12 +15,13 @@ from tidyreel.sources.warehouse import DELETED, Draft, Warehouse
 Trigger = Mapping[str, Any]
 CATCH_UP: Trigger = MappingProxyType({"availableNow": True})
 
-_LAST_BATCH = "last_batch"
+# By default Spark ignores an arriving file that is dated a week before the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
 
 
 def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """Return a stream reader that takes new files all at once or ``files_per_batch`` at a time."""
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
@@ -35,6 +36,7 @@ def parquet_stream(
 def publish_batches(
     stream: DataFrame,
     warehouse: Warehouse,
+    name: str,
     apply_batch: Callable[[DataFrame, Draft], object],
     trigger: Trigger = CATCH_UP,
 ) -> StreamingQuery:
@@ -42,21 +44,22 @@ def publish_batches(
 
     The batch's number is published with its tables. If the query stops between publishing and
     recording its own progress, Spark delivers the batch again, and it is then skipped. The
-    checkpoint lies inside the warehouse so that the two cannot be separated.
+    checkpoint lies inside the warehouse, under the stream's ``name``, so the two stay together.
     """
+    last_batch = f"last batch of {name}"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= warehouse.current().marks.get(_LAST_BATCH, -1):
+        if batch_id <= warehouse.current().marks.get(last_batch, -1):
             # Stateful operators save their state only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(warehouse.spark), warehouse.publish() as draft:
             apply_batch(batch, draft)
-            draft.marks[_LAST_BATCH] = batch_id
+            draft.marks[last_batch] = batch_id
 
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/_checkpoint")
+        .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
         .trigger(**trigger)
         .foreachBatch(publish)
         .start()
@@ -76,7 +79,7 @@ def maintain_table(
     """
     declare_table(warehouse, table, aggregate.drop(DELETED).schema, keys)
     return publish_batches(
-        aggregate, warehouse, lambda batch, draft: draft.upsert(table, batch), trigger
+        aggregate, warehouse, table, lambda batch, draft: draft.upsert(table, batch), trigger
     )
 
 

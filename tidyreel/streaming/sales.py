@@ -50,7 +50,7 @@ def track_store_sales(
         F.lit(1).alias("payments"),
         F.col("amount").alias("total_sales"),
     )
-    return publish_batches(single_payments, warehouse, update, trigger)
+    return publish_batches(single_payments, warehouse, STORE_SALES, update, trigger)
 
 
 def _totals(sales: DataFrame, *keys: str) -> DataFrame:

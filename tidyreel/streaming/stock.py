@@ -53,7 +53,7 @@ def track_stock_levels(
         levels = draft.last_written(STOCK_LEVELS, matching=arrived.select(*SHELF))
         draft.upsert(STOCK_LEVELS, _new_levels(levels, arrived, unpaired))
 
-    return publish_batches(events, warehouse, update, trigger)
+    return publish_batches(events, warehouse, STOCK_LEVELS, update, trigger)
 
 
 def _pair_off(arrived: DataFrame, unpaired: DataFrame) -> DataFrame:

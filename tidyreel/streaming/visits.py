@@ -47,7 +47,8 @@ def track_visits(
         )
         draft.upsert(VISITS, _differences(stored, visits))
 
-    return publish_batches(rental.select("customer_id", "rental_date"), warehouse, update, trigger)
+    checkouts = rental.select("customer_id", "rental_date")
+    return publish_batches(checkouts, warehouse, VISITS, update, trigger)
 
 
 def _time_slots(rental: DataFrame, seconds: int) -> DataFrame:
