@@ -8,7 +8,6 @@ import pytest
 from tests.support import assert_rows, data_folder, rows_of, run_sql
 from tidyreel.plans.imports import quality
 from tidyreel.plans.imports import queries as imports
-from tidyreel.plans.imports.cleansing import clean_orders
 from tidyreel.plans.rentals import queries as rentals
 from tidyreel.plans.statements import statement
 from tidyreel.sources.tables import read_table
@@ -85,4 +84,4 @@ def test_the_sample_of_rejects_is_even_and_repeatable(spark, folder):
         assert len(ids) < 200 or 25 <= sum(key < middle for key in drawn) <= 75
 
     reshuffled = read_table(spark, folder, "staging_customers").repartition(3)
-    assert_rows(quality.sample_rejects(clean_orders(reshuffled)), sample)
+    assert_rows(quality.sample_rejects(reshuffled), sample)

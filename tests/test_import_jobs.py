@@ -69,8 +69,9 @@ def test_a_later_load_continues_the_staging_ids_and_a_full_import_restarts_them(
     assert_rows(warehouse.read(etl.STAGING).select("staging_id"), [(1,), (2,), (3,)])
 
 
-def test_rejected_records_keep_the_whole_raw_row(spark, awkward, awkward_rows):
-    rejected = queries.rejected_records(spark, awkward)
+@pytest.mark.parametrize("session", ["spark", "splitting"])
+def test_rejected_records_keep_the_whole_raw_row(request, session, awkward, awkward_rows):
+    rejected = queries.rejected_records(request.getfixturevalue(session), awkward)
     judged = f"SELECT staging_id, reject_reason FROM ({statement('judged_orders')})"
     expected = rows_of(run_sql(awkward, f"{judged} WHERE reject_reason IS NOT NULL"))
     assert_rows(rejected.select("staging_id", "reject_reason"), expected)

@@ -73,11 +73,13 @@ def test_a_hot_group_is_cut_evenly_even_if_all_its_times_are_equal(spark):
     assert max(sizes.values()) < 100_000 / 4
 
 
+@pytest.mark.parametrize("session", ["spark", "splitting"])
 @pytest.mark.parametrize("partitions", [1, 7])
-def test_keys_are_gapless_and_follow_the_order(splitting, dice, partitions):
+def test_keys_are_gapless_and_follow_the_order(request, dice, session, partitions):
+    spark = request.getfixturevalue(session)
     numbers = [-(2**63), 2**63 - 1, *range(16_380, 16_390), *dice.sample(range(-(2**40), 0), 50)]
     rows = sorted(product("ab", numbers))
-    table = literal_table(splitting, rows, "file string, line bigint").repartition(partitions)
+    table = literal_table(spark, rows, "file string, line bigint").repartition(partitions)
     numbered = assign_keys(table, "id", ["file", "line"], start=2**32)
     assert_rows(numbered, [(key, *row) for key, row in enumerate(rows, 2**32)])
 

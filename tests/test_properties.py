@@ -45,10 +45,10 @@ def test_cleaning_clean_values_changes_nothing(spark, awkward):
 
 
 def test_every_staged_row_is_either_accepted_or_rejected(spark, awkward):
-    orders = clean_orders(read_table(spark, awkward, "staging_customers"))
-    rejected = routing.order_rejections(orders).select("staging_id")
-    routed = routing.accepted_orders(orders, "staging_id").union(rejected)
-    assert_rows(routed, rows_of(orders.select("staging_id")))
+    staging = read_table(spark, awkward, "staging_customers")
+    rejected = routing.staged_rejections(staging).select("staging_id")
+    routed = routing.accepted_orders(clean_orders(staging), "staging_id").union(rejected)
+    assert_rows(routed, rows_of(staging.select("staging_id")))
 
 
 def test_every_copy_is_either_in_stock_or_out(spark, awkward):

@@ -1,12 +1,14 @@
 """Gapless surrogate ids without a global sort."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyreel.operators.ordered import row_number, running_sum, scan_groups
-from tidyreel.operators.slicing import UNSLICED
+from tidyreel.operators.slicing import UNSLICED, hot_group_rows
+from tidyreel.sources.literals import literal_table
 from tidyreel.sources.scratch import materialize
 
 _BLOCK_BITS = 14
@@ -25,8 +27,7 @@ def assign_keys(rows: DataFrame, name: str, order: Sequence[str], start: int = 1
     block = [*leading, "_block"]
     blocked = rows.withColumn("_block", F.shiftright(last, _BLOCK_BITS))
 
-    sizes = materialize(blocked.groupBy(*block).agg(F.count("*").alias("_size")))
-    offsets = scan_groups(sizes, [], block, _through=running_sum("_size"))
+    offsets = _with_running_size(blocked.groupBy(*block).agg(F.count("*").alias("_size")), block)
     numbered = scan_groups(blocked, block, [last], UNSLICED, _number=row_number())
     key = F.col("_through") - F.col("_size") + F.col("_number") + (start - 1)
     return numbered.join(offsets, block).select(key.alias(name), *rows.columns)
@@ -43,3 +44,16 @@ def extract_dimension(
 def next_key(column: str) -> Column:
     """Aggregate the id that follows all used ones; 1 if there are none."""
     return F.coalesce(F.max(column), F.lit(0)).cast("long") + 1
+
+
+def _with_running_size(sizes: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Add ``_through``, the number of rows in each block and in all before it."""
+    spark = sizes.sparkSession
+    limit = hot_group_rows(spark)
+    # A short list of block sizes is quicker to add up here than in further Spark jobs.
+    listed = sorted(sizes.take(limit + 1))
+    if len(listed) > limit:
+        return scan_groups(materialize(sizes), [], block, _through=running_sum("_size"))
+    totals = accumulate(entry["_size"] for entry in listed)
+    entries = [(*entry, total) for entry, total in zip(listed, totals)]
+    return literal_table(spark, entries, f"{sizes.schema.toDDL()}, _through bigint")

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyreel.functions.logic import ColumnOrName, as_column, let
@@ -44,6 +44,11 @@ UNSLICED = Slicing()
 Derivation = Callable[[DataFrame], DataFrame]
 
 
+def hot_group_rows(spark: SparkSession) -> int:
+    """Return the number of rows above which a group is too large for one task."""
+    return int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+
+
 def hot_groups(
     rows: DataFrame, keys: Sequence[str], derive: Derivation | None = None
 ) -> dict[int, float]:
@@ -51,7 +56,7 @@ def hot_groups(
 
     At most one group per shuffle partition is returned, as any other is smaller than a partition.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    limit = hot_group_rows(rows.sparkSession)
     share = min(1.0, _ROWS_TO_SEE / limit)
     seen = _sample(rows, share, derive).groupBy(_group_hash(keys).alias("hash")).count()
     largest = seen.where(F.col("count") > limit * share).orderBy(F.desc("count"))

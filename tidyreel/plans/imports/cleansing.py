@@ -90,9 +90,9 @@ def invalid_reason() -> Column:
     return first_label({label: ~all_present(fields) for label, fields in INVALID_REASONS.items()})
 
 
-def reject_reason(is_duplicate: Column) -> Column:
-    """Why a cleaned order is rejected, or null. Only a valid order counts as a duplicate."""
-    return F.coalesce(invalid_reason(), F.when(is_duplicate, DUPLICATE_REASON))
+def reject_reason(invalid: Column, is_duplicate: Column) -> Column:
+    """Why an order is rejected, or null. Only one without an `invalid_reason` is a duplicate."""
+    return F.coalesce(invalid, F.when(is_duplicate, DUPLICATE_REASON))
 
 
 # Building these expressions takes hundreds of calls into the JVM, so it is done once.

@@ -82,7 +82,7 @@ def route_staged_rows(
         return customers.count()
 
     def reject() -> int:
-        rows = routing.rejected_table(routing.candidate_rejections(candidates), staging, run_time)
+        rows = routing.rejected_table(routing.candidate_rejections(candidates, staging), run_time)
         return draft.replace(REJECTED, rows).count()
 
     steps = {"staged": candidates.count, "accepted": accept, "rejected": reject}

@@ -22,7 +22,7 @@ from tidyreel.plans.imports.cleansing import (
     invalid_reason,
     is_valid,
 )
-from tidyreel.plans.imports.routing import accepted_orders, order_rejections
+from tidyreel.plans.imports.routing import accepted_orders, staged_rejections
 from tidyreel.sources.scratch import materialize
 
 RUN_NAME = "customer_etl_run"
@@ -145,9 +145,9 @@ def rule_failures_by_file(orders: DataFrame) -> DataFrame:
     )
 
 
-def sample_rejects(orders: DataFrame, size: int = 100) -> DataFrame:
+def sample_rejects(staging: DataFrame, size: int = 100) -> DataFrame:
     """Draw the same ``size`` rejected rows per reason on every run, for inspection by hand."""
-    rejections = materialize(order_rejections(orders))
+    rejections = materialize(staged_rejections(staging).select("staging_id", "reject_reason"))
     counts = rejections.groupBy("reject_reason").agg(F.count("*").alias("reason_count"))
     drawn = sample_per_group(rejections, ["reject_reason"], "staging_id", size)
     return drawn.join(counts, "reject_reason").select("staging_id", "reject_reason", "reason_count")

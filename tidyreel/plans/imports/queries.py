@@ -175,10 +175,9 @@ def rejected_records(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Publish every invalid or duplicate staged row, with its reason and the raw row as JSON."""
-    rejections = routing.order_rejections(_orders(spark, data_dir))
-    rejected = routing.rejected_table(rejections, _staging(spark, data_dir), run_time)
+    rejections = routing.staged_rejections(_staging(spark, data_dir))
     with scratch_warehouse(spark).publish() as draft:
-        return draft.replace(etl.REJECTED, rejected)
+        return draft.replace(etl.REJECTED, routing.rejected_table(rejections, run_time))
 
 
 def customer_etl_incremental(
@@ -236,7 +235,7 @@ def rule_failures_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable sample of 100 rejected rows per reason."""
-    return quality.sample_rejects(_orders(spark, data_dir))
+    return quality.sample_rejects(_staging(spark, data_dir))
 
 
 def segment_order_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,6 @@ from tidyreel.operators.slicing import slice_hot_groups
 from tidyreel.operators.writes import conform
 from tidyreel.plans.imports.cleansing import (
     CONTACT,
-    DUPLICATE_REASON,
     RECENCY,
     clean_orders,
     invalid_reason,
@@ -26,7 +25,6 @@ from tidyreel.plans.imports.cleansing import (
     standardize_cities,
 )
 from tidyreel.schemas import FINAL_CUSTOMERS, STAGING_CUSTOMERS
-from tidyreel.sources.scratch import materialize
 
 CANDIDATE_FIELDS = (
     "staging_id",
@@ -56,9 +54,7 @@ _STORED_NAMES = {
 
 def candidate_table(staging: DataFrame, cities: DataFrame) -> DataFrame:
     """Return every staged row typed and enriched, with its rank ``rn`` within its contact."""
-    slicing = slice_hot_groups(staging, CONTACT, RECENCY, derive=clean_orders)
-    ranked = rank_duplicates(clean_orders(staging), CONTACT, RECENCY, slicing)
-    candidates = standardize_cities(ranked, cities).select(*CANDIDATE_FIELDS, "rn")
+    candidates = standardize_cities(_ranked_orders(staging), cities).select(*CANDIDATE_FIELDS, "rn")
     return candidates.withColumnsRenamed(_STORED_NAMES)
 
 
@@ -69,15 +65,23 @@ def customer_table(candidates: DataFrame, run_time: datetime) -> DataFrame:
     return conform(numbered.withColumnsRenamed(_STORED_NAMES), FINAL_CUSTOMERS, run_time)
 
 
-def candidate_rejections(candidates: DataFrame) -> DataFrame:
-    """Return ``(staging_id, reject_reason)`` for the invalid and the duplicate candidates."""
-    reason = reject_reason(F.col("rn") > 1).alias("reject_reason")
-    return _as_orders(candidates).select("staging_id", reason).where("reject_reason IS NOT NULL")
+def candidate_rejections(candidates: DataFrame, staging: DataFrame) -> DataFrame:
+    """Return the staged rows of the invalid and duplicate candidates, with a ``reject_reason``."""
+    reason = reject_reason(invalid_reason(), F.col("rn") > 1).alias("reject_reason")
+    judged = _as_orders(candidates).select("staging_id", reason)
+    return judged.where("reject_reason IS NOT NULL").join(staging, "staging_id")
+
+
+def staged_rejections(staging: DataFrame) -> DataFrame:
+    """Return the same as `candidate_rejections` without a stored candidate table or a join."""
+    reason = reject_reason(F.col("invalid"), F.col("rn") > 1).alias("reject_reason")
+    judged = _ranked_orders(staging).select(*staging.columns, reason)
+    return judged.where("reject_reason IS NOT NULL")
 
 
-def rejected_table(rejections: DataFrame, staging: DataFrame, run_time: datetime) -> DataFrame:
-    """Attach to each rejection its raw row as JSON. ``rejected_id`` is unique but has gaps."""
-    return rejections.join(staging, "staging_id").select(
+def rejected_table(rejections: DataFrame, run_time: datetime) -> DataFrame:
+    """Give each rejection its raw row as JSON. ``rejected_id`` is unique but has gaps."""
+    return rejections.select(
         (F.monotonically_increasing_id() + 1).alias("rejected_id"),
         "staging_id",
         "reject_reason",
@@ -108,13 +112,10 @@ def accepted_orders(orders: DataFrame, *fields: str) -> DataFrame:
     return leading_orders(orders, *fields).where("valid").select(*fields)
 
 
-def order_rejections(orders: DataFrame) -> DataFrame:
-    """Return the same as `candidate_rejections` straight from cleaned orders, without ranking."""
-    judged = materialize(orders.select(*CONTACT, *RECENCY, invalid_reason().alias("invalid")))
-    leaders = keep_latest(judged, CONTACT, RECENCY).where("invalid IS NULL")
-    return judged.join(leaders, "staging_id", "left_anti").select(
-        "staging_id", F.coalesce("invalid", F.lit(DUPLICATE_REASON)).alias("reject_reason")
-    )
+def _ranked_orders(staging: DataFrame) -> DataFrame:
+    slicing = slice_hot_groups(staging, CONTACT, RECENCY, derive=clean_orders)
+    orders = clean_orders(staging).withColumn("invalid", invalid_reason())
+    return rank_duplicates(orders, CONTACT, RECENCY, slicing)
 
 
 def _as_orders(candidates: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidyreel.plans.imports.etl import MALFORMED, STAGING, stage_lines
 from tidyreel.schemas import RAW_COLUMNS, STAGING_CUSTOMERS
+from tidyreel.session import run_together
 from tidyreel.sources.lines import LINE_COLUMNS, number_lines, scan_text
 from tidyreel.sources.warehouse import Draft, Warehouse
 from tidyreel.streaming.runner import CATCH_UP, Trigger, declare_table, file_reader, publish_batches
@@ -36,8 +37,11 @@ def ingest_csv(
 
     def stage(batch: DataFrame, draft: Draft) -> None:
         lines = number_lines(batch)
-        stage_lines(draft, lines, clock(), append=True)
-        draft.append(HEADERS, lines.where("line_no = 1"))
+        writes = {
+            STAGING: lambda: stage_lines(draft, lines, clock(), append=True),
+            HEADERS: lambda: draft.append(HEADERS, lines.where("line_no = 1")),
+        }
+        run_together(draft.spark, writes)
 
     text = scan_text(file_reader(warehouse.spark, files_per_batch), input_folder, line_end)
     return publish_batches(text, warehouse, STAGING, stage, trigger)
