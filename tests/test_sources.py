@@ -51,6 +51,25 @@ def test_csv_tells_null_from_empty_and_accounts_for_every_line(spark):
     )
 
 
+def test_quoted_line_breaks_join_lines_but_a_stray_quote_swallows_none(splitting):
+    stray, too_long = ['"stray,b,c', "d,e,f"], ['x,y,"1', "2", "3", '4"']
+    long_records = ['a,"two', 'lines",c', '"say', '""hi""', 'there",,']
+    lines = lines_of(splitting, '"header', *stray, *long_records, *too_long)
+    joined = csv.join_long_records(lines, "abc", max_lines=3)
+    assert_rows(
+        csv.csv_records(joined, "abc").select("line_no", *"abc"),
+        [(3, "d", "e", "f"), (4, "a", "two\nlines", "c"), (6, 'say\n"hi"\nthere', None, None)],
+    )
+    assert_rows(
+        csv.malformed_csv_lines(joined, "abc").select("line_text"), zip([stray[0], *too_long])
+    )
+
+
+def test_a_line_belongs_to_at_most_one_long_record(spark):
+    joined = csv.join_long_records(lines_of(spark, "header", '"a', '"', 'b"'), "a", max_lines=9)
+    assert_rows(joined.select("line_text"), [("header",), ('"a\n"',), ('b"',)])
+
+
 def test_dump_lines_name_their_first_problem_and_end_at_the_marker(spark):
     schema = TableSpec("notes", "id int NOT NULL, note string").schema
     texts = ["1\t\\\\n\\n\\q", "2\t\\N", "3\t", "\\N\ta", "+4\ta", "5", "\\.", "6\tignored"]

@@ -1,11 +1,15 @@
 """The two ways in for people who write no Python: SQL functions and the command line."""
 
+from datetime import date
+from decimal import Decimal
+
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import VALID_ORDER, assert_matches_sql, assert_rows, rows_of, run_sql
+from tests.support import NOW, VALID_ORDER, assert_matches_sql, assert_rows, rows_of, run_sql
 from tidyreel.cli import main
-from tidyreel.plans.rentals.queries import rewards_report
+from tidyreel.plans.registry import parse_parameters
+from tidyreel.plans.rentals.queries import film_search, rewards_report
 from tidyreel.plans.rentals.sql_functions import register_sql
 from tidyreel.plans.statements import statement
 from tidyreel.schemas import RENTAL_TABLES
@@ -83,10 +87,30 @@ def test_a_named_query_is_shown_and_published(sample, warehouse, capsys):
     assert_rows(warehouse.read("staff_list"), rows_of(run_sql(sample, statement("staff_list"))))
 
 
+def test_query_parameters_are_typed_like_their_defaults(sample):
+    texts = {"as_of": "2026-05-01", "min_purchases": "2", "min_amount": "9.50"}
+    values = parse_parameters(rewards_report, texts).values()
+    assert list(values) == [date(2026, 5, 1), 2, Decimal("9.50")]
+    assert parse_parameters(film_search, {"terms": "red,fox"}) == {"terms": ["red", "fox"]}
+    for wrong in (["min_amount", "lots"], ["colour", "red"]):
+        assert main(["query", sample, "rewards_report", "--set", *wrong]) == 1
+
+
+def test_a_dump_without_subfolders_is_restored_by_file_name(tmp_path, warehouse, caplog):
+    (tmp_path / "dump").mkdir()
+    (tmp_path / "dump" / "17.dat").write_text("1\t2\t3\t2026-07-01 00:00:00\n\\.\n")
+    (tmp_path / "dump" / "notes.txt").write_text("no table's file")
+    restore = ["restore-dump", str(tmp_path / "dump"), warehouse.root]
+    assert main([*restore, "--file", "17.dat", "inventory"]) == 0
+    assert rows_of(warehouse.read("inventory")) == [(1, 2, 3, NOW)]
+    assert "lacks address, film, film_actor, payment" in caplog.text
+
+
 def test_staged_files_are_transformed_in_a_later_run(tmp_path, warehouse):
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "a.csv").write_text(f"header\n{VALID_ORDER}\n{VALID_ORDER}\n")
-    assert main(["ingest-csv", str(tmp_path / "in"), warehouse.root]) == 0
+    on_two_lines = VALID_ORDER.replace("lune", '"lu\nne"')
+    (tmp_path / "in" / "a.csv").write_text(f"header\n{VALID_ORDER}\n{on_two_lines}\n")
+    assert main(["ingest-csv", str(tmp_path / "in"), warehouse.root, "--record-lines", "2"]) == 0
     assert main(["transform", warehouse.root]) == 0
     assert rows_of(warehouse.read("final_customers").select("source_staging_id")) == [(2,)]
 

@@ -2,7 +2,7 @@
 
 import logging
 from argparse import ArgumentParser
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -10,21 +10,77 @@ from pyspark.sql import SparkSession
 from tidyreel import commands
 from tidyreel.operators.constraints import ConstraintError
 from tidyreel.plans.recovery.snapshots import MIN_SIZE_BYTES, RETENTION_DAYS, BackupError
-from tidyreel.plans.registry import named_queries
+from tidyreel.plans.registry import ParameterError, named_queries
 from tidyreel.session import build_session
 from tidyreel.sources.warehouse import MissingTableError
 from tidyreel.streaming.jobs import STREAMS
 
-_FOLDERS = {
-    "arrivals": "a folder with one subfolder of arriving Parquet files per table",
-    "changes": "a Parquet folder of customer changes",
-    "data": "a warehouse, or a folder that holds each table as NAME.parquet",
-    "dump": "a folder with one subfolder of dump files per table",
-    "input": "a folder of customer CSV files",
-    "output": "the warehouse to publish to",
-    "root": "the folder of all snapshots and their log",
-    "staging": "a Parquet folder of staged rows",
-    "warehouse": "the warehouse whose tables are read and changed",
+_COMMANDS = {
+    commands.import_customers: "input output --cities --record-lines",
+    commands.load_csv: "input output --record-lines",
+    commands.ingest_csv: "input output --record-lines --every",
+    commands.transform: "warehouse --cities",
+    commands.merge_load: "staging output --cities",
+    commands.open_accounts: "data output",
+    commands.merge_changes: "changes warehouse",
+    commands.renumber_customers: "changes warehouse",
+    commands.purge: "changes warehouse --returned-before",
+    commands.export_dump: "data dump --normalized",
+    commands.restore_dump: "dump output --normalized --file",
+    commands.backup: "data root --level --min-size-bytes --retention-days",
+    commands.verify_backup: "data root",
+    commands.restore_backup: "root output",
+    commands.backup_log: "root",
+    commands.recover: "data changes output --to --skip-mass-deletes",
+    commands.stream: "stream arrivals data output --every",
+    commands.publish_reports: "data output",
+    commands.list_queries: "",
+    commands.query: "data query --set --output",
+    commands.sql: "data statement",
+}
+
+_ARGUMENTS = {
+    "arrivals": {"help": "a folder with one subfolder of arriving Parquet files per table"},
+    "changes": {"help": "a Parquet folder of customer changes"},
+    "data": {"help": "a warehouse, or a folder that holds each table as NAME.parquet"},
+    "dump": {"help": "a folder with one subfolder of dump files per table"},
+    "input": {"help": "a folder of customer CSV files"},
+    "output": {"help": "the warehouse to publish to"},
+    "query": {"help": "a name from list-queries", "choices": named_queries(), "metavar": "query"},
+    "root": {"help": "the folder of all snapshots and their log"},
+    "staging": {"help": "a Parquet folder of staged rows"},
+    "statement": {"help": "one Spark SQL statement"},
+    "stream": {"choices": STREAMS},
+    "warehouse": {"help": "the warehouse whose tables are read and changed"},
+    "--cities": {"help": "a Parquet city lookup; default: the built-in one"},
+    "--every": {"help": "keep running, and look for files at an interval such as '1 minute'"},
+    "--file": {
+        "help": "the table of a dump file that lies in no subfolder",
+        "action": "append",
+        "default": [],
+        "nargs": 2,
+        "metavar": ("NAME", "TABLE"),
+    },
+    "--level": {"help": "a label for the snapshot's name", "default": "daily"},
+    "--min-size-bytes": {"help": "default: %(default)s", "type": int, "default": MIN_SIZE_BYTES},
+    "--normalized": {"help": "the dump has the fifteen normalized tables", "action": "store_true"},
+    "--output": {"help": "the warehouse to publish to"},
+    "--record-lines": {"help": "how many lines one record may span", "type": int, "default": 1},
+    "--retention-days": {"help": "default: %(default)s", "type": int, "default": RETENTION_DAYS},
+    "--returned-before": {
+        "help": "the moment before which a rental must have ended to be deleted",
+        "type": datetime.fromisoformat,
+        "required": True,
+    },
+    "--set": {
+        "help": "a parameter of the query, such as: --set as_of 2026-05-01",
+        "action": "append",
+        "default": [],
+        "nargs": 2,
+        "metavar": ("NAME", "VALUE"),
+    },
+    "--skip-mass-deletes": {"help": "leave out bursts of deletes", "action": "store_true"},
+    "--to": {"help": "the last moment to replay; default: now", "type": datetime.fromisoformat},
 }
 
 log = logging.getLogger("tidyreel")
@@ -37,7 +93,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         result = options.run(SparkSession.getActiveSession() or build_session(), options)
-    except (BackupError, ConstraintError, MissingTableError) as error:
+    except (BackupError, ConstraintError, MissingTableError, ParameterError) as error:
         log.error("%s", error)
         return 1
     if result is not None:
@@ -46,62 +102,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> ArgumentParser:
-    moment = datetime.fromisoformat
     parser = ArgumentParser("tidyreel", description=__doc__)
-    parser.add_argument("--run-time", type=moment, default=datetime.now(), help="default: now")
+    parser.add_argument(
+        "--run-time", type=datetime.fromisoformat, default=datetime.now(), help="default: now"
+    )
     parser.add_argument("--show", type=int, default=20, help="how many result rows to print")
     subparsers = parser.add_subparsers(required=True, metavar="command")
-
-    def command(run: Callable, *folders: str) -> ArgumentParser:
+    for run, arguments in _COMMANDS.items():
         name = run.__name__.replace("_", "-")
         subparser = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
-        for folder in folders:
-            subparser.add_argument(folder, help=_FOLDERS[folder])
-        return subparser
-
-    for importing in (
-        command(commands.import_customers, "input", "output"),
-        command(commands.transform, "warehouse"),
-        command(commands.merge_load, "staging", "output"),
-    ):
-        importing.add_argument("--cities", help="a Parquet city lookup; default: the built-in one")
-    command(commands.load_csv, "input", "output")
-    command(commands.open_accounts, "data", "output")
-
-    command(commands.merge_changes, "changes", "warehouse")
-    command(commands.renumber_customers, "changes", "warehouse")
-    command(commands.purge, "changes", "warehouse").add_argument(
-        "--returned-before", type=moment, required=True, help="which rentals are old enough to go"
-    )
-
-    for dumping in (
-        command(commands.export_dump, "data", "dump"),
-        command(commands.restore_dump, "dump", "output"),
-    ):
-        dumping.add_argument(
-            "--normalized", action="store_true", help="the dump has the fifteen normalized tables"
-        )
-    backup = command(commands.backup, "data", "root")
-    backup.add_argument("--level", default="daily", help="a label for the snapshot's name")
-    backup.add_argument("--min-size-bytes", type=int, default=MIN_SIZE_BYTES)
-    backup.add_argument("--retention-days", type=int, default=RETENTION_DAYS)
-    command(commands.verify_backup, "data", "root")
-    command(commands.restore_backup, "root", "output")
-    command(commands.backup_log, "root")
-    recover = command(commands.recover, "data", "changes", "output")
-    recover.add_argument("--to", type=moment, help="the last moment to replay; default: run time")
-    recover.add_argument("--skip-mass-deletes", action="store_true")
-
-    stream = command(commands.stream, "arrivals", "data", "output")
-    stream.add_argument("name", choices=STREAMS)
-    for watching in (stream, command(commands.ingest_csv, "input", "output")):
-        watching.add_argument("--every", help="keep running, with a pause such as '1 minute'")
-
-    command(commands.publish_reports, "data", "output")
-    command(commands.list_queries)
-    query = command(commands.query, "data")
-    query.add_argument("name", choices=named_queries(), metavar="name", help="see list-queries")
-    query.add_argument("--output", help=_FOLDERS["output"])
-    command(commands.sql, "data").add_argument("statement")
+        for argument in arguments.split():
+            subparser.add_argument(argument, **_ARGUMENTS[argument])
     return parser

@@ -10,7 +10,7 @@ from tidyreel.plans.imports.cleansing import built_in_city_lookup, clean_orders
 from tidyreel.plans.integrity import maintenance
 from tidyreel.plans.recovery import dumps, normalized, point_in_time
 from tidyreel.plans.recovery.snapshots import BackupError, Backups
-from tidyreel.plans.registry import named_queries
+from tidyreel.plans.registry import default_parameters, named_queries, parse_parameters
 from tidyreel.plans.rentals import reports
 from tidyreel.plans.rentals.sql_functions import register_sql
 from tidyreel.schemas import CITY_LOOKUP, CUSTOMER_CHANGES, RENTAL_TABLES, STAGING_CUSTOMERS
@@ -26,13 +26,21 @@ log = logging.getLogger(__name__)
 
 def import_customers(spark: SparkSession, options: Namespace) -> None:
     """Import a folder of customer CSV files, replacing the earlier import."""
-    cities = _cities(spark, options)
-    etl.run_customer_etl(spark, options.input, options.output, options.run_time, cities)
+    etl.run_customer_etl(
+        spark,
+        options.input,
+        options.output,
+        options.run_time,
+        _cities(spark, options),
+        record_lines=options.record_lines,
+    )
 
 
 def load_csv(spark: SparkSession, options: Namespace) -> None:
     """Append a folder of customer CSV files to the staging table."""
-    etl.load_customer_csv(spark, options.input, options.output, options.run_time)
+    etl.load_customer_csv(
+        spark, options.input, options.output, options.run_time, record_lines=options.record_lines
+    )
 
 
 def transform(spark: SparkSession, options: Namespace) -> None:
@@ -90,7 +98,7 @@ def export_dump(spark: SparkSession, options: Namespace) -> None:
 def restore_dump(spark: SparkSession, options: Namespace) -> DataFrame:
     """Restore the rental tables from dump files and audit their keys."""
     restore = normalized.restore_normalized_dump if options.normalized else dumps.restore_dump
-    return restore(spark, options.dump, options.output)
+    return restore(spark, options.dump, options.output, table_of_file=dict(options.file))
 
 
 def backup(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -135,15 +143,16 @@ def recover(spark: SparkSession, options: Namespace) -> None:
 
 def ingest_csv(spark: SparkSession, options: Namespace) -> DataFrame:
     """Stage the CSV files that have arrived since the last run, or keep watching for more."""
-    warehouse = Warehouse(spark, options.output)
-    ingest.ingest_csv(options.input, warehouse, _trigger(options)).awaitTermination()
+    warehouse, trigger = Warehouse(spark, options.output), _trigger(options)
+    watch = ingest.ingest_csv(options.input, warehouse, trigger, record_lines=options.record_lines)
+    watch.awaitTermination()
     return ingest.delivery_report(warehouse)
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Bring a streamed table up to date with the files that have arrived, or keep it so."""
     warehouse, trigger = Warehouse(spark, options.output), _trigger(options)
-    await_all(start_stream(options.name, options.arrivals, options.data, warehouse, trigger))
+    await_all(start_stream(options.stream, options.arrivals, options.data, warehouse, trigger))
 
 
 def publish_reports(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -152,18 +161,19 @@ def publish_reports(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def list_queries(spark: SparkSession, options: Namespace) -> None:
-    """Print the name and purpose of every query."""
+    """Print the name, parameters and purpose of every query."""
     for name, function in named_queries().items():
-        print(f"{name:33}{function.__doc__}")
+        print(f"{name}({', '.join(default_parameters(function))})\n    {function.__doc__}")
 
 
 def query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a named query, and publish its whole result if an output is given."""
-    result = named_queries()[options.name](spark, options.data)
+    function = named_queries()[options.query]
+    result = function(spark, options.data, **parse_parameters(function, dict(options.set)))
     if not options.output:
         return result
     with Warehouse(spark, options.output).publish() as draft:
-        return draft.replace(options.name, result)
+        return draft.replace(options.query, result)
 
 
 def sql(spark: SparkSession, options: Namespace) -> DataFrame:

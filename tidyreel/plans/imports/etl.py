@@ -19,7 +19,7 @@ from tidyreel.plans.imports.cleansing import built_in_city_lookup
 from tidyreel.plans.imports.profile import profile_staging
 from tidyreel.schemas import CITY_LOOKUP, FINAL_CUSTOMERS, RAW_COLUMNS, STAGING_CUSTOMERS
 from tidyreel.session import run_together
-from tidyreel.sources.csv import csv_records, malformed_csv_lines
+from tidyreel.sources.csv import csv_records, join_long_records, malformed_csv_lines
 from tidyreel.sources.lines import read_lines
 from tidyreel.sources.warehouse import Draft, Warehouse
 
@@ -45,12 +45,17 @@ class LoadCounts(NamedTuple):
     rejected: int
 
 
-def stage_lines(draft: Draft, lines: DataFrame, run_time: datetime, *, append: bool) -> int:
+def stage_lines(
+    draft: Draft, lines: DataFrame, run_time: datetime, *, append: bool, record_lines: int = 1
+) -> int:
     """Stage the records among numbered CSV lines, quarantine the rest, and return the table's size.
 
     Ids follow file and line order, and continue the stored ones when appending. Beside its usual
-    columns, each staged row keeps its ``file_id`` and ``line_no``.
+    columns, each staged row keeps its ``file_id`` and ``line_no``. A record may span up to
+    ``record_lines`` lines, with the line breaks inside quotes.
     """
+    if record_lines > 1:
+        lines = join_long_records(lines, RAW_COLUMNS, record_lines)
     earlier_rows = draft.marks.get(_STAGED_ROWS, 0) if append else 0
     write = draft.append if append else draft.replace
 
@@ -114,10 +119,12 @@ def load_customer_csv(
     output_folder: str,
     run_time: datetime,
     line_end: str | None = None,
+    record_lines: int = 1,
 ) -> int:
     """Append a folder of CSV files to the staging table and return how many rows it now holds."""
+    lines = read_lines(spark, input_folder, line_end)
     with Warehouse(spark, output_folder).publish() as draft:
-        return stage_lines(draft, read_lines(spark, input_folder, line_end), run_time, append=True)
+        return stage_lines(draft, lines, run_time, append=True, record_lines=record_lines)
 
 
 def run_customer_etl(
@@ -127,6 +134,7 @@ def run_customer_etl(
     run_time: datetime,
     cities: DataFrame | None = None,
     line_end: str | None = None,
+    record_lines: int = 1,
 ) -> LoadCounts:
     """Import a folder of CSV files, replacing all tables of the warehouse at ``output_folder``.
 
@@ -135,6 +143,7 @@ def run_customer_etl(
     """
     if cities is None:
         cities = built_in_city_lookup(spark)
+    lines = read_lines(spark, input_folder, line_end)
     with Warehouse(spark, output_folder).publish() as draft:
-        stage_lines(draft, read_lines(spark, input_folder, line_end), run_time, append=False)
+        stage_lines(draft, lines, run_time, append=False, record_lines=record_lines)
         return transform_staging(draft, cities, run_time)

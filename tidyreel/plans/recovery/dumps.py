@@ -18,7 +18,7 @@ from tidyreel.schemas import RENTAL_TABLES
 from tidyreel.session import run_together
 from tidyreel.sources import dump
 from tidyreel.sources.folders import Folder
-from tidyreel.sources.lines import read_lines
+from tidyreel.sources.lines import number_lines, scan_text
 from tidyreel.sources.literals import literal_table
 from tidyreel.sources.warehouse import Draft, Warehouse
 from tidyreel.tablespec import TableSpec
@@ -102,16 +102,21 @@ def restore_dump(
     target_folder: str,
     catalogue: Mapping[str, TableSpec] = RENTAL_TABLES,
     line_end: str | None = None,
+    table_of_file: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Replace the tables of the warehouse at ``target_folder`` with those of a dump.
 
     Unsound lines go to ``rejected_lines``. Keys are audited after loading, into ``key_violations``,
     and do not stop the restore. Returns the stored ``restore_summary`` of `audit_load`.
+
+    For a dump without subfolders, ``table_of_file`` gives the table of each file name.
     """
-    if absent := sorted(catalogue.keys() - set(Folder(spark, dump_folder).names())):
+    offered = {*Folder(spark, dump_folder).names(), *(table_of_file or {}).values()}
+    if absent := sorted(catalogue.keys() - offered):
         log.warning("%s lacks %s, which will be empty", dump_folder, ", ".join(absent))
+    lines = number_lines(scan_text(spark.read, dump_folder, line_end), table_of_file)
     with Warehouse(spark, target_folder).publish() as draft:
-        load_tables(draft, read_lines(spark, dump_folder, line_end), catalogue)
+        load_tables(draft, lines, catalogue)
         return draft.replace(RESTORE_SUMMARY, audit_load(draft, catalogue))
 
 

@@ -175,14 +175,21 @@ def publish_normalized(warehouse: Warehouse, tables: Mapping[str, DataFrame]) ->
         return audit_load(draft, NORMALIZED_TABLES).drop("rejected_lines")
 
 
-def restore_normalized_dump(spark: SparkSession, dump_folder: str, target_folder: str) -> DataFrame:
+def restore_normalized_dump(
+    spark: SparkSession,
+    dump_folder: str,
+    target_folder: str,
+    table_of_file: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Restore a dump of the fifteen tables, publish them flattened, and return the summary.
 
     The tables as dumped, with their rejected lines and key violations, are kept in the warehouse
     ``<target_folder>/normalized``.
     """
     as_dumped = Warehouse(spark, f"{target_folder}/normalized")
-    summary = restore_dump(spark, dump_folder, as_dumped.root, NORMALIZED_TABLES)
+    summary = restore_dump(
+        spark, dump_folder, as_dumped.root, NORMALIZED_TABLES, table_of_file=table_of_file
+    )
     release = as_dumped.current()
     with Warehouse(spark, target_folder).publish() as draft:
         draft.replace_all(flatten({name: release.read(name) for name in NORMALIZED_TABLES}))

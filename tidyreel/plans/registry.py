@@ -1,7 +1,8 @@
-"""The queries of all areas, by name."""
+"""The queries of all areas, by name, and their parameters."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +12,14 @@ from tidyreel.plans.models import queries as models
 from tidyreel.plans.recovery import queries as recovery
 from tidyreel.plans.rentals import queries as rentals
 
+Query = Callable[[SparkSession, str], DataFrame]
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+
+class ParameterError(ValueError):
+    """A query was given a parameter that it lacks, or a value that does not fit."""
+
+
+def named_queries() -> dict[str, Query]:
     """Return every query that runs on a data folder."""
     return {
         name: function
@@ -20,3 +27,28 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def default_parameters(query: Query) -> dict[str, object]:
+    """Return the parameters that follow a query's session and folder, with their defaults."""
+    _, _, *parameters = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters}
+
+
+def parse_parameters(query: Query, texts: Mapping[str, str]) -> dict[str, object]:
+    """Read each text as its parameter's type. Dates are ISO, and lists are separated by commas."""
+    defaults, values = default_parameters(query), {}
+    for name, text in texts.items():
+        if name not in defaults:
+            raise ParameterError(f"{query.__name__} has no parameter {name}")
+        try:
+            values[name] = _parse_like(defaults[name], text)
+        except (ArithmeticError, ValueError) as error:
+            raise ParameterError(f"{name} must be a value like {defaults[name]}") from error
+    return values
+
+
+def _parse_like(default: object, text: str) -> object:
+    if isinstance(default, tuple):
+        return [_parse_like(default[0], item) for item in text.split(",")]
+    return default.fromisoformat(text) if isinstance(default, date) else type(default)(text)

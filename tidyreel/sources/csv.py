@@ -1,4 +1,4 @@
-"""Strict CSV: one record per line, fields by position, everything as text.
+"""Strict CSV: a header line, then records whose fields are taken by position and as text.
 
 Spark's own CSV reader drops empty lines, repairs stray quotes and cannot say on which line a record
 stood. An import that must account for every line needs all three, so it works on numbered lines.
@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyreel.functions.text import matches
+from tidyreel.operators.ordered import following, scan_groups
+from tidyreel.sources.scratch import materialize
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -32,6 +34,36 @@ def malformed_csv_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _after_header(lines).where(~_is_well_formed(len(columns)))
 
 
+def join_long_records(lines: DataFrame, columns: Sequence[str], max_lines: int) -> DataFrame:
+    """Turn each record with line breaks inside quotes into one line, numbered like its first.
+
+    Such a record runs from a line with an odd number of quotes to the next such line. Lines that do
+    not make a well-formed record of at most ``max_lines`` stay apart, so a stray quote cannot
+    swallow the rest of its file. Unlike Spark's ``multiLine`` option, this keeps files splittable.
+    """
+    line = ["file_id", "line_no"]
+    is_uneven = ~matches("line_text", '[^"]*+(?:"[^"]*+"[^"]*+)*+')
+    uneven = materialize(_after_header(lines).where(is_uneven).select(*line))
+    spans = scan_groups(uneven, ["file_id"], ["line_no"], last_no=following("line_no"))
+    parts = lines.join(_spanned(spans.where(f"last_no - line_no < {max_lines}")), line)
+
+    file = [column for column in lines.columns if column not in ("line_no", "line_text")]
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
+    joined = materialize(
+        parts.groupBy(*file, F.col("first_no").alias("line_no"), "last_no")
+        .agg(F.array_join(in_order["line_text"], "\n").alias("line_text"))
+        .where(_is_well_formed(len(columns)))
+    )
+    # A line that ends one record cannot begin another.
+    records = joined.join(joined.select("file_id", "last_no").toDF(*line), line, "left_anti")
+    return lines.join(_spanned(records), line, "left_anti").unionByName(records.drop("last_no"))
+
+
+def _spanned(spans: DataFrame) -> DataFrame:
+    every_line = "explode(sequence(line_no, last_no)) AS line_no"
+    return materialize(spans.selectExpr("file_id", "line_no AS first_no", "last_no", every_line))
+
+
 def _after_header(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") != 1)
 

@@ -12,8 +12,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._make_path(path)
-        self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        given = self._make_path(path)
+        self._system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path = self._system.makeQualified(given)
 
     def names(self) -> list[str]:
         """Return the sorted names of the folder's entries; none if it does not exist."""

@@ -1,5 +1,7 @@
 """Text files as tables of numbered lines, the common input of the CSV and dump readers."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -24,15 +26,21 @@ def scan_text(
     )
 
 
-def number_lines(text: DataFrame) -> DataFrame:
+def number_lines(text: DataFrame, folder_of_file: Mapping[str, str] | None = None) -> DataFrame:
     """Turn scanned text into numbered lines with the `LINE_COLUMNS`.
 
     ``file_id`` is the file's path, ``folder`` the name of the folder it lies in, and ``line_no``
     counts from 1. A large file is read in many splits at once. Each split numbers its own lines,
     and is then shifted by the lines of the splits before it, so the text needs no sort.
+
+    ``folder_of_file`` names files that count as lying in another folder than they do.
     """
+    folder = _path_part(-2)
+    if folder_of_file:
+        assigned = F.create_map([F.lit(name) for pair in folder_of_file.items() for name in pair])
+        folder = F.coalesce(assigned[_path_part(-1)], folder)
     # The folder is stored with the text, so that a reader of one folder skips all the others.
-    placed = {"folder": _path_part(-2), "position": F.monotonically_increasing_id()}
+    placed = {"folder": folder, "position": F.monotonically_increasing_id()}
     lines = materialize(text.withColumns(placed))
     split = ["folder", "file_id", "split_start"]
     sizes = lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("position").alias("last"))

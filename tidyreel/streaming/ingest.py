@@ -23,6 +23,7 @@ def ingest_csv(
     trigger: Trigger = CATCH_UP,
     files_per_batch: int | None = None,
     line_end: str | None = None,
+    record_lines: int = 1,
     clock: Callable[[], datetime] = datetime.now,
 ) -> StreamingQuery:
     """Append the records of new files to the staging table and quarantine their malformed lines.
@@ -38,7 +39,9 @@ def ingest_csv(
     def stage(batch: DataFrame, draft: Draft) -> None:
         lines = number_lines(batch)
         writes = {
-            STAGING: lambda: stage_lines(draft, lines, clock(), append=True),
+            STAGING: lambda: stage_lines(
+                draft, lines, clock(), append=True, record_lines=record_lines
+            ),
             HEADERS: lambda: draft.append(HEADERS, lines.where("line_no = 1")),
         }
         run_together(draft.spark, writes)
