@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import session_with
+from tidyreel.operators.filters import filter_computed
 from tidyreel.operators.lookup import join_totals
 from tidyreel.plans.registry import named_queries
 from tidyreel.plans.rentals.facts import rented_copies
@@ -78,6 +79,17 @@ def test_dates_and_columns_reach_the_scan(spark, sample, plan):
     assert "struct<customer_id:bigint,amount:decimal(5,2),payment_date:timestamp_ntz>" in text
 
 
+def test_counting_valid_orders_does_not_spell_their_names(spark, sample, plan):
+    assert "upper(" in plan(QUERIES["clean_contact_fields"](spark, sample))
+    assert "upper(" not in plan(QUERIES["load_summary"](spark, sample))
+
+
+def test_a_filter_on_a_computed_column_computes_it_once(spark, plan):
+    rows = spark.range(4).selectExpr("sqrt(id) AS root")
+    kept = filter_computed(rows, F.col("root") <= 1)
+    assert plan(kept).count("SQRT") == 1 and kept.count() == 2
+
+
 def test_a_top_list_is_cut_before_the_shuffle(spark, sample, plan):
     assert "row_number(), 10, Partial" in plan(QUERIES["top_films_by_category"](spark, sample))
 

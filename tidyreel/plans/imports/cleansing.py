@@ -12,7 +12,7 @@ from tidyreel.functions.contacts import clean_email, clean_name, clean_phone, fu
 from tidyreel.functions.logic import all_present, first_label
 from tidyreel.functions.numbers import band
 from tidyreel.functions.parsing import parse_date, parse_int, parse_money
-from tidyreel.functions.text import fill_default, lower_case
+from tidyreel.functions.text import blank_to_null, fill_default, lower_case
 from tidyreel.operators.lookup import standardize_lookup
 from tidyreel.operators.writes import generated_columns
 from tidyreel.schemas import FINAL_CUSTOMERS
@@ -53,9 +53,13 @@ RECENCY = ("order_date", "staging_id")
 
 
 def clean_orders(staging: DataFrame) -> DataFrame:
-    """Add the cleaned, typed and derived fields to staged rows, in a batch or a stream."""
+    """Add the cleaned, typed and derived fields to staged rows, in a batch or a stream.
+
+    The column ``invalid`` holds the `invalid_reason`. It does not depend on the names' spelling, so
+    reports that only count never pay for that.
+    """
     typed = staging.withColumns(_typed_fields()).withColumns(_derived_fields())
-    return generated_columns(typed, FINAL_CUSTOMERS)
+    return generated_columns(typed.withColumn("full_name", full_name()), FINAL_CUSTOMERS)
 
 
 def built_in_city_lookup(spark: SparkSession) -> DataFrame:
@@ -81,7 +85,7 @@ def standardize_cities(staging: DataFrame, cities: DataFrame) -> DataFrame:
 
 def is_valid() -> Column:
     """True if a cleaned order has all its required fields."""
-    return all_present(REQUIRED_FIELDS)
+    return F.isnull("invalid")
 
 
 @cache
@@ -90,17 +94,17 @@ def invalid_reason() -> Column:
     return first_label({label: ~all_present(fields) for label, fields in INVALID_REASONS.items()})
 
 
-def reject_reason(invalid: Column, is_duplicate: Column) -> Column:
-    """Why an order is rejected, or null. Only one without an `invalid_reason` is a duplicate."""
-    return F.coalesce(invalid, F.when(is_duplicate, DUPLICATE_REASON))
+def reject_reason(is_duplicate: Column) -> Column:
+    """Why a cleaned order is rejected, or null. Only a valid order counts as a duplicate."""
+    return F.coalesce("invalid", F.when(is_duplicate, DUPLICATE_REASON))
 
 
 # Building these expressions takes hundreds of calls into the JVM, so it is done once.
 @cache
 def _typed_fields() -> dict[str, Column]:
     return {
-        "first_name": clean_name("first_name_raw"),
-        "last_name": clean_name("last_name_raw"),
+        "first_name": blank_to_null("first_name_raw"),
+        "last_name": blank_to_null("last_name_raw"),
         "email": clean_email("email_raw"),
         "phone": clean_phone("phone_raw"),
         "age": parse_int("age_raw", highest=MAX_AGE),
@@ -114,7 +118,9 @@ def _typed_fields() -> dict[str, Column]:
 @cache
 def _derived_fields() -> dict[str, Column]:
     return {
-        "full_name": full_name(),
+        "invalid": invalid_reason(),
+        "first_name": clean_name("first_name_raw"),
+        "last_name": clean_name("last_name_raw"),
         "age_group": band(F.col("age"), AGE_GROUPS),
         "customer_segment": band(F.col("quantity") * F.col("unit_price"), SEGMENTS),
     }

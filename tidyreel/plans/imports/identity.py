@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidyreel.functions.logic import all_present
 from tidyreel.functions.text import blank_to_null, lower_case
 from tidyreel.operators import linkage
+from tidyreel.operators.filters import filter_computed
 from tidyreel.operators.fuzzy import near_pairs
 from tidyreel.operators.graph import link_rows
 from tidyreel.operators.lookup import join_totals
@@ -22,7 +23,7 @@ _NAMES = ("first_name", "last_name")
 
 def near_duplicate_emails(orders: DataFrame) -> DataFrame:
     """Return the pairs of emails within two edits of each other that share a full name."""
-    named = orders.where(all_present([*_NAMES, "email"]))
+    named = filter_computed(orders, all_present([*_NAMES, "email"]))
     pairs = near_pairs(named, "email", ["full_name"])
     return pairs.toDF("full_name", "email_a", "email_b", "distance")
 

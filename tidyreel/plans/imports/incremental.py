@@ -19,7 +19,6 @@ from tidyreel.plans.imports.cleansing import (
     DUPLICATE_REASON,
     RECENCY,
     clean_orders,
-    invalid_reason,
     is_valid,
     standardize_cities,
 )
@@ -45,7 +44,7 @@ def merge_load(warehouse: Warehouse, name: str, staging: DataFrame, cities: Data
 
     orders = materialize(
         standardize_cities(clean_orders(staging), cities).select(
-            *CANDIDATE_FIELDS, "total_amount", raw_record().alias("raw_record")
+            *CANDIDATE_FIELDS, "total_amount", "invalid", raw_record().alias("raw_record")
         )
     )
     with warehouse.publish() as draft:
@@ -91,5 +90,5 @@ def outcomes(warehouse: Warehouse) -> DataFrame:
 
 
 def _rejections(orders: DataFrame) -> DataFrame:
-    reason = F.coalesce(invalid_reason(), F.lit(DUPLICATE_REASON))
+    reason = F.coalesce("invalid", F.lit(DUPLICATE_REASON))
     return orders.select("staging_id", *CONTACT, reason.alias("reject_reason"), "raw_record")

@@ -19,10 +19,9 @@ from tidyreel.plans.imports.cleansing import (
     INVALID_REASONS,
     RECENCY,
     REQUIRED_FIELDS,
-    invalid_reason,
     is_valid,
 )
-from tidyreel.plans.imports.routing import accepted_orders, staged_rejections
+from tidyreel.plans.imports.routing import accepted_orders, leading_orders, staged_rejections
 from tidyreel.sources.scratch import materialize
 
 RUN_NAME = "customer_etl_run"
@@ -44,9 +43,8 @@ def candidate_summary(orders: DataFrame) -> DataFrame:
 
 def load_summary(orders: DataFrame) -> DataFrame:
     """Return one row of ``staging_count``, ``final_count`` and ``rejected_count``."""
-    judged = orders.select(*CONTACT, *RECENCY, is_valid().alias("valid"))
-    totals = keep_latest(judged, CONTACT, RECENCY, orders=F.count("*")).selectExpr(
-        "coalesce(sum(orders), 0) AS staging_count", "count_if(valid) AS final_count"
+    totals = leading_orders(orders, staged=F.count("*")).selectExpr(
+        "coalesce(sum(staged), 0) AS staging_count", "count_if(valid) AS final_count"
     )
     return totals.withColumn("rejected_count", F.col("staging_count") - F.col("final_count"))
 
@@ -71,13 +69,11 @@ def clean_rate(summary: DataFrame) -> DataFrame:
 
 def reject_breakdown(orders: DataFrame) -> DataFrame:
     """Count the rejected rows by reason, commonest first, without listing them."""
-    judged = orders.select(*CONTACT, *RECENCY, invalid_reason().alias("invalid"))
+    judged = orders.select(*CONTACT, *RECENCY, "invalid")
     tallies = {reason: F.count_if(F.col("invalid") == reason) for reason in INVALID_REASONS}
-    contacts = keep_latest(
-        judged, CONTACT, RECENCY, valid=F.count_if(F.isnull("invalid")), **tallies
-    )
+    contacts = keep_latest(judged, CONTACT, RECENCY, valid=F.count_if(is_valid()), **tallies)
     totals = {reason: F.sum(reason) for reason in INVALID_REASONS}
-    totals[DUPLICATE_REASON] = F.sum("valid") - F.count_if(F.isnull("invalid"))
+    totals[DUPLICATE_REASON] = F.sum("valid") - F.count_if(is_valid())
     counts = measure(contacts, totals, "reject_reason", "rejected_count")
     occurring = counts.where("rejected_count > 0")
     return order_report(occurring, F.desc("rejected_count"), "reject_reason")

@@ -67,16 +67,12 @@ def customer_table(candidates: DataFrame, run_time: datetime) -> DataFrame:
 
 def candidate_rejections(candidates: DataFrame, staging: DataFrame) -> DataFrame:
     """Return the staged rows of the invalid and duplicate candidates, with a ``reject_reason``."""
-    reason = reject_reason(invalid_reason(), F.col("rn") > 1).alias("reject_reason")
-    judged = _as_orders(candidates).select("staging_id", reason)
-    return judged.where("reject_reason IS NOT NULL").join(staging, "staging_id")
+    return _rejections(_as_orders(candidates), "staging_id").join(staging, "staging_id")
 
 
 def staged_rejections(staging: DataFrame) -> DataFrame:
     """Return the same as `candidate_rejections` without a stored candidate table or a join."""
-    reason = reject_reason(F.col("invalid"), F.col("rn") > 1).alias("reject_reason")
-    judged = _ranked_orders(staging).select(*staging.columns, reason)
-    return judged.where("reject_reason IS NOT NULL")
+    return _rejections(_ranked_orders(staging), *staging.columns)
 
 
 def rejected_table(rejections: DataFrame, run_time: datetime) -> DataFrame:
@@ -114,9 +110,14 @@ def accepted_orders(orders: DataFrame, *fields: str) -> DataFrame:
 
 def _ranked_orders(staging: DataFrame) -> DataFrame:
     slicing = slice_hot_groups(staging, CONTACT, RECENCY, derive=clean_orders)
-    orders = clean_orders(staging).withColumn("invalid", invalid_reason())
-    return rank_duplicates(orders, CONTACT, RECENCY, slicing)
+    return rank_duplicates(clean_orders(staging), CONTACT, RECENCY, slicing)
 
 
 def _as_orders(candidates: DataFrame) -> DataFrame:
-    return candidates.withColumnsRenamed({stored: name for name, stored in _STORED_NAMES.items()})
+    names = {stored: name for name, stored in _STORED_NAMES.items()}
+    return candidates.withColumnsRenamed(names).withColumn("invalid", invalid_reason())
+
+
+def _rejections(ranked: DataFrame, *columns: str) -> DataFrame:
+    judged = ranked.select(*columns, reject_reason(F.col("rn") > 1).alias("reject_reason"))
+    return judged.where("reject_reason IS NOT NULL")

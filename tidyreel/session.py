@@ -11,8 +11,11 @@ from pyspark.sql import SparkSession
 # Results do not depend on these settings; they only make large or skewed runs faster.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Generated code is reused across steps and batches, and stays small enough for the JVM to
+    # compile.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -6,13 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidyreel.functions.logic import all_present
 from tidyreel.functions.numbers import percent
-from tidyreel.plans.imports.cleansing import (
-    CONTACT,
-    clean_orders,
-    invalid_reason,
-    is_valid,
-    standardize_cities,
-)
+from tidyreel.operators.filters import filter_computed
+from tidyreel.plans.imports.cleansing import CONTACT, clean_orders, is_valid, standardize_cities
 from tidyreel.plans.imports.routing import leading_orders, raw_record
 from tidyreel.sources.warehouse import DELETED, Warehouse
 from tidyreel.streaming.runner import CATCH_UP, Trigger, maintain_table
@@ -30,7 +25,8 @@ def accept_customers(
 
     Invalid orders compete too, so a newer invalid order withdraws the customer.
     """
-    orders = standardize_cities(clean_orders(staging), cities).where(all_present(CONTACT))
+    with_contact = filter_computed(clean_orders(staging), all_present(CONTACT))
+    orders = standardize_cities(with_contact, cities)
     customers = leading_orders(orders, *_CUSTOMER_FIELDS, rows_seen=F.count("*")).selectExpr(
         *CONTACT,
         "staging_id AS source_staging_id",
@@ -45,9 +41,9 @@ def quarantine_invalid(
     staging: DataFrame, folder: str, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
     """Append each invalid row once to a Parquet folder, with its reason and the raw row as JSON."""
-    invalid = clean_orders(staging).where(~is_valid())
+    invalid = filter_computed(clean_orders(staging), ~is_valid())
     rejected = invalid.select(
-        "staging_id", invalid_reason().alias("reject_reason"), raw_record().alias("raw_record")
+        "staging_id", F.col("invalid").alias("reject_reason"), raw_record().alias("raw_record")
     )
     writer = rejected.writeStream.option("checkpointLocation", f"{folder}/_checkpoint")
     return writer.trigger(**trigger).start(folder, format="parquet")
