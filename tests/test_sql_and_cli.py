@@ -2,13 +2,14 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import NOW, VALID_ORDER, assert_matches_sql, assert_rows, rows_of, run_sql
 from tidyreel.cli import main
-from tidyreel.plans.registry import parse_parameters
+from tidyreel.plans.registry import named_queries, parse_parameters
 from tidyreel.plans.rentals.queries import film_search, rewards_report
 from tidyreel.plans.rentals.sql_functions import register_sql
 from tidyreel.plans.statements import statement
@@ -87,6 +88,22 @@ def test_a_named_query_is_shown_and_published(sample, warehouse, capsys):
     assert_rows(warehouse.read("staff_list"), rows_of(run_sql(sample, statement("staff_list"))))
 
 
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    for name, query in named_queries().items():
+        assert f"| `{name}` | {query.__doc__} |" in guide
+
+
+def test_compacting_keeps_the_rows_and_names_the_old_folders(spark, warehouse, capsys):
+    with warehouse.publish() as draft:
+        for _ in range(2):
+            draft.append("numbers", spark.range(2))
+    assert main(["compact", warehouse.root]) == 0
+    assert len(warehouse.current().folders("numbers")) == 1
+    assert_rows(warehouse.read("numbers"), [(0,), (1,)] * 2)
+    assert capsys.readouterr().out.split() == sorted(draft.folders("numbers"))
+
+
 def test_query_parameters_are_typed_like_their_defaults(sample):
     texts = {"as_of": "2026-05-01", "min_purchases": "2", "min_amount": "9.50"}
     values = parse_parameters(rewards_report, texts).values()

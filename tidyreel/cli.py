@@ -34,6 +34,7 @@ _COMMANDS = {
     commands.recover: "data changes output --to --skip-mass-deletes",
     commands.stream: "stream arrivals data output --every",
     commands.publish_reports: "data output",
+    commands.compact: "warehouse",
     commands.list_queries: "",
     commands.query: "data query --set --output",
     commands.sql: "data statement",

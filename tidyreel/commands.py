@@ -160,6 +160,15 @@ def publish_reports(spark: SparkSession, options: Namespace) -> DataFrame:
     return reports.publish_reports(Warehouse(spark, options.output), _rental_tables(spark, options))
 
 
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge each table's small writes, and print the folders that are no longer used."""
+    warehouse = Warehouse(spark, options.warehouse)
+    with warehouse.publish() as draft:
+        for table in draft.table_names():
+            draft.compact(table)
+    print(*warehouse.unused_folders(), sep="\n")
+
+
 def list_queries(spark: SparkSession, options: Namespace) -> None:
     """Print the name, parameters and purpose of every query."""
     for name, function in named_queries().items():

@@ -4,7 +4,7 @@ Samples only decide where the cuts fall, and any cuts give the same results. Onc
 a row's slice follows from its own values, so a task that is run again puts it in the same slice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from math import ceil
 
@@ -58,7 +58,7 @@ def hot_groups(
     """
     limit = hot_group_rows(rows.sparkSession)
     share = min(1.0, _ROWS_TO_SEE / limit)
-    seen = _sample(rows, share, derive).groupBy(_group_hash(keys).alias("hash")).count()
+    seen = _sample(rows, share, derive).groupBy(F.expr(_group_hash(keys))).count()
     largest = seen.where(F.col("count") > limit * share).orderBy(F.desc("count"))
     return {group: count / share for group, count in largest.take(_shuffle_partitions(rows))}
 
@@ -77,25 +77,23 @@ def slice_hot_groups(
     if not sizes:
         return UNSLICED
 
-    parts = [_group_hash(keys), *map(as_column, order)]
+    parts = [F.expr(_group_hash(keys)), *map(as_column, order)]
     position = F.struct(*[part.alias(f"part{index}") for index, part in enumerate(parts)])
     cut_count = _CUTS_PER_PARTITION * _shuffle_partitions(rows)
     wanted = cut_count * _SAMPLES_PER_CUT
     share = min(1.0, wanted / sum(sizes.values()))
-    positions = _sample(rows, share, derive).select(position.alias("position"))
-    sample = (
-        positions.where(F.col("position.part0").isin(*sizes))
-        .orderBy("position")
-        .select(to_json(F.col("position")))
-        .take(2 * wanted)
-    )
+    hot_rows = _sample(rows, share, derive).where(_is_among(keys, sizes))
+    positions = hot_rows.select(position.alias("position")).orderBy("position")
+    sample = positions.select("position.part0", to_json(F.col("position"))).take(2 * wanted)
+    if not sample:
+        return UNSLICED
 
     # One JSON text is far quicker to hand to the JVM than thousands of literals.
-    chosen = [row[0] for row in sample[:: max(1, ceil(len(sample) / cut_count))]]
+    cut_groups, texts = zip(*sample[:: ceil(len(sample) / cut_count)])
     cut_type = f"array<{positions.schema['position'].dataType.simpleString()}>"
-    cuts = F.from_json(F.lit(f"[{','.join(chosen)}]"), cut_type)
-    is_hot = _group_hash(keys).isin(*sizes)
-    number = let(position, lambda here: _count_up_to(here, cuts, len(chosen)))
+    cuts = F.from_json(F.lit(f"[{','.join(texts)}]"), cut_type)
+    is_hot = _is_among(keys, set(cut_groups))
+    number = let(position, lambda here: _count_up_to(here, cuts, len(texts)))
     return Slicing(is_hot, F.when(is_hot, number))
 
 
@@ -114,8 +112,14 @@ def _count_up_to(value: Column, ascending: Column, size: int) -> Column:
     return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
-def _group_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
+def _group_hash(keys: Sequence[str]) -> str:
+    columns = ", ".join(f"`{key}`" for key in keys) or "null"
+    return f"xxhash64({columns})"
+
+
+def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    listed = ", ".join(f"{value}L" for value in hashes)
+    return F.expr(f"{_group_hash(keys)} IN ({listed})")
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

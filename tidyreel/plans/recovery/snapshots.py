@@ -24,6 +24,7 @@ from tidyreel.operators.reconcile import compare_contents
 from tidyreel.session import run_together
 from tidyreel.sources.folders import Folder
 from tidyreel.sources.literals import literal_table
+from tidyreel.sources.scratch import scratch_scope
 from tidyreel.sources.warehouse import Warehouse, scratch_warehouse
 
 MANIFEST = "manifest"
@@ -125,7 +126,7 @@ class Backups:
 
         Returns one row per table. The run is logged as failed unless all of them match.
         """
-        with self._logged("verify") as outcome:
+        with self._logged("verify") as outcome, scratch_scope(self.spark):
             scratch = scratch_warehouse(self.spark)
             snapshot = self.restore_latest(scratch, *source)
             outcome["snapshot_name"] = snapshot.name

@@ -29,7 +29,7 @@ _VERSION = "_version"
 # Where the rows lie that one write has divided among several tables.
 _ROUTED = "routed"
 
-# An upsert first folds a keyed table back into one folder once it has this many.
+# An upsert first compacts its table once that has this many folders.
 MAX_UPSERT_FOLDERS = 32
 
 
@@ -152,15 +152,22 @@ class Draft(Release):
         if not entry["keys"]:
             raise ValueError(f"{table} was declared without keys")
         if len(entry["folders"]) >= MAX_UPSERT_FOLDERS:
-            folded = self.last_written(table)
-            entry["folders"] = []
-            self.upsert(table, folded)
+            self.compact(table)
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         rows = rows.to(self._schema(table).add(DELETED, "boolean").toNullable())
         versioned = rows.withColumn(_VERSION, F.lit(len(entry["folders"])))
         return self._store(table, versioned).drop(_VERSION)
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many appends or upserts have scattered as a single folder."""
+        entry = self._entry(table)
+        if len(entry["folders"]) > 1:
+            rows = self.last_written(table) if entry["keys"] else self.read(table)
+            write = self.upsert if entry["keys"] else self.append
+            entry["folders"] = []
+            write(table, rows)
+
     def to_json(self) -> str:
         """Return the text of the release file."""
         return json.dumps({"number": self.number, "marks": self.marks, "tables": self._tables})
