@@ -6,7 +6,16 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import NOW, VALID_ORDER, assert_rows, order, rows_of, run_sql, table_of
+from tests.support import (
+    NOW,
+    VALID_ORDER,
+    assert_matches_sql,
+    assert_rows,
+    order,
+    rows_of,
+    run_sql,
+    table_of,
+)
 from tidyreel.operators.constraints import ConstraintError
 from tidyreel.plans.imports import accounts, drills, etl, incremental, profile, quality, queries
 from tidyreel.plans.imports.cleansing import built_in_city_lookup, clean_orders
@@ -85,6 +94,16 @@ def test_rejected_records_keep_the_whole_raw_row(request, session, awkward, awkw
         assert json.loads(raw_record) == dict(zip(STAGING_CUSTOMERS.names, values))
 
 
+def test_the_stored_rejects_and_quality_log_match_their_statements(spark, awkward, warehouse):
+    staging, cities = read_tables(spark, awkward, etl.STAGING, etl.CITIES).values()
+    with warehouse.publish() as draft:
+        draft.replace(etl.STAGING, staging)
+        etl.transform_staging(draft, cities, NOW)
+    assert_matches_sql(warehouse.read(etl.QUALITY_LOG), awkward, statement("quality_log"))
+    reasons = warehouse.read(etl.REJECTED).groupBy("reject_reason").count()
+    assert_rows(reasons, rows_of(run_sql(awkward, statement("reject_breakdown"))))
+
+
 def test_an_invalid_newer_order_withdraws_a_customer_for_good(spark, warehouse):
     cities = built_in_city_lookup(spark)
     loads = [order(1), order(2, age="200", order_date="2026-02-01"), order(3)]

@@ -65,7 +65,8 @@ def link_rows(rows: DataFrame, row_id: str, columns: Sequence[str], name: str) -
     """Add the lowest id among all rows connected to each row through equal values in ``columns``.
 
     Nulls link nothing. The first row with a shared value stands for all that hold it, so only rows
-    that bridge two shared values make an edge. ``rows`` are read several times.
+    that bridge two shared values make an edge. For each column, ``first_with_<column>`` tells
+    whether the row is the first to hold its value. ``rows`` are read several times.
     """
     cell = ["_column", "_value"]
     cells = rows.unpivot(row_id, list(columns), *cell).where("_value IS NOT NULL")
@@ -73,12 +74,17 @@ def link_rows(rows: DataFrame, row_id: str, columns: Sequence[str], name: str) -
     firsts = [F.min(F.when(F.col("_column") == column, F.col("_first"))) for column in columns]
     linked = materialize(
         join_totals(cells, holders.where("_rows > 1"), cell)
-        .groupBy(F.col(row_id).alias("node"))
-        .agg(F.min("_first").alias("root"), F.array(firsts).alias("firsts"))
+        .groupBy(row_id)
+        .agg(F.min("_first").alias(name), F.array(firsts).alias("_firsts"))
     )
-    components = connected_components(linked.select("root", F.explode("firsts")))
-    roots = _relabel(linked, "root", components)
-    return _relabel(rows.withColumn(name, F.col(row_id)), name, roots)
+    components = connected_components(linked.select(name, F.explode("_firsts")))
+
+    added = {name: F.coalesce(name, row_id)}
+    for index, column in enumerate(columns):
+        is_first = F.coalesce(F.get("_firsts", index), row_id) == F.col(row_id)
+        added[f"first_with_{column}"] = F.isnotnull(column) & is_first
+    joined = rows.join(_relabel(linked, name, components), row_id, "left")
+    return joined.withColumns(added).select(*rows.columns, *added)
 
 
 def _as_stars(edges: DataFrame) -> DataFrame:

@@ -51,12 +51,16 @@ def overlapping_pairs(intervals: DataFrame, key: str, row_id: str) -> DataFrame:
     events = lasting.withColumn("opens", F.explode(F.array(F.lit(1), F.lit(0))))
     events = events.withColumn("at", F.expr("if(opens = 1, start, end)"))
     order = [F.isnull("at"), "at", "opens", row_id]
-    counted = scan_groups(events, [key], order, started=running_sum("opens"))
-    ranked = materialize(
-        counted.groupBy(*lasting.columns).agg(
-            F.min("started").alias("rank"), F.max("started").alias("last_partner")
-        )
+    step = F.col("opens") * 2 - 1
+    counted = scan_groups(
+        events, [key], order, started=running_sum("opens"), open=running_sum(step)
     )
+    placed = counted.groupBy(*lasting.columns).agg(
+        F.min("started").alias("rank"),
+        F.max("started").alias("last_partner"),
+        F.expr("bool_or(opens = 1 AND open > 1) AS has_earlier_partner"),
+    )
+    ranked = materialize(placed.where("has_earlier_partner OR last_partner > rank"))
 
     runs = F.sequence(
         F.shiftright(F.col("rank") + 1, _RUN_BITS), F.shiftright("last_partner", _RUN_BITS)

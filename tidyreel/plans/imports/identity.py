@@ -52,8 +52,8 @@ def golden_records(orders: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"),
         *[_most_recent(field).alias(field) for field in MATCH_FIELDS],
         F.max("order_date").alias("last_order_date"),
-        F.count_distinct("email").alias("email_count"),
-        F.count_distinct("phone").alias("phone_count"),
+        F.count_if("first_with_email").alias("email_count"),
+        F.count_if("first_with_phone").alias("phone_count"),
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyreel.functions.clock import moment
-from tidyreel.functions.logic import all_present, first_label
+from tidyreel.functions.logic import all_present
 from tidyreel.operators.dedup import keep_latest
 from tidyreel.plans.imports.cleansing import (
     CONTACT,
@@ -70,13 +70,12 @@ def backfill(
 
     Rows from the last cutoff on, and rows without a load time, form the last load.
     """
-    periods = {
-        f"before {cutoff.isoformat()}": F.col("loaded_at") < moment(cutoff)
-        for cutoff in sorted(cutoffs)
-    }
-    periods["remainder"] = F.lit(True)
-    for name in periods:
-        merge_load(warehouse, name, staging.where(first_label(periods) == name), cities)
+    remainder = staging
+    for cutoff in sorted(cutoffs):
+        is_before = F.col("loaded_at") < moment(cutoff)
+        merge_load(warehouse, f"before {cutoff.isoformat()}", remainder.where(is_before), cities)
+        remainder = staging.where(~is_before | F.isnull("loaded_at"))
+    merge_load(warehouse, "remainder", remainder, cities)
 
 
 def outcomes(warehouse: Warehouse) -> DataFrame:

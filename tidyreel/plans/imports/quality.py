@@ -82,18 +82,20 @@ def reject_breakdown(orders: DataFrame) -> DataFrame:
 def quality_log(orders: DataFrame, customers: DataFrame, run_time: datetime) -> DataFrame:
     """Measure rows, invalid emails and duplicates before cleansing and among the ``customers``.
 
-    Both inputs need only the cleaned email and phone.
+    Both inputs need only the cleaned email and phone. If they have ``rn``, it saves a shuffle.
     """
-    metrics = {
-        "row_count": F.count("*"),
-        "invalid_email_count": F.count("*") - F.count_if(matches("email", EMAIL_PATTERN)),
-        "duplicate_count": duplicate_excess(CONTACT),
-    }
-    stages = {"before": orders, "after": customers}
-    measured = stack_metrics(
-        {stage: measure(rows, metrics, "metric_name", "value") for stage, rows in stages.items()},
-        "stage",
-    )
+
+    def measure_stage(rows: DataFrame) -> DataFrame:
+        ranked = "rn" in rows.columns
+        metrics = {
+            "row_count": F.count("*"),
+            "invalid_email_count": F.count("*") - F.count_if(matches("email", EMAIL_PATTERN)),
+            "duplicate_count": F.count_if(F.col("rn") > 1) if ranked else duplicate_excess(CONTACT),
+        }
+        return measure(rows, metrics, "metric_name", "value")
+
+    stages = {"before": measure_stage(orders), "after": measure_stage(customers)}
+    measured = stack_metrics(stages, "stage")
     # Each row count also contributes to the rejected count: the rows before minus those after.
     signed = F.expr("if(stage = 'before', value, -value)")
     rejected = F.struct(

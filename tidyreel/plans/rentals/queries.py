@@ -31,6 +31,10 @@ _SALES = ("payment", "rental", "inventory")
 _BILLING = ("rental", "inventory", "film", "payment")
 
 
+def _copy_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.sales_by_copy(**read_tables(spark, data_dir, *_SALES))
+
+
 def customer_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the customers with their address and status."""
     return directory.customer_list(**read_tables(spark, data_dir, "rental_customer", "address"))
@@ -85,12 +89,14 @@ def film_search_stemmed(
 
 def sales_by_film_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the payments for each film category, best first."""
-    return sales.sales_by_film_category(**read_tables(spark, data_dir, *_SALES, "film"))
+    film = read_table(spark, data_dir, "film")
+    return sales.sales_by_film_category(_copy_sales(spark, data_dir), film)
 
 
 def sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the payments for each store, with its location and manager."""
-    return sales.sales_by_store(**read_tables(spark, data_dir, *_SALES, "staff", "address"))
+    tables = read_tables(spark, data_dir, "staff", "address")
+    return sales.sales_by_store(_copy_sales(spark, data_dir), **tables)
 
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +106,8 @@ def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_films_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten best-earning films of each category."""
-    return sales.top_films_by_category(**read_tables(spark, data_dir, *_SALES, "film"))
+    film = read_table(spark, data_dir, "film")
+    return sales.top_films_by_category(_copy_sales(spark, data_dir), film)
 
 
 def inventory_in_stock(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,39 +8,46 @@ from pyspark.sql import functions as F
 from tidyreel.functions.numbers import MONEY
 from tidyreel.operators.metrics import stack_metrics
 from tidyreel.plans.rentals import catalogue, directory, sales
+from tidyreel.sources.scratch import materialize
 from tidyreel.sources.warehouse import Warehouse
 
 
-def standing_reports(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def standing_reports(
+    tables: Mapping[str, DataFrame], copy_sales: DataFrame
+) -> dict[str, DataFrame]:
     """Plan the seven reports over the rental tables, without running any of them."""
     films = tables["film"], tables["film_actor"]
-    takings = tables["payment"], tables["rental"], tables["inventory"]
     return {
         "actor_info": catalogue.actor_info(*films),
         "customer_list": directory.customer_list(tables["rental_customer"], tables["address"]),
         "film_list": catalogue.film_list(*films),
         "nicer_but_slower_film_list": catalogue.nicer_but_slower_film_list(*films),
-        "sales_by_film_category": sales.sales_by_film_category(*takings, tables["film"]),
-        "sales_by_store": sales.sales_by_store(*takings, tables["staff"], tables["address"]),
+        "sales_by_film_category": sales.sales_by_film_category(copy_sales, tables["film"]),
+        "sales_by_store": sales.sales_by_store(copy_sales, tables["staff"], tables["address"]),
         "staff_list": directory.staff_list(tables["staff"], tables["address"]),
     }
 
 
-def register_views(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Make the rental tables and their reports temporary views, and return the reports."""
-    reports = standing_reports(tables)
+def register_views(tables: Mapping[str, DataFrame]) -> None:
+    """Make the rental tables and their reports temporary views."""
+    reports = standing_reports(tables, _copy_sales(tables))
     for name, rows in {**tables, **reports}.items():
         rows.createOrReplaceTempView(name)
-    return reports
 
 
 def publish_reports(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Register the views, replace the stored reports together, and summarise what was stored."""
+    register_views(tables)
     with warehouse.publish() as draft:
-        stored = draft.replace_all(register_views(tables))
+        # Both sales reports start from the same totals, so the payments are traced only once.
+        stored = draft.replace_all(standing_reports(tables, materialize(_copy_sales(tables))))
     return stack_metrics({name: _figures(rows) for name, rows in stored.items()}, "report_name")
 
 
+def _copy_sales(tables: Mapping[str, DataFrame]) -> DataFrame:
+    return sales.sales_by_copy(tables["payment"], tables["rental"], tables["inventory"])
+
+
 def _figures(report: DataFrame) -> DataFrame:
     total = F.sum("total_sales") if "total_sales" in report.columns else F.lit(None)
     return report.agg(F.count("*").alias("row_count"), total.cast(MONEY).alias("total_sales"))

@@ -12,23 +12,26 @@ from tidyreel.plans.rentals.facts import store_of_rental
 from tidyreel.sources.scratch import materialize
 
 
-def sales_by_film_category(
-    payment: DataFrame, rental: DataFrame, inventory: DataFrame, film: DataFrame
-) -> DataFrame:
+def sales_by_copy(payment: DataFrame, rental: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Return the copies that earned something, with their ``total_sales``.
+
+    This is the costly part of the reports that take ``copy_sales``. Totalling before each join
+    makes every join one to one, so no key can be hot.
+    """
+    rentals = _total_by(payment.withColumnRenamed("amount", "total_sales"), "rental_id")
+    copies = _total_by(rentals.join(rental, "rental_id"), "inventory_id")
+    return copies.join(inventory.drop("last_update"), "inventory_id")
+
+
+def sales_by_film_category(copy_sales: DataFrame, film: DataFrame) -> DataFrame:
     """Total the payments per category, best first. A film counts in full in each of its own."""
-    films = _total_by(_sales_by_copy(payment, rental, inventory), "film_id").join(film, "film_id")
+    films = _total_by(copy_sales, "film_id").join(film, "film_id")
     return _total_by(by_category(films), "category").orderBy(F.desc("total_sales"))
 
 
-def sales_by_store(
-    payment: DataFrame,
-    rental: DataFrame,
-    inventory: DataFrame,
-    staff: DataFrame,
-    address: DataFrame,
-) -> DataFrame:
+def sales_by_store(copy_sales: DataFrame, staff: DataFrame, address: DataFrame) -> DataFrame:
     """Total the payments per store that owns the copy, once for each of the store's managers."""
-    stores = _total_by(_sales_by_copy(payment, rental, inventory), "store_id")
+    stores = _total_by(copy_sales, "store_id")
     managers = staff.select(
         F.col("staff_id").alias("manager_staff_id"),
         F.col("managed_store_id").alias("store_id"),
@@ -57,11 +60,9 @@ def sales_rollup(payment: DataFrame, rental: DataFrame, inventory: DataFrame) ->
     )
 
 
-def top_films_by_category(
-    payment: DataFrame, rental: DataFrame, inventory: DataFrame, film: DataFrame, size: int = 10
-) -> DataFrame:
+def top_films_by_category(copy_sales: DataFrame, film: DataFrame, size: int = 10) -> DataFrame:
     """Rank the best-earning films of each category, with their share of all its sales."""
-    earners = _total_by(_sales_by_copy(payment, rental, inventory), "film_id").join(film, "film_id")
+    earners = _total_by(copy_sales, "film_id").join(film, "film_id")
     films = materialize(by_category(earners).select("category", "film_id", "title", "total_sales"))
     categories = _total_by(films, "category").withColumnRenamed("total_sales", "category_sales")
     best = top_per_group(films, ["category"], [-F.col("total_sales"), "film_id"], size)
@@ -75,15 +76,5 @@ def top_films_by_category(
     )
 
 
-def _sales_by_copy(payment: DataFrame, rental: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Return the copies that earned something, with their ``total_sales``.
-
-    Totalling before each join makes every join one to one, so no key can be hot.
-    """
-    rentals = _total_by(payment.withColumnRenamed("amount", "total_sales"), "rental_id")
-    copies = _total_by(rentals.join(rental, "rental_id"), "inventory_id")
-    return copies.join(inventory, "inventory_id")
-
-
 def _total_by(sales: DataFrame, key: str) -> DataFrame:
     return sales.groupBy(key).agg(money_sum("total_sales").alias("total_sales"))
