@@ -3,7 +3,7 @@
 A value that fails its rule becomes null. No row is dropped here.
 """
 
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,19 @@ from tidyreel.sources.literals import literal_table
 MAX_AGE = 120
 DATE_LAYOUTS = ("yyyy-MM-dd", "dd/MM/yyyy", "dd.MM.yyyy")
 
+# How each field is read from its raw text.
+FIELD_RULES = {
+    "first_name": blank_to_null,
+    "last_name": blank_to_null,
+    "email": clean_email,
+    "phone": clean_phone,
+    "age": partial(parse_int, highest=MAX_AGE),
+    "order_date": partial(parse_date, layouts=DATE_LAYOUTS),
+    "product_id": parse_int,
+    "quantity": partial(parse_int, lowest=1),
+    "unit_price": parse_money,
+}
+
 # Each band's label and lower bound. Children fall in the youngest age group.
 AGE_GROUPS = {"18-24": 0, "25-34": 25, "35-49": 35, "50+": 50}
 SEGMENTS = {"Yeni": 0, "Standart": 250, "Premium": 1000}
@@ -102,17 +115,7 @@ def reject_reason(is_duplicate: Column) -> Column:
 # Building these expressions takes hundreds of calls into the JVM, so it is done once.
 @cache
 def _typed_fields() -> dict[str, Column]:
-    return {
-        "first_name": blank_to_null("first_name_raw"),
-        "last_name": blank_to_null("last_name_raw"),
-        "email": clean_email("email_raw"),
-        "phone": clean_phone("phone_raw"),
-        "age": parse_int("age_raw", highest=MAX_AGE),
-        "order_date": parse_date("order_date_raw", DATE_LAYOUTS),
-        "product_id": parse_int("product_id_raw"),
-        "quantity": parse_int("quantity_raw", lowest=1),
-        "unit_price": parse_money("unit_price_raw"),
-    }
+    return {field: rule(f"{field}_raw") for field, rule in FIELD_RULES.items()}
 
 
 @cache

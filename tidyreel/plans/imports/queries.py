@@ -22,6 +22,7 @@ from tidyreel.plans.imports import (
     incremental,
     profile,
     quality,
+    repairs,
     routing,
 )
 from tidyreel.schemas import ORDER_FIELDS
@@ -233,6 +234,11 @@ def rule_failures_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rule_failures_by_file(_orders(spark, data_dir))
 
 
+def repairable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the invalid values that a simple repair, such as a decimal point, would rescue."""
+    return repairs.repairable_values(_orders(spark, data_dir))
+
+
 def sample_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable sample of 100 rejected rows per reason."""
     return quality.sample_rejects(_staging(spark, data_dir))

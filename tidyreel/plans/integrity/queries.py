@@ -12,7 +12,7 @@ from tidyreel.operators import constraints
 from tidyreel.operators.constraints import COUNT
 from tidyreel.operators.metrics import stack_metrics
 from tidyreel.plans.dates import CHANGE_LOG_END
-from tidyreel.plans.integrity import changelog, maintenance
+from tidyreel.plans.integrity import changelog, consistency, maintenance
 from tidyreel.schemas import INPUT_TABLES, RENTAL, RENTAL_CUSTOMER, RENTAL_TABLES, STAFF
 from tidyreel.sources.tables import read_table, read_tables
 from tidyreel.sources.warehouse import scratch_warehouse
@@ -65,6 +65,11 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the returns and payments that precede their rental, and payments by someone else."""
+    return consistency.check_consistency(**read_tables(spark, data_dir, "rental", "payment"))
+
+
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the customers and their change log into validity periods."""
     customers = read_table(spark, data_dir, "rental_customer")
