@@ -74,7 +74,10 @@ def value_shape(text: ColumnOrName) -> Column:
 
 
 def group_concat(text: ColumnOrName, separator: str = ", ", distinct: bool = False) -> Column:
-    """Aggregate a group's non-null texts into one, in code point order; null if it has none."""
+    """Aggregate a group's non-null texts into one, in code point order; null if it has none.
+
+    The result is as large as the group, so use it only where that one text is what is asked for.
+    """
     texts = F.sort_array(F.collect_set(text) if distinct else F.collect_list(text))
     return F.when(F.count(text) > 0, F.array_join(texts, separator))
 

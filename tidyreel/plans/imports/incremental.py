@@ -23,8 +23,8 @@ from tidyreel.plans.imports.cleansing import (
     standardize_cities,
 )
 from tidyreel.plans.imports.routing import CANDIDATE_FIELDS, raw_record
-from tidyreel.sources.scratch import materialize
-from tidyreel.sources.warehouse import DELETED, Warehouse
+from tidyreel.sources.scratch import materialize, scratch_scope
+from tidyreel.sources.warehouse import DELETED, Draft, Warehouse
 
 ACCEPTED = "accepted_orders"
 REJECTED = "rejected_orders"
@@ -42,23 +42,11 @@ def merge_load(warehouse: Warehouse, name: str, staging: DataFrame, cities: Data
     if name in finished:
         return False
 
-    orders = materialize(
-        standardize_cities(clean_orders(staging), cities).select(
-            *CANDIDATE_FIELDS, "total_amount", "invalid", raw_record().alias("raw_record")
-        )
+    orders = standardize_cities(clean_orders(staging), cities).select(
+        *CANDIDATE_FIELDS, "total_amount", "invalid", raw_record().alias("raw_record")
     )
-    with warehouse.publish() as draft:
-        draft.declare(ACCEPTED, orders.schema, CONTACT)
-        holders = draft.last_written(ACCEPTED, matching=orders.select(*CONTACT)).drop(DELETED)
-        rivals = orders.unionByName(materialize(holders)) if finished else orders
-        leaders = keep_latest(rivals.where(all_present(CONTACT)), CONTACT, RECENCY)
-        leaders = draft.upsert(ACCEPTED, leaders.withColumn(DELETED, ~is_valid()))
-
-        # An order that an earlier load brought too is among the rivals twice.
-        beaten = rivals.where(is_valid()).join(leaders, "staging_id", "left_anti")
-        rejected = _rejections(orders.where(~is_valid())).union(_rejections(beaten).distinct())
-        draft.declare(REJECTED, rejected.schema, ["staging_id"])
-        draft.upsert(REJECTED, rejected)
+    with scratch_scope(warehouse.spark), warehouse.publish() as draft:
+        _merge_orders(draft, materialize(orders))
         draft.marks[_FINISHED_LOADS] = [*finished, name]
     return True
 
@@ -88,6 +76,23 @@ def outcomes(warehouse: Warehouse) -> DataFrame:
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
+def _merge_orders(draft: Draft, orders: DataFrame) -> None:
+    """Let new orders compete with the stored leaders of their contacts, and reject the losers."""
+    draft.declare(ACCEPTED, orders.schema, CONTACT)
+    rivals = orders
+    if draft.folders(ACCEPTED):
+        holders = draft.last_written(ACCEPTED, matching=orders.select(*CONTACT)).drop(DELETED)
+        rivals = orders.unionByName(materialize(holders))
+    leaders = keep_latest(rivals.where(all_present(CONTACT)), CONTACT, RECENCY)
+    leaders = draft.upsert(ACCEPTED, leaders.withColumn(DELETED, ~is_valid()))
+
+    # An order that an earlier load brought too is among the rivals twice.
+    beaten = rivals.where(is_valid()).join(leaders, "staging_id", "left_anti")
+    rejected = _rejections(orders.where(~is_valid())).union(_rejections(beaten).distinct())
+    draft.declare(REJECTED, rejected.schema, ["staging_id"])
+    draft.upsert(REJECTED, rejected)
+
+
 def _rejections(orders: DataFrame) -> DataFrame:
     reason = F.coalesce("invalid", F.lit(DUPLICATE_REASON))
     return orders.select("staging_id", *CONTACT, reason.alias("reject_reason"), "raw_record")

@@ -40,7 +40,10 @@ def inventory_in_stock(inventory: DataFrame, rental: DataFrame) -> DataFrame:
 
 
 def film_in_stock(inventory: DataFrame, rental: DataFrame) -> DataFrame:
-    """Count each store's copies of each film, and list the available ones."""
+    """Count each store's copies of each film, and list the available ones.
+
+    Each list is a single value. For shelves too long for that, `with_stock_flag` keeps the rows.
+    """
     available_id = F.when(F.col("in_stock"), F.col("inventory_id"))
     shelves = with_stock_flag(inventory, rental).groupBy(*SHELF)
     return shelves.agg(
