@@ -60,7 +60,7 @@ def hot_groups(
     share = min(1.0, _ROWS_TO_SEE / limit)
     seen = _sample(rows, share, derive).groupBy(F.expr(_group_hash(keys))).count()
     largest = seen.where(F.col("count") > limit * share).orderBy(F.desc("count"))
-    return {group: count / share for group, count in largest.take(_shuffle_partitions(rows))}
+    return {group: count / share for group, count in largest.take(shuffle_partitions(rows))}
 
 
 def slice_hot_groups(
@@ -79,7 +79,7 @@ def slice_hot_groups(
 
     parts = [F.expr(_group_hash(keys)), *map(as_column, order)]
     position = F.struct(*[part.alias(f"part{index}") for index, part in enumerate(parts)])
-    cut_count = _CUTS_PER_PARTITION * _shuffle_partitions(rows)
+    cut_count = _CUTS_PER_PARTITION * shuffle_partitions(rows)
     wanted = cut_count * _SAMPLES_PER_CUT
     share = min(1.0, wanted / sum(sizes.values()))
     hot_rows = _sample(rows, share, derive).where(_is_among(keys, sizes))
@@ -93,7 +93,7 @@ def slice_hot_groups(
     cut_type = f"array<{positions.schema['position'].dataType.simpleString()}>"
     cuts = F.from_json(F.lit(f"[{','.join(texts)}]"), cut_type)
     is_hot = _is_among(keys, set(cut_groups))
-    number = let(position, lambda here: _count_up_to(here, cuts, len(texts)))
+    number = let(position, lambda here: count_up_to(here, cuts, len(texts)))
     return Slicing(is_hot, F.when(is_hot, number))
 
 
@@ -102,7 +102,7 @@ def _sample(rows: DataFrame, share: float, derive: Derivation | None) -> DataFra
     return derive(sample) if derive else sample
 
 
-def _count_up_to(value: Column, ascending: Column, size: int) -> Column:
+def count_up_to(value: Column, ascending: Column, size: int) -> Column:
     """How many of a sorted array's ``size`` entries are at most ``value``, by bisection."""
 
     def advance(passed: Column, step: Column) -> Column:
@@ -122,5 +122,6 @@ def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
     return F.expr(f"{_group_hash(keys)} IN ({listed})")
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Return the number of partitions into which the session shuffles these rows."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -16,6 +16,11 @@ class Folder:
         self._system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._system.makeQualified(given)
 
+    @property
+    def address(self) -> str:
+        """The folder's full path, with the scheme of its file system."""
+        return self._path.toString()
+
     def names(self) -> list[str]:
         """Return the sorted names of the folder's entries; none if it does not exist."""
         if not self._system.exists(self._path):
