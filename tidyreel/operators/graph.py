@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidyreel.operators.lookup import join_totals
 from tidyreel.operators.metrics import union_all
+from tidyreel.session import reach_workers
 from tidyreel.sources.scratch import materialize
 
 # Each pass makes every pointer this many jumps longer, so its reach grows fourfold.
@@ -87,25 +88,31 @@ def link_rows(rows: DataFrame, row_id: str, columns: Sequence[str], name: str) -
     return joined.withColumns(added).select(*rows.columns, *added)
 
 
+def lowest_linked(ends: np.ndarray, count: int) -> np.ndarray:
+    """Given two rows of linked numbers below ``count``, return the lowest connected to each."""
+    root = np.arange(count)
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+    return root
+
+
 def _as_stars(edges: DataFrame) -> DataFrame:
     """Link the same ids by ``(node, target)``, where the target is the lowest that its task finds.
 
     There are never more edges than before, and paths within a task take no passes to follow.
     """
-    batches_at_once = _BATCHES_AT_ONCE
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while held := list(islice(batches, batches_at_once)):
+        while held := list(islice(batches, _BATCHES_AT_ONCE)):
             ids, places = np.unique(pa.Table.from_batches(held).columns, return_inverse=True)
-            ends, root = places.reshape(2, -1), np.arange(len(ids))
-            while (ends[0] != ends[1]).any():
-                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-                while (root[root] != root).any():
-                    root = root[root]
-                ends = root[ends]
+            root = lowest_linked(places.reshape(2, -1), len(ids))
             moved = ids != ids[root]
             yield pa.record_batch([ids[moved], ids[root][moved]], ["node", "target"])
 
+    reach_workers(edges.sparkSession)
     pairs = edges.toDF("a", "b").where("a != b")
     downhill = pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS target").distinct()
     return downhill.mapInArrow(shorten, downhill.schema.toNullable())
