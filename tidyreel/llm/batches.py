@@ -1,33 +1,25 @@
 """Running vectorised Python inside Spark tasks, on slices of bounded size."""
 
-import os
-from collections.abc import Callable, Iterator
-from pathlib import Path
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tidyreel.functions.logic import ColumnOrName
 from tidyreel.llm.ragged import bounded_ranges, bounds_of
+from tidyreel.session import reach_workers
 
 # How much text a task works on at once. A longer text makes a slice of its own.
 SLICE_BYTES = 4 << 20
 
-Batches = Iterator[pa.RecordBatch]
-
+_ROWS_AT_ONCE = 256
 
-def reach_workers(spark: SparkSession) -> None:
-    """Let Python workers import this package from where the application found it.
-
-    This serves local sessions. On a cluster, install the package or pass it in ``--py-files``.
-    """
-    environment = spark.sparkContext.environment
-    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
+Batches = Iterator[pa.RecordBatch]
 
 
 def map_batches(
@@ -38,6 +30,20 @@ def map_batches(
     return rows.mapInArrow(function, schema)
 
 
+def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """Replace each row by the tuples that a function makes of its values."""
+    row_type = to_arrow_type(StructType.fromDDL(schema))
+
+    def by_row(batches: Batches) -> Batches:
+        for batch in batches:
+            for first in range(0, len(batch), _ROWS_AT_ONCE):
+                given = zip(*batch.slice(first, _ROWS_AT_ONCE).to_pydict().values())
+                made = [row for values in given for row in function(*values)]
+                yield pa.RecordBatch.from_struct_array(pa.array(made, row_type))
+
+    return map_batches(rows, by_row, schema)
+
+
 def map_text(
     text: ColumnOrName,
     function: Callable[[pa.Array], pa.Array],

@@ -1,6 +1,6 @@
 """The tables of a corpus folder, and joins of the documents with what was found about them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CORPUS_TABLES = {
@@ -25,3 +25,14 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     A longer table is left to a shuffle join, with the same result.
     """
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
+def text_key() -> list[Column]:
+    """``doc_id`` and ``text_hash``, which name a document even where ids are null or repeat."""
+    return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
+
+
+def join_on_text(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Join documents with rows that carry their `text_key`, under the aliases of the arguments."""
+    same = F.expr("docs.doc_id <=> found.doc_id AND xxhash64(docs.text) = found.text_hash")
+    return docs.alias("docs").join(found.alias("found"), same, how)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyreel.functions.logic import ColumnOrName, let
-from tidyreel.llm.corpus import broadcast_if_small
+from tidyreel.llm.corpus import broadcast_if_small, join_on_text, text_key
 from tidyreel.sources.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -79,7 +79,7 @@ def drop_contaminated(
     """Return the rows in which no test window occurs, with all their columns."""
     hits = find_contamination(docs, benchmark, window).where("n_hit > 0")
     keys = broadcast_if_small(materialize(hits.select("doc_id", "text_hash")))
-    return _join_hits(docs, keys, "left_anti")
+    return join_on_text(docs, keys, "left_anti")
 
 
 def cut_contaminated_spans(
@@ -93,15 +93,15 @@ def cut_contaminated_spans(
     spans = materialize(hits.select("doc_id", "text_hash", "starts", "stops"))
 
     def between_spans(pieces: Column) -> Column:
-        firsts = F.array_prepend("hits.stops", 0)
-        stops = F.array_append("hits.starts", F.size(pieces))
+        firsts = F.array_prepend("found.stops", 0)
+        stops = F.array_append("found.starts", F.size(pieces))
         kept = F.zip_with(firsts, stops, lambda at, stop: F.slice(pieces, at + 1, stop - at))
         return F.array_join(F.flatten(kept), "")
 
     piece = F.lit(f"[{_SEPARATOR_RANGES}]*+[^{_SEPARATOR_RANGES}]*+")
     rest = let(F.regexp_extract_all("docs.text", piece, 0), between_spans)
-    text = F.when(F.isnull("hits.starts"), F.col("docs.text")).otherwise(rest)
-    rows = _join_hits(docs, spans, "left").select(F.struct("docs.*").withField("text", text))
+    text = F.when(F.isnull("found.starts"), F.col("docs.text")).otherwise(rest)
+    rows = join_on_text(docs, spans, "left").select(F.struct("docs.*").withField("text", text))
     return rows.toDF("row").select("row.*")
 
 
@@ -139,9 +139,8 @@ def _document_windows(docs: DataFrame, tests: DataFrame) -> DataFrame:
     `_OPENING_SLOTS` rows, whatever the benchmark's size.
     """
     openings = tests.groupBy("opening").agg(F.collect_set("length").alias("lengths"))
-    split = _once(F.xxhash64("text").alias("text_hash"), normalized_words("text").alias("all_words"))
     places = (
-        docs.select("doc_id", split)
+        docs.select(_once(*text_key(), normalized_words("text").alias("all_words")))
         .select("*", F.posexplode_outer("all_words").alias("place", "word"))
         .withColumn("opening", _opening())
         .join(F.broadcast(openings), "opening", "left")
@@ -180,8 +179,3 @@ def _once(*columns: Column) -> Column:
 
 def _union(arrays: Column) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(arrays)))
-
-
-def _join_hits(docs: DataFrame, hits: DataFrame, how: str) -> DataFrame:
-    same = F.expr("docs.doc_id <=> hits.doc_id AND xxhash64(docs.text) = hits.text_hash")
-    return docs.alias("docs").join(hits.alias("hits"), same, how)

@@ -3,9 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyreel.llm import decontamination, packing, token_counts, token_files
+from tidyreel.llm import decontamination, jaccard, packing, style_tree, token_counts, token_files
 from tidyreel.llm.corpus import read_corpus
+from tidyreel.llm.language import LanguageIdentifier
+from tidyreel.llm.ngram_model import NgramModel
+from tidyreel.llm.sampling import in_fold
 from tidyreel.llm.tokenizing import tokenizer_file
+from tidyreel.llm.toxicity import TOXIC_FROM, ToxicityScorer
 from tidyreel.sources.scratch import scratch_folder
 
 SEQUENCE_TOKENS = 4096
@@ -16,6 +20,12 @@ PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 1
 COUNTING_MODEL = "piece_bpe_32k.model"
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    texts = style_tree.extract_main_text(read_corpus(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Count each document's words that lie in benchmark passages, and the items they come from."""
     found = decontamination.find_contamination(
@@ -40,6 +50,29 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", _ids_checksum())
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose 3-word shingles have a Jaccard similarity of 0.9 or more."""
+    docs = read_corpus(spark, folder, "documents")
+    classes = jaccard.similarity_classes(docs, shingle_words=3, threshold=0.9, count_links=True)
+    return classes.drop("text_hash")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's toxicity, with the labels of one fifth held out for evaluation."""
+    docs, held_out = read_corpus(spark, folder, "documents"), in_fold(5, 0)
+    scorer = ToxicityScorer.fit(docs, read_corpus(spark, folder, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), scorer.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language, with one quarter held out for evaluation."""
+    docs, held_out = read_corpus(spark, folder, "documents"), in_fold(4, 2)
+    found = LanguageIdentifier.fit(docs.where(~held_out)).identify("text")
+    identified = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
+    return identified.selectExpr("doc_id", "held_out", "found.lang AS lang_pred", "found.score")
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Place every document, cut only if it is too long, in sequences of 4,096 tokens."""
     docs, tokenizer = read_corpus(spark, folder, "documents"), tokenizer_file(PACKING_TOKENIZER)
@@ -67,5 +100,20 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by an n-gram model of the corpus, with one seventh held out."""
+    docs, held_out = read_corpus(spark, folder, "documents"), in_fold(7, 2)
+    model = NgramModel.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.totals.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def _ids_checksum() -> Column:
     return F.crc32("ids").alias("ids_crc32")
