@@ -15,6 +15,8 @@ Only a spanning forest of the links leaves a tile, so the pairs of a group are n
 """
 
 from fractions import Fraction
+from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +36,14 @@ THRESHOLD = 0.8
 # A larger group is cut into chunks, and a tile compares two chunks.
 CHUNK_SETS, CHUNK_TOKENS = 1_000, 1_000_000
 
+# A prefix has one spare token, and one more for every so many in its set. Similar sets then share
+# several prefix tokens, which sets that share a phrase by chance do not.
+_SPARE_EVERY = 50
+
 # The index lists of tokens above this frequency level are salted.
 _UNSALTED_LEVEL = 6
+
+_TILE = ("low", "low_chunk", "high", "high_chunk")
 _TOKENS_PER_PRODUCT = 2_048
 
 
@@ -84,19 +92,20 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float, count_links:
         raise ValueError("shingles need at least one word, and the threshold must be in (0, 1]")
     least = Fraction(threshold).limit_denominator(10_000)
     shingler = Shingler.fit(docs, shingle_words)
-    described = docs.select(*text_key(), shingler.profile("text", least).alias("set"))
-    profiles = materialize(
-        described.select("doc_id", "text_hash", "set.*", F.monotonically_increasing_id().alias("id"))
-    )
+    profile = shingler.profile("text", partial(_prefix_size, least=least))
+    described = docs.select(*text_key(), profile.alias("set")).select("doc_id", "text_hash", "set.*")
+    profiles = materialize(described.withColumn("id", F.monotonically_increasing_id()))
     sets = materialize(_distinct_sets(profiles))
-    entries = materialize(_shared_entries(sets, least))
+    repeats = materialize(profiles.select("id").join(sets, "id", "left_anti"))
+    indexed = profiles.join(broadcast_if_small(repeats), "id", "left_anti")
+    entries = materialize(_shared_entries(indexed, least))
+    candidates = materialize(_with_leaders_and_tokens(docs, sets, entries, shingler))
 
     # Jaccard distance is a metric: sets within half the limit of a leader all link to each other.
-    members = materialize(
-        _grouped(docs, sets, entries, shingler, (1 + least) / 2 if count_links else least)
-    )
+    members = materialize(_grouped(candidates, (1 + least) / 2 if count_links else least))
     groups = materialize(_group_sizes(members))
-    compared = _compare(_meeting_groups(entries, members), members, groups, least)
+    seats = materialize(_tile_seats(_meeting_groups(entries, members, least), members, groups))
+    compared = _compare(candidates, seats, least)
     in_core = members.where("is_core").select("id", "leader", "copies", "group")
     inherited = in_core.join(groups, "group").selectExpr(
         "id", "leader AS linked", "all_copies - copies AS links"
@@ -126,36 +135,40 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float, count_links:
     )
 
 
+def _prefix_size(size: int, least: Fraction) -> int:
+    return size - ceil(least * size) + 2 + size // _SPARE_EVERY
+
+
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
-    first = F.min(F.struct("id", "doc_id", "text_hash", "size", "prefix")).alias("first")
+    firsts = [F.min_by(name, "id").alias(name) for name in ("id", "doc_id", "text_hash")]
     totals = [F.count("*").alias("copies"), F.min("doc_id").alias("lowest_doc")]
-    sets = profiles.where("size > 0").groupBy("digest").agg(first, *totals)
-    return sets.select("digest", "first.*", "copies", "lowest_doc")
+    return profiles.where("size > 0").groupBy("digest").agg(*firsts, *totals)
 
 
 def _shared_entries(sets: DataFrame, least: Fraction) -> DataFrame:
-    """The index entries that may have a partner, each with its ``reach``.
+    """The prefix tokens that a set of fitting size has too, for the sets with enough of them.
 
-    That is the position filter: the size of the largest set that can still be similar if this token
-    is the first that they share. Frequent tokens bypass the window, which so sees no long list.
+    Frequent tokens count as shared and bypass the window, which so sees no long list.
     """
     part, whole = least.as_integer_ratio()
     entries = sets.select("id", "size", F.posexplode("prefix").alias("position", "token"))
-    reach = F.expr(f"(size - position) * {part + whole} div {part} - size")
+    smallest = F.expr(f"(size * {part} + {whole - 1}) div {whole}")
     by_size = Window.partitionBy("token").orderBy("size")
-    has_larger = F.lead("size").over(by_size) <= reach
-    has_smaller = F.lag("size").over(by_size) * whole >= F.col("size") * part
+    has_larger = F.lead("size").over(by_size) * part <= F.col("size") * whole
+    has_smaller = F.lag("size").over(by_size) >= smallest
 
     is_rare = frequency_level("token") == 0
     rare = entries.where(is_rare).withColumn("is_shared", has_larger | has_smaller)
     shared = rare.where("is_shared").drop("is_shared").union(entries.where(~is_rare))
-    return shared.withColumn("reach", reach)
+    counted = shared.withColumn("shared", F.count("*").over(Window.partitionBy("id")))
+    needed = F.least(smallest, 2 + F.floor(smallest / _SPARE_EVERY))
+    return counted.where(F.col("shared") >= needed).drop("shared")
 
 
-def _grouped(
-    docs: DataFrame, sets: DataFrame, entries: DataFrame, shingler: Shingler, close: Fraction
+def _with_leaders_and_tokens(
+    docs: DataFrame, sets: DataFrame, entries: DataFrame, shingler: Shingler
 ) -> DataFrame:
-    """Give the sets that have entries their ``tokens``, ``leader`` and ``group``.
+    """Return ``(id, copies, leader, tokens)`` for the sets that have entries.
 
     A list's head is the set in which its token comes earliest: the one with the least of its own.
     Each set follows the commonest head of its lists. Any choice of leaders gives the same links.
@@ -167,14 +180,24 @@ def _grouped(
 
     texts = join_on_text(docs.select("doc_id", "text"), broadcast_if_small(wanted), "inner")
     once = texts.select("id", "copies", "leader", "text").dropDuplicates(["id"])
-    members = materialize(once.withColumn("tokens", shingler.tokens("text")).drop("text"))
+    return once.withColumn("tokens", shingler.tokens("text")).drop("text")
+
+
+def _grouped(candidates: DataFrame, close: Fraction) -> DataFrame:
+    """Put each set in its leader's core if their similarity reaches ``close``, else in its fringe."""
+    followers = candidates.where("id != leader")
+    followed = broadcast_if_small(followers.select(F.col("leader").alias("id")))
+    leaders = candidates.join(followed, "id", "left_semi")
+    paired = followers.join(leaders.selectExpr("id AS leader", "tokens AS theirs"), "leader")
 
-    paired = members.join(members.selectExpr("id AS leader", "tokens AS theirs"), "leader")
     part, whole = close.as_integer_ratio()
     overlap = F.size(F.array_intersect("tokens", "theirs")).cast("long")
     size = F.size("tokens").cast("long")
     is_core = overlap * (part + whole) >= (size + F.size("theirs")) * part
-    judged = paired.withColumns({"size": size, "is_core": is_core}).drop("theirs")
+    columns = ["id", "copies", "leader", size.alias("size")]
+    judged = paired.select(*columns, is_core.alias("is_core")).union(
+        candidates.where("id = leader").select(*columns, F.lit(True))
+    )
     return judged.withColumn("group", 2 * F.col("leader") + F.col("is_core").cast("int"))
 
 
@@ -187,12 +210,18 @@ def _group_sizes(members: DataFrame) -> DataFrame:
     )
 
 
-def _meeting_groups(entries: DataFrame, members: DataFrame) -> DataFrame:
-    """Probe the blocked index; return the pairs of groups ``low <= high`` that may hold a link."""
+def _meeting_groups(entries: DataFrame, members: DataFrame, least: Fraction) -> DataFrame:
+    """Probe the blocked index; return the pairs of groups ``low <= high`` that may hold a link.
+
+    An entry's ``reach`` is its position filter: the size of the largest set that can still be
+    similar if this token is the first that they share.
+    """
+    part, whole = least.as_integer_ratio()
+    reach = F.expr(f"(size - position) * {part + whole} div {part} - size")
     index = materialize(
         entries.join(members.select("id", "group"), "id")
         .groupBy("token", "group")
-        .agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
+        .agg(F.min("size").alias("size"), F.max(reach).alias("reach"))
     )
     salts = F.pow(4, F.greatest(frequency_level("token") - _UNSALTED_LEVEL, F.lit(0))).cast("long")
     # Within one size, a later position is a shorter reach.
@@ -211,8 +240,8 @@ def _meeting_groups(entries: DataFrame, members: DataFrame) -> DataFrame:
     return met.selectExpr("least(group, other) AS low", "greatest(group, other) AS high").distinct()
 
 
-def _compare(pairs: DataFrame, members: DataFrame, groups: DataFrame, least: Fraction) -> DataFrame:
-    """Return ``(id, linked, links)`` for each set with links in a tile."""
+def _tile_seats(pairs: DataFrame, members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Cut each pair of groups into tiles, and list the sets on either ``side`` of each."""
     for side in ("low", "high"):
         chunks = groups.selectExpr(f"group AS {side}", "chunks", "is_settled")
         pairs = (
@@ -221,16 +250,19 @@ def _compare(pairs: DataFrame, members: DataFrame, groups: DataFrame, least: Fra
             .withColumn(f"{side}_chunk", F.expr("explode(sequence(0, chunks - 1))"))
             .drop("chunks", "is_settled")
         )
-    tile = ["low", "low_chunk", "high", "high_chunk"]
     sides = "array_distinct(array(array(low, low_chunk), array(high, high_chunk)))"
-    needed = pairs.where("low != high OR low_chunk <= high_chunk").selectExpr(
-        *tile, f"posexplode({sides}) AS (side, chunk)"
+    tiles = pairs.where("low != high OR low_chunk <= high_chunk").selectExpr(
+        *_TILE, f"posexplode({sides}) AS (side, chunk)"
     )
-    chunked = members.join(groups, "group").selectExpr(
-        "id", "copies", "tokens", "array(group, pmod(hash(id), chunks)) AS chunk"
-    )
-    tiles = chunked.join(needed, "chunk").drop("chunk").groupBy(*tile)
-    return tiles.applyInArrow(lambda rows: _link_tile(rows, least), "id long, linked long, links long")
+    chunk = "array(group, pmod(hash(id), chunks)) AS chunk"
+    return members.join(groups, "group").selectExpr("id", chunk).join(tiles, "chunk").drop("chunk")
+
+
+def _compare(candidates: DataFrame, seats: DataFrame, least: Fraction) -> DataFrame:
+    """Return ``(id, linked, links)`` for each set with links in a tile."""
+    tiles = candidates.drop("leader").join(broadcast_if_small(seats), "id").groupBy(*_TILE)
+    schema = "id long, linked long, links long"
+    return tiles.applyInArrow(lambda tile: _link_tile(tile, least), schema)
 
 
 def _link_tile(tile: pa.Table, least: Fraction) -> pa.Table:

@@ -6,10 +6,9 @@ second is how common its words are, which does so for phrases that texts share b
 from a fixed number of counters over the whole corpus, and they affect only speed.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial, reduce
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +43,7 @@ class Shingler:
         schema = "part long, counts binary"
         counted = map_batches(id_and_text(docs), partial(_count, width=width), schema)
         totals = map_batches(counted.repartition("part"), _add_up, schema).toArrow()
-        counts = _as_counters(totals.to_batches()).ravel()
+        counts = _as_counters(totals.to_batches(), np.float32).ravel()
         shingles, words = np.split(counts, [_SHINGLE_COUNTERS])
 
         noise = np.median(shingles)
@@ -58,13 +57,13 @@ class Shingler:
         """The sorted set of a text."""
         return map_text(text, lambda texts: _as_lists(self._sets(texts)), "array<long>")
 
-    def profile(self, text: ColumnOrName, threshold: Fraction) -> Column:
-        """A set's ``size``, its ``digest``, and the ``prefix`` that every similar set must meet."""
+    def profile(self, text: ColumnOrName, prefix_size: Callable[[int], int]) -> Column:
+        """A set's ``size``, its ``digest``, and a ``prefix`` of as many tokens as suit that size."""
 
         def describe(texts: pa.Array) -> pa.Array:
             sets = self._sets(texts)
             sizes = [len(tokens) for tokens in sets]
-            prefixes = [tokens[: n - ceil(threshold * n) + 1] for tokens, n in zip(sets, sizes)]
+            prefixes = [tokens[: prefix_size(len(tokens))] for tokens in sets]
             fields = [pa.array(sizes), pa.array(map(xxh3_128_digest, sets)), _as_lists(prefixes)]
             return pa.StructArray.from_arrays(fields, ["size", "digest", "prefix"])
 
@@ -113,24 +112,25 @@ def _count(batches: Batches, width: int) -> Batches:
         words, hashes, _, _ = _shingles(texts, width)
         np.add.at(counts, _shingle_counter(hashes), np.uint32(1))
         np.add.at(counts, _word_counter(words), np.uint32(1))
-    yield _as_rows(counts.reshape(-1, _COUNTERS_PER_ROW))
+    # One byte per task tells a frequent shingle from the noise well enough.
+    yield _as_rows(counts.clip(max=255).astype(np.uint8).reshape(-1, _COUNTERS_PER_ROW))
 
 
 def _add_up(batches: Batches) -> Batches:
-    yield _as_rows(_as_counters(batches))
+    yield _as_rows(_as_counters(batches, np.uint8))
 
 
 def _as_rows(counters: np.ndarray) -> pa.RecordBatch:
     parts = np.flatnonzero(counters.any(axis=1))
     bounds = np.arange(len(parts) + 1) * _COUNTERS_PER_ROW
-    counts = to_binary(counters[parts].astype(np.float32).ravel(), bounds)
+    counts = to_binary(counters[parts].ravel(), bounds)
     return pa.record_batch({"part": parts, "counts": counts})
 
 
-def _as_counters(batches: Batches) -> np.ndarray:
+def _as_counters(batches: Batches, sent_as: type) -> np.ndarray:
     counters = np.zeros((_COUNTERS // _COUNTERS_PER_ROW, _COUNTERS_PER_ROW), np.float32)
     for batch in batches:
-        rows = from_binary(batch["counts"], np.float32)[0].reshape(-1, _COUNTERS_PER_ROW)
+        rows = from_binary(batch["counts"], sent_as)[0].reshape(-1, _COUNTERS_PER_ROW)
         for part, counts in zip(batch["part"].to_numpy(), rows):
             counters[part] += counts
     return counters
