@@ -15,7 +15,10 @@ from tidyreel.llm.ragged import bounded_ranges, bounds_of
 from tidyreel.session import reach_workers
 
 # How much text a task works on at once. A longer text makes a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+
+# What Spark hands to Python at once, unless the session says otherwise. Its default is 64 MB.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
 
 _ROWS_AT_ONCE = 256
 
@@ -26,8 +29,8 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """Apply a function of this package to the Arrow batches of each partition."""
-    reach_workers(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    _prepare(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: _releasing(function(batches)), schema)
 
 
 def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
@@ -53,11 +56,10 @@ def map_text(
     """Apply a function that gives one value per text; it sees null texts as empty."""
 
     def by_slice(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in columns:
-            for rows in _text_ranges(texts, slice_bytes):
-                yield function(texts[rows].fill_null(""))
+        slices = (texts[rows] for texts in columns for rows in _text_ranges(texts, slice_bytes))
+        return _releasing(function(texts.fill_null("")) for texts in slices)
 
-    reach_workers(SparkSession.active())
+    _prepare(SparkSession.active())
     return F.arrow_udf(by_slice, result_type)(text)
 
 
@@ -75,5 +77,18 @@ def document_slices(
             yield batch["doc_id"][rows], batch["text"][rows]
 
 
+def _prepare(spark: SparkSession) -> None:
+    reach_workers(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def _releasing(results: Iterable) -> Iterator:
+    """Arrow's allocator would otherwise keep its peak for as long as the worker lives."""
+    for result in results:
+        yield result
+        pa.default_memory_pool().release_unused()
+
+
 def _text_ranges(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
     return bounded_ranges(bounds_of(pc.binary_length(texts).fill_null(0).to_numpy()), slice_bytes)

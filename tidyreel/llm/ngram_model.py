@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tidyreel.llm import bloom
 from tidyreel.llm.batches import Batches, document_slices, id_and_text, map_batches
-from tidyreel.llm.ragged import from_binary, run_starts, spread, to_binary, to_lists
+from tidyreel.llm.ragged import from_binary, run_starts, to_binary, to_lists
 from tidyreel.llm.words import extend, word_hashes
 from tidyreel.operators.slicing import shuffle_partitions
 from tidyreel.sources.scratch import materialize
@@ -40,7 +40,7 @@ TRUST, PRIOR_COUNT = 0.6, 100
 BROADCAST_BYTES = 256 << 20
 
 _TEXT_BYTES_PER_SHARD = 16 << 20
-_COUNTING_SLICE_BYTES = 12 << 20
+_COUNTING_SLICE_BYTES = 8 << 20
 _SHARDS_PER_BROADCAST = 8
 
 _SHARDS = (
@@ -146,11 +146,13 @@ def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np
     The end token of the text before, or of the last text, serves as the start of each text.
     """
     words, bounds = word_hashes(texts, ends=1)
-    keys = [words]
-    for _ in range(1, order):
-        keys.append(extend(np.roll(keys[-1], 1), words))
-    _, places = spread(np.diff(bounds))
-    return np.stack(keys), places >= np.arange(-1, order - 1)[:, None], bounds
+    keys, exists = np.tile(words, (order, 1)), np.ones((order, len(words)), bool)
+    for context in range(1, order):
+        keys[context] = extend(np.roll(keys[context - 1], 1), words)
+    for context in range(2, order):
+        exists[context] = np.roll(exists[context - 1], 1)
+        exists[context, bounds[:-1]] = False
+    return keys, exists, bounds
 
 
 def _by_shard(ordered_keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:

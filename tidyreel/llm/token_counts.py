@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 from tidyreel.functions.logic import ColumnOrName
 from tidyreel.llm.batches import map_text
 from tidyreel.llm.ragged import to_lists
-from tidyreel.llm.tokenizing import WordMemo
+from tidyreel.llm.tokenizing import MEMO_SLICE_BYTES, WordMemo
 
 _SPACE_SIGN = "▁"
 
@@ -37,7 +37,6 @@ _NO_TOKEN = -1
 _PROBE = f"  The ﬁrst  ＡＢ\ttokenization's 1234 {_BARRIER}\n unremarkably "
 
 _REMEMBERED_PAIRS = 1_000_000
-_SLICE_BYTES = 8 << 20
 
 
 def prefix_token_counts(text: ColumnOrName, model: str) -> Column:
@@ -47,7 +46,7 @@ def prefix_token_counts(text: ColumnOrName, model: str) -> Column:
     empty text gives ``[0]``. Time and memory are linear in the text's length. Being a function of
     the text alone, it is unaffected by ids, repeated rows or other columns.
     """
-    return map_text(text, lambda texts: _load(model).count(texts), "array<int>", _SLICE_BYTES)
+    return map_text(text, lambda texts: _load(model).count(texts), "array<int>", MEMO_SLICE_BYTES)
 
 
 def total_tokens(counts: ColumnOrName) -> Column:

@@ -18,7 +18,7 @@ from tidyreel.llm.ragged import from_binary, to_binary
 ID_TYPE = np.dtype("<u4")
 
 # Every slice is matched against all remembered words, so slices are larger than elsewhere.
-MEMO_SLICE_BYTES = 12 << 20
+MEMO_SLICE_BYTES = 8 << 20
 
 _WORDS_PER_CALL = 2_000
 

@@ -40,6 +40,9 @@ def extend(context: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 def scramble(keys: np.ndarray) -> np.ndarray:
     """Map 64-bit keys one to one onto unrelated ones, with the constants of SplitMix64."""
-    keys = (keys ^ (keys >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    keys = (keys ^ (keys >> 27)) * np.uint64(0x94D049BB133111EB)
-    return keys ^ (keys >> 31)
+    mixed = keys ^ (keys >> 30)
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> 27
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> 31
+    return mixed
