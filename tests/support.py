@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyreel.operators.slicing import HOT_GROUP_SETTING
-from tidyreel.schemas import INPUT_TABLES, ORDER_FIELDS
+from tidyreel.schemas import ORDER_FIELDS
 from tidyreel.session import build_session
 from tidyreel.sources.literals import literal_table
 from tidyreel.tablespec import TableSpec
@@ -67,8 +68,8 @@ def order(staging_id: int, **fields: str | None) -> dict:
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the input tables of a folder."""
     with duckdb.connect() as database:
-        for name in INPUT_TABLES:
-            database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return database.sql(sql).to_arrow_table()
 
 
