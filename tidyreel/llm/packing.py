@@ -3,11 +3,12 @@
 Let N(g) be the number of open sequences with g free places. Each piece goes where the sum of N(g)
 squared becomes smallest (Csirik et al., "On the Sum-of-Squares Algorithm for Bin Packing", 2006).
 That keeps many different gaps open, so later pieces tend to find one that they fill exactly.
+The rule expects an endless stream, so for a pool's last pieces a new sequence is the last resort.
 """
 
-from collections import defaultdict
+from collections import defaultdict, deque
 from functools import partial
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -24,25 +25,34 @@ from tidyreel.llm.tokenizing import MEMO_SLICE_BYTES, load_encoder
 DOCUMENTS_PER_POOL = 10_000
 
 _PLACEMENT = "sequence_id long, offset long"
+_BATCHES_AHEAD = 2
 
 
 class SumOfSquares:
     """The open sequences of one pool. Among equally good gaps the tightest is taken."""
 
-    _ABSENT = 1 << 30
+    _LAST_RESORT, _ABSENT = 1 << 29, 1 << 30
 
     def __init__(self, capacity: int):
         self._capacity, self._opened = capacity, 0
+        self._tokens, self._all_tokens = 0, inf
         self._with_gap: dict[int, list[int]] = defaultdict(list)
         # By how much the sum changes when a sequence loses, or comes to have, each gap.
         self._on_leaving = np.full(capacity + 1, self._ABSENT, np.int32)
         self._on_entering = np.ones(capacity + 1, np.int32)
         self._on_leaving[capacity] = self._on_entering[0] = 0
 
+    def announce_end(self, tokens_to_come: int) -> None:
+        """Open no sequence by choice once those so far have room for all that is left."""
+        self._all_tokens = self._tokens + tokens_to_come
+
     def place(self, length: int) -> tuple[int, int]:
         """Place one piece; return the number of its sequence and its offset there."""
         if not 0 < length <= self._capacity:
             raise ValueError(f"a piece must have 1 to {self._capacity} tokens, not {length}")
+        if self._opened * self._capacity >= self._all_tokens:
+            self._on_leaving[self._capacity] = self._LAST_RESORT
+        self._tokens += length
         left = int((self._on_leaving[length:] + self._on_entering[:-length]).argmin())
         gap = left + length
         if gap == self._capacity:
@@ -92,13 +102,13 @@ def pack_pieces(pieces: DataFrame, capacity: int, pools: int) -> DataFrame:
     an earlier ``sequence_id`` or ``offset``, which is replaced.
     """
     placement = StructType.fromDDL(_PLACEMENT)
-    pieces = pieces.drop(*placement.names)
-    dealt = pieces.repartition(pools, "doc_id", "piece", "length")
+    dealt = pieces.drop(*placement.names).repartition(pools, "doc_id", "piece", "length")
+    rows = dealt.select(F.struct("*").alias("row"))
     # Whole rows are compared only where different documents share an id.
-    row = F.struct(*[f"`{name}`" for name in pieces.columns]).cast("string")
-    ordered = dealt.sortWithinPartitions(F.desc("length"), "doc_id", "piece", row)
-    schema = StructType([*pieces.schema.toNullable(), *placement])
-    return map_batches(ordered, partial(_place, capacity=capacity), schema)
+    order = [F.desc("row.length"), "row.doc_id", "row.piece", F.col("row").cast("string")]
+    schema = StructType([*rows.schema.toNullable(), *placement])
+    placed = map_batches(rows.sortWithinPartitions(*order), partial(_place, capacity), schema)
+    return placed.select("row.*", *placement.names)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -135,10 +145,17 @@ def _cut(batches: Batches, tokenizer: str, end_id: int, capacity: int) -> Batche
         )
 
 
-def _place(batches: Batches, capacity: int) -> Batches:
+def _place(capacity: int, batches: Batches) -> Batches:
     pool, first_id = SumOfSquares(capacity), TaskContext.get().partitionId() << 32
+
+    def placed(rows: pa.Array, lengths: list[int]) -> pa.RecordBatch:
+        sequences, offsets = np.array([*map(pool.place, lengths)], np.int64).reshape(-1, 2).T
+        return pa.record_batch({"row": rows, "sequence_id": first_id + sequences, "offset": offsets})
+
+    ahead: deque = deque()
     for batch in batches:
-        places = [pool.place(length) for length in batch["length"].to_pylist()]
-        sequences, offsets = np.array(places, np.int64).reshape(-1, 2).T
-        placed = batch.append_column("sequence_id", pa.array(first_id + sequences))
-        yield placed.append_column("offset", pa.array(offsets))
+        ahead.append((batch["row"], batch["row"].field("length").to_pylist()))
+        if len(ahead) > _BATCHES_AHEAD:
+            yield placed(*ahead.popleft())
+    pool.announce_end(sum(sum(lengths) for _, lengths in ahead))
+    yield from (placed(*waiting) for waiting in ahead)
