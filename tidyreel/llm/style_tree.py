@@ -95,13 +95,15 @@ def site_style_tree(nodes: DataFrame) -> DataFrame:
 def prune(nodes: list[dict], threshold: float) -> list[bool]:
     """Tell for each node of a layout whether its text stays.
 
-    The main node is the one with the most characters, weighted by importance; a tie goes to the
-    first. No branch that holds it is cut, and an ``article`` keeps its own text even if it is copied.
+    The main node has the most characters, weighted by the cube of its importance so that a long
+    template loses to a short story; a tie goes to the first. No branch that holds it is cut, and an
+    ``article`` keeps its own text even if that is copied.
     """
     chars = [node["chars"] for node in nodes]
     weights = [node["chars"] * node["importance"] for node in nodes]
     eligible = [node["importance"] >= _ABSOLUTE_THRESHOLD for node in nodes]
-    main = max(range(len(nodes)), key=lambda place: weights[place] * eligible[place])
+    claims = [node["chars"] * node["importance"] ** 3 * may for node, may in zip(nodes, eligible)]
+    main = claims.index(max(claims))
     cut = max(threshold * nodes[main]["importance"], _ABSOLUTE_THRESHOLD)
 
     is_story = [node["is_article"] and may for node, may in zip(nodes, eligible)]
