@@ -1,5 +1,7 @@
 """The corpus operators with their production settings, as queries on a corpus folder."""
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from tidyreel.llm.tokenizing import tokenizer_file
 from tidyreel.llm.toxicity import TOXIC_FROM, ToxicityScorer
 from tidyreel.sources.scratch import scratch_folder
 
+# Plain SQL for the queries that SQL can state, each in a file of the query's name.
+STATEMENTS = Path(__file__).with_name("sql")
+
 SEQUENCE_TOKENS = 4096
 
 # Vocabulary files in the tokenizer folder, with the id that ends a document.
