@@ -4,6 +4,7 @@ Giving one to every n-gram lets a network memorise a small training set. So only
 are significantly more frequent in the positive class, and the commonest words, which give context.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from string import punctuation
 
@@ -11,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tidyreel.llm.ragged import from_binary, run_starts, spread
+from tidyreel.llm.ragged import from_binary, run_starts
 from tidyreel.llm.words import hash_each
 
 NGRAM_BYTES = range(3, 8)
@@ -36,58 +37,66 @@ class WordFeatures:
         cls, distinct: pa.Array, words: np.ndarray, bounds: np.ndarray, is_positive: np.ndarray
     ) -> "WordFeatures":
         """Choose features from the `split_words` of labelled texts; a word counts once per text."""
-        pairs = np.sort(spread(np.diff(bounds))[0] * len(distinct) + words)
-        text, word = np.divmod(pairs[run_starts(pairs)], len(distinct))
-        by_word = np.bincount(2 * word + is_positive[text], minlength=2 * len(distinct))
-        by_word = by_word.reshape(-1, 2).T
-
-        owners, all_keys = _all_features(distinct)
-        keys, feature = np.unique(all_keys, return_inverse=True)
-        seen = np.stack([np.bincount(feature, counts[owners]) for counts in by_word])
-        shares = by_word.sum(axis=1, keepdims=True) / by_word.sum()
-        surprise = np.maximum(seen, 1e-9) / np.maximum(seen.sum(axis=0) * shares, 1e-9)
-        significance = 2 * (seen * np.log(surprise)).sum(axis=0)
-        negative, positive = (seen + 1) / shares
-        ratio = positive / negative
-
-        cues = np.flatnonzero((significance >= _LEAST_SIGNIFICANCE) & (ratio >= _LEAST_RATIO))
-        cues = cues[np.argsort(-significance[cues], kind="stable")[:MAX_CUES]]
-        context = feature[np.argsort(-by_word.sum(axis=0), kind="stable")[:CONTEXT_WORDS]]
-        kept = np.union1d(cues, context)
-        return cls(keys[kept], np.log(ratio[kept]) * np.isin(kept, cues))
+        by_word = np.zeros((2, len(distinct)))
+        for own, positive in zip(np.split(words, bounds[1:-1]), is_positive):
+            by_word[int(positive), own] += 1
+
+        cues = [_cues(keys, owners, by_word) for owners, keys in _features_by_kind(distinct)]
+        keys, significance, ratio = map(np.concatenate, zip(*cues))
+        best = np.argsort(-significance, kind="stable")[:MAX_CUES]
+        common = np.argsort(-by_word.sum(axis=0), kind="stable")[:CONTEXT_WORDS]
+        _, context = next(_features_by_kind(distinct.take(common)))
+        kept, first = np.unique(np.append(keys[best], context), return_index=True)
+        return cls(kept, np.append(np.log(ratio[best]), np.zeros(len(context)))[first])
 
     def of(self, distinct: pa.Array, words: np.ndarray) -> tuple[np.ndarray, ...]:
         """Renumber ``words`` so that 0 is any word without features.
 
         Also returns, for every feature found, the new number of its word and its place in ``keys``.
         """
-        owners, keys = _all_features(distinct)
         sieve = np.zeros(1 << _SIEVE_BITS, bool)
         sieve[_sieve_slot(self.keys)] = True
-        likely = np.flatnonzero(sieve[_sieve_slot(keys)])
-        places = np.searchsorted(self.keys, keys[likely]) % len(self.keys)
-        is_known = self.keys[places] == keys[likely]
-
-        featured, owners = np.unique(owners[likely[is_known]], return_inverse=True)
+        found = []
+        for owners, keys in _features_by_kind(distinct):
+            likely = np.flatnonzero(sieve[_sieve_slot(keys)])
+            places = np.searchsorted(self.keys, keys[likely]) % len(self.keys)
+            found.append(np.stack([owners[likely], places])[:, self.keys[places] == keys[likely]])
+
+        owners, places = np.hstack(found)
+        featured, owners = np.unique(owners, return_inverse=True)
         numbers = np.zeros(len(distinct), np.int32)
         numbers[featured] = np.arange(1, len(featured) + 1)
-        return numbers[words], owners + 1, places[is_known]
+        return numbers[words], owners + 1, places
+
+
+def _cues(keys: np.ndarray, owners: np.ndarray, by_word: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The keys, significance and frequency ratio of those features that pass as cues."""
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    seen = np.stack([np.add.reduceat(counts[owners[order]], starts) for counts in by_word])
+    shares = by_word.sum(axis=1, keepdims=True) / by_word.sum()
+    ratio = np.divide(*((seen + 1) / shares)[::-1])
+    frequent = np.flatnonzero((ratio >= _LEAST_RATIO) & (seen[1] > 1))
+
+    seen = seen[:, frequent]
+    surprise = np.maximum(seen, 1e-9) / (seen.sum(axis=0) * shares)
+    significance = 2 * (seen * np.log(surprise)).sum(axis=0)
+    is_cue = significance >= _LEAST_SIGNIFICANCE
+    return keys[order[starts[frequent[is_cue]]]], significance[is_cue], ratio[frequent[is_cue]]
 
 
-def _all_features(distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The word and key of every feature: first each word's hash, then n-grams as their bytes."""
+def _features_by_kind(distinct: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield words and keys: first each word's hash, then the n-grams of each length as bytes."""
     bare = pc.utf8_trim(pc.utf8_lower(distinct), _OUTER_MARKS).cast(pa.string())
+    yield np.arange(len(bare)), hash_each(bare)
     data, bounds = from_binary(pc.binary_join_element_wise(" ", bare, " ", ""), np.uint8)
     word = np.repeat(np.arange(len(bare), dtype=np.int32), np.diff(bounds))
-    owners, keys = [np.arange(len(bare), dtype=np.int32)], [hash_each(bare)]
     packed = data.astype(np.uint64)
     for length in range(2, NGRAM_BYTES.stop):
         packed = packed[:-1] << 8 | data[length - 1 :]
         if length in NGRAM_BYTES:
             inside = word[: len(packed)] == word[length - 1 :]
-            owners.append(word[length - 1 :][inside])
-            keys.append(packed[inside])
-    return np.concatenate(owners), np.concatenate(keys)
+            yield word[length - 1 :][inside], packed[inside]
 
 
 def _sieve_slot(keys: np.ndarray) -> np.ndarray:
