@@ -82,7 +82,8 @@ class NgramModel:
             partial(_count, order=order, n_shards=n_shards),
             "shard long, keys binary, counts binary, are_words boolean",
         )
-        shards = materialize(counted.groupBy("shard").applyInArrow(_build_shard, _SHARDS))
+        dealt = counted.repartitionById(n_shards, F.col("shard").cast("int"))
+        shards = materialize(map_batches(dealt, _build_shard, _SHARDS))
         sums = shards.agg(*[F.zeroifnull(F.sum(name)) for name in Totals._fields[2:]]).first()
         return cls(shards, Totals(order, n_shards, *sums))
 
@@ -127,13 +128,14 @@ class _Shard(NamedTuple):
 
     @classmethod
     def of(cls, *stored: bytes) -> "_Shard":
-        return cls(*(np.frombuffer(part, np.uint64) for part in stored))
+        bits, words, counts = (np.frombuffer(part, np.uint64) for part in stored)
+        return cls(bits, words, counts.astype(np.min_scalar_type(counts.max(initial=0))))
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         counts = np.zeros(len(keys), np.uint64)
         if len(self.words):
             places = np.searchsorted(self.words, keys) % len(self.words)
-            counts = self.counts[places] * (self.words[places] == keys)
+            counts[:] = self.counts[places] * (self.words[places] == keys)
         return bloom.probe_levels(self.filter, keys), counts
 
 
@@ -178,7 +180,10 @@ def _count(batches: Batches, order: int, n_shards: int) -> Batches:
             )
 
 
-def _build_shard(counted: pa.Table) -> pa.Table:
+def _build_shard(batches: Batches) -> Batches:
+    if not (received := list(batches)):
+        return
+    counted = pa.Table.from_batches(received)
     bits = bloom.build_filter(*_add_up(counted))
     words, counts = _add_up(counted.filter(counted["are_words"]))
     stored = {name: part.tobytes() for name, part in _Shard(bits, words, counts)._asdict().items()}
@@ -188,7 +193,7 @@ def _build_shard(counted: pa.Table) -> pa.Table:
         "vocabulary": len(words),
         "probed_tokens": bloom.expected_counts(bloom.probe_levels(bits, words)).sum(),
     }
-    return pa.Table.from_pylist([{"shard": counted["shard"][0].as_py(), **stored, **totals}])
+    yield pa.RecordBatch.from_pylist([{"shard": counted["shard"][0].as_py(), **stored, **totals}])
 
 
 def _add_up(counted: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -240,7 +245,9 @@ def _score_locally(totals: Totals, bundles: list[Broadcast], batches: Batches) -
 def _pack_slices(batches: Batches) -> Batches:
     for doc_ids, texts in document_slices(batches):
         whole = np.array([0, len(texts)])
-        yield pa.record_batch({"doc_ids": to_lists(doc_ids, whole), "texts": to_lists(texts, whole)})
+        yield pa.record_batch(
+            {"doc_ids": to_lists(doc_ids, whole), "texts": to_lists(texts, whole)}
+        )
 
 
 def _ask(totals: Totals, slices: Batches) -> Batches:
