@@ -67,9 +67,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``, and return the last one's rows.
 
-    Each stage is published as a Parquet table of its name in the warehouse ``output``, or in scratch
-    space, and read back for the next. A run on the same ``output`` resumes after the last stage
-    that was finished there.
+    Each stage is published as a Parquet table of its name in the warehouse ``output``, or in
+    scratch space, and read back for the next. A run on the same ``output`` resumes after the last
+    stage that was finished there.
     """
     warehouse = Warehouse(spark, output or scratch_folder(spark, "pipeline"))
     docs = read_corpus(spark, sf_dir, "documents")

@@ -47,7 +47,9 @@ def test_hits_equal_a_plain_scan_whether_or_not_the_windows_are_broadcast(spark,
 
 def test_removal_takes_documents_or_spans_and_leaves_all_else(spark):
     items = benchmark(spark, [(1, "What is the capital of Savulia?")])
-    clean = [(1, None), (2, ""), (3, "what is the point"), (3, "what is the point"), (None, "Fine.")]
+    clean = [
+        (1, None), (2, ""), (3, "what is the point"), (3, "what is the point"), (None, "Fine.")
+    ]
     leaks = {
         (3, "Quiz: WHAT is the\ncapital of Savulia? Kiroki. What is the capital"): "Quiz? Kiroki",
         (None, "the capital of Savulia"): "",

@@ -24,7 +24,9 @@ def compare_all_pairs(rows: list[tuple], width: int, threshold: str) -> list[tup
             links[a], links[b], merged = links[a] + 1, links[b] + 1, classes[a] | classes[b]
             for place in merged:
                 classes[place] = merged
-    names = [min({rows[place][0] for place in members} - {None}, default=None) for members in classes]
+    names = [
+        min({rows[place][0] for place in members} - {None}, default=None) for members in classes
+    ]
     return list(zip([doc_id for doc_id, _ in rows], map(len, sets), names, links))
 
 
@@ -54,7 +56,9 @@ def test_classes_and_links_equal_those_of_all_pairs(
 ):
     monkeypatch.setattr(jaccard, "CHUNK_SETS", 7)
     rows = [*odd_rows(), *enumerate(related_texts(), 100), (None, prose(2, 120))]
-    found = jaccard.similarity_classes(documents(splitting, rows), width, float(threshold), count_links)
+    found = jaccard.similarity_classes(
+        documents(splitting, rows), width, float(threshold), count_links
+    )
     expected = compare_all_pairs(rows, width, threshold)
     assert_rows(found.drop("text_hash"), [row[: 3 + count_links] for row in expected])
 

@@ -32,7 +32,9 @@ def assert_gradients(weights, loss, gradients) -> None:
     dice = np.random.default_rng(1)
     for name, gradient in gradients.items():
         for direction in (gradient, dice.normal(size=gradient.shape) * (weights[name] != 0)):
-            ahead, behind = ({**weights, name: weights[name] + h * direction} for h in (1e-5, -1e-5))
+            ahead, behind = (
+                {**weights, name: weights[name] + h * direction} for h in (1e-5, -1e-5)
+            )
             slope = (loss(ahead) - loss(behind)) / 2e-5
             assert slope == pytest.approx((gradient * direction).sum(), rel=1e-4, abs=1e-9), name
 
@@ -89,7 +91,9 @@ def test_toxicity_gradients_equal_the_slopes_of_the_loss():
     windows = toxicity.Windows(dice.integers(0, 4, (5, 4)), LENGTHS)
 
     def loss(weights) -> float:
-        *_, scores = toxicity.forward(weights, toxicity.word_vectors(weights, owners, found), windows)
+        *_, scores = toxicity.forward(
+            weights, toxicity.word_vectors(weights, owners, found), windows
+        )
         return -np.log(np.where(toxic, scores, 1 - scores)).mean()
 
     assert_gradients(weights, loss, toxicity.gradients(weights, owners, found, windows, toxic))

@@ -73,7 +73,9 @@ def test_scores_are_close_to_the_same_smoothing_over_exactly_quantised_counts(sp
         return log10(chance)
 
     texts = [chained(1), chained(100), prose(1, 300), prose(2, 300, vocabulary=40)]
-    scores = dict(rows_of(model.score(documents(spark, enumerate(texts))).select("doc_id", "score")))
+    scores = dict(
+        rows_of(model.score(documents(spark, enumerate(texts))).select("doc_id", "score"))
+    )
     expected = [sum(log_chance(*grams) for grams in ngrams(text, 3)) for text in texts]
     assert scores == pytest.approx(dict(enumerate(expected)), rel=0.02)
 

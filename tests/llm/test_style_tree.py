@@ -12,8 +12,8 @@ from tidyreel.sources.literals import literal_table
 UNLABELLED = """<div class="a"><div class="b">Welcome to the finest site in all of Savulia</div>
 <div class="c"><h2>{title}</h2>{story}<p class="d">Please read our terms before you go on.</p></div>
 <div class="e">{rotating}</div>
-<div class="f"><div>All rights are reserved by the owners of this site.</div><div>{number}</div></div>
-</div>"""
+<div class="f"><div>All rights are reserved by the owners of this site.</div>
+<div>{number}</div></div></div>"""
 
 LABELLED = """<!DOCTYPE html><html><head><title>Site</title><style>p {{}}</style></head>
 <body class="nav-open"><form><div class="page has-sidebar"><header><h1>Site name</h1></header>
@@ -21,7 +21,8 @@ LABELLED = """<!DOCTYPE html><html><head><title>Site</title><style>p {{}}</style
 <main><article><header><h1>{title}</h1></header><p>{story}<div class="ad-slot">Buy now</div>
 <ul><li>First<li>Second</ul><script>var end = "</p>";</script><footer>Share this</footer></article>
 <section id="comments"><article><p>{comment}</p></article></section></main>
-<aside>More stories</aside><form><label>Search</label></form><footer>Imprint</footer></div></form>"""
+<aside>More stories</aside><form><label>Search</label></form>
+<footer>Imprint</footer></div></form>"""
 
 
 def extract(spark, rows):

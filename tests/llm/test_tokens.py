@@ -24,7 +24,7 @@ from tidyreel.sources.literals import literal_table
 BYTE_BPE, WORD_BPE = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("word_bpe_49k.json")
 PIECE_BPE = tokenizer_file("piece_bpe_32k.model")
 
-FRAGMENTS = [*" \n\t 　▁'sé1.漢𒀀Σ", "  ", "the", "ing", "'ll", "<|endoftext|>", "́"]
+FRAGMENTS = [*" \n\t \u3000▁'sé1.漢𒀀Σ", "  ", "the", "ing", "'ll", "<|endoftext|>", "\u0301"]
 TRICKY_TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=20).map("".join)
 
 
@@ -102,7 +102,9 @@ def test_the_files_of_a_failed_task_are_never_read(spark, tmp_path, monkeypatch)
     monkeypatch.setattr(token_files, "_write_shard", fail_first_attempt)
     token_files.write_token_files(documents(spark, [(1, ""), (2, "")]), str(tmp_path), BYTE_BPE, 2)
     assert len(list(tmp_path.glob("*.tokens"))) == 2
-    assert_rows(token_files.read_token_files(spark, str(tmp_path)).drop("ids"), [(1, 0, 1), (2, 1, 1)])
+    assert_rows(
+        token_files.read_token_files(spark, str(tmp_path)).drop("ids"), [(1, 0, 1), (2, 1, 1)]
+    )
 
 
 def test_token_files_may_be_empty_but_are_neither_missing_nor_overwritten(spark, tmp_path):
@@ -140,7 +142,13 @@ def test_packing_cuts_only_long_documents_and_loses_no_token(spark):
     rows = [*odd_rows(2_000), (60, "a " * (capacity - 1)), (61, "a " * capacity)]
     placed = packing.pack_documents(documents(spark, rows), WORD_BPE, 1, capacity)
     expected = [
-        (doc_id, start // capacity, start, len(ids[start:][:capacity]), packed(ids[start:][:capacity]))
+        (
+            doc_id,
+            start // capacity,
+            start,
+            len(ids[start:][:capacity]),
+            packed(ids[start:][:capacity]),
+        )
         for (doc_id, _), ids in zip(rows, library_ids(WORD_BPE, [text for _, text in rows], 1))
         for start in range(0, len(ids), capacity)
     ]
@@ -158,7 +166,9 @@ def test_pools_pack_almost_perfectly_however_the_rows_are_partitioned(spark):
     dice = Random(1)
     lengths = [300] * 1_500 + [min(1024, ceil(dice.lognormvariate(5, 1))) for _ in range(3_000)]
     table = literal_table(spark, list(enumerate(lengths)), "doc_id long, tokens long")
-    pieces = with_clashing_columns(table).withColumns({"length": F.col("tokens"), "piece": F.lit(0)})
+    pieces = with_clashing_columns(table).withColumns(
+        {"length": F.col("tokens"), "piece": F.lit(0)}
+    )
 
     def pack(rows):
         return rows_of(packing.pack_pieces(rows, 1024, 3).select("sequence_id", "offset", "doc_id"))
@@ -179,7 +189,9 @@ def test_every_prefix_count_is_what_encoding_that_prefix_gives():
         expected = [[len(model.encode(text[:n])) for n in range(len(text) + 1)] for text in texts]
         assert counter.count(pa.array(texts)).to_pylist() == expected
 
-    check([*(text[:400] for text in ODD_TEXTS[1:]), " " * 70 + "x", "=" * 70, "internationalisation"])
+    check(
+        [*(text[:400] for text in ODD_TEXTS[1:]), " " * 70 + "x", "=" * 70, "internationalisation"]
+    )
     examples = given(st.lists(TRICKY_TEXTS, min_size=1, max_size=4))(check)
     settings(deadline=None, derandomize=True, max_examples=200)(examples)()
 
@@ -200,7 +212,9 @@ def test_truncation_finds_the_longest_prefix_even_where_counts_fall(spark):
     def longest(budget: int) -> str:
         return text[: max((n for n, count in enumerate(counts) if count <= budget), default=0)]
 
-    budgets = documents(spark, [*((budget, text) for budget in range(-1, 12)), (None, text), (3, None)])
+    budgets = documents(
+        spark, [*((budget, text) for budget in range(-1, 12)), (None, text), (3, None)]
+    )
     cut = token_counts.truncate_to_budget(
         "text", token_counts.prefix_token_counts("text", PIECE_BPE), F.col("doc_id")
     )

@@ -17,8 +17,8 @@ ODD_TEXTS = [
     "Two WORDS",
     "two words",
     "It's  we'll   I'd \n\n next \n line\r\n  end  ",
-    "no-break   space 　  wide \x85  next \x1f  unit ▁ ▁  sign",
-    "İstanbul ΟΔΟΣ ß ﬁ e ́ é 漢字かな 😀 𒀀 \x00 nul",
+    "no-break   space \u3000  wide \x85  next \x1f  unit ▁ ▁  sign",
+    "İstanbul ΟΔΟΣ ß ﬁ e \u0301 é 漢字かな 😀 𒀀 \x00 nul",
     "a <|endoftext|> b<|startoftext|>  <s> </s> <unk> <0x0A>",
     "12345 6.7 -8 ... !!! ?",
     "y" * 3_000,

@@ -86,7 +86,7 @@ def backpropagate(
 
 
 def train(weights: Weights, gradients: Callable[[], Weights], steps: int, rate: float) -> None:
-    """Improve ``weights`` in place by Adam, with clipped gradients and a rate that falls to zero."""
+    """Improve ``weights`` in place by Adam, with clipped gradients and a falling rate."""
     means = {name: np.zeros_like(value) for name, value in weights.items()}
     squares = {name: np.zeros_like(value) for name, value in weights.items()}
     for step in range(1, steps + 1):

@@ -56,8 +56,8 @@ def similarity_classes(
     """Link the documents whose sets have a Jaccard similarity of at least ``threshold``.
 
     Returns ``(doc_id, text_hash, n_shingles, component_id)`` for every row, where ``component_id``
-    is the smallest id that links lead to. ``count_links`` adds ``n_links``, the number of other rows
-    linked directly; it halves the radius of the cores, so that more sets are compared.
+    is the smallest id that links lead to. ``count_links`` adds ``n_links``, the number of other
+    rows linked directly; it halves the radius of the cores, so that more sets are compared.
 
     A null or empty text has no shingles and no links, and a text of any length counts whole. A
     similarity equal to the threshold links. Every row is a document, even with a null or repeated
@@ -93,8 +93,9 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float, count_links:
     least = Fraction(threshold).limit_denominator(10_000)
     shingler = Shingler.fit(docs, shingle_words)
     profile = shingler.profile("text", partial(_prefix_size, least=least))
-    described = docs.select(*text_key(), profile.alias("set")).select("doc_id", "text_hash", "set.*")
-    profiles = materialize(described.withColumn("id", F.monotonically_increasing_id()))
+    described = docs.select(*text_key(), profile.alias("set"))
+    row_id = F.monotonically_increasing_id().alias("id")
+    profiles = materialize(described.select(row_id, "doc_id", "text_hash", "set.*"))
     sets = materialize(_distinct_sets(profiles))
     repeats = materialize(profiles.select("id").join(sets, "id", "left_anti"))
     indexed = profiles.join(broadcast_if_small(repeats), "id", "left_anti")
@@ -184,7 +185,7 @@ def _with_leaders_and_tokens(
 
 
 def _grouped(candidates: DataFrame, close: Fraction) -> DataFrame:
-    """Put each set in its leader's core if their similarity reaches ``close``, else in its fringe."""
+    """Put each set in its leader's core if they are this ``close``, else in its fringe."""
     followers = candidates.where("id != leader")
     followed = broadcast_if_small(followers.select(F.col("leader").alias("id")))
     leaders = candidates.join(followed, "id", "left_semi")
@@ -225,11 +226,11 @@ def _meeting_groups(entries: DataFrame, members: DataFrame, least: Fraction) ->
     )
     salts = F.pow(4, F.greatest(frequency_level("token") - _UNSALTED_LEVEL, F.lit(0))).cast("long")
     # Within one size, a later position is a shorter reach.
-    by_position = F.sort_array(F.collect_list(F.struct(F.negative("reach").alias("place"), "group")))
+    entry = F.struct(F.negative("reach").alias("place"), "group")
     blocks = (
         index.where("reach >= size")
         .groupBy("token", F.col("size").alias("block_size"), F.pmod(F.hash("group"), salts))
-        .agg(by_position.alias("block"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("block"))
     )
     opened = join_totals(index, blocks, "token").where(
         "block_size <= least(size, reach) AND block[0].place <= -size"

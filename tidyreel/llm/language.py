@@ -146,7 +146,8 @@ def gradients(
     states, errors = forward(weights, spans, lengths, tape)
     errors[:, labels, np.arange(len(labels))] -= gru.within(lengths)
     errors /= int(lengths.sum())
-    by_gru, by_inputs = gru.backpropagate(weights["gru"], tape, lengths, weights["output"].T @ errors)
+    by_states = weights["output"].T @ errors
+    by_gru, by_inputs = gru.backpropagate(weights["gru"], tape, lengths, by_states)
     return {
         "bytes": gru.sum_by(spans, by_inputs.swapaxes(0, 1), 256),
         "gru": by_gru,

@@ -150,7 +150,9 @@ def _place(capacity: int, batches: Batches) -> Batches:
 
     def placed(rows: pa.Array, lengths: list[int]) -> pa.RecordBatch:
         sequences, offsets = np.array([*map(pool.place, lengths)], np.int64).reshape(-1, 2).T
-        return pa.record_batch({"row": rows, "sequence_id": first_id + sequences, "offset": offsets})
+        return pa.record_batch(
+            {"row": rows, "sequence_id": first_id + sequences, "offset": offsets}
+        )
 
     ahead: deque = deque()
     for batch in batches:

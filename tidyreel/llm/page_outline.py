@@ -86,7 +86,7 @@ def outline_of(html: str) -> Outline:
     """Read a whole page, however malformed. Character references are decoded."""
     reader = _OutlineReader()
     # Browsers read "<![" as the start of a comment, whereas the parser may refuse it.
-    reader.feed(html.removeprefix("﻿").replace("<![", "<! ["))
+    reader.feed(html.removeprefix("\ufeff").replace("<![", "<! ["))
     reader.close()
     reader.end_block()
     _settle_furniture(reader.nodes)
@@ -164,7 +164,9 @@ class _OutlineReader(HTMLParser):
             place, label = len(self.nodes), ".".join([tag, *words])
             self._siblings[parent, label] += tag in _CONTAINERS
             number = self._siblings[parent, label]
-            self.nodes.append(Node(parent, tag, f"{label}#{number}", self._is_furniture(tag, words)))
+            self.nodes.append(
+                Node(parent, tag, f"{label}#{number}", self._is_furniture(tag, words))
+            )
         self.nodes[parent].style.append(label)
         if tag in ("main", "h1"):
             self.nodes[place].landmarks.add(tag)

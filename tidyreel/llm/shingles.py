@@ -58,7 +58,7 @@ class Shingler:
         return map_text(text, lambda texts: _as_lists(self._sets(texts)), "array<long>")
 
     def profile(self, text: ColumnOrName, prefix_size: Callable[[int], int]) -> Column:
-        """A set's ``size``, its ``digest``, and a ``prefix`` of as many tokens as suit that size."""
+        """A set's ``size``, its ``digest``, and a ``prefix`` that suits that size."""
 
         def describe(texts: pa.Array) -> pa.Array:
             sets = self._sets(texts)

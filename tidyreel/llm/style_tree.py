@@ -7,8 +7,9 @@ little entropy, and what authors write has much:
 - A node's presentation importance is the entropy of its styles, the sequences of its children.
 - Its content importance is one minus the entropy with which its blocks of text spread over pages.
 
-Either makes a node important. Entropy cannot tell reader comments from an article, and knows nothing
-of a host with one page, so link text and markup that names furniture lower the result as priors.
+Either makes a node important. Entropy cannot tell reader comments from an article, and knows
+nothing of a host with one page, so link text and markup that names furniture lower the result as
+priors.
 
 The tree is a table with one row per node, built by aggregation, so no task holds a host's pages.
 """
@@ -47,14 +48,16 @@ def extract_main_text(pages: DataFrame, threshold: float = RELATIVE_THRESHOLD) -
     """Return ``(page_id, url, text)`` for every row of ``(page_id, url, html)``.
 
     The kept blocks are joined by blank lines, with each run of white space made one space. Null or
-    empty HTML gives an empty text, and a page of any length or depth is read whole. A page whose URL
-    is null or has no host is a site of its own. Rows with a null or repeated id are pages like any
-    other, and other columns are ignored. Pages are read twice rather than stored.
+    empty HTML gives an empty text, and a page of any length or depth is read whole. A page whose
+    URL is null or has no host is a site of its own. Rows with a null or repeated id are pages like
+    any other, and other columns are ignored. Pages are read twice rather than stored.
     """
     host = F.lower(F.regexp_extract("url", r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1))
     site = F.xxhash64(F.coalesce(F.nullif(host, F.lit("")), "html"))
     html = F.coalesce("html", F.lit(""))
-    sited = pages.select(F.col("page_id").cast("long"), "url", site.alias("site"), html.alias("html"))
+    sited = pages.select(
+        F.col("page_id").cast("long"), "url", site.alias("site"), html.alias("html")
+    )
 
     nodes = materialize(map_rows(sited.select("site", "html"), _page_nodes, _PAGE_NODES))
     verdicts = materialize(_prune_layouts(nodes, site_style_tree(nodes), threshold))

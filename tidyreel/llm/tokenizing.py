@@ -106,7 +106,7 @@ def narrowest_type(largest_id: int) -> np.dtype:
 
 
 def cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space that follows no white space; return the words and each text's bounds."""
+    """Cut before each space that follows no white space; return words and text bounds."""
     data, bounds = from_binary(texts, np.uint8)
     spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
     is_cut = np.zeros(len(data) + 1, bool)
