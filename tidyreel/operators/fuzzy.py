@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidyreel.operators.lookup import join_totals
 from tidyreel.operators.metrics import union_all
-from tidyreel.sources.scratch import materialize
+from tidyreel.sources.scratch import materialize, stores_only_result
 
 MAX_EDITS = 2
 
@@ -33,6 +33,7 @@ def near_matches(texts: DataFrame, text: str, known: DataFrame, known_text: str)
     return _within_reach(candidates.select(*texts.columns, *known.columns), text, known_text)
 
 
+@stores_only_result
 def near_pairs(rows: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
     """Return ``(*keys, text_a, text_b, distance)`` for the near texts that share non-null keys.
 

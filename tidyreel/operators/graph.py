@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidyreel.operators.lookup import join_totals
 from tidyreel.operators.metrics import union_all
 from tidyreel.session import reach_workers
-from tidyreel.sources.scratch import materialize
+from tidyreel.sources.scratch import materialize, stores_only_result
 
 # Each pass makes every pointer this many jumps longer, so its reach grows fourfold.
 _JUMPS_PER_PASS = 3
@@ -20,6 +20,7 @@ _JUMPS_PER_PASS = 3
 _BATCHES_AT_ONCE = 200
 
 
+@stores_only_result
 def follow_pointers(pointers: DataFrame) -> DataFrame:
     """Follow ``(node, target)``, one row per node, to the first id that points nowhere.
 
@@ -46,6 +47,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
             )
 
 
+@stores_only_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """Given two columns of linked ids, return ``(node, root)``, the lowest id of each component.
 

@@ -1,9 +1,10 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from pathlib import Path
 from uuid import uuid4
 
@@ -41,7 +42,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the block's own scratch data when it ends, so that a stream's does not pile up."""
+    """Remove the block's own scratch data when it ends, so that it does not pile up."""
     with Folder(spark, _workspace(spark)).working_folder("scope") as folder:
         outer = _scope.set(folder)
         try:
@@ -65,6 +66,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_and_read(rows, scratch_folder(rows.sparkSession, "step"))
 
 
+def stores_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate an iterative operator on a DataFrame, so that its passes go once it has ended."""
+
+    @wraps(operator)
+    def scoped(rows: DataFrame, *arguments, **options) -> DataFrame:
+        result = scratch_folder(rows.sparkSession, "result")
+        with scratch_scope(rows.sparkSession):
+            return write_and_read(operator(rows, *arguments, **options), result)
+
+    return scoped
+
+
 def _workspace(spark: SparkSession) -> str:
     root = shared_root(spark)
     if root not in _workspaces:
