@@ -146,7 +146,8 @@ def test_a_stemmed_search_needs_every_word_in_some_form(spark):
         film_search_stemmed(films, "what of it")
 
 
-def test_matching_finds_returning_customers_but_not_users_of_a_placeholder(spark):
+@pytest.fixture(scope="module")
+def matches(spark):
     dice = Random(3)
 
     # Made-up people. The first hundred return with one detail changed.
@@ -167,6 +168,22 @@ def test_matching_finds_returning_customers_but_not_users_of_a_placeholder(spark
         changed = dice.choice(list(details))
         orders.append(order(1000 + number, **details | {changed: person(1000 + number)[changed]}))
 
-    matches = probable_matches(clean_orders(table_of(spark, STAGING_CUSTOMERS, *orders)))
-    right = [abs(own - other) == 1000 for own, other, _, _ in rows_of(matches)]
+    # From each of four offices, whose people share a phone, one returns under another email.
+    for names in range(9, 13):
+        office = [
+            person(100 * names + 2000 + n) | {"phone": f"544{names:07}"} for n in range(names)
+        ]
+        office.append(office[0] | {"email": f"home{names}@mail.test"})
+        orders += [order(10_000 * names + number, **own) for number, own in enumerate(office)]
+    return rows_of(probable_matches(clean_orders(table_of(spark, STAGING_CUSTOMERS, *orders))))
+
+
+def test_matching_finds_returning_customers_but_not_users_of_a_placeholder(matches):
+    right = [abs(own - other) == 1000 for own, other, _, _ in matches if own < 10_000]
     assert sum(right) >= 0.98 * 200 and np.mean(right) >= 0.95
+
+
+def test_each_further_name_on_a_phone_lowers_its_weight_a_little_and_never_abruptly(matches):
+    chances = np.array([chance for own, *_, chance in sorted(matches) if own and own % 10_000 == 0])
+    losses = -np.diff(np.log(chances / (1 - chances)))
+    assert len(losses) == 3 and 0.25 > losses[0] > losses[1] > losses[2] > 0

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidyreel.functions.stemming import ENGLISH_STOP_WORDS, english_stem
 from tidyreel.functions.terms import term_positions, tokens
+from tidyreel.operators.filters import filter_computed
 from tidyreel.sources.literals import literal_table
 from tidyreel.sources.scratch import materialize
 
@@ -27,8 +28,7 @@ def fulltext_terms(
 
 def english_lexicon(rows: DataFrame, texts: Sequence[str]) -> DataFrame:
     """Return ``(term, stem)`` for the table's vocabulary, stemming each word once."""
-    vocabulary = rows.select(F.explode(tokens(*texts)).alias("term")).distinct()
-    return materialize(vocabulary.withColumn("stem", english_stem(F.col("term"))))
+    return materialize(_vocabulary(rows, texts).withColumn("stem", english_stem(F.col("term"))))
 
 
 def stemmed_terms(
@@ -47,19 +47,32 @@ def stemmed_terms(
     )
 
 
-def holding_all_stems(index: DataFrame, row_id: str, words: str) -> DataFrame:
-    """Return ``(row_id, mentions)`` for the rows that hold the stem of every one of the ``words``.
+def holding_all_stems(
+    rows: DataFrame, keep: Sequence[str], texts: Sequence[str], words: str
+) -> DataFrame:
+    """Return the ``keep`` columns and ``mentions`` of the rows that hold all ``words`` in any form.
 
-    ``index`` holds English `stemmed_terms`. If it is stored, the stems become a filter on its scan.
+    The forms are found first, so the texts are only filtered and never joined or shuffled. The
+    stemmer's suffix rules bound their number.
     """
-    question = literal_table(index.sparkSession, [(words,)], "words string")
-    meaningful = english_lexicon(question, ["words"]).where(~F.col("term").isin(ENGLISH_STOP_WORDS))
-    stems = {word.stem for word in meaningful.collect()}
-    if not stems:
+    question = literal_table(rows.sparkSession, [(words,)], "words string")
+    meaningful = _vocabulary(question, ["words"]).where(~F.col("term").isin(ENGLISH_STOP_WORDS))
+    stem = english_stem(F.col("term")).alias("stem")
+    forms = {word.stem: [] for word in meaningful.select(stem).collect()}
+    if not forms:
         raise ValueError(_ONLY_STOP_WORDS)
-    hits = index.where(F.col("term").isin(stems)).groupBy(row_id)
-    counted = hits.agg(F.count("*").alias("held"), F.sum(F.size("positions")).alias("mentions"))
-    return counted.where(F.col("held") == len(stems)).drop("held")
+
+    # Stemming never changes a word's first letter.
+    alike = _vocabulary(rows, texts).where(
+        F.substring("term", 1, 1).isin([own[0] for own in forms])
+    )
+    for form in filter_computed(alike.select("term", stem), F.col("stem").isin(*forms)).collect():
+        forms[form.stem].append(form.term)
+    hits = [sum(map(_occurrences, terms), F.lit(0).cast("long")) for terms in forms.values()]
+    counted = rows.withColumn("_words", tokens(*texts)).select(*keep, F.array(hits).alias("_hits"))
+    mentions = sum(F.col("_hits")[index] for index in range(len(hits)))
+    holders = filter_computed(counted, F.array_min("_hits") > 0)
+    return holders.select(*keep, mentions.alias("mentions"))
 
 
 def search(
@@ -104,5 +117,9 @@ def search(
     )
 
 
+def _vocabulary(rows: DataFrame, texts: Sequence[str]) -> DataFrame:
+    return rows.select(F.explode(tokens(*texts)).alias("term")).distinct()
+
+
 def _occurrences(term: str) -> Column:
     return F.size("_words") - F.size(F.array_remove("_words", term))

@@ -4,13 +4,17 @@ The model needs to know how many pairs agree on exactly which fields. Rows that
 fields form a group, and a group of n rows holds n(n - 1)/2 pairs, so counting groups for every set
 of fields gives these numbers exactly, for all pairs in the table. A set of fields, or pattern, is
 written as a bit mask. The work doubles with each field, so use about five.
+
+Not every value says as much about who holds it. A column ``<field>_trust``, from 0 to 1, scales the
+evidence of agreeing on that value, both while the model is learned and when rows are scored.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import prod
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyreel.functions.logic import all_labels
@@ -30,27 +34,32 @@ class MatchModel:
     agree_if_same: tuple[float, ...]
     agree_if_different: tuple[float, ...]
 
-    def probabilities(self) -> np.ndarray:
-        """The chance that two rows are the same entity, indexed by their agreement pattern."""
+    def log_odds(self) -> np.ndarray:
+        """The log odds that two rows are the same entity, indexed by their agreement pattern."""
         agrees = _agreement_table(len(self.fields))
 
-        def likelihood(rates: tuple[float, ...]) -> np.ndarray:
-            return np.where(agrees, rates, 1 - np.array(rates)).prod(axis=1)
+        def log_likelihood(rates: tuple[float, ...]) -> np.ndarray:
+            return np.log(np.where(agrees, rates, 1 - np.array(rates))).sum(axis=1)
 
-        same = self.match_share * likelihood(self.agree_if_same)
-        return same / (same + (1 - self.match_share) * likelihood(self.agree_if_different))
+        prior = np.log(self.match_share / (1 - self.match_share))
+        return prior + log_likelihood(self.agree_if_same) - log_likelihood(self.agree_if_different)
+
+    def probabilities(self) -> np.ndarray:
+        """The chance of being the same entity for each pattern, if all its values are trusted."""
+        return 1 / (1 + np.exp(-self.log_odds()))
 
 
 def agreement_groups(rows: DataFrame, row_id: str, fields: Sequence[str]) -> DataFrame:
     """Return each group of several rows that agree on a pattern's fields; null agrees with nothing.
 
-    The columns are ``pattern``, ``fingerprint``, ``size``, ``first_id`` and ``last_id``.
+    The columns are ``pattern``, ``fingerprint``, ``size``, ``trust``, ``first_id`` and ``last_id``.
     """
     groups = _fingerprints(rows, row_id, fields, range(1, 2 ** len(fields)))
     return (
         groups.groupBy("pattern", "fingerprint")
         .agg(
             F.count("*").alias("size"),
+            F.min(prod(_trusts(fields))).alias("trust"),
             F.min(row_id).alias("first_id"),
             F.max(row_id).alias("last_id"),
         )
@@ -58,20 +67,23 @@ def agreement_groups(rows: DataFrame, row_id: str, fields: Sequence[str]) -> Dat
     )
 
 
-def count_patterns(groups: DataFrame, row_count: int, field_count: int) -> list[int]:
-    """Return the number of pairs that agree on exactly the fields of each pattern."""
-    twice_the_pairs = F.sum(F.col("size").cast("decimal(18,0)") * (F.col("size") - 1))
+def count_patterns(groups: DataFrame, row_count: int, field_count: int) -> list[float]:
+    """Return the number of pairs that agree on exactly the fields of each pattern.
+
+    Each of a pair's two rows stands by a shared value only as far as that value is trusted.
+    """
+    twice_the_pairs = F.expr("sum(trust * trust * size * (size - 1))")
     at_least = dict(groups.groupBy("pattern").agg(twice_the_pairs).collect())
     at_least[0] = row_count * (row_count - 1)
-    pairs = [int(at_least.get(pattern, 0)) // 2 for pattern in range(2**field_count)]
+    pairs = [at_least.get(pattern, 0) / 2 for pattern in range(2**field_count)]
     for bit in (1 << field for field in range(field_count)):
         for pattern in range(len(pairs)):
             if not pattern & bit:
                 pairs[pattern] -= pairs[pattern | bit]
-    return pairs
+    return [max(count, 0) for count in pairs]
 
 
-def fit_match_model(pairs: Sequence[int], fields: Sequence[str]) -> MatchModel:
+def fit_match_model(pairs: Sequence[float], fields: Sequence[str]) -> MatchModel:
     """Learn the model from `count_patterns` by expectation maximisation, without labels.
 
     It starts by taking the pairs that agree on most fields to be matches.
@@ -103,27 +115,29 @@ def best_matches(
 
     The columns are ``row_id``, ``match_id``, ``agreeing_fields`` and ``match_probability``.
     """
-    chances = model.probabilities().tolist()
+    chances = model.probabilities()
     likely = [pattern for pattern, chance in enumerate(chances) if pattern and chance >= threshold]
-    weakest_first = sorted(likely, key=lambda pattern: (chances[pattern], pattern.bit_count()))
-
     memberships = join_totals(
         _fingerprints(rows, row_id, model.fields, likely),
         groups.where(F.col("pattern").isin(likely)),
         ["pattern", "fingerprint"],
     )
-    strength = F.array_position(F.lit(weakest_first).cast("array<int>"), F.col("pattern"))
-    partner = F.expr(f"if({row_id} = first_id, last_id, first_id)")
-    best = memberships.groupBy(row_id).agg(
-        F.max_by(partner, strength).alias("match_id"), F.max_by("pattern", strength).alias("best")
+    evidence = np.log(np.divide(model.agree_if_same, model.agree_if_different)).tolist()
+    doubt = sum((1 - trust) * weight for trust, weight in zip(_trusts(model.fields), evidence))
+    candidate = F.struct(
+        (F.get(F.lit(model.log_odds().tolist()), "pattern") - doubt).alias("log_odds"),
+        "pattern",
+        F.expr(f"if({row_id} = first_id, last_id, first_id) AS match_id"),
     )
-    agreeing = {name: F.getbit("best", F.lit(bit)) == 1 for bit, name in enumerate(model.fields)}
-    return best.select(
+    best = memberships.groupBy(row_id).agg(F.max(candidate).alias("best")).select(row_id, "best.*")
+    agreeing = {name: F.getbit("pattern", F.lit(bit)) == 1 for bit, name in enumerate(model.fields)}
+    matches = best.select(
         row_id,
         "match_id",
         all_labels(agreeing).alias("agreeing_fields"),
-        F.get(F.lit(chances), "best").alias("match_probability"),
+        F.expr("1 / (1 + exp(-log_odds)) AS match_probability"),
     )
+    return matches.where(F.col("match_probability") >= threshold)
 
 
 def _fingerprints(
@@ -131,8 +145,10 @@ def _fingerprints(
 ) -> DataFrame:
     """Give each row a 64-bit hash of its values for each pattern whose fields it has filled."""
     filled = sum(F.isnotnull(name).cast("int") * (1 << bit) for bit, name in enumerate(fields))
-    hashed = rows.select(
-        row_id, filled.alias("filled"), *[F.xxhash64(name).alias(name) for name in fields]
+    trusts = [f"{name}_trust" for name in fields]
+    trusted = rows.withColumns({name: F.lit(1.0) for name in trusts if name not in rows.columns})
+    hashed = trusted.select(
+        row_id, filled.alias("filled"), *[F.xxhash64(name).alias(name) for name in fields], *trusts
     )
     chosen = [
         F.expr(f"if(getbit(pattern, {bit}) = 1, {name}, 0)") for bit, name in enumerate(fields)
@@ -140,9 +156,14 @@ def _fingerprints(
     return (
         hashed.withColumn("pattern", F.explode(F.lit(list(patterns)).cast("array<int>")))
         .where("(pattern & filled) = pattern")
-        .select(row_id, "pattern", F.xxhash64(*chosen).alias("fingerprint"))
+        .select(row_id, "pattern", F.xxhash64(*chosen).alias("fingerprint"), *trusts)
     )
 
 
+def _trusts(fields: Sequence[str]) -> list[Column]:
+    """The trust in each field's value; 1 for the fields outside the row's pattern."""
+    return [F.expr(f"pow({name}_trust, getbit(pattern, {bit}))") for bit, name in enumerate(fields)]
+
+
 def _agreement_table(field_count: int) -> np.ndarray:
     return (np.arange(2**field_count)[:, None] >> np.arange(field_count) & 1).astype(bool)

@@ -15,9 +15,6 @@ from tidyreel.sources.scratch import materialize
 
 MATCH_FIELDS = ("full_name", "email", "phone", "age", "city")
 
-# An email or phone given under more names than this is a placeholder and identifies nobody.
-PLACEHOLDER_NAMES = 10
-
 _NAMES = ("first_name", "last_name")
 
 
@@ -60,8 +57,9 @@ def golden_records(orders: DataFrame) -> DataFrame:
 def probable_matches(orders: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Return for each order the other order likeliest to be the same person, with its probability.
 
-    The weight of agreeing on each field is learned from the orders themselves. Orders whose best
-    partner stays below the ``threshold`` are left out.
+    The weight of agreeing on each field is learned from the orders themselves. An email or phone
+    weighs less with every further name that uses it, so a placeholder counts for almost nothing.
+    Orders whose best partner stays below the ``threshold`` are left out.
     """
     people = materialize(
         orders.select(
@@ -72,7 +70,7 @@ def probable_matches(orders: DataFrame, threshold: float = 0.5) -> DataFrame:
             lower_case(blank_to_null("city_raw")).alias("city"),
         )
     )
-    people = materialize(_without_placeholders(people))
+    people = materialize(_with_contact_trust(people))
     groups = materialize(linkage.agreement_groups(people, "staging_id", MATCH_FIELDS))
     pairs = linkage.count_patterns(groups, people.count(), len(MATCH_FIELDS))
     model = linkage.fit_match_model(pairs, MATCH_FIELDS)
@@ -92,11 +90,11 @@ def _most_recent(field: str) -> Column:
     return F.max_by(field, F.when(F.isnotnull(field), F.struct(*RECENCY)))
 
 
-def _without_placeholders(people: DataFrame) -> DataFrame:
-    cleared = people
+def _with_contact_trust(people: DataFrame) -> DataFrame:
+    """Trust is 1 for a value under one name, a half under five, and a hundredth under 400."""
+    trust = 4 / (3 + F.greatest(F.count_distinct("full_name"), F.lit(1)))
+    weighed = people
     for field in CONTACT:
-        names = people.groupBy(field).agg(F.count_distinct("full_name").alias("names"))
-        placeholders = names.where(F.col("names") > PLACEHOLDER_NAMES)
-        flagged = join_totals(cleared, placeholders, field, "left")
-        cleared = flagged.withColumn(field, F.when(F.isnull("names"), F.col(field))).drop("names")
-    return cleared
+        values = people.groupBy(field).agg(trust.alias(f"{field}_trust"))
+        weighed = join_totals(weighed, values, field, "left")
+    return weighed

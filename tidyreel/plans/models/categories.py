@@ -4,7 +4,7 @@ The model is a table of counts, so each film's own share can be subtracted while
 film's categories influence its own suggestion, which makes a disagreement worth a second look.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyreel.functions.terms import tokens
@@ -12,12 +12,13 @@ from tidyreel.operators.lookup import join_totals
 from tidyreel.plans.rentals.catalogue import SEARCHED_TEXTS, STOP_WORDS, category_names
 from tidyreel.sources.scratch import materialize
 
-# A word that every film is given. Its count is the category's size and so supplies the prior.
-_EVERY_FILM = ""
-
 
 def suggest_film_category(film: DataFrame) -> DataFrame:
-    """Return ``(film_id, labelled, suggested_category)``; null if no other film has a category."""
+    """Return ``(film_id, labelled, suggested_category)``; null if no other film has a category.
+
+    A film is scored against the categories that use one of its words. Without any, it gets the
+    largest category.
+    """
     films = materialize(
         film.select(
             "film_id",
@@ -25,30 +26,48 @@ def suggest_film_category(film: DataFrame) -> DataFrame:
             F.array_except(tokens(*SEARCHED_TEXTS), F.lit(STOP_WORDS)).alias("words"),
         )
     ).withColumn("length", F.size("words"))
-    uses = films.select(
-        "film_id", "own", "length", F.explode(F.array_append("words", _EVERY_FILM)).alias("word")
-    )
-    vocabulary = uses.select("word").distinct().count()
+    uses = films.select("film_id", "own", "length", F.explode("words").alias("word"))
+    vocabulary = uses.select("word").distinct().count() + 1
 
     category = F.explode("own").alias("category")
+    members = films.select("length", category).groupBy("category")
+    sizes = members.agg(F.count("*").alias("films"), F.sum("length").alias("total"))
     counts = uses.select("word", category).groupBy("word", "category").count()
-    totals = films.select("length", category).groupBy("category").agg(
-        F.sum("length").alias("total")
-    )
-    model = materialize(join_totals(counts, totals, "category"))
+    usage = F.collect_list(F.struct("category", "count", "films", "total")).alias("usage")
+    model = join_totals(counts, sizes, "category").groupBy("word").agg(usage)
 
-    is_own = F.array_contains("own", F.col("category")).cast("int")
-    evidence = uses.join(model, "word").withColumns(
-        {"count": F.col("count") - is_own, "total": F.col("total") - is_own * F.col("length")}
-    )
-    # With add-one smoothing, a word that the category lacks adds nothing to the first sum.
-    log_chance = F.sum(F.log1p("count")) - F.max(
-        F.col("length") * F.log(F.col("total") + vocabulary)
+    # Once a film's words are together, their categories are unpacked without another shuffle.
+    known = join_totals(uses, model, "word").repartition("film_id")
+    evidence = known.select("film_id", "own", "length", F.inline("usage"))
+    is_own = _is_own(F.col("category"))
+    # With add-one smoothing, a word that the category lacks adds nothing to the sum.
+    log_chance = F.sum(F.log1p(F.col("count") - is_own)) + F.max(
+        F.log1p(F.col("films") - is_own)
+        - F.col("length") * F.log(F.col("total") - is_own * F.col("length") + vocabulary)
     )
-    scores = evidence.where("count > 0").groupBy("film_id", "category")
+    scores = evidence.where(F.col("count") > is_own).groupBy("film_id", "category")
     best = (
         scores.agg(F.round(-log_chance, 6).alias("surprise"))
         .groupBy("film_id")
-        .agg(F.min_by("category", F.struct("surprise", "category")).alias("suggested_category"))
+        .agg(F.min_by("category", F.struct("surprise", "category")).alias("best"))
+    )
+    return films.join(best, "film_id", "left").select(
+        "film_id",
+        (F.size("own") > 0).alias("labelled"),
+        F.coalesce("best", _largest_category(sizes)).alias("suggested_category"),
     )
-    return films.selectExpr("film_id", "size(own) > 0 AS labelled").join(best, "film_id", "left")
+
+
+def _largest_category(sizes: DataFrame) -> Column:
+    """The category with the most other films, which is within one film of the very largest."""
+    most = sizes.agg(F.max("films")).first()[0] or 0
+    leading = sizes.where(F.col("films") >= most - 1)
+    ranks = F.transform(
+        leading.agg(F.collect_list(F.struct("films", "category"))).scalar(),
+        lambda size: size.withField("films", _is_own(size["category"]) - size["films"]),
+    )
+    return F.array_min(F.filter(ranks, lambda rank: rank["films"] < 0))["category"]
+
+
+def _is_own(category: Column) -> Column:
+    return F.array_contains("own", category).cast("int")

@@ -21,16 +21,13 @@ from tidyreel.operators.lookup import join_totals
 from tidyreel.operators.ordered import row_number, scan_groups
 from tidyreel.operators.ranking import top_per_group
 from tidyreel.plans.rentals.facts import rented_copies
-from tidyreel.sources.scratch import materialize
+from tidyreel.sources.scratch import materialize, stores_only_result
 
 TASTES = 16
 ITERATIONS = 4
 
-# A taste's liking for a film starts from this many imagined rentals at the ordinary rate.
-PRIOR_RENTALS = 3
-
-# A longer history, such as the walk-in account's, weighs only as much as this many films.
-FULL_HISTORY = 50
+# A taste's liking for a film starts from this weight of imagined rentals at the ordinary rate.
+PRIOR_WEIGHT = 0.6
 
 # Ranked lists are looked up in pages of 2**4 films.
 _PAGE_BITS = 4
@@ -51,11 +48,9 @@ def recommend_films(
     customers = materialize(_usual_stores(visits).join(_films_seen(seen), "customer_id"))
     seen = materialize(seen.join(customers, "customer_id"))
 
-    first_guess = _each(f"double(pmod(hash(customer_id), {TASTES}) = {{k}}) AS belief{{k}}")
-    beliefs = customers.select("*", *first_guess)
-    for _ in range(ITERATIONS):
-        chances = materialize(_film_chances(seen, beliefs))
-        beliefs = materialize(_taste_beliefs(seen, chances))
+    cells = _learn_tastes(seen)
+    chances = materialize(_film_chances(cells))
+    beliefs = _taste_beliefs(seen, cells)
 
     all_beliefs = F.array(*_each("belief{k}"))
     taste = F.array_position(all_beliefs, F.array_max(all_beliefs)) - 1
@@ -99,34 +94,53 @@ def _films_seen(seen: DataFrame) -> DataFrame:
     return seen.groupBy("customer_id").agg(F.count("*").alias("seen"))
 
 
-def _film_chances(seen: DataFrame, beliefs: DataFrame) -> DataFrame:
-    """Given who has which taste, find how likely each taste is to pick each film in each store."""
-    weighted = seen.join(beliefs.drop("store_id", "seen"), "customer_id").withColumn(
-        "weight", F.expr(f"least(1, {FULL_HISTORY} / seen)")
-    )
-    cells = materialize(
-        weighted.groupBy(*_CELL).agg(
-            F.expr("sum(weight) AS picks"), *_each("sum(weight * belief{k}) AS picks{k}")
-        )
-    )
-    crowds = cells.groupBy("store_id").agg(*_each("sum(picks{k}) / sum(picks) AS share{k}"))
-    liking = f"(sum(picks{{k}}) + {PRIOR_RENTALS}) / (sum(picks * share{{k}}) + {PRIOR_RENTALS})"
-    likings = join_totals(cells, crowds, "store_id").groupBy("film_id")
-    appeal = join_totals(cells, likings.agg(*_each(liking + " AS liking{k}")), "film_id")
-    totals = appeal.groupBy("store_id").agg(*_each("sum(picks * liking{k}) AS total{k}"))
-    return join_totals(appeal, totals, "store_id").select(
-        *_CELL, *_each("picks * liking{k} / total{k} AS chance{k}")
-    )
+@stores_only_result
+def _learn_tastes(seen: DataFrame) -> DataFrame:
+    """Alternate between who has which taste and what each taste picks, with one write per pass."""
+    first_guess = _each(f"double(pmod(hash(customer_id), {TASTES}) = {{k}}) AS belief{{k}}")
+    cells = _picks(seen.select("*", *first_guess))
+    for _ in range(1, ITERATIONS):
+        beliefs = _taste_beliefs(seen, materialize(cells))
+        cells = _picks(join_totals(seen, beliefs.drop("store_id", "seen"), "customer_id"))
+    return cells
 
 
-def _taste_beliefs(seen: DataFrame, chances: DataFrame) -> DataFrame:
-    """Given what each taste picks, find how likely each customer is to have each taste."""
-    fits = seen.join(chances, _CELL).groupBy("customer_id", "store_id", "seen")
-    odds = fits.agg(*_each("sum(ln(chance{k})) AS fit{k}")).withColumn(
-        "best", F.greatest(*_each("fit{k}"))
-    )
+def _picks(believed: DataFrame) -> DataFrame:
+    """How much each taste picks each film in each store.
+
+    A history weighs as the root of its length, so that the walk-in account shapes no taste alone.
+    """
+    picks = _each("sum(belief{k} / sqrt(seen)) AS picks{k}")
+    return believed.groupBy(*_CELL).agg(F.expr("sum(1 / sqrt(seen)) AS picks"), *picks)
+
+
+def _likings(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """How much more than others each taste picks each film, and the sum of this in each store."""
+    crowds = cells.groupBy("store_id").agg(*_each("sum(picks{k}) / sum(picks) AS share{k}"))
+    liking = f"(sum(picks{{k}}) + {PRIOR_WEIGHT}) / (sum(picks * share{{k}}) + {PRIOR_WEIGHT})"
+    films = join_totals(cells, crowds, "store_id").groupBy("film_id")
+    likings = films.agg(*_each(liking + " AS liking{k}"))
+    stores = join_totals(cells, likings, "film_id").groupBy("store_id")
+    return likings, stores.agg(*_each("sum(picks * liking{k}) AS total{k}"))
+
+
+def _film_chances(cells: DataFrame) -> DataFrame:
+    """How likely each taste is to pick each film in each store."""
+    likings, totals = _likings(cells)
+    appeal = join_totals(join_totals(cells, likings, "film_id"), totals, "store_id")
+    return appeal.select(*_CELL, *_each("picks * liking{k} / total{k} AS chance{k}"))
+
+
+def _taste_beliefs(seen: DataFrame, cells: DataFrame) -> DataFrame:
+    """How likely each customer is to have each taste. A film's general popularity cancels out."""
+    likings, totals = _likings(cells)
+    customer = ["customer_id", "store_id", "seen"]
+    histories = join_totals(seen, likings, "film_id").groupBy(*customer)
+    liked = join_totals(histories.agg(*_each("sum(ln(liking{k})) AS liked{k}")), totals, "store_id")
+    fits = liked.select(*customer, *_each("liked{k} - seen * ln(total{k}) AS fit{k}"))
+    odds = fits.withColumn("best", F.greatest(*_each("fit{k}")))
     return odds.withColumn("total", sum(_each("exp(fit{k} - best)"))).select(
-        "customer_id", "store_id", "seen", *_each("exp(fit{k} - best) / total AS belief{k}")
+        *customer, *_each("exp(fit{k} - best) / total AS belief{k}")
     )
 
 

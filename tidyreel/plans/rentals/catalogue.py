@@ -66,8 +66,7 @@ def film_search(film: DataFrame, terms: Sequence[str], phrase: Sequence[str]) ->
 
 def film_search_stemmed(film: DataFrame, words: str) -> DataFrame:
     """Return the films that mention all the ``words`` in any form, and how often they do."""
-    hits = fulltext.holding_all_stems(film_stems(film), "film_id", words)
-    return film.select("film_id", "title").join(hits, "film_id")
+    return fulltext.holding_all_stems(film, ["film_id", "title"], SEARCHED_TEXTS, words)
 
 
 def _films_with_cast(film: DataFrame, film_actor: DataFrame, actor: Column) -> DataFrame:
