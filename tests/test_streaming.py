@@ -181,7 +181,7 @@ def test_a_late_rental_unites_two_visits(spark, tmp_path, warehouse):
         rentals.deliver(*({"customer_id": 7, "rental_date": minute(at)} for at in minutes))
         visits.track_visits(rentals.stream, warehouse).awaitTermination()
         assert_rows(
-            warehouse.read(visits.VISITS),
+            warehouse.read(visits.VISITS).drop(*visits.DAYS),
             [(7, minute(start), minute(end), count) for start, end, count in expected],
         )
 

@@ -1,7 +1,12 @@
-"""Filtering on columns that are costly to compute."""
+"""Filters that spare work: on costly columns, and on scans that need only a few keys."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, TimestampNTZType
+
+# A scan filter lists at most this many ranges, each within one block of 2**14 ids or one day.
+_MOST_RANGES = 128
+_BLOCK_BITS = 14
 
 
 def filter_computed(rows: DataFrame, condition: Column) -> DataFrame:
@@ -12,3 +17,37 @@ def filter_computed(rows: DataFrame, condition: Column) -> DataFrame:
     """
     once_or_not = F.explode(F.when(condition, F.array(F.lit(True))))
     return rows.withColumn("_kept", once_or_not).drop("_kept")
+
+
+def among_keys_of(batch: DataFrame) -> Column:
+    """A condition for Parquet to skip by, true for every value in the batch's first column."""
+    key = batch.schema[0]
+    zone = F.col(key.name)
+    if isinstance(key.dataType, IntegralType):
+        zone = F.shiftright(zone, _BLOCK_BITS)
+    elif isinstance(key.dataType, TimestampNTZType):
+        zone = zone.cast("date")
+    return touching(batch.select(zone, key.name, key.name), key.name, key.name)
+
+
+def touching(spans: DataFrame, start: str, end: str) -> Column:
+    """A condition for Parquet to skip by, true for all rows that overlap a ``(zone, low, high)``.
+
+    Each zone's spans become one range. Spans in too many zones leave little to skip but the start.
+    """
+    zones = spans.toDF("zone", "low", "high").dropna().groupBy("zone")
+    bounds = zones.agg(F.min("low").alias("low"), F.max("high").alias("high")).orderBy("low")
+    listed = bounds.selectExpr("string(low)", "string(high)").take(_MOST_RANGES)
+    kind = bounds.schema["low"].dataType
+    if len(listed) == _MOST_RANGES:
+        return F.col(end) >= F.lit(listed[0].low).cast(kind)
+    tests = [
+        (F.col(end) >= F.lit(low).cast(kind)) & (F.col(start) <= F.lit(high).cast(kind))
+        for low, high in listed
+    ]
+    return _balanced_or(tests) if tests else F.lit(False)
+
+
+def _balanced_or(tests: list[Column]) -> Column:
+    half = len(tests) // 2
+    return _balanced_or(tests[:half]) | _balanced_or(tests[half:]) if half else tests[0]

@@ -16,20 +16,22 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tidyreel.operators.dedup import keep_latest
+from tidyreel.operators.filters import among_keys_of
 from tidyreel.session import run_together
 from tidyreel.sources.folders import Folder
 from tidyreel.sources.scratch import scratch_folder, write_and_read
 
 DELETED = "_deleted"
 _VERSION = "_version"
+_FINISHED = "finished_batches"
 
 # Where the rows lie that one write has divided among several tables.
 _ROUTED = "routed"
 
-# An upsert first compacts its table once that has this many folders.
+# An upsert first merges its table's newest folders once there are this many.
 MAX_UPSERT_FOLDERS = 32
 
 
@@ -54,15 +56,19 @@ class Release:
         """Return the sorted names of all tables."""
         return sorted(self._tables)
 
+    def has_finished(self, batch: str) -> bool:
+        """Tell whether this or an earlier release was marked as the result of a batch."""
+        return batch in self.marks.get(_FINISHED, [])
+
     def folders(self, table: str) -> list[str]:
         """Return the paths of the Parquet folders that make up a table, oldest first."""
         return [f"{self._root}/{folder}" for folder in self._entry(table)["folders"]]
 
-    def read(self, table: str) -> DataFrame:
-        """Return the current rows of a table."""
+    def read(self, table: str, hidden: Sequence[StructField] = ()) -> DataFrame:
+        """Return the current rows of a table, with any ``hidden`` columns of one without keys."""
         keys, schema, folders = self._entry(table)["keys"], self._schema(table), self.folders(table)
         if not keys:
-            return self._scan(folders, schema)
+            return self._scan(folders, StructType([*schema, *hidden]))
         # The first folder holds most rows. Only the upserts since then are grouped by key.
         rows = self._versions(table, folders[:1])
         if folders[1:]:
@@ -71,19 +77,29 @@ class Release:
             rows = untouched.unionByName(keep_latest(upserts, keys, [_VERSION]))
         return rows.where(~F.col(DELETED)).select(*schema.names)
 
-    def last_written(self, table: str, matching: DataFrame | None = None) -> DataFrame:
+    def last_written(
+        self, table: str, matching: DataFrame | None = None, within: Column | None = None
+    ) -> DataFrame:
         """Return the last upserted row of each key, with ``DELETED`` marking the deletions.
 
-        ``matching`` holds some or all key columns; only rows with these values are grouped.
+        ``matching`` is a stored table of some or all key columns, and only rows with these values
+        are returned. Files are sorted by key, so the scan skips all pages that are not ``within``
+        the ranges of its first column. Any other such condition must hold for a key's last row
+        whenever it holds for an earlier one.
         """
         folders = self.folders(table)
         rows = self._versions(table, folders)
-        if matching is not None:
+        if matching is not None and folders:
+            rows = rows.where(among_keys_of(matching) if within is None else within)
             rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         if len(folders) > 1:
             rows = keep_latest(rows, self._entry(table)["keys"], [_VERSION])
         return rows.select(*self._schema(table).names, DELETED)
 
+    def look_up(self, table: str, matching: DataFrame, within: Column | None = None) -> DataFrame:
+        """Return the rows of `last_written` that are not deleted."""
+        return self.last_written(table, matching, within).where(~F.col(DELETED)).drop(DELETED)
+
     def _entry(self, table: str) -> dict[str, Any]:
         if table not in self._tables:
             raise MissingTableError(f"{self._root} has no table {table}")
@@ -106,18 +122,28 @@ class Draft(Release):
     """The next release while a job writes it. The job can read what it has written so far."""
 
     def declare(self, table: str, schema: StructType | str, keys: Sequence[str] = ()) -> None:
-        """Start an empty table unless it exists. One with non-null ``keys`` takes upserts."""
+        """Start an empty table unless it exists. One with non-null ``keys`` takes upserts.
+
+        An existing table that has no keys yet is given them, which rewrites it once.
+        """
         if table not in self._tables:
             self.reset(table, schema, keys)
+        elif keys and not self._entry(table)["keys"]:
+            rows = self.read(table)
+            self.reset(table, schema, keys)
+            self.upsert(table, rows.repartitionByRange(*keys))
 
     def reset(self, table: str, schema: StructType | str, keys: Sequence[str] = ()) -> None:
         """Start a table anew and empty."""
         parsed = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._tables[table] = {"schema": parsed.jsonValue(), "keys": list(keys), "folders": []}
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's only contents and return them as stored."""
-        self.reset(table, rows.schema)
+    def replace(self, table: str, rows: DataFrame, hidden: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows`` the table's only contents and return them as stored.
+
+        The ``hidden`` columns are returned too, but readers of the table do not see them.
+        """
+        self.reset(table, StructType([field for field in rows.schema if field.name not in hidden]))
         return self._store(table, rows)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -152,26 +178,48 @@ class Draft(Release):
         if not entry["keys"]:
             raise ValueError(f"{table} was declared without keys")
         if len(entry["folders"]) >= MAX_UPSERT_FOLDERS:
-            self.compact(table)
+            self._merge_upserts(table, self._first_small_folder(table))
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         rows = rows.to(self._schema(table).add(DELETED, "boolean").toNullable())
         versioned = rows.withColumn(_VERSION, F.lit(len(entry["folders"])))
-        return self._store(table, versioned).drop(_VERSION)
+        return self._store(table, versioned.sortWithinPartitions(*entry["keys"])).drop(_VERSION)
+
+    def upsert_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Upsert into several tables, writing them at the same time."""
+        writes = {name: partial(self.upsert, name, rows) for name, rows in tables.items()}
+        return run_together(self.spark, writes)
 
     def compact(self, table: str) -> None:
         """Rewrite a table that many appends or upserts have scattered as a single folder."""
         entry = self._entry(table)
-        if len(entry["folders"]) > 1:
-            rows = self.last_written(table) if entry["keys"] else self.read(table)
-            write = self.upsert if entry["keys"] else self.append
-            entry["folders"] = []
-            write(table, rows)
+        if len(entry["folders"]) > 1 and entry["keys"]:
+            self._merge_upserts(table, 0)
+        elif len(entry["folders"]) > 1:
+            rows, entry["folders"] = self.read(table), []
+            self.append(table, rows)
+
+    def finish(self, batch: str) -> None:
+        """Mark the release as the result of a batch, so that a rerun can skip it."""
+        self.marks[_FINISHED] = [*self.marks.get(_FINISHED, []), batch]
 
     def to_json(self) -> str:
         """Return the text of the release file."""
         return json.dumps({"number": self.number, "marks": self.marks, "tables": self._tables})
 
+    def _first_small_folder(self, table: str) -> int:
+        """The first folder no larger than all later ones, so that a large one mostly stays."""
+        sizes = [Folder(self.spark, folder).size_in_bytes() for folder in self.folders(table)]
+        small = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        return next(small, len(sizes) - 2)
+
+    def _merge_upserts(self, table: str, first: int) -> None:
+        entry = self._entry(table)
+        versions = self._versions(table, self.folders(table)[first:])
+        del entry["folders"][first:]
+        ranged = versions.repartitionByRange(*entry["keys"])
+        self.upsert(table, keep_latest(ranged, entry["keys"], [_VERSION]))
+
     def _new_folder(self, parent: str) -> str:
         return f"{parent}/{self.number:08d}-{uuid4().hex[:12]}"
 

@@ -6,15 +6,14 @@ streams in its state for ever. Here a payment is kept only until its rental arri
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidyreel.functions.clock import exact_seconds
 from tidyreel.functions.numbers import money_sum
-from tidyreel.session import run_together
 from tidyreel.sources.scratch import materialize
-from tidyreel.sources.warehouse import Draft, Warehouse
+from tidyreel.sources.warehouse import DELETED, Draft, Warehouse
 from tidyreel.streaming.runner import CATCH_UP, Trigger, declare_table, publish_batches
 
 CHECKOUTS = "checkout_payments"
@@ -23,6 +22,9 @@ WAITING = "waiting_payments"
 _TOTALS = "payments bigint, paid_amount decimal(18,2), first_paid_at timestamp_ntz"
 _RENTAL = ("rental_id", "customer_id", "rental_date")
 
+# With the release in the key, a batch adds its waiting payments without reading earlier ones.
+_WAITING_KEY = ("rental_id", "first_paid_at", "release")
+
 
 def match_checkout_payments(
     rental: DataFrame,
@@ -34,35 +36,38 @@ def match_checkout_payments(
     """Keep for every rental the payments made from its start until ``grace`` later, inclusive."""
     rental_columns = "rental_id bigint, customer_id bigint, rental_date timestamp_ntz"
     declare_table(warehouse, CHECKOUTS, f"{rental_columns}, {_TOTALS}", ["rental_id"])
-    declare_table(warehouse, WAITING, f"rental_id bigint, {_TOTALS}")
+    declare_table(warehouse, WAITING, f"rental_id bigint, release int, {_TOTALS}", _WAITING_KEY)
 
     def settle(batch: DataFrame, draft: Draft) -> None:
         arrived = materialize(batch)
         new_rentals = arrived.where("payments IS NULL")
         new_payments = arrived.where("payments IS NOT NULL").drop("customer_id", "rental_date")
 
-        stored = draft.last_written(CHECKOUTS, matching=new_payments.select("rental_id"))
-        rentals = materialize(new_rentals.unionByName(stored.select(*arrived.columns)))
-        payments = new_payments.unionByName(draft.read(WAITING))
+        stored = draft.look_up(CHECKOUTS, new_payments.select("rental_id"))
+        rentals = materialize(new_rentals.unionByName(stored))
+        awaited = draft.look_up(WAITING, new_rentals.select("rental_id"))
+        payments = new_payments.unionByName(awaited.drop("release"))
         delay = exact_seconds(F.col("rental_date"), F.col("first_paid_at"))
         in_time = payments.join(rentals.select(*_RENTAL), "rental_id").where(
             delay.between(0, grace.total_seconds())
         )
-        totals = rentals.unionByName(in_time).groupBy(*_RENTAL).agg(
-            F.zeroifnull(F.sum("payments")).alias("payments"),
-            money_sum("paid_amount").alias("paid_amount"),
-            F.min("first_paid_at").alias("first_paid_at"),
-        )
-        writes = {
-            CHECKOUTS: lambda: draft.upsert(CHECKOUTS, totals),
-            WAITING: lambda: draft.replace(
-                WAITING, payments.join(rentals, "rental_id", "left_anti")
-            ),
+        totals = rentals.unionByName(in_time).groupBy(*_RENTAL)
+        early = new_payments.join(rentals, "rental_id", "left_anti")
+        waiting = early.withColumn("release", F.lit(draft.number)).groupBy(*_WAITING_KEY)
+        parked = waiting.agg(*_sums(), F.lit(False).alias(DELETED))
+        changes = {
+            CHECKOUTS: totals.agg(*_sums(), F.min("first_paid_at").alias("first_paid_at")),
+            WAITING: parked.unionByName(awaited.withColumn(DELETED, F.lit(True))),
         }
-        run_together(draft.spark, writes)
+        draft.upsert_all(changes)
 
     single_payments = payment.selectExpr(
         "rental_id", "1L AS payments", "amount AS paid_amount", "payment_date AS first_paid_at"
     )
     both = rental.select(*_RENTAL).unionByName(single_payments, allowMissingColumns=True)
     return publish_batches(both, warehouse, CHECKOUTS, settle, trigger)
+
+
+def _sums() -> list[Column]:
+    count = F.zeroifnull(F.sum("payments"))
+    return [count.alias("payments"), money_sum("paid_amount").alias("paid_amount")]

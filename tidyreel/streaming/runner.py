@@ -108,4 +108,4 @@ def seed_table(warehouse: Warehouse, table: str, rows: DataFrame, keys: Sequence
     if table not in warehouse.current().table_names():
         with warehouse.publish() as draft:
             draft.declare(table, rows.schema, keys)
-            draft.upsert(table, rows)
+            draft.upsert(table, rows.repartitionByRange(*keys))

@@ -2,7 +2,7 @@
 
 Spark turns adaptive execution off in a stateful stream, so a join there would shuffle all rentals
 for every batch and leave a hot rental to one task. Here each batch is totalled before it is joined,
-and the stored totals are the state.
+and the stored totals are the state. Rentals are traced to their stores once, on the first start.
 """
 
 from pyspark.sql import DataFrame
@@ -11,15 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidyreel.functions.clock import day_of
 from tidyreel.functions.numbers import money_sum
-from tidyreel.plans.rentals.facts import rented_copies
+from tidyreel.plans.rentals.facts import store_of_rental
 from tidyreel.sources.scratch import materialize
-from tidyreel.sources.warehouse import DELETED, Draft, Warehouse
-from tidyreel.streaming.runner import CATCH_UP, Trigger, declare_table, publish_batches
+from tidyreel.sources.warehouse import Draft, Warehouse
+from tidyreel.streaming.runner import CATCH_UP, Trigger, declare_table, publish_batches, seed_table
 
 STORE_SALES = "store_sales"
+RENTAL_STORES = "rental_stores"
 
 _COLUMNS = "store_id bigint, period_start date, payments bigint, total_sales decimal(18,2)"
-_PERIOD = ("store_id", "period_start")
+_PERIOD = ("period_start", "store_id")
 
 
 def track_store_sales(
@@ -35,13 +36,15 @@ def track_store_sales(
     ``rental`` and ``inventory`` are fixed tables. A late payment corrects its own periods.
     """
     declare_table(warehouse, STORE_SALES, _COLUMNS, _PERIOD)
+    seed_table(warehouse, RENTAL_STORES, store_of_rental(rental, inventory), ["rental_id"])
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        paid = _totals(batch, "rental_id", "day").join(rental, "rental_id")
-        daily = materialize(_totals(rented_copies(paid, inventory), "store_id", "day"))
+        paid = materialize(_totals(batch, "rental_id", "day"))
+        stores = draft.look_up(RENTAL_STORES, paid.select("rental_id"))
+        daily = materialize(_totals(paid.join(stores, "rental_id"), "store_id", "day"))
         first_days = F.sequence(F.date_sub("day", period_days - 1), "day")
         added = daily.withColumn("period_start", F.explode(first_days)).drop("day")
-        stored = draft.last_written(STORE_SALES, matching=added.select(*_PERIOD)).drop(DELETED)
+        stored = draft.look_up(STORE_SALES, added.select(*_PERIOD))
         draft.upsert(STORE_SALES, _totals(added.unionByName(stored), *_PERIOD))
 
     single_payments = payment.select(

@@ -2,16 +2,18 @@
 
 Events may come in any order. Between batches, only the rentals with one of their two events seen
 are remembered, so a return that overtakes its checkout never makes a lent copy look available.
+A batch passes its differences up from rentals to copies to shelves, and touches only its own keys.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidyreel.plans.rentals.facts import rented_copies
 from tidyreel.plans.rentals.stock import SHELF
 from tidyreel.sources.scratch import materialize
-from tidyreel.sources.warehouse import Draft, Warehouse
+from tidyreel.sources.warehouse import DELETED, Draft, Warehouse
 from tidyreel.streaming.runner import CATCH_UP, Trigger, declare_table, publish_batches, seed_table
 from tidyreel.tablespec import TableSpec
 
@@ -22,11 +24,10 @@ STOCK_EVENTS = TableSpec(
 )
 
 STOCK_LEVELS = "stock_levels"
+COPY_LOANS = "copy_loans"
 UNPAIRED = "unpaired_rentals"
 
-_UNPAIRED_COLUMNS = (
-    "film_id bigint, store_id bigint, inventory_id bigint, rental_id bigint, balance bigint"
-)
+_LOAN = ["rental_id", "inventory_id"]
 
 
 def track_stock_levels(
@@ -45,37 +46,55 @@ def track_stock_levels(
         "CAST(null AS timestamp_ntz) AS last_event_at",
     )
     seed_table(warehouse, STOCK_LEVELS, untouched, SHELF)
-    declare_table(warehouse, UNPAIRED, _UNPAIRED_COLUMNS)
+    on_the_shelf = inventory.selectExpr("inventory_id", *SHELF, "0L AS loans")
+    seed_table(warehouse, COPY_LOANS, on_the_shelf, ["inventory_id"])
+    declare_table(warehouse, UNPAIRED, "rental_id long, inventory_id long, balance long", _LOAN)
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        arrived = materialize(rented_copies(batch, inventory))
-        unpaired = draft.replace(UNPAIRED, _pair_off(arrived, draft.read(UNPAIRED)))
-        levels = draft.last_written(STOCK_LEVELS, matching=arrived.select(*SHELF))
-        draft.upsert(STOCK_LEVELS, _new_levels(levels, arrived, unpaired))
+        moves = materialize(_moves(batch))
+        rentals = _new_balances(moves, draft.look_up(UNPAIRED, moves.select(*_LOAN)))
+        stored = draft.look_up(COPY_LOANS, moves.select("inventory_id"))
+        copies = materialize(_new_loans(rentals, stored))
+        changes = {
+            UNPAIRED: rentals.where("moved != 0").withColumn(DELETED, F.col("balance") == 0),
+            COPY_LOANS: copies.where("opened != 0"),
+            STOCK_LEVELS: _new_levels(copies, draft.look_up(STOCK_LEVELS, copies.select(*SHELF))),
+        }
+        draft.upsert_all(changes)
 
     return publish_batches(events, warehouse, STOCK_LEVELS, update, trigger)
 
 
-def _pair_off(arrived: DataFrame, unpaired: DataFrame) -> DataFrame:
-    """Return the rentals whose ``balance`` is 1, being open, or -1, awaiting their checkout."""
-    loan = [*SHELF, "inventory_id", "rental_id"]
-    moves = arrived.selectExpr(*loan, "if(is_return, -1L, 1L) AS balance").unionByName(unpaired)
-    return moves.groupBy(*loan).agg(F.sum("balance").alias("balance")).where("balance != 0")
+def _moves(events: DataFrame) -> DataFrame:
+    moves = events.selectExpr("*", "if(is_return, -1, 1) AS moved", "int(NOT is_return) AS lent")
+    return _totals(moves, _LOAN, "moved", "lent")
 
 
-def _new_levels(levels: DataFrame, arrived: DataFrame, unpaired: DataFrame) -> DataFrame:
-    activity = arrived.groupBy(*SHELF).agg(
-        F.count_if(~F.col("is_return")).alias("new_checkouts"), F.max("event_at").alias("event_at")
-    )
-    lent = unpaired.where("balance > 0").groupBy(*SHELF).agg(
-        F.count("*").alias("loans"), F.count_distinct("inventory_id").alias("copies_out")
-    )
-    shelves = levels.join(activity, list(SHELF)).join(lent, list(SHELF), "left")
+def _new_balances(moves: DataFrame, unpaired: DataFrame) -> DataFrame:
+    """A rental's ``balance`` is 1 while it is open, and -1 while it awaits its checkout."""
+    before = moves.join(unpaired, _LOAN, "left").fillna(0, "balance")
+    opened = F.expr("int(balance + moved > 0) - int(balance > 0)")
+    return before.withColumns({"opened": opened, "balance": F.expr("balance + moved")})
+
+
+def _new_loans(rentals: DataFrame, copies: DataFrame) -> DataFrame:
+    before = _totals(rentals, ["inventory_id"], "opened", "lent").join(copies, "inventory_id")
+    left_shelf = F.expr("int(loans + opened > 0) - int(loans > 0)")
+    return before.withColumns({"left_shelf": left_shelf, "loans": F.expr("loans + opened")})
+
+
+def _new_levels(copies: DataFrame, levels: DataFrame) -> DataFrame:
+    shelves = _totals(copies, SHELF, "opened", "lent", "left_shelf").join(levels, list(SHELF))
     return shelves.selectExpr(
         *SHELF,
         "copies",
-        "checkouts + new_checkouts AS checkouts",
-        "coalesce(loans, 0) AS open_rentals",
-        "copies - coalesce(copies_out, 0) AS available_copies",
+        "checkouts + lent AS checkouts",
+        "open_rentals + opened AS open_rentals",
+        "available_copies - left_shelf AS available_copies",
         "greatest(last_event_at, event_at) AS last_event_at",
     )
+
+
+def _totals(rows: DataFrame, keys: Sequence[str], *counts: str) -> DataFrame:
+    sums = [F.sum(count).alias(count) for count in counts]
+    return rows.groupBy(*keys).agg(*sums, F.max("event_at").alias("event_at"))

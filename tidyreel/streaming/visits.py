@@ -1,7 +1,8 @@
 """Grouping each customer's streaming rentals into visits that pauses separate.
 
 Spark's session windows need a watermark and drop what arrives behind it. Here the stored visits are
-the state, so a rental of any age can extend a visit or unite two.
+the state, so a rental of any age can extend a visit or unite two. A batch reads only the visits
+that lie within a pause of its own rentals' days.
 """
 
 from datetime import timedelta
@@ -11,15 +12,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidyreel.functions.clock import EPOCH, exact_seconds, moment
+from tidyreel.operators.filters import touching
 from tidyreel.operators.intervals import merge_nearby
-from tidyreel.operators.slicing import UNSLICED
 from tidyreel.sources.scratch import materialize
 from tidyreel.sources.warehouse import DELETED, Draft, Warehouse
 from tidyreel.streaming.runner import CATCH_UP, Trigger, declare_table, publish_batches
 
 VISITS = "customer_visits"
 
-_COLUMNS = "customer_id bigint, visit_start timestamp_ntz, visit_end timestamp_ntz, rentals bigint"
+# Scans can skip by dates but not by timestamps without a zone, so each visit also has its days.
+DAYS = ("first_day", "last_day")
+
+_COLUMNS = """customer_id bigint, visit_start timestamp_ntz, visit_end timestamp_ntz,
+    rentals bigint, first_day date, last_day date"""
 _AS_INTERVAL = {"visit_start": "start", "visit_end": "end"}
 
 
@@ -30,21 +35,18 @@ def track_visits(
     longest_pause: timedelta = timedelta(minutes=30),
 ) -> StreamingQuery:
     """Keep one row per visit: a run of a customer's rentals with no longer pause between them."""
-    declare_table(warehouse, VISITS, _COLUMNS, ["customer_id", "visit_start"])
+    declare_table(warehouse, VISITS, _COLUMNS, ["visit_start", "customer_id"])
     pause_seconds = int(longest_pause.total_seconds())
+    pause = F.expr(f"INTERVAL {pause_seconds} SECONDS")
 
     def update(batch: DataFrame, draft: Draft) -> None:
         arrived = materialize(_time_slots(batch, pause_seconds))
-        written = draft.last_written(VISITS, matching=arrived.select("customer_id"))
-        stored = written.where(~F.col(DELETED)).drop(DELETED).withColumnsRenamed(_AS_INTERVAL)
-        # A customer has at most one slot and one visit per pause, so no group can be hot.
-        visits = merge_nearby(
-            arrived.unionByName(stored),
-            "customer_id",
-            F.expr(f"INTERVAL {pause_seconds} SECONDS"),
-            UNSLICED,
-            rentals=F.sum("rentals"),
-        )
+        reach = [F.col("start"), F.col("start") - pause, F.col("end") + pause]
+        spans = arrived.select([time.cast("date") for time in reach])
+        nearby = draft.look_up(VISITS, arrived.select("customer_id"), touching(spans, *DAYS))
+        stored = materialize(nearby.drop(*DAYS).withColumnsRenamed(_AS_INTERVAL))
+        together = arrived.unionByName(stored)
+        visits = merge_nearby(together, "customer_id", pause, rentals=F.sum("rentals"))
         draft.upsert(VISITS, _differences(stored, visits))
 
     checkouts = rental.select("customer_id", "rental_date")
@@ -63,15 +65,21 @@ def _time_slots(rental: DataFrame, seconds: int) -> DataFrame:
 
 
 def _differences(stored: DataFrame, visits: DataFrame) -> DataFrame:
-    """Return the visits that are new or have grown, and deletions for those they absorbed."""
-    before = stored.selectExpr("customer_id", "start", "rentals AS rentals_before")
+    """Return the visits that are new or have grown, and deletions for those they absorbed.
+
+    A deletion keeps its visit's end, so that a lookup which finds the visit also finds its
+    deletion.
+    """
+    before = stored.withColumnsRenamed({"end": "end_before", "rentals": "rentals_before"})
     changed = visits.join(before, ["customer_id", "start"], "full").where(
         "NOT (rentals <=> rentals_before)"
     )
     return changed.selectExpr(
         "customer_id",
         "start AS visit_start",
-        "end AS visit_end",
+        "coalesce(end, end_before) AS visit_end",
         "rentals",
+        "date(start) AS first_day",
+        "date(coalesce(end, end_before)) AS last_day",
         f"rentals IS NULL AS {DELETED}",
     )
