@@ -5,43 +5,46 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyreel.functions.clock import minute_of
+from tidyreel.functions.clock import EPOCH, exact_seconds, minute_of, moment, whole_seconds
+from tidyreel.operators.intervals import merge_nearby
+from tidyreel.operators.slicing import UNSLICED
 from tidyreel.plans.integrity.changelog import is_delete, table_as_of
 from tidyreel.schemas import RENTAL_CUSTOMER
 from tidyreel.sources.scratch import materialize
 from tidyreel.sources.warehouse import Warehouse
 
-# A mass delete removes more than this many customers in a minute, at this multiple of the log's
-# mean rate.
+# A mass delete removes more than this many customers, at this multiple of the usual rate.
 MASS_DELETE_CUSTOMERS = 5
-MASS_DELETE_RATE_FACTOR = 50
+MASS_DELETE_RATE_FACTOR = 10
+
+# A burst ends with a pause as long as the usual one between changes, but within these seconds.
+SHORTEST_PAUSE, LONGEST_PAUSE = 2, 30
 
 
 def find_mass_deletes(changes: DataFrame) -> DataFrame:
-    """Return the clock minutes in which the log deletes far more customers than it usually does.
+    """Return ``(first_delete, last_delete, deleted_customers, recover_to)`` for each burst.
 
-    ``recover_to`` is the last instant before the minute's first delete.
+    The usual rate is that of the log's other changes, which no burst can raise. ``recover_to`` is
+    the last instant before the burst.
     """
-    first_delete = F.min(F.when(is_delete(), F.col("changed_at")))
-    minutes = changes.groupBy(minute_of("changed_at").alias("minute")).agg(
-        F.count_distinct(F.when(is_delete(), F.col("customer_id"))).alias("deleted_customers"),
-        (first_delete - F.expr("INTERVAL 1 MICROSECOND")).alias("recover_to"),
-    )
-    deleted = F.col("deleted_customers")
-    usual = minutes.agg(F.avg(deleted)).scalar()
-    return minutes.where(
-        (deleted > MASS_DELETE_CUSTOMERS) & (deleted > usual * MASS_DELETE_RATE_FACTOR)
+    usual = _other_changes_per_second(changes)
+    deletes = changes.where(is_delete())
+    bursts = _join_periods(deletes, _runs_of_deletes(deletes, usual), "inner")
+    counted = bursts.groupBy("first_delete", "last_delete").agg(
+        F.count_distinct("customer_id").alias("deleted_customers")
     )
+    seconds = F.greatest(exact_seconds(F.col("first_delete"), F.col("last_delete")), F.lit(1))
+    least = F.greatest(seconds * (usual * MASS_DELETE_RATE_FACTOR), F.lit(MASS_DELETE_CUSTOMERS))
+    massive = counted.where(F.col("deleted_customers") > least)
+    return massive.withColumn("recover_to", F.expr("first_delete - INTERVAL 1 MICROSECOND"))
 
 
 def without_mass_deletes(changes: DataFrame) -> DataFrame:
-    """Return the log without the deletes of the minutes that `find_mass_deletes` reports.
+    """Return the log without the deletes of the bursts that `find_mass_deletes` reports.
 
     Replaying it undoes the mistake yet keeps the later changes, which stopping before it loses.
     """
-    in_mass_delete = is_delete() & (minute_of("changed_at") == F.col("minute"))
-    # Once they are stored, Spark sees how few these minutes are and need not shuffle the log.
-    return changes.join(materialize(find_mass_deletes(changes)), in_mass_delete, "left_anti")
+    return _join_periods(changes, find_mass_deletes(changes), "left_anti")
 
 
 def recover_customers(
@@ -54,3 +57,40 @@ def recover_customers(
     with destination.publish() as draft:
         draft.marks["recovered_to"] = target_time.isoformat()
         return draft.replace(RENTAL_CUSTOMER.name, table_as_of(snapshot, changes, target_time))
+
+
+def _other_changes_per_second(changes: DataFrame) -> float:
+    others = F.count_distinct(F.when(~is_delete(), F.col("change_id")))
+    span = exact_seconds(F.min("changed_at"), F.max("changed_at"))
+    count, seconds = changes.agg(others, span).first()
+    return count / max(float(seconds or 0), 1)
+
+
+def _runs_of_deletes(deletes: DataFrame, usual: float) -> DataFrame:
+    """Merge the stretches of two seconds in which deletes outnumber the usual changes.
+
+    The stretches overlap, so a burst's first few deletes share one with the many that follow. There
+    is at most one per second of the calendar, however large the log is.
+    """
+    second = whole_seconds(moment(EPOCH), F.col("changed_at"))
+    stretches = deletes.withColumn("stretch", F.explode(F.array(second - 1, second)))
+    totals = stretches.groupBy("op", "stretch").agg(
+        F.min("changed_at").alias("start"),
+        F.max("changed_at").alias("end"),
+        F.count_distinct("change_id").alias("deletes"),
+    )
+    pause = max(SHORTEST_PAUSE, round(1 / max(usual, 1 / LONGEST_PAUSE)))
+    busy = totals.where(F.col("deletes") > 2 * usual)
+    runs = merge_nearby(busy, "op", F.expr(f"INTERVAL {pause} SECONDS"), UNSLICED)
+    return runs.selectExpr("start AS first_delete", "end AS last_delete")
+
+
+def _join_periods(changes: DataFrame, periods: DataFrame, how: str) -> DataFrame:
+    """Join deletes to the period in which they fall, by way of the minutes that it touches."""
+    first = minute_of("first_delete")
+    count = F.floor(whole_seconds(first, F.col("last_delete")) / 60).cast("int")
+    steps = periods.withColumn("step", F.explode(F.sequence(F.lit(0), count)))
+    # Once they are stored, Spark sees how few these minutes are and need not shuffle the log.
+    minutes = materialize(steps.withColumn("minute", first + F.make_dt_interval(mins="step")))
+    inside = F.expr("changed_at BETWEEN first_delete AND last_delete") & is_delete()
+    return changes.join(minutes, (minute_of("changed_at") == F.col("minute")) & inside, how)

@@ -3,7 +3,7 @@ WITH deciding AS (
     FROM customer_changes
     WHERE changed_at <= TIMESTAMP '2026-08-01' AND NOT (
         op = 'delete'
-        AND date_trunc('minute', changed_at) IN (SELECT minute FROM ${find_mass_deletes})
+        AND EXISTS (FROM ${find_mass_deletes} WHERE changed_at BETWEEN first_delete AND last_delete)
     )
     ORDER BY changed_at DESC, change_id DESC
 )
