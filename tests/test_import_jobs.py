@@ -19,6 +19,7 @@ from tests.support import (
 from tidyreel.operators.constraints import ConstraintError
 from tidyreel.plans.imports import accounts, drills, etl, incremental, profile, quality, queries
 from tidyreel.plans.imports.cleansing import built_in_city_lookup, clean_orders
+from tidyreel.plans.imports.replay import replay_rejected
 from tidyreel.plans.statements import statement
 from tidyreel.schemas import (
     FINAL_CUSTOMERS,
@@ -107,10 +108,8 @@ def test_the_stored_rejects_and_quality_log_match_their_statements(spark, awkwar
 def test_an_invalid_newer_order_withdraws_a_customer_for_good(spark, warehouse):
     cities = built_in_city_lookup(spark)
     loads = [order(1), order(2, age="200", order_date="2026-02-01"), order(3)]
-    for number, row in enumerate(loads):
-        incremental.merge_load(
-            warehouse, str(number), table_of(spark, STAGING_CUSTOMERS, row), cities
-        )
+    for row in loads:
+        incremental.merge_load(warehouse, table_of(spark, STAGING_CUSTOMERS, row), cities)
     assert_rows(
         incremental.outcomes(warehouse).select("staging_id", "reject_reason"),
         [(1, "Duplicate kayit"), (2, "Gecersiz yas"), (3, "Duplicate kayit")],
@@ -119,13 +118,45 @@ def test_an_invalid_newer_order_withdraws_a_customer_for_good(spark, warehouse):
 
 def test_repeated_and_overlapping_loads_end_like_a_full_rebuild(spark, awkward, warehouse):
     staging, cities = read_tables(spark, awkward, "staging_customers", "dim_city_lookup").values()
-    assert incremental.merge_load(warehouse, "late", staging.where("staging_id > 200"), cities)
-    assert incremental.merge_load(warehouse, "early", staging.where("staging_id < 600"), cities)
-    assert not incremental.merge_load(warehouse, "late", staging, cities)
+    assert incremental.merge_load(warehouse, staging.where("staging_id > 200"), cities)
+    assert incremental.merge_load(warehouse, staging.where("staging_id < 600"), cities)
+    assert not incremental.merge_load(warehouse, staging.where("staging_id > 200"), cities)
     expected = run_sql(awkward, statement("customer_etl_incremental"))
     assert_rows(incremental.outcomes(warehouse), rows_of(expected))
 
 
+def test_a_second_backfill_merges_the_rows_that_have_arrived_in_any_period(spark, warehouse):
+    cities, earlier = built_in_city_lookup(spark), NOW - timedelta(1)
+    loaded = [earlier, NOW, earlier, NOW + timedelta(30)]
+    rows = [order(n, email=f"{n}@mail.test") | {"loaded_at": at} for n, at in enumerate(loaded)]
+    for staged in (rows[:2], rows, rows):
+        incremental.backfill(warehouse, table_of(spark, STAGING_CUSTOMERS, *staged), cities, [NOW])
+    assert_rows(
+        incremental.outcomes(warehouse).where("accepted").select("staging_id"), zip(range(4))
+    )
+    assert warehouse.current().number == 4
+
+
+def test_a_replay_rescues_and_displaces_rows_and_a_second_one_changes_nothing(spark, warehouse):
+    swapped = {"email": "5550000003", "phone": "c@mail.test"}
+    rows = [order(1), order(2, order_date="2026/02/01", age="200"), order(3, **swapped)]
+    rows += [order(4, email="d@mail.test"), order(5, email="e@mail.test", unit_price="1,500")]
+    staging, cities = table_of(spark, STAGING_CUSTOMERS, *rows), built_in_city_lookup(spark)
+    with warehouse.publish() as draft:
+        etl.route_staged_rows(draft, staging, cities, NOW)
+
+    changes = replay_rejected(warehouse, staging, cities, NOW).select("staging_id", "new_reason")
+    assert_rows(changes, [(1, "Duplicate kayit"), (3, None)])
+    customers, rejected = warehouse.read(etl.CUSTOMERS), warehouse.read(etl.REJECTED)
+    assert_rows(customers.select("customer_id", "email"), [(2, "d@mail.test"), (3, "c@mail.test")])
+    assert_rows(rejected.select("staging_id"), [(1,), (2,), (5,)])
+    assert rejected.select("rejected_id").distinct().count() == 3
+
+    assert replay_rejected(warehouse, staging, cities, NOW + timedelta(1)).isEmpty()
+    assert_rows(warehouse.read(etl.CUSTOMERS), rows_of(customers))
+    assert_rows(warehouse.read(etl.REJECTED), rows_of(rejected))
+
+
 def test_a_delivery_is_repeated_only_if_it_holds_the_same_records_equally_often(spark):
     first, shifted = {"city": None, "country": "TR"}, {"city": "TR", "country": None}
     files = {"a": [first, {}], None: [{}, first], "c": [shifted, {}], "d": [first, {}, {}]}

@@ -5,13 +5,14 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import NOW, assert_matches_sql, assert_rows, rows_of
+from tests.support import NOW, assert_matches_sql, assert_rows, rows_of, table_of
 from tidyreel.operators import constraints, referential, writes
 from tidyreel.plans.dates import CHANGE_LOG_END
 from tidyreel.plans.integrity import maintenance
 from tidyreel.plans.statements import statement
-from tidyreel.schemas import FILM
+from tidyreel.schemas import CUSTOMER_CHANGES, FILM, RENTAL_CUSTOMER
 from tidyreel.sources.literals import literal_table
+from tidyreel.sources.scratch import materialize
 from tidyreel.sources.tables import read_table, read_tables
 from tidyreel.tablespec import Action, ForeignKey, TableSpec, by_name
 
@@ -42,12 +43,12 @@ def club(spark):
     return {name: literal_table(spark, rows[name], CLUB[name].schema.toDDL()) for name in CLUB}
 
 
-def test_enforce_names_every_broken_constraint_and_lets_nulls_pass(spark, club):
-    constraints.enforce(club["team"], CLUB["team"])
+def test_a_checked_write_names_every_broken_constraint_and_lets_nulls_pass(spark, club):
+    assert constraints.write_checked(materialize, club["team"], CLUB["team"]) == 5
     broken = literal_table(spark, [(1, "a"), (1, "a"), (None, "abc")], "id bigint, code string")
     listed = "invalid code: 1 rows; missing id: 1 rows; primary key: 2 rows; unique code: 2 rows"
     with pytest.raises(constraints.ConstraintError, match=listed):
-        constraints.enforce(broken, CLUB["team"])
+        constraints.write_checked(materialize, broken, CLUB["team"])
 
 
 def test_defaults_fill_omitted_columns_but_not_explicit_nulls(spark):
@@ -62,10 +63,10 @@ def test_defaults_fill_omitted_columns_but_not_explicit_nulls(spark):
 def test_key_updates_cascade_unless_they_collide_or_are_restricted(spark, club):
     moves = [(1, 7), (2, 8), (3, 1), (4, 9), (5, 9), (99, 7)]
     requests = literal_table(spark, moves, "old_id bigint, new_id bigint")
-    update = referential.update_keys(club, CLUB, "team", requests, NOW)
+    update = referential.update_keys(club, CLUB, {"team": requests}, NOW)
     assert_rows(update.tables["team"].select("id"), [(7,), (2,), (3,), (4,), (5,)])
     assert_rows(update.tables["fan"], [(10, 7, NOW), (11, 2, EARLIER)])
-    assert dict(rows_of(update.blocked.drop("new_id"))) == {
+    assert dict(rows_of(update.blocked.select("old_id", "reason"))) == {
         2: "other rows refer to the old id",
         3: "new id is in use",
         4: "new id is requested more than once",
@@ -96,6 +97,27 @@ def test_merging_a_batch_twice_changes_nothing_and_refuses_each_change_once(
     assert {"missing store_id", "invalid first_name"} <= set(dict(refused).values())
 
 
+@pytest.mark.parametrize("arrival", ["older newer older", "newer older newer"])
+def test_batches_in_any_order_neither_revive_nor_overwrite_nor_restamp(spark, warehouse, arrival):
+    row = {"store_id": 1, "last_name": "", "address_id": 1, "activebool": True, "create_date": NOW}
+
+    def change(change_id: int, changed_at: datetime, customer_id: int, op: str) -> dict:
+        key = {"change_id": change_id, "changed_at": changed_at, "customer_id": customer_id}
+        return {**key, **row, "op": op, "first_name": f"change {change_id}"}
+
+    batches = {
+        "older": [change(9, EARLIER, 1, "update"), change(2, NOW, 2, "delete")],
+        "newer": [change(3, NOW, 1, "delete"), change(4, NOW, 2, "insert")],
+    }
+    with warehouse.publish() as draft:
+        draft.replace(maintenance.CUSTOMERS, table_of(spark, RENTAL_CUSTOMER, {"customer_id": 1}))
+    for name, run_time in zip(arrival.split(), [NOW, NOW, CHANGE_LOG_END]):
+        batch = table_of(spark, CUSTOMER_CHANGES, *batches[name])
+        maintenance.merge_changes(warehouse, batch, run_time)
+    merged = warehouse.read(maintenance.CUSTOMERS)
+    assert_rows(merged.select("customer_id", "first_name", "last_update"), [(2, "change 4", NOW)])
+
+
 def test_renumbering_publishes_whole_tables_with_stamps(spark, awkward, awkward_rows, warehouse):
     tables = read_tables(spark, awkward, "rental_customer", "rental", "payment")
     changes = read_table(spark, awkward, "customer_changes")

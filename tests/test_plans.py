@@ -3,11 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import session_with
+from tests.support import NOW, session_with
 from tidyreel.operators.filters import filter_computed
 from tidyreel.operators.lookup import join_totals
+from tidyreel.plans.imports import quality
+from tidyreel.plans.imports.cleansing import clean_orders
 from tidyreel.plans.registry import named_queries
 from tidyreel.plans.rentals.facts import rented_copies
+from tidyreel.sources.tables import read_table
 
 QUERIES = named_queries()
 
@@ -73,6 +76,17 @@ def test_a_profile_scans_its_table_once(spark, sample, plan, name):
     assert plan(QUERIES[name](spark, sample)).count("FileScan") == 1
 
 
+def test_the_quality_reports_scan_staging_once(spark, sample, plan):
+    orders = clean_orders(read_table(spark, sample, "staging_customers"))
+    for report in (quality.quality_log(orders, NOW), QUERIES["fill_rates"](spark, sample)):
+        assert plan(report, "formatted").count("staging_customers.parquet") == 1
+
+
+def test_a_stemmed_search_neither_joins_nor_shuffles_the_catalogue(large_tables, sample, plan):
+    text = plan(QUERIES["film_search_stemmed"](large_tables, sample))
+    assert "Join" not in text and "Exchange" not in text
+
+
 def test_dates_and_columns_reach_the_scan(spark, sample, plan):
     text = plan(QUERIES["rewards_report"](spark, sample), "formatted")
     assert "GreaterThanOrEqual(payment_date,2026-03-01T00:00)" in text

@@ -14,6 +14,7 @@ from tidyreel.plans.rentals import queries as reports
 from tidyreel.schemas import CUSTOMER_CHANGES, FILM, RENTAL_CUSTOMER, RENTAL_TABLES
 from tidyreel.sources.literals import literal_table
 from tidyreel.sources.tables import read_tables
+from tidyreel.tablespec import TableSpec, by_name
 
 # A made-up normalized dump, password included. "|" stands for a tab and "@" for a timestamp.
 NORMALIZED_DUMP = {
@@ -49,7 +50,7 @@ def test_an_exported_dump_restores_without_loss(spark, awkward, awkward_rows, tm
     tables = read_tables(spark, awkward, *RENTAL_TABLES)
     tables["film"] = tables["film"].repartition(3)
     dumps.export_dump(spark, tables, str(tmp_path / "dump"))
-    files = list(tmp_path.glob("dump/film/part-*"))
+    files = list(tmp_path.glob("dump/*/film/part-*"))
     assert len(files) == 3 and all(file.read_bytes().endswith(b"\n\\.\n") for file in files)
 
     summary = dumps.restore_dump(spark, str(tmp_path / "dump"), warehouse.root)
@@ -63,6 +64,24 @@ def test_an_exported_dump_restores_without_loss(spark, awkward, awkward_rows, tm
     assert {("staff", "unique managed_store_id"), ("rental", "foreign key staff_id")} <= broken
 
 
+def test_a_stopped_export_is_never_restored_and_can_be_run_again(spark, tmp_path, warehouse):
+    root, catalogue = str(tmp_path / "dump"), by_name(TableSpec("numbers", "id bigint"))
+
+    def stop_an_export():
+        with pytest.raises(PySparkException):
+            dumps.export_dump(spark, {"numbers": spark.range(1).selectExpr("1 div id AS id")}, root)
+
+    stop_an_export()
+    for folder in (root, *map(str, tmp_path.glob("dump/*"))):
+        with pytest.raises(dumps.IncompleteDumpError):
+            dumps.restore_dump(spark, folder, warehouse.root, catalogue)
+    dumps.export_dump(spark, {"numbers": spark.range(2), "nothing": spark.range(0)}, root)
+    assert [file.read_text() for file in tmp_path.glob("dump/*/nothing/part-*")] == ["\\.\n"]
+    stop_an_export()
+    dumps.restore_dump(spark, root, warehouse.root, catalogue)
+    assert_rows(warehouse.read("numbers"), [(0,), (1,)])
+
+
 def test_reports_run_on_a_restored_normalized_dump(spark, tmp_path, warehouse):
     for name, lines in NORMALIZED_DUMP.items():
         text = "\n".join([*lines, "\\.", "", ""]).replace("|", "\t")
@@ -110,7 +129,7 @@ def test_undoing_a_mass_delete_keeps_ordinary_deletes_and_later_changes(spark, w
     snapshot = table_of(spark, RENTAL_CUSTOMER, *({"customer_id": key} for key in range(9)))
 
     found = point_in_time.find_mass_deletes(changes)
-    assert rows_of(found) == [(burst.replace(second=0), 7, burst - timedelta(microseconds=1))]
+    assert rows_of(found) == [(burst, burst, 7, burst - timedelta(microseconds=1))]
     kept = point_in_time.without_mass_deletes(changes)
     recovered = point_in_time.recover_customers(snapshot, kept, NOW + timedelta(1), warehouse)
     assert_rows(
@@ -119,6 +138,48 @@ def test_undoing_a_mass_delete_keeps_ordinary_deletes_and_later_changes(spark, w
     )
 
 
+@pytest.mark.parametrize(
+    ("log_minutes", "changes_per_minute", "bursts"),
+    [
+        pytest.param(45, 1, [(630, 5_000, 0.0002)], id="short log"),
+        pytest.param(1_440, 1, [(6_059, 5_000, 0.01)], id="across a minute"),
+        pytest.param(45, 1, [(600, 900, 0.5)], id="several minutes"),
+        pytest.param(45, 1, [(600, 50, 0.1), (660, 5_000, 0.01)], id="two bursts"),
+        pytest.param(5, 1_200, [(100.999, 3_000, 0.001)], id="busy log"),
+        pytest.param(0, 1, [(0, 100, 1)], id="nothing else"),
+        pytest.param(5, 1_200, [], id="none"),
+    ],
+)
+def test_each_burst_is_found_whole_and_recovery_stops_just_before_it(
+    spark, log_minutes, changes_per_minute, bursts
+):
+    """A burst is its start, size and spacing. One in 40 of the other changes is a delete too."""
+    log = [
+        (
+            NOW + timedelta(minutes=number / changes_per_minute),
+            "update" if number % 40 else "delete",
+        )
+        for number in range(log_minutes * changes_per_minute)
+    ]
+    ordinary, expected = [time for time, op in log if op == "delete"], []
+    for start, count, spacing in bursts:
+        times = [NOW + timedelta(seconds=start + number * spacing) for number in range(count)]
+        log += [(time, "delete") for time in times]
+        # In a busy log, the ordinary deletes in and next to a burst cannot be told from it.
+        margin = timedelta(seconds=1)
+        times += [time for time in ordinary if times[0] - margin < time < times[-1] + margin]
+        expected.append(
+            (min(times), max(times), len(times), min(times) - timedelta(microseconds=1))
+        )
+    rows = [(number, number, *entry) for number, entry in enumerate(log)]
+    changes = literal_table(
+        spark, rows, "change_id long, customer_id long, changed_at timestamp_ntz, op string"
+    )
+    assert_rows(point_in_time.find_mass_deletes(changes), expected)
+    undone = sum(count for _, _, count, _ in expected)
+    assert point_in_time.without_mass_deletes(changes).count() == len(log) - undone
+
+
 def test_a_snapshot_restores_every_table_exactly(spark, awkward, awkward_rows, backups, warehouse):
     tables = read_tables(spark, awkward, *RENTAL_TABLES)
     manifest = backups.take(tables, NOW).where("size_bytes > 0").drop("size_bytes")

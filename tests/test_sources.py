@@ -4,13 +4,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of, session_with
 from tidyreel.session import run_together
 from tidyreel.sources import csv, dump, scratch
 from tidyreel.sources import warehouse as warehouses
-from tidyreel.sources.lines import LINE_COLUMNS, read_lines
+from tidyreel.sources.lines import LINE_COLUMNS, number_scans, read_lines, scan_text
 from tidyreel.sources.literals import literal_table
 from tidyreel.sources.warehouse import DELETED, Warehouse
 from tidyreel.tablespec import TableSpec
@@ -21,6 +22,14 @@ def lines_of(spark, *texts):
     return literal_table(spark, rows, LINE_COLUMNS)
 
 
+def records_of(lines):
+    return csv.with_csv_fields(csv.judge_csv_lines(lines, 3), "abc").where("is_record")
+
+
+def malformed_of(lines):
+    return csv.judge_csv_lines(lines, 3).where("NOT is_record")
+
+
 def cluster_session(settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
@@ -37,17 +46,34 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     )
 
 
+def test_each_scan_reads_only_its_own_files_and_ends_at_a_marker_in_any_split(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "100"})
+    texts = {"ended": [f"line {number}" for number in range(60)], "open": ["only line"]}
+    (tmp_path / "ended").write_text("\n".join([*texts["ended"], "END"] * 2))
+    (tmp_path / "open").write_text("only line")
+    scans = {name: scan_text(session.read, str(tmp_path / name)) for name in texts}
+    numbered = number_scans(scans, "END")
+    for name, lines in numbered.items():
+        assert_rows(lines.select("line_no", "line_text"), enumerate(texts[name], 1))
+        read = [Path(file).name for file in lines.inputFiles() if str(tmp_path) in file]
+        assert read == [name]
+
+    (tmp_path / "open").write_text("two\nlines")
+    with pytest.raises(PySparkException, match="changed while it was read"):
+        numbered["open"].collect()
+
+
 def test_csv_tells_null_from_empty_and_accounts_for_every_line(spark):
     long_field = 'x,""' * 20_000
     good = [',"", c', '"a,""b""",\\,', f'"{long_field}",,']
     bad = ["", "a,b", "a,b,c,d", '"a,b,c', 'a"b,c,d', '"a" ,b,c']
     lines = lines_of(spark, "any header", *good, *bad)
     assert_rows(
-        csv.csv_records(lines, "abc").select(*"abc"),
+        records_of(lines).select(*"abc"),
         [(None, "", " c"), ('a,"b"', "\\", None), ('x,"' * 20_000, None, None)],
     )
     assert_rows(
-        csv.malformed_csv_lines(lines, "abc").select("line_no", "line_text"), enumerate(bad, 5)
+        malformed_of(lines).select("line_no", "line_text"), enumerate(bad, 5)
     )
 
 
@@ -57,11 +83,11 @@ def test_quoted_line_breaks_join_lines_but_a_stray_quote_swallows_none(splitting
     lines = lines_of(splitting, '"header', *stray, *long_records, *too_long)
     joined = csv.join_long_records(lines, "abc", max_lines=3)
     assert_rows(
-        csv.csv_records(joined, "abc").select("line_no", *"abc"),
+        records_of(joined).select("line_no", *"abc"),
         [(3, "d", "e", "f"), (4, "a", "two\nlines", "c"), (6, 'say\n"hi"\nthere', None, None)],
     )
     assert_rows(
-        csv.malformed_csv_lines(joined, "abc").select("line_text"), zip([stray[0], *too_long])
+        malformed_of(joined).select("line_text"), zip([stray[0], *too_long])
     )
 
 
@@ -99,6 +125,18 @@ def test_a_scratch_scope_removes_only_what_was_written_inside_it(spark, tmp_path
     assert len(list(tmp_path.rglob("*.parquet"))) == 1 and kept.count() == 3
 
 
+def test_an_iterative_operator_leaves_only_its_result_behind(spark):
+    passes = []
+
+    @scratch.stores_only_result
+    def doubled(rows):
+        passes.append(scratch.materialize(rows))
+        return passes[0].selectExpr("2 * id AS id")
+
+    assert_rows(doubled(spark.range(2)), [(0,), (2,)])
+    assert not any(Path(file.removeprefix("file:")).exists() for file in passes[0].inputFiles())
+
+
 def test_routed_rows_reach_their_own_tables(spark, warehouse):
     rows = spark.range(3).selectExpr("id", "2 * id AS twice")
     with warehouse.publish() as draft:
@@ -162,3 +200,15 @@ def test_upserts_and_deletions_survive_folding(spark, warehouse, monkeypatch):
     assert len(release.folders("notes")) == 2
     assert_rows(release.read("notes"), [(1, "new"), (3, "c"), (4, "d")])
     assert rows_of(release.last_written("notes", spark.range(2, 3))) == [(2, "gone", True)]
+
+
+def test_small_upserts_are_merged_without_rewriting_a_large_folder(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouses, "MAX_UPSERT_FOLDERS", 3)
+    with warehouse.publish() as draft:
+        draft.declare("numbers", "id long, batch int", ["id"])
+        draft.upsert("numbers", spark.range(50_000).withColumn("batch", F.lit(0)))
+        large = draft.folders("numbers")[0]
+        for number in range(1, 5):
+            draft.upsert("numbers", spark.range(number, 5).withColumn("batch", F.lit(number)))
+    assert draft.folders("numbers")[0] == large and len(draft.folders("numbers")) == 3
+    assert_rows(draft.look_up("numbers", spark.range(6)), [(n, n % 5) for n in range(6)])

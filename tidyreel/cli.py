@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 from tidyreel import commands
 from tidyreel.operators.constraints import ConstraintError
+from tidyreel.plans.integrity.transactions import KINDS
+from tidyreel.plans.recovery.dumps import IncompleteDumpError
 from tidyreel.plans.recovery.snapshots import MIN_SIZE_BYTES, RETENTION_DAYS, BackupError
 from tidyreel.plans.registry import ParameterError, named_queries
 from tidyreel.session import build_session
@@ -20,13 +22,18 @@ _COMMANDS = {
     commands.load_csv: "input output --record-lines",
     commands.ingest_csv: "input output --record-lines --every",
     commands.transform: "warehouse --cities",
+    commands.replay_rejects: "warehouse --cities",
     commands.merge_load: "staging output --cities",
     commands.open_accounts: "data output",
     commands.merge_changes: "changes warehouse",
     commands.renumber_customers: "changes warehouse",
+    commands.renumber: "warehouse parents",
+    commands.merge_films: "updates inserts warehouse",
+    commands.post: "kind batch warehouse",
     commands.purge: "changes warehouse --returned-before",
     commands.export_dump: "data dump --normalized",
     commands.restore_dump: "dump output --normalized --file",
+    commands.salvage_restore: "restored output",
     commands.backup: "data root --level --min-size-bytes --retention-days",
     commands.verify_backup: "data root",
     commands.restore_backup: "root output",
@@ -42,16 +49,22 @@ _COMMANDS = {
 
 _ARGUMENTS = {
     "arrivals": {"help": "a folder with one subfolder of arriving Parquet files per table"},
+    "batch": {"help": "a Parquet folder of transactions"},
     "changes": {"help": "a Parquet folder of customer changes"},
     "data": {"help": "a warehouse, or a folder that holds each table as NAME.parquet"},
-    "dump": {"help": "a folder with one subfolder of dump files per table"},
+    "dump": {"help": "a folder of exports, or one with a subfolder of dump files per table"},
     "input": {"help": "a folder of customer CSV files"},
+    "inserts": {"help": "a Parquet folder of new films, each with a change_id"},
+    "kind": {"choices": KINDS},
     "output": {"help": "the warehouse to publish to"},
+    "parents": {"help": "the tables to renumber", "nargs": "+"},
     "query": {"help": "a name from list-queries", "choices": named_queries(), "metavar": "query"},
+    "restored": {"help": "the warehouse that restore-dump published"},
     "root": {"help": "the folder of all snapshots and their log"},
     "staging": {"help": "a Parquet folder of staged rows"},
     "statement": {"help": "one Spark SQL statement"},
     "stream": {"choices": STREAMS},
+    "updates": {"help": "a Parquet folder of film ids with the columns to change"},
     "warehouse": {"help": "the warehouse whose tables are read and changed"},
     "--cities": {"help": "a Parquet city lookup; default: the built-in one"},
     "--every": {"help": "keep running, and look for files at an interval such as '1 minute'"},
@@ -84,6 +97,8 @@ _ARGUMENTS = {
     "--to": {"help": "the last moment to replay; default: now", "type": datetime.fromisoformat},
 }
 
+_REFUSALS = (BackupError, ConstraintError, IncompleteDumpError, MissingTableError, ParameterError)
+
 log = logging.getLogger("tidyreel")
 
 
@@ -94,7 +109,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         result = options.run(SparkSession.getActiveSession() or build_session(), options)
-    except (BackupError, ConstraintError, MissingTableError, ParameterError) as error:
+    except _REFUSALS as error:
         log.error("%s", error)
         return 1
     if result is not None:

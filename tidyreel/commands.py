@@ -4,16 +4,19 @@ import logging
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tidyreel.plans.imports import accounts, etl, incremental
+from tidyreel.operators.referential import fresh_ids
+from tidyreel.plans.imports import accounts, etl, incremental, replay
 from tidyreel.plans.imports.cleansing import built_in_city_lookup, clean_orders
-from tidyreel.plans.integrity import maintenance
-from tidyreel.plans.recovery import dumps, normalized, point_in_time
+from tidyreel.plans.integrity import films, maintenance, transactions
+from tidyreel.plans.recovery import dumps, normalized, point_in_time, salvage
 from tidyreel.plans.recovery.snapshots import BackupError, Backups
 from tidyreel.plans.registry import default_parameters, named_queries, parse_parameters
 from tidyreel.plans.rentals import reports
 from tidyreel.plans.rentals.sql_functions import register_sql
 from tidyreel.schemas import CITY_LOOKUP, CUSTOMER_CHANGES, RENTAL_TABLES, STAGING_CUSTOMERS
+from tidyreel.sources.lines import LINE_COLUMNS
 from tidyreel.sources.tables import read_table, read_tables, table_names
 from tidyreel.sources.warehouse import Warehouse
 from tidyreel.streaming import ingest
@@ -49,12 +52,19 @@ def transform(spark: SparkSession, options: Namespace) -> None:
         etl.transform_staging(draft, _cities(spark, options), options.run_time)
 
 
+def replay_rejects(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Correct common slips in a warehouse's rejected orders and judge them again."""
+    warehouse = Warehouse(spark, options.warehouse)
+    staging, cities = warehouse.read(etl.STAGING), _cities(spark, options)
+    return replay.replay_rejected(warehouse, staging, cities, options.run_time)
+
+
 def merge_load(spark: SparkSession, options: Namespace) -> None:
     """Merge a Parquet folder of staged rows into the accepted and rejected tables, once."""
     staging = _read(spark, options.staging, STAGING_CUSTOMERS)
     warehouse = Warehouse(spark, options.output)
-    if not incremental.merge_load(warehouse, options.staging, staging, _cities(spark, options)):
-        log.info("%s has been merged before", options.staging)
+    if not incremental.merge_load(warehouse, staging, _cities(spark, options)):
+        log.info("the rows in %s have been merged before", options.staging)
 
 
 def open_accounts(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -77,6 +87,31 @@ def renumber_customers(spark: SparkSession, options: Namespace) -> None:
     maintenance.renumber_customers(warehouse, tables, _changes(spark, options), options.run_time)
 
 
+def renumber(spark: SparkSession, options: Namespace) -> None:
+    """Give tables of a warehouse consecutive new ids, and carry them into every reference."""
+    tables = read_tables(spark, options.warehouse, *RENTAL_TABLES)
+    requests = {name: fresh_ids(tables, RENTAL_TABLES, name) for name in options.parents}
+    warehouse = Warehouse(spark, options.warehouse)
+    maintenance.renumber_keys(warehouse, tables, requests, options.run_time)
+
+
+def merge_films(spark: SparkSession, options: Namespace) -> None:
+    """Merge edited and new films into a warehouse's catalogue, and refresh their search terms."""
+    batch = films.FilmChanges(*map(spark.read.parquet, (options.updates, options.inserts)))
+    if not films.merge_film_changes(Warehouse(spark, options.warehouse), batch, options.run_time):
+        log.info("these changes have been merged before")
+
+
+def post(spark: SparkSession, options: Namespace) -> None:
+    """Record a batch of checkouts, returns or payments in a warehouse."""
+    warehouse, batch = Warehouse(spark, options.warehouse), spark.read.parquet(options.batch)
+    parties = read_tables(spark, warehouse.root, *transactions.PARTIES)
+    if not transactions.post_transactions(
+        warehouse, parties, options.kind, batch, options.run_time
+    ):
+        log.info("the rows in %s have been posted before", options.batch)
+
+
 def purge(spark: SparkSession, options: Namespace) -> DataFrame:
     """Delete closed accounts and old rentals, unless other rows still refer to them."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -92,7 +127,7 @@ def export_dump(spark: SparkSession, options: Namespace) -> None:
     tables = _rental_tables(spark, options)
     if options.normalized:
         tables = normalized.normalize(tables)
-    dumps.export_dump(spark, tables, options.dump)
+    log.info("exported to %s", dumps.export_dump(spark, tables, options.dump))
 
 
 def restore_dump(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -101,6 +136,17 @@ def restore_dump(spark: SparkSession, options: Namespace) -> DataFrame:
     return restore(spark, options.dump, options.output, table_of_file=dict(options.file))
 
 
+def salvage_restore(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Copy the rows of a restored dump that keep every rule, and withhold the others."""
+    release, columns = Warehouse(
+        spark, options.restored
+    ).current(), StructType.fromDDL(LINE_COLUMNS)
+    line = [columns[name] for name in salvage.LINE]
+    restored = {name: release.read(name, line) for name in RENTAL_TABLES}
+    withheld = salvage.salvage_tables(restored, Warehouse(spark, options.output))
+    return withheld.groupBy("table_name", "reason").count()
+
+
 def backup(spark: SparkSession, options: Namespace) -> DataFrame:
     """Take a snapshot of the rental tables and retire the old ones."""
     return Backups(spark, options.root).take(

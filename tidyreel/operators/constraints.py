@@ -1,14 +1,13 @@
 """Auditing whole tables against constraints that a database would enforce row by row."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyreel.functions.logic import all_labels, all_present, any_of
+from tidyreel.functions.logic import all_labels, all_present, any_of, first_label
 from tidyreel.functions.text import to_json
-from tidyreel.operators.dedup import repeated_keys
-from tidyreel.operators.metrics import stack_metrics, union_all
+from tidyreel.operators.metrics import measure_write, stack_metrics, union_all
 from tidyreel.tablespec import TableSpec
 
 COUNT = "violation_count"
@@ -24,12 +23,12 @@ def missing_values(spec: TableSpec) -> dict[str, Column]:
 
 
 def bad_values(spec: TableSpec) -> dict[str, Column]:
-    """For each restricted column, the condition that it fails its check or is too long."""
+    """For each restricted column in order, the condition that it fails its check or is too long."""
     broken = {column: ~F.expr(check) for column, check in spec.checks.items()}
     for column, limit in spec.max_lengths.items():
         too_long = F.length(column) > limit
         broken[column] = broken[column] | too_long if column in broken else too_long
-    return broken
+    return {column: broken[column] for column in spec.names if column in broken}
 
 
 def row_rules(spec: TableSpec) -> dict[str, Column]:
@@ -91,17 +90,20 @@ def check_foreign_keys(
 def key_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Return ``(constraint, key, violation_count)`` for repeated primary and unique keys.
 
-    ``key`` is the repeated value as JSON. In the primary key, nulls are equal.
+    ``key`` is the repeated value as JSON. In the primary key, nulls are equal. All keys are counted
+    in one scan and one shuffle.
     """
-
-    def repeats(candidates: DataFrame, key: Sequence[str]) -> DataFrame:
-        as_json = to_json(F.struct(*key)).alias("key")
-        return repeated_keys(candidates, key, COUNT).select(as_json, COUNT)
-
-    violations = {"primary key": repeats(rows, spec.primary_key)}
+    keys = {"primary key": F.struct(*spec.primary_key)}
     for key in spec.unique:
-        violations[f"unique {', '.join(key)}"] = repeats(rows.where(all_present(key)), key)
-    return stack_metrics(violations, "constraint")
+        keys[f"unique {', '.join(key)}"] = F.when(all_present(key), F.struct(*key))
+    values = rows.select(*[value.alias(name) for name, value in keys.items()])
+    counts = values.groupingSets([[name] for name in keys], *keys).agg(F.count("*").alias(COUNT))
+    repeats = counts.where(F.col(COUNT) > 1).select(
+        first_label({name: F.isnotnull(name) for name in keys}).alias("constraint"),
+        F.coalesce(*[to_json(F.col(name)) for name in keys]).alias("key"),
+        COUNT,
+    )
+    return repeats.where("constraint IS NOT NULL")
 
 
 def audit_keys(tables: Mapping[str, DataFrame], catalogue: Mapping[str, TableSpec]) -> DataFrame:
@@ -119,13 +121,20 @@ def audit_keys(tables: Mapping[str, DataFrame], catalogue: Mapping[str, TableSpe
     return violations.unionByName(orphans)
 
 
-def enforce(rows: DataFrame, spec: TableSpec) -> None:
-    """Raise `ConstraintError` unless the rows keep the table's row rules and unique keys."""
-    in_keys = key_violations(rows, spec).groupBy("constraint").agg(F.sum(COUNT).alias(COUNT))
-    in_rows = _count_broken(rows, row_rules(spec), [], "constraint")
-    if broken := sorted(in_keys.unionByName(in_rows).collect()):
-        details = "; ".join(f"{constraint}: {count} rows" for constraint, count in broken)
+def write_checked(write: Callable[[DataFrame], DataFrame], rows: DataFrame, spec: TableSpec) -> int:
+    """Store ``rows`` with ``write``, which returns them as stored, and return their number.
+
+    Raises `ConstraintError` unless they keep the table's row rules, which are counted during the
+    write, and its unique keys.
+    """
+    stored = []
+    rules = {name: F.count_if(broken) for name, broken in row_rules(spec).items()}
+    counts = measure_write(lambda own: stored.append(write(own)), rows, n=F.count("*"), **rules)
+    row_count = counts.pop("n")
+    counts.update(key_violations(*stored, spec).groupBy("constraint").sum(COUNT).collect())
+    if details := "; ".join(f"{name}: {n} rows" for name, n in sorted(counts.items()) if n):
         raise ConstraintError(f"{spec.name} breaks its constraints ({details})")
+    return row_count
 
 
 def _key_families(

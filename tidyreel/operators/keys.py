@@ -1,35 +1,39 @@
 """Gapless surrogate ids without a global sort."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyreel.operators.ordered import row_number, running_sum, scan_groups
-from tidyreel.operators.slicing import UNSLICED, hot_group_rows
-from tidyreel.sources.literals import literal_table
+from tidyreel.operators.slicing import UNSLICED
 from tidyreel.sources.scratch import materialize
 
 _BLOCK_BITS = 14
 
 
-def assign_keys(rows: DataFrame, name: str, order: Sequence[str], start: int = 1) -> DataFrame:
+def assign_keys(
+    rows: DataFrame, name: str, order: Sequence[str], start: int = 1, wanted: str = "true"
+) -> DataFrame:
     """Put in front of ``rows`` a column of ids that count from ``start`` in ascending ``order``.
 
     The ``order`` columns must be non-null and unique together, and the last must be an integer.
     Its high bits cut the rows into blocks of at most 16,384. Each block is numbered on its own and
     shifted by the rows before it, so ids depend neither on partitioning nor on retried tasks.
 
+    Rows that fail the SQL condition ``wanted`` get a null id and use up none.
+
     ``rows`` are read twice; store them first if they are costly to compute.
     """
     *leading, last = order
     block = [*leading, "_block"]
     blocked = rows.withColumn("_block", F.shiftright(last, _BLOCK_BITS))
 
-    offsets = _with_running_size(blocked.groupBy(*block).agg(F.count("*").alias("_size")), block)
-    numbered = scan_groups(blocked, block, [last], UNSLICED, _number=row_number())
-    key = F.col("_through") - F.col("_size") + F.col("_number") + (start - 1)
+    sizes = materialize(blocked.groupBy(*block).agg(F.count_if(F.expr(wanted)).alias("_size")))
+    offsets = scan_groups(sizes, [], block, _through=running_sum("_size"))
+    counter = running_sum(F.expr(f"if({wanted}, 1L, 0L)"))
+    numbered = scan_groups(blocked, block, [last], UNSLICED, _number=counter)
+    key = F.expr(f"if({wanted}, _through - _size + _number + {start - 1}, null)")
     return numbered.join(offsets, block).select(key.alias(name), *rows.columns)
 
 
@@ -41,19 +45,6 @@ def extract_dimension(
     return scan_groups(values, [], columns, **{name: row_number()})
 
 
-def next_key(column: str) -> Column:
+def next_key(column: Column | str) -> Column:
     """Aggregate the id that follows all used ones; 1 if there are none."""
     return F.coalesce(F.max(column), F.lit(0)).cast("long") + 1
-
-
-def _with_running_size(sizes: DataFrame, block: Sequence[str]) -> DataFrame:
-    """Add ``_through``, the number of rows in each block and in all before it."""
-    spark = sizes.sparkSession
-    limit = hot_group_rows(spark)
-    # A short list of block sizes is quicker to add up here than in further Spark jobs.
-    listed = sorted(sizes.take(limit + 1))
-    if len(listed) > limit:
-        return scan_groups(materialize(sizes), [], block, _through=running_sum("_size"))
-    totals = accumulate(entry["_size"] for entry in listed)
-    entries = [(*entry, total) for entry, total in zip(listed, totals)]
-    return literal_table(spark, entries, f"{sizes.schema.toDDL()}, _through bigint")

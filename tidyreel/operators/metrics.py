@@ -1,8 +1,9 @@
 """Putting labelled results together into long-form reports."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidyreel.functions.logic import ColumnOrName
@@ -30,6 +31,15 @@ def measure(rows: DataFrame, metrics: Mapping[str, Column], label: str, value: s
     return wide.unpivot([], None, label, value)
 
 
+def measure_write(
+    write: Callable[[DataFrame], object], rows: DataFrame, **metrics: Column
+) -> dict[str, Any]:
+    """Write ``rows``, and return aggregates that were computed on the way, without another scan."""
+    observed = Observation()
+    write(rows.observe(observed, *[metric.alias(name) for name, metric in metrics.items()]))
+    return observed.get
+
+
 def order_report(report: DataFrame, *order: ColumnOrName) -> DataFrame:
     """Sort a report that has a fixed number of rows, such as one per metric, without a shuffle."""
     return report.coalesce(1).orderBy(*order)

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyreel.functions.numbers import percent
 from tidyreel.functions.text import blank_to_null, value_shape
 from tidyreel.operators.metrics import measure
 from tidyreel.sources.literals import literal_table
@@ -22,18 +21,6 @@ def profile_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return measure(rows, counts, "column_name", "null_count")
 
 
-def fill_rates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Return ``(column_name, filled_count, fill_rate)`` for the values that are not null."""
-    fills = {
-        column: F.struct(
-            F.count(column).alias("filled_count"),
-            percent(F.count(column), F.count("*")).alias("fill_rate"),
-        )
-        for column in columns
-    }
-    return measure(rows, fills, "column_name", "fill").select("column_name", "fill.*")
-
-
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return each text column's nulls, distinct values, surplus rows, lengths and commonest value.
 

@@ -14,6 +14,12 @@ def content_checksum(columns: Sequence[str]) -> Column:
     return F.sum(F.xxhash64(*map(F.xxhash64, columns)).cast("decimal(28,0)"))
 
 
+def fingerprint(*tables: DataFrame) -> str:
+    """A short text that is the same whenever the tables hold the same rows, in any order."""
+    totals = [rows.agg(F.count("*"), content_checksum(rows.columns)).first() for rows in tables]
+    return ", ".join(f"{count} rows with checksum {checksum}" for count, checksum in totals)
+
+
 def compare_contents(source: DataFrame, restored: DataFrame) -> DataFrame:
     """Return one row that tells whether two tables hold the same rows equally often.
 

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from tidyreel.functions.logic import first_label
 from tidyreel.operators.lookup import join_totals
 from tidyreel.operators.metrics import stack_metrics, union_all
-from tidyreel.operators.writes import last_updated
+from tidyreel.operators.ordered import row_number, scan_groups
+from tidyreel.operators.writes import LAST_UPDATE, last_updated
+from tidyreel.session import run_together
 from tidyreel.sources.scratch import materialize
 from tidyreel.tablespec import Action, ForeignKey, TableSpec
 
@@ -20,9 +23,10 @@ class KeyUpdate:
     """The outcome of `update_keys`.
 
     Attributes:
-        tables: The new contents of the parent and of each table that the change cascades to.
-        moved_rows: ``(table_name, row_id, old_id, new_id)``, with the row's id before the change.
-        blocked: ``(old_id, new_id, reason)`` for each request that was refused.
+        tables: The new contents of the parents and of each table that a change cascades to.
+        moved_rows: ``(table_name, column_name, row_id, old_id, new_id)`` for each changed value,
+            with its row's id before the change.
+        blocked: ``(table_name, old_id, new_id, reason)`` for each request that was refused.
     """
 
     tables: dict[str, DataFrame]
@@ -46,49 +50,53 @@ class Deletion:
 def update_keys(
     tables: Mapping[str, DataFrame],
     catalogue: Mapping[str, TableSpec],
-    parent: str,
-    requests: DataFrame,
+    requests: Mapping[str, DataFrame],
     run_time: datetime,
 ) -> KeyUpdate:
-    """Renumber rows of ``parent`` all at once and carry the new ids into the referring rows.
+    """Renumber rows of any parents all at once and carry the new ids into the referring rows.
 
-    ``requests`` are ``(old_id, new_id)``, one per old id; those for unknown rows are ignored. A
-    request is blocked if its new id is in use or wanted twice, or if a restricting foreign key
-    points to the row. ``tables`` must hold every table that refers to ``parent``.
+    ``requests`` give ``(old_id, new_id)`` for each parent, one per old id; those for unknown rows
+    are ignored. A request is blocked if its new id is in use or wanted twice, or if a restricting
+    foreign key points to the row. ``tables`` must hold every table that refers to these parents.
     """
-    parent_id = catalogue[parent].id_column
-    links = _links_to(parent, catalogue)
-    restricting = [(child, key) for child, key in links if key.on_update is Action.RESTRICT]
-
-    ids = tables[parent].select(F.col(parent_id).alias("old_id"))
-    known = requests.join(ids, "old_id", "left_semi")
-    claims = (
-        known.groupBy("new_id")
-        .agg(F.count("*").alias("claims"))
-        .join(ids.selectExpr("old_id AS new_id", "true AS in_use"), "new_id", "left")
+    judge = partial(_judge_moves, tables, catalogue)
+    spark = next(iter(tables.values())).sparkSession
+    verdicts = run_together(
+        spark, {name: partial(judge, name, requests[name]) for name in requests}
     )
-    reason = first_label(
-        {
-            "new id is in use": F.col("in_use"),
-            "new id is requested more than once": F.col("claims") > 1,
-            "other rows refer to the old id": F.col("referring_rows") > 0,
-        }
-    )
-    judged = _count_referring(join_totals(known, claims, "new_id"), "old_id", tables, restricting)
-    verdicts = materialize(judged.select("old_id", "new_id", reason.alias("reason")))
-    moves = verdicts.where("reason IS NULL").drop("reason")
 
-    cascading = [(child, key.column) for child, key in links if key.on_update is Action.CASCADE]
     changed, moved_rows = {}, []
-    for name, column in [(parent, parent_id), *cascading]:
-        changed[name] = _repoint(changed.get(name, tables[name]), column, moves, run_time)
-        pointers = tables[name].selectExpr(
-            f"'{name}' AS table_name",
-            f"{catalogue[name].id_column} AS row_id",
-            f"{column} AS old_id",
-        )
-        moved_rows.append(pointers.join(moves, "old_id").select(*pointers.columns, "new_id"))
-    return KeyUpdate(changed, union_all(moved_rows), verdicts.where("reason IS NOT NULL"))
+    for parent, judged in verdicts.items():
+        moves = judged.where("reason IS NULL").drop("reason")
+        links = _links_to(parent, catalogue)
+        cascading = [(child, key.column) for child, key in links if key.on_update is Action.CASCADE]
+        for name, column in [(parent, catalogue[parent].id_column), *cascading]:
+            changed[name] = _repoint(changed.get(name, tables[name]), column, moves, run_time)
+            pointers = tables[name].selectExpr(
+                f"'{name}' AS table_name",
+                f"'{column}' AS column_name",
+                f"{catalogue[name].id_column} AS row_id",
+                f"{column} AS old_id",
+            )
+            moved_rows.append(pointers.join(moves, "old_id").select(*pointers.columns, "new_id"))
+    blocked = stack_metrics(verdicts, "table_name").where("reason IS NOT NULL")
+    return KeyUpdate(changed, union_all(moved_rows), blocked)
+
+
+def fresh_ids(
+    tables: Mapping[str, DataFrame], catalogue: Mapping[str, TableSpec], parent: str
+) -> DataFrame:
+    """Request consecutive ids for all rows of ``parent``, in the order of their last update.
+
+    They start above every id in use or referred to, so that no orphan comes to name a stranger.
+    """
+    parent_id = catalogue[parent].id_column
+    rows = tables[parent].select(parent_id, LAST_UPDATE)
+    pointers = [tables[child].select(key.column) for child, key in _links_to(parent, catalogue)]
+    used = union_all(ids.toDF("id") for ids in [rows.select(parent_id), *pointers])
+    highest = used.agg(F.max("id")).first()[0]
+    placed = scan_groups(rows, [], [LAST_UPDATE, parent_id], place=row_number())
+    return placed.select(parent_id, F.col("place") + highest).toDF("old_id", "new_id")
 
 
 def delete_rows(
@@ -127,6 +135,34 @@ def delete_rows(
     return Deletion(changed, stack_metrics(verdicts, "table_name"))
 
 
+def _judge_moves(
+    tables: Mapping[str, DataFrame],
+    catalogue: Mapping[str, TableSpec],
+    parent: str,
+    requests: DataFrame,
+) -> DataFrame:
+    parent_id = catalogue[parent].id_column
+    links = _links_to(parent, catalogue)
+    restricting = [(child, key) for child, key in links if key.on_update is Action.RESTRICT]
+
+    ids = tables[parent].select(F.col(parent_id).alias("old_id"))
+    known = requests.join(ids, "old_id", "left_semi")
+    claims = (
+        known.groupBy("new_id")
+        .agg(F.count("*").alias("claims"))
+        .join(ids.selectExpr("old_id AS new_id", "true AS in_use"), "new_id", "left")
+    )
+    reason = first_label(
+        {
+            "new id is in use": F.col("in_use"),
+            "new id is requested more than once": F.col("claims") > 1,
+            "other rows refer to the old id": F.col("referring_rows") > 0,
+        }
+    )
+    judged = _count_referring(join_totals(known, claims, "new_id"), "old_id", tables, restricting)
+    return materialize(judged.select("old_id", "new_id", reason.alias("reason")))
+
+
 def _links_to(parent: str, catalogue: Mapping[str, TableSpec]) -> list[tuple[str, ForeignKey]]:
     return [
         (name, key)

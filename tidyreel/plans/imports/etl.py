@@ -10,17 +10,20 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidyreel.operators.constraints import enforce
+from tidyreel.operators.constraints import write_checked
 from tidyreel.operators.keys import assign_keys
+from tidyreel.operators.metrics import measure_write
 from tidyreel.operators.writes import apply_defaults
 from tidyreel.plans.imports import quality, routing
 from tidyreel.plans.imports.cleansing import built_in_city_lookup
 from tidyreel.plans.imports.profile import profile_staging
 from tidyreel.schemas import CITY_LOOKUP, FINAL_CUSTOMERS, RAW_COLUMNS, STAGING_CUSTOMERS
 from tidyreel.session import run_together
-from tidyreel.sources.csv import csv_records, join_long_records, malformed_csv_lines
+from tidyreel.sources.csv import join_long_records, judge_csv_lines, with_csv_fields
 from tidyreel.sources.lines import read_lines
+from tidyreel.sources.scratch import scratch_scope
 from tidyreel.sources.warehouse import Draft, Warehouse
 
 STAGING = STAGING_CUSTOMERS.name
@@ -33,6 +36,7 @@ REJECTED = "rejected_records"
 QUALITY_LOG = "quality_log"
 
 _STAGED_ROWS = "staged_rows"
+_LINE = ("file_id", "line_no")
 
 log = logging.getLogger(__name__)
 
@@ -57,16 +61,19 @@ def stage_lines(
     if record_lines > 1:
         lines = join_long_records(lines, RAW_COLUMNS, record_lines)
     earlier_rows = draft.marks.get(_STAGED_ROWS, 0) if append else 0
-    write = draft.append if append else draft.replace
-
-    def stage_records() -> int:
-        records = csv_records(lines, RAW_COLUMNS).withColumnRenamed("file_name", "source_file")
-        numbered = assign_keys(records, "staging_id", ["file_id", "line_no"], earlier_rows + 1)
-        staged = apply_defaults(numbered, STAGING_CUSTOMERS, run_time)
-        return write(STAGING, staged.select(*STAGING_CUSTOMERS.names, "file_id", "line_no")).count()
-
-    quarantine = partial(write, MALFORMED, malformed_csv_lines(lines, RAW_COLUMNS))
-    new_rows = run_together(draft.spark, {STAGING: stage_records, MALFORMED: quarantine})[STAGING]
+    judged = judge_csv_lines(lines, len(RAW_COLUMNS))
+    numbered = assign_keys(judged, "staging_id", _LINE, earlier_rows + 1, wanted="is_record")
+    is_record = F.col("is_record")
+    outcomes = apply_defaults(with_csv_fields(numbered, RAW_COLUMNS), STAGING_CUSTOMERS, run_time)
+    outcomes = outcomes.withColumns(
+        {"source_file": F.col("file_name"), "line_text": F.when(~is_record, F.col("line_text"))}
+    )
+
+    start = draft.declare if append else draft.reset
+    start(STAGING, outcomes.select(*STAGING_CUSTOMERS.names, *_LINE).schema)
+    start(MALFORMED, lines.schema)
+    write = partial(draft.route, table=F.when(is_record, STAGING).otherwise(MALFORMED))
+    new_rows = measure_write(write, outcomes, staged=F.count_if(is_record))["staged"]
     draft.marks[_STAGED_ROWS] = earlier_rows + new_rows
     log.info("staged %d rows; the staging table holds %d", new_rows, earlier_rows + new_rows)
     return earlier_rows + new_rows
@@ -79,19 +86,19 @@ def route_staged_rows(
 
     Raises `ConstraintError` if the customers break a rule of their table.
     """
-    candidates = draft.replace(CANDIDATES, routing.candidate_table(staging, cities))
+    judged = routing.judged_candidates(staging, cities)
+    judged = draft.replace(CANDIDATES, judged, hidden=routing.VERDICT)
 
     def accept() -> int:
-        customers = draft.replace(CUSTOMERS, routing.customer_table(candidates, run_time))
-        enforce(customers, FINAL_CUSTOMERS)
-        return customers.count()
+        customers = routing.customer_table(judged, run_time)
+        return write_checked(partial(draft.replace, CUSTOMERS), customers, FINAL_CUSTOMERS)
 
     def reject() -> int:
-        rows = routing.rejected_table(routing.candidate_rejections(candidates, staging), run_time)
-        return draft.replace(REJECTED, rows).count()
+        rows = routing.rejected_table(routing.candidate_rejections(judged), run_time)
+        return measure_write(partial(draft.replace, REJECTED), rows, n=F.count("*"))["n"]
 
-    steps = {"staged": candidates.count, "accepted": accept, "rejected": reject}
-    counts = LoadCounts(**run_together(draft.spark, steps))
+    accepted, rejected = run_together(draft.spark, {CUSTOMERS: accept, REJECTED: reject}).values()
+    counts = LoadCounts(accepted + rejected, accepted, rejected)
     log.info("of %d staged rows, %d were accepted and %d rejected", *counts)
     return counts
 
@@ -108,7 +115,7 @@ def transform_staging(draft: Draft, cities: DataFrame, run_time: datetime) -> Lo
         CUSTOMERS: lambda: route_staged_rows(draft, staging, cities, run_time),
     }
     counts = run_together(draft.spark, steps)[CUSTOMERS]
-    metrics = quality.quality_log(draft.read(CANDIDATES), draft.read(CUSTOMERS), run_time)
+    metrics = quality.stored_quality_log(draft.read(CANDIDATES), draft.read(CUSTOMERS), run_time)
     draft.replace(QUALITY_LOG, metrics)
     return counts
 
@@ -122,8 +129,8 @@ def load_customer_csv(
     record_lines: int = 1,
 ) -> int:
     """Append a folder of CSV files to the staging table and return how many rows it now holds."""
-    lines = read_lines(spark, input_folder, line_end)
-    with Warehouse(spark, output_folder).publish() as draft:
+    with scratch_scope(spark), Warehouse(spark, output_folder).publish() as draft:
+        lines = read_lines(spark, input_folder, line_end)
         return stage_lines(draft, lines, run_time, append=True, record_lines=record_lines)
 
 
@@ -143,7 +150,7 @@ def run_customer_etl(
     """
     if cities is None:
         cities = built_in_city_lookup(spark)
-    lines = read_lines(spark, input_folder, line_end)
-    with Warehouse(spark, output_folder).publish() as draft:
+    with scratch_scope(spark), Warehouse(spark, output_folder).publish() as draft:
+        lines = read_lines(spark, input_folder, line_end)
         stage_lines(draft, lines, run_time, append=False, record_lines=record_lines)
         return transform_staging(draft, cities, run_time)

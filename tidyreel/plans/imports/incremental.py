@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidyreel.functions.clock import moment
 from tidyreel.functions.logic import all_present
 from tidyreel.operators.dedup import keep_latest
+from tidyreel.operators.reconcile import fingerprint
 from tidyreel.plans.imports.cleansing import (
     CONTACT,
     DUPLICATE_REASON,
@@ -29,25 +30,21 @@ from tidyreel.sources.warehouse import DELETED, Draft, Warehouse
 ACCEPTED = "accepted_orders"
 REJECTED = "rejected_orders"
 
-_FINISHED_LOADS = "finished_loads"
 
-
-def merge_load(warehouse: Warehouse, name: str, staging: DataFrame, cities: DataFrame) -> bool:
+def merge_load(warehouse: Warehouse, staging: DataFrame, cities: DataFrame) -> bool:
     """Merge one load of staged rows into the accepted and rejected tables.
 
-    Only the load's rows are cleaned, and only its contacts are shuffled and written. Returns false,
-    having changed nothing, if a load of this name has been merged before.
+    Only the load's rows are cleaned, and only its contacts are shuffled and written. A load is
+    known by its contents: if the same rows have been merged before, this returns false and does
+    nothing.
     """
-    finished = warehouse.current().marks.get(_FINISHED_LOADS, [])
-    if name in finished:
+    contents = f"load: {fingerprint(staging)}"
+    if warehouse.current().has_finished(contents):
         return False
 
-    orders = standardize_cities(clean_orders(staging), cities).select(
-        *CANDIDATE_FIELDS, "total_amount", "invalid", raw_record().alias("raw_record")
-    )
     with scratch_scope(warehouse.spark), warehouse.publish() as draft:
-        _merge_orders(draft, materialize(orders))
-        draft.marks[_FINISHED_LOADS] = [*finished, name]
+        _merge_orders(draft, materialize(_stored_orders(staging, cities)))
+        draft.finish(contents)
     return True
 
 
@@ -61,9 +58,9 @@ def backfill(
     remainder = staging
     for cutoff in sorted(cutoffs):
         is_before = F.col("loaded_at") < moment(cutoff)
-        merge_load(warehouse, f"before {cutoff.isoformat()}", remainder.where(is_before), cities)
+        merge_load(warehouse, remainder.where(is_before), cities)
         remainder = staging.where(~is_before | F.isnull("loaded_at"))
-    merge_load(warehouse, "remainder", remainder, cities)
+    merge_load(warehouse, remainder, cities)
 
 
 def outcomes(warehouse: Warehouse) -> DataFrame:
@@ -76,6 +73,12 @@ def outcomes(warehouse: Warehouse) -> DataFrame:
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
+def _stored_orders(staging: DataFrame, cities: DataFrame) -> DataFrame:
+    orders = standardize_cities(clean_orders(staging), cities)
+    raw = raw_record().alias("raw_record")
+    return orders.select(*CANDIDATE_FIELDS, "total_amount", "invalid", raw)
+
+
 def _merge_orders(draft: Draft, orders: DataFrame) -> None:
     """Let new orders compete with the stored leaders of their contacts, and reject the losers."""
     draft.declare(ACCEPTED, orders.schema, CONTACT)

@@ -2,16 +2,15 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyreel.functions.clock import moment
 from tidyreel.functions.contacts import EMAIL_PATTERN
 from tidyreel.functions.numbers import money_sum, percent
 from tidyreel.functions.text import matches
-from tidyreel.operators import profiling
 from tidyreel.operators.dedup import duplicate_excess, keep_latest
-from tidyreel.operators.metrics import measure, order_report, stack_metrics
+from tidyreel.operators.metrics import measure, order_report
 from tidyreel.operators.ranking import sample_per_group
 from tidyreel.plans.imports.cleansing import (
     CONTACT,
@@ -79,44 +78,44 @@ def reject_breakdown(orders: DataFrame) -> DataFrame:
     return order_report(occurring, F.desc("rejected_count"), "reject_reason")
 
 
-def quality_log(orders: DataFrame, customers: DataFrame, run_time: datetime) -> DataFrame:
-    """Measure rows, invalid emails and duplicates before cleansing and among the ``customers``.
+def quality_log(orders: DataFrame, run_time: datetime) -> DataFrame:
+    """Measure rows, invalid emails and duplicates before cleansing and among the accepted orders.
 
-    Both inputs need only the cleaned email and phone. If they have ``rn``, it saves a shuffle.
+    One aggregate per contact serves both stages, so the orders are read once.
     """
+    contacts = leading_orders(orders, staged=F.count("*"))
+    return _quality_log(contacts.withColumn("surplus", F.col("staged") - 1), run_time)
 
-    def measure_stage(rows: DataFrame) -> DataFrame:
-        ranked = "rn" in rows.columns
-        metrics = {
-            "row_count": F.count("*"),
-            "invalid_email_count": F.count("*") - F.count_if(matches("email", EMAIL_PATTERN)),
-            "duplicate_count": F.count_if(F.col("rn") > 1) if ranked else duplicate_excess(CONTACT),
-        }
-        return measure(rows, metrics, "metric_name", "value")
-
-    stages = {"before": measure_stage(orders), "after": measure_stage(customers)}
-    measured = stack_metrics(stages, "stage")
-    # Each row count also contributes to the rejected count: the rows before minus those after.
-    signed = F.expr("if(stage = 'before', value, -value)")
-    rejected = F.struct(
-        F.lit("after").alias("stage"),
-        F.lit("rejected_count").alias("metric_name"),
-        F.when(F.col("metric_name") == "row_count", signed).alias("value"),
-    )
-    report = (
-        measured.select(F.inline(F.array(F.struct(*measured.columns), rejected)))
-        .groupBy(F.lit(RUN_NAME).alias("run_name"), "stage", "metric_name")
-        .agg(F.sum("value").cast("decimal(18,4)").alias("metric_value"))
-        .withColumns({"metric_unit": F.lit("count"), "measured_at": moment(run_time)})
-    )
-    return order_report(report, "metric_name", "stage")
+
+def stored_quality_log(
+    candidates: DataFrame, customers: DataFrame, run_time: datetime
+) -> DataFrame:
+    """Measure the same as `quality_log` on the stored tables of an import."""
+    before = candidates.selectExpr(*CONTACT, "1 AS staged", "int(rn > 1) AS surplus", "false valid")
+    return _quality_log(before.union(customers.selectExpr(*CONTACT, "0", "0", "true")), run_time)
 
 
 def fill_rates(orders: DataFrame) -> DataFrame:
     """Measure how completely the main fields are filled; ``orders`` also need their city."""
-    stages = {"candidates": orders, "final": accepted_orders(orders, *FILL_RATE_FIELDS)}
-    rates = {stage: profiling.fill_rates(rows, FILL_RATE_FIELDS) for stage, rows in stages.items()}
-    return order_report(stack_metrics(rates, "stage"), "stage", "column_name")
+    filled = {f"with_{field}": F.count(field) for field in FILL_RATE_FIELDS}
+    contacts = leading_orders(orders, *FILL_RATE_FIELDS, staged=F.count("*"), **filled)
+
+    def rate(stage: str, field: str, count: Column, rows: Column) -> Column:
+        return F.struct(
+            F.lit(stage).alias("stage"),
+            F.lit(field).alias("column_name"),
+            F.zeroifnull(count).alias("filled_count"),
+            percent(count, rows).alias("fill_rate"),
+        )
+
+    rates, valid = [], F.col("valid")
+    for field in FILL_RATE_FIELDS:
+        rates.append(rate("candidates", field, F.sum(f"with_{field}"), F.sum("staged")))
+        rates.append(
+            rate("final", field, F.count_if(valid & F.isnotnull(field)), F.count_if(valid))
+        )
+    report = contacts.agg(F.array(rates).alias("rates")).select(F.inline("rates"))
+    return order_report(report, "stage", "column_name")
 
 
 def rule_failures_by_file(orders: DataFrame) -> DataFrame:
@@ -164,3 +163,28 @@ def segment_order_cube(orders: DataFrame) -> DataFrame:
         money_sum("sales", "decimal(24,2)").alias("total_amount"),
         (F.sum("ages") / F.sum("rows")).alias("mean_age"),
     )
+
+
+def _quality_log(rows: DataFrame, run_time: datetime) -> DataFrame:
+    """A row counts ``staged`` orders and ``surplus`` duplicates, and a customer if ``valid``."""
+    valid, staged = F.col("valid"), F.col("staged")
+    is_bad_email = ~matches("email", EMAIL_PATTERN).eqNullSafe(True)
+    accepted_contacts = F.count_distinct(F.when(valid, F.struct(*CONTACT)))
+    metrics = {
+        "before row_count": F.sum(staged),
+        "before invalid_email_count": F.sum(F.when(is_bad_email, staged)),
+        "before duplicate_count": F.sum("surplus"),
+        "after row_count": F.count_if(valid),
+        "after invalid_email_count": F.count_if(valid & is_bad_email),
+        "after duplicate_count": F.count_if(valid) - accepted_contacts,
+        "after rejected_count": F.sum(staged) - F.count_if(valid),
+    }
+    report = measure(rows, metrics, "label", "value").select(
+        F.lit(RUN_NAME).alias("run_name"),
+        F.substring_index("label", " ", 1).alias("stage"),
+        F.substring_index("label", " ", -1).alias("metric_name"),
+        F.zeroifnull("value").cast("decimal(18,4)").alias("metric_value"),
+        F.lit("count").alias("metric_unit"),
+        moment(run_time).alias("measured_at"),
+    )
+    return order_report(report, "metric_name", "stage")

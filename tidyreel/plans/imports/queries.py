@@ -23,6 +23,7 @@ from tidyreel.plans.imports import (
     profile,
     quality,
     repairs,
+    replay,
     routing,
 )
 from tidyreel.schemas import ORDER_FIELDS
@@ -181,6 +182,17 @@ def rejected_records(
         return draft.replace(etl.REJECTED, routing.rejected_table(rejections, run_time))
 
 
+def replay_rejected_records(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Correct the quarantined rows and replay them, and list the verdicts that this changes."""
+    staging, cities = _staging(spark, data_dir), _cities(spark, data_dir)
+    warehouse = scratch_warehouse(spark)
+    with warehouse.publish() as draft:
+        etl.route_staged_rows(draft, staging, cities, run_time)
+    return replay.replay_rejected(warehouse, staging, cities, run_time)
+
+
 def customer_etl_incremental(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = LOAD_CUTOFFS
 ) -> DataFrame:
@@ -217,10 +229,9 @@ def reject_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_log(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Publish the quality metrics from before and after cleansing."""
-    orders = _orders(spark, data_dir)
-    customers = routing.accepted_orders(orders, *cleansing.CONTACT)
+    metrics = quality.quality_log(_orders(spark, data_dir), run_time)
     with scratch_warehouse(spark).publish() as draft:
-        stored = draft.replace(etl.QUALITY_LOG, quality.quality_log(orders, customers, run_time))
+        stored = draft.replace(etl.QUALITY_LOG, metrics)
     return order_report(stored, "metric_name", "stage")
 
 

@@ -19,7 +19,6 @@ from tidyreel.plans.imports.cleansing import (
     CONTACT,
     RECENCY,
     clean_orders,
-    invalid_reason,
     is_valid,
     reject_reason,
     standardize_cities,
@@ -44,6 +43,8 @@ CANDIDATE_FIELDS = (
     "unit_price",
 )
 
+VERDICT = ("reject_reason", "raw_record")
+
 # The fields that the candidate table stores under another name.
 _STORED_NAMES = {
     "staging_id": "source_staging_id",
@@ -54,34 +55,43 @@ _STORED_NAMES = {
 
 def candidate_table(staging: DataFrame, cities: DataFrame) -> DataFrame:
     """Return every staged row typed and enriched, with its rank ``rn`` within its contact."""
-    candidates = standardize_cities(_ranked_orders(staging), cities).select(*CANDIDATE_FIELDS, "rn")
-    return candidates.withColumnsRenamed(_STORED_NAMES)
+    return judged_candidates(staging, cities).drop(*VERDICT)
+
+
+def judged_candidates(staging: DataFrame, cities: DataFrame) -> DataFrame:
+    """Return the `candidate_table` with the `VERDICT` columns, which are null for customers."""
+    placed = standardize_cities(_judged_orders(staging), cities)
+    return placed.select(*CANDIDATE_FIELDS, "rn", *VERDICT).withColumnsRenamed(_STORED_NAMES)
+
+
+def customer_table(judged: DataFrame, run_time: datetime) -> DataFrame:
+    """Return the accepted among `judged_candidates`, numbered from 1 in staging order."""
+    return as_customers(_as_orders(judged).where("reject_reason IS NULL"), run_time)
 
 
-def customer_table(candidates: DataFrame, run_time: datetime) -> DataFrame:
-    """Return the valid first-ranked candidates, numbered from 1 in the order they were staged."""
-    accepted = _as_orders(candidates).where(is_valid() & (F.col("rn") == 1))
-    numbered = assign_keys(accepted, "customer_id", ["staging_id"])
+def as_customers(orders: DataFrame, run_time: datetime, first_id: int = 1) -> DataFrame:
+    """Turn accepted orders, with their cities, into rows of the customer table."""
+    numbered = assign_keys(orders, "customer_id", ["staging_id"], first_id)
     return conform(numbered.withColumnsRenamed(_STORED_NAMES), FINAL_CUSTOMERS, run_time)
 
 
-def candidate_rejections(candidates: DataFrame, staging: DataFrame) -> DataFrame:
-    """Return the staged rows of the invalid and duplicate candidates, with a ``reject_reason``."""
-    return _rejections(_as_orders(candidates), "staging_id").join(staging, "staging_id")
+def candidate_rejections(judged: DataFrame) -> DataFrame:
+    """Return the id and `VERDICT` of the invalid and duplicate `judged_candidates`."""
+    return _rejections(_as_orders(judged))
 
 
 def staged_rejections(staging: DataFrame) -> DataFrame:
-    """Return the same as `candidate_rejections` without a stored candidate table or a join."""
-    return _rejections(_ranked_orders(staging), *staging.columns)
+    """Return the same as `candidate_rejections`, straight from the staged rows."""
+    return _rejections(_judged_orders(staging))
 
 
 def rejected_table(rejections: DataFrame, run_time: datetime) -> DataFrame:
-    """Give each rejection its raw row as JSON. ``rejected_id`` is unique but has gaps."""
+    """Give each rejection an id and a time. ``rejected_id`` is unique but has gaps."""
     return rejections.select(
         (F.monotonically_increasing_id() + 1).alias("rejected_id"),
         "staging_id",
         "reject_reason",
-        raw_record().alias("raw_record"),
+        "raw_record",
         moment(run_time).alias("rejected_at"),
     )
 
@@ -108,16 +118,17 @@ def accepted_orders(orders: DataFrame, *fields: str) -> DataFrame:
     return leading_orders(orders, *fields).where("valid").select(*fields)
 
 
-def _ranked_orders(staging: DataFrame) -> DataFrame:
+def _judged_orders(staging: DataFrame) -> DataFrame:
+    """The raw row travels through the ranking, so the rejects need no join to get it back."""
     slicing = slice_hot_groups(staging, CONTACT, RECENCY, derive=clean_orders)
-    return rank_duplicates(clean_orders(staging), CONTACT, RECENCY, slicing)
+    ranked = rank_duplicates(clean_orders(staging), CONTACT, RECENCY, slicing)
+    judged = ranked.withColumn("reject_reason", reject_reason(F.col("rn") > 1))
+    return judged.withColumn("raw_record", F.when(F.isnotnull("reject_reason"), raw_record()))
 
 
 def _as_orders(candidates: DataFrame) -> DataFrame:
-    names = {stored: name for name, stored in _STORED_NAMES.items()}
-    return candidates.withColumnsRenamed(names).withColumn("invalid", invalid_reason())
+    return candidates.withColumnsRenamed({stored: name for name, stored in _STORED_NAMES.items()})
 
 
-def _rejections(ranked: DataFrame, *columns: str) -> DataFrame:
-    judged = ranked.select(*columns, reject_reason(F.col("rn") > 1).alias("reject_reason"))
-    return judged.where("reject_reason IS NOT NULL")
+def _rejections(judged: DataFrame) -> DataFrame:
+    return judged.where("reject_reason IS NOT NULL").select("staging_id", *VERDICT)

@@ -11,16 +11,27 @@ from tidyreel.functions.logic import first_label
 from tidyreel.operators.constraints import row_rules
 from tidyreel.operators.referential import delete_rows, update_keys
 from tidyreel.operators.writes import apply_changes, last_updated
-from tidyreel.plans.integrity.changelog import CUSTOMER, is_delete, last_changes, move_requests
+from tidyreel.plans.integrity.changelog import (
+    CUSTOMER,
+    LOG_ORDER,
+    is_delete,
+    last_changes,
+    move_requests,
+)
 from tidyreel.schemas import RENTAL_CUSTOMER, RENTAL_TABLES
+from tidyreel.sources.scratch import materialize, scratch_scope
 from tidyreel.sources.warehouse import Warehouse
 
 CUSTOMERS = RENTAL_CUSTOMER.name
 ACCOUNT_TABLES = (CUSTOMERS, "rental", "payment")
 
+APPLIED_CHANGES = "applied_changes"
 REFUSED_CHANGES = "refused_changes"
 MOVED_ROWS = "moved_rows"
 BLOCKED_MOVES = "blocked_moves"
+CHANGED_KEYS = "changed_keys"
+BLOCKED_KEY_CHANGES = "blocked_key_changes"
+DELETE_VERDICTS = "delete_verdicts"
 BLOCKED_DELETES = "blocked_deletes"
 
 
@@ -29,17 +40,24 @@ def merge_changes(warehouse: Warehouse, changes: DataFrame, run_time: datetime)
 
     A change whose row would break the table's rules has no effect. It is kept once in
     ``refused_changes`` with the rule it breaks, however often it is delivered.
+
+    ``applied_changes`` holds the log position of each customer's last applied change, deletes
+    included, and older ones are ignored. So batches may come in any order and any number of times.
     """
     reason = F.when(~is_delete(), first_label(row_rules(RENTAL_CUSTOMER)))
     judged = changes.withColumn("reason", reason)
     refused = judged.where("reason IS NOT NULL").distinct()
     admitted = last_updated(last_changes(judged.where("reason IS NULL")), run_time)
-    with warehouse.publish() as draft:
+    position = F.struct(*LOG_ORDER)
+    with scratch_scope(warehouse.spark), warehouse.publish() as draft:
         draft.declare(REFUSED_CHANGES, refused.schema, ["change_id"])
         draft.upsert(REFUSED_CHANGES, refused)
-        draft.replace(
-            CUSTOMERS, apply_changes(draft.read(CUSTOMERS), admitted, CUSTOMER, is_delete())
-        )
+        draft.declare(APPLIED_CHANGES, changes.select(*CUSTOMER, *LOG_ORDER).schema, CUSTOMER)
+        applied = draft.read(APPLIED_CHANGES).select(*CUSTOMER, position.alias("applied"))
+        compared = admitted.join(applied, list(CUSTOMER), "left")
+        newer = materialize(compared.where(F.isnull("applied") | (position > F.col("applied"))))
+        draft.upsert(APPLIED_CHANGES, newer)
+        draft.replace(CUSTOMERS, apply_changes(draft.read(CUSTOMERS), newer, CUSTOMER, is_delete()))
 
 
 def renumber_customers(
@@ -50,13 +68,30 @@ def renumber_customers(
     Publishes the three tables, every changed row in ``moved_rows``, and the requests that would
     collide in ``blocked_moves``.
     """
-    update = update_keys(tables, RENTAL_TABLES, CUSTOMERS, move_requests(changes), run_time)
     names = {"old_id": "old_customer_id", "new_id": "new_customer_id"}
-    logs = {
-        MOVED_ROWS: update.moved_rows.withColumnsRenamed(names),
-        BLOCKED_MOVES: update.blocked.withColumnsRenamed(names),
-    }
-    with warehouse.publish() as draft:
+    with scratch_scope(warehouse.spark), warehouse.publish() as draft:
+        update = update_keys(tables, RENTAL_TABLES, {CUSTOMERS: move_requests(changes)}, run_time)
+        logs = {
+            MOVED_ROWS: update.moved_rows.drop("column_name").withColumnsRenamed(names),
+            BLOCKED_MOVES: update.blocked.drop("table_name").withColumnsRenamed(names),
+        }
+        draft.replace_all(update.tables | logs)
+
+
+def renumber_keys(
+    warehouse: Warehouse,
+    tables: Mapping[str, DataFrame],
+    requests: Mapping[str, DataFrame],
+    run_time: datetime,
+) -> None:
+    """Carry out ``(old_id, new_id)`` requests for any of the rental ``tables``, all at once.
+
+    Publishes the changed tables, every changed value in ``changed_keys``, and the requests that
+    collide or that a reference forbids in ``blocked_key_changes``.
+    """
+    with scratch_scope(warehouse.spark), warehouse.publish() as draft:
+        update = update_keys(tables, RENTAL_TABLES, requests, run_time)
+        logs = {CHANGED_KEYS: update.moved_rows, BLOCKED_KEY_CHANGES: update.blocked}
         draft.replace_all(update.tables | logs)
 
 
@@ -69,16 +104,15 @@ def purge(
 ) -> DataFrame:
     """Delete the customers that the log deletes, and old rentals, unless rows still refer to them.
 
-    Publishes both tables and ``blocked_deletes``, and returns the verdict on every request.
+    Publishes both tables and ``blocked_deletes``, and returns the stored ``delete_verdicts``.
     """
     old_rentals = tables["rental"].where(F.col("return_date") < moment(returned_before))
     requests = {
         CUSTOMERS: changes.where(is_delete()).select(*CUSTOMER),
         "rental": old_rentals.select("rental_id"),
     }
-    deletion = delete_rows(tables, RENTAL_TABLES, requests, run_time)
-    with warehouse.publish() as draft:
-        draft.replace_all(
-            deletion.tables | {BLOCKED_DELETES: deletion.verdicts.where("NOT deleted")}
-        )
-    return deletion.verdicts
+    with scratch_scope(warehouse.spark), warehouse.publish() as draft:
+        deletion = delete_rows(tables, RENTAL_TABLES, requests, run_time)
+        blocked = deletion.verdicts.where("NOT deleted")
+        logs = {DELETE_VERDICTS: deletion.verdicts, BLOCKED_DELETES: blocked}
+        return draft.replace_all(deletion.tables | logs)[DELETE_VERDICTS]

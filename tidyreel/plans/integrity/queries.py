@@ -3,12 +3,13 @@
 Jobs leave the folder as it is. They publish to a scratch warehouse and return their result.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyreel.operators import constraints
+from tidyreel.operators import constraints, referential
 from tidyreel.operators.constraints import COUNT
 from tidyreel.operators.metrics import stack_metrics
 from tidyreel.plans.dates import CHANGE_LOG_END
@@ -102,6 +103,19 @@ def cascade_key_updates(
     return warehouse.read(maintenance.MOVED_ROWS)
 
 
+def renumber_parent_keys(
+    spark: SparkSession,
+    data_dir: str,
+    parents: Sequence[str] = ("address", "film", "inventory", "rental", "staff"),
+    run_time: datetime = CHANGE_LOG_END,
+) -> DataFrame:
+    """Give the parent tables consecutive new ids, and list every value that changes with them."""
+    tables, warehouse = read_tables(spark, data_dir, *RENTAL_TABLES), scratch_warehouse(spark)
+    requests = {name: referential.fresh_ids(tables, RENTAL_TABLES, name) for name in parents}
+    maintenance.renumber_keys(warehouse, tables, requests, run_time)
+    return warehouse.read(maintenance.CHANGED_KEYS)
+
+
 def restrict_deletes(
     spark: SparkSession,
     data_dir: str,

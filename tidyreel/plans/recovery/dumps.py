@@ -1,25 +1,28 @@
 """Exporting a database to dump files, restoring it from them, and comparing a dump with it.
 
-A dump folder has one subfolder per table, holding any number of files.
+A dump folder has one subfolder per table, holding any number of files. Each export makes a new such
+folder, ``export-<time>``, and marks it complete last.
 """
 
 import logging
 from collections.abc import Mapping
+from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyreel.operators.constraints import COUNT, audit_keys
 from tidyreel.operators.keys import next_key
-from tidyreel.operators.metrics import stack_metrics, union_all
+from tidyreel.operators.metrics import measure_write, stack_metrics
 from tidyreel.operators.reconcile import compare_by_key
 from tidyreel.schemas import RENTAL_TABLES
 from tidyreel.session import run_together
 from tidyreel.sources import dump
 from tidyreel.sources.folders import Folder
-from tidyreel.sources.lines import number_lines, scan_text
+from tidyreel.sources.lines import number_scans, scan_text
 from tidyreel.sources.literals import literal_table
+from tidyreel.sources.scratch import scratch_scope
 from tidyreel.sources.warehouse import Draft, Warehouse
 from tidyreel.tablespec import TableSpec
 
@@ -27,72 +30,91 @@ REJECTED_LINES = "rejected_lines"
 KEY_VIOLATIONS = "key_violations"
 RESTORE_SUMMARY = "restore_summary"
 
+_EXPORT_PREFIX, _STARTED, _COMPLETE = "export-", "_STARTED", "_COMPLETE"
+_TALLIES = "table_name string, loaded_rows bigint, rejected_lines bigint, next_id bigint"
+
 log = logging.getLogger(__name__)
 
 
-def export_dump(spark: SparkSession, tables: Mapping[str, DataFrame], dump_folder: str) -> None:
-    """Write each table to its own new subfolder of ``dump_folder``."""
-    writes = {
-        name: partial(dump.write_dump, rows, f"{dump_folder}/{name}")
-        for name, rows in tables.items()
-    }
+class IncompleteDumpError(RuntimeError):
+    """A folder holds only exports that were stopped."""
+
+
+def export_dump(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> str:
+    """Write the tables to a new dump folder below ``root``, and return its path."""
+    path = f"{root}/{_EXPORT_PREFIX}{datetime.now(timezone.utc):%Y%m%d-%H%M%S-%f}"
+    folder = Folder(spark, path)
+    folder.add_text(_STARTED, "")
+    writes = {name: partial(dump.write_dump, tables[name], f"{path}/{name}") for name in tables}
     run_together(spark, writes)
+    folder.add_text(_COMPLETE, "\n".join(tables))
+    return path
 
 
-def parse_tables(lines: DataFrame, catalogue: Mapping[str, TableSpec]) -> dict[str, DataFrame]:
-    """Parse the data lines of each table's folder with that table's schema."""
-    data = dump.data_lines(lines.where(F.col("folder").isin(*catalogue)))
-    return {
-        name: dump.parse_dump_lines(data.where(F.col("folder") == name), spec.schema)
-        for name, spec in catalogue.items()
-    }
+def whole_dump(spark: SparkSession, root: str) -> str:
+    """Return the newest complete export below ``root``, or ``root`` if it is a dump itself."""
+    exports = [name for name in Folder(spark, root).names() if name.startswith(_EXPORT_PREFIX)]
+    for path in [f"{root}/{name}" for name in reversed(exports)] or [root]:
+        folder = Folder(spark, path)
+        if folder.holds(_COMPLETE) or not (exports or folder.holds(_STARTED)):
+            return path
+    raise IncompleteDumpError(f"no export in {root} was completed")
+
+
+def lines_by_table(lines: DataFrame, *names: str) -> dict[str, DataFrame]:
+    """Pick from a table of numbered lines the data lines of each table's folder."""
+    data = dump.data_lines(lines.where(F.col("folder").isin(*names)))
+    return {name: data.where(F.col("folder") == name) for name in names}
 
 
 def load_tables(
-    draft: Draft, lines: DataFrame, catalogue: Mapping[str, TableSpec], *line_columns: str
-) -> dict[str, DataFrame]:
-    """Replace each table with its folder's sound lines, and ``rejected_lines`` with all others.
+    draft: Draft, lines: Mapping[str, DataFrame], catalogue: Mapping[str, TableSpec]
+) -> dict[str, dict[str, int]]:
+    """Replace each table with its sound data lines, and ``rejected_lines`` with all others.
 
-    Each line is parsed once. The tables, which are returned, start with any ``line_columns``.
+    Each line is parsed once, and each row keeps its line's columns as hidden ones. Returns every
+    table's `tally`.
     """
 
-    def load(name: str, parsed: DataFrame) -> DataFrame:
-        draft.reset(name, dump.sound_records(parsed, *line_columns).schema)
-        is_sound = F.isnull("problem")
+    def load(name: str) -> dict[str, int]:
+        spec, is_sound = catalogue[name], F.isnull("problem")
+        draft.reset(name, spec.schema)
+        parsed = dump.parse_dump_lines(lines[name], spec.schema)
         outcomes = parsed.withColumn("line_text", F.when(~is_sound, F.col("line_text")))
-        table = F.when(is_sound, name).otherwise(REJECTED_LINES)
-        draft.route(outcomes.select(*lines.columns, "problem", "record.*"), table)
-        return draft.read(name)
+        write = partial(draft.route, table=F.when(is_sound, name).otherwise(REJECTED_LINES))
+        rows = outcomes.select(*lines[name].columns, "problem", "record.*")
+        return measure_write(write, rows, **tally(spec, is_sound))
 
-    draft.reset(REJECTED_LINES, f"{lines.schema.toDDL()}, problem string")
-    tables = parse_tables(lines, catalogue)
-    return run_together(draft.spark, {name: partial(load, name, tables[name]) for name in tables})
+    draft.reset(REJECTED_LINES, f"{next(iter(lines.values())).schema.toDDL()}, problem string")
+    return run_together(draft.spark, {name: partial(load, name) for name in lines})
 
 
-def audit_load(draft: Draft, catalogue: Mapping[str, TableSpec]) -> DataFrame:
+def tally(spec: TableSpec, is_loaded: Column) -> dict[str, Column]:
+    """The aggregates to take while a table is written, for `audit_load`."""
+    return {
+        "loaded_rows": F.count_if(is_loaded),
+        "rejected_lines": F.count_if(~is_loaded),
+        "next_id": next_key(F.when(is_loaded, F.col(spec.id_column))),
+    }
+
+
+def audit_load(
+    draft: Draft, catalogue: Mapping[str, TableSpec], tallies: Mapping[str, Mapping[str, int]]
+) -> DataFrame:
     """Write the loaded tables' broken keys to ``key_violations``, and summarise each table.
 
     The summary also holds the id that the table should give out next.
     """
     tables = {name: draft.read(name) for name in catalogue}
     violations = draft.replace(KEY_VIOLATIONS, audit_keys(tables, catalogue))
-    ids = {
-        name: rows.selectExpr(f"{catalogue[name].id_column} AS id", "true AS loaded")
-        for name, rows in tables.items()
-    }
-    every_table = literal_table(
-        draft.spark, [(name, None) for name in tables], "table_name string, problem string"
-    )
-    facts = [stack_metrics(ids, "table_name"), violations, every_table]
-    if REJECTED_LINES in draft.table_names():
-        facts.append(draft.read(REJECTED_LINES).selectExpr("folder AS table_name", "problem"))
-    by_table = union_all(facts, fill_missing=True).groupBy("table_name")
-    return by_table.agg(
-        F.count("loaded").alias("loaded_rows"),
-        F.count("problem").alias("rejected_lines"),
+    entries = [(name, *counts.values()) for name, counts in tallies.items()]
+    facts = literal_table(draft.spark, entries, _TALLIES).unionByName(violations, True)
+    return facts.groupBy("table_name").agg(
+        F.max("loaded_rows").alias("loaded_rows"),
+        F.max("rejected_lines").alias("rejected_lines"),
         F.expr(f"sum({COUNT} - 1) FILTER (WHERE constraint = 'primary key') AS duplicate_keys"),
         F.expr(f"sum({COUNT}) FILTER (WHERE constraint LIKE 'foreign key%') AS orphan_references"),
-        next_key("id").alias("next_id"),
+        F.max("next_id").alias("next_id"),
     ).fillna(0)
 
 
@@ -104,20 +126,27 @@ def restore_dump(
     line_end: str | None = None,
     table_of_file: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Replace the tables of the warehouse at ``target_folder`` with those of a dump.
+    """Replace the tables of the warehouse at ``target_folder`` with those of the `whole_dump`.
 
     Unsound lines go to ``rejected_lines``. Keys are audited after loading, into ``key_violations``,
     and do not stop the restore. Returns the stored ``restore_summary`` of `audit_load`.
 
     For a dump without subfolders, ``table_of_file`` gives the table of each file name.
     """
-    offered = {*Folder(spark, dump_folder).names(), *(table_of_file or {}).values()}
-    if absent := sorted(catalogue.keys() - offered):
+    dump_folder = whole_dump(spark, dump_folder)
+    paths = {name: [] for name in catalogue}
+    for entry in Folder(spark, dump_folder).names():
+        if (name := (table_of_file or {}).get(entry, entry)) in paths:
+            paths[name].append(f"{dump_folder}/{entry}")
+    if absent := sorted(name for name in paths if not paths[name]):
         log.warning("%s lacks %s, which will be empty", dump_folder, ", ".join(absent))
-    lines = number_lines(scan_text(spark.read, dump_folder, line_end), table_of_file)
-    with Warehouse(spark, target_folder).publish() as draft:
-        load_tables(draft, lines, catalogue)
-        return draft.replace(RESTORE_SUMMARY, audit_load(draft, catalogue))
+
+    scans = {name: scan_text(spark.read, paths[name], line_end) for name in paths}
+    with scratch_scope(spark), Warehouse(spark, target_folder).publish() as draft:
+        numbered = number_scans(scans, dump.END_MARKER)
+        lines = {name: own.withColumn("folder", F.lit(name)) for name, own in numbered.items()}
+        tallies = load_tables(draft, lines, catalogue)
+        return draft.replace(RESTORE_SUMMARY, audit_load(draft, catalogue, tallies))
 
 
 def reconcile_dump(
@@ -126,9 +155,8 @@ def reconcile_dump(
     catalogue: Mapping[str, TableSpec] = RENTAL_TABLES,
 ) -> DataFrame:
     """List the ids on which the ``live`` tables and the sound lines of a dump differ."""
-    parsed = parse_tables(lines, {name: catalogue[name] for name in live})
-    differences = {
-        name: compare_by_key(rows, dump.sound_records(parsed[name]), catalogue[name].id_column)
-        for name, rows in live.items()
-    }
+    differences = {}
+    for name, own in lines_by_table(lines, *live).items():
+        dumped = dump.sound_records(dump.parse_dump_lines(own, catalogue[name].schema))
+        differences[name] = compare_by_key(live[name], dumped, catalogue[name].id_column)
     return stack_metrics(differences, "table_name")

@@ -6,6 +6,7 @@ reports read eight wider tables, so that these small joins are made once rather
 
 from collections.abc import Mapping
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,11 @@ from tidyreel import schemas
 from tidyreel.functions.text import group_concat
 from tidyreel.operators.dedup import keep_latest
 from tidyreel.operators.keys import extract_dimension
-from tidyreel.plans.recovery.dumps import audit_load, restore_dump
+from tidyreel.operators.metrics import measure_write
+from tidyreel.plans.recovery.dumps import audit_load, restore_dump, tally
 from tidyreel.plans.rentals.catalogue import by_category, film_stems
 from tidyreel.session import run_together
+from tidyreel.sources.scratch import scratch_scope
 from tidyreel.sources.warehouse import Warehouse
 from tidyreel.tablespec import Action, ForeignKey, TableSpec, by_name
 
@@ -170,9 +173,15 @@ def publish_normalized(warehouse: Warehouse, tables: Mapping[str, DataFrame]) ->
 
     Returns each table's rows, repeated keys, orphaned references and next id.
     """
-    with warehouse.publish() as draft:
-        draft.replace_all(normalize(tables))
-        return audit_load(draft, NORMALIZED_TABLES).drop("rejected_lines")
+    with scratch_scope(warehouse.spark), warehouse.publish() as draft:
+
+        def store(name: str, rows: DataFrame) -> dict[str, int]:
+            counts = tally(NORMALIZED_TABLES[name], F.lit(True))
+            return measure_write(partial(draft.replace, name), rows, **counts)
+
+        writes = {name: partial(store, name, rows) for name, rows in normalize(tables).items()}
+        tallies = run_together(warehouse.spark, writes)
+        return audit_load(draft, NORMALIZED_TABLES, tallies).drop("rejected_lines")
 
 
 def restore_normalized_dump(

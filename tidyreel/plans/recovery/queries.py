@@ -11,29 +11,39 @@ from pyspark.sql import functions as F
 
 from tidyreel.operators.metrics import stack_metrics
 from tidyreel.plans.dates import CHANGE_LOG_END, NIGHTLY_BACKUP
-from tidyreel.plans.recovery import dumps, normalized, point_in_time
+from tidyreel.plans.recovery import dumps, normalized, point_in_time, salvage
 from tidyreel.plans.recovery.snapshots import Backups
 from tidyreel.schemas import FILM, RENTAL_TABLES
 from tidyreel.sources import dump
 from tidyreel.sources.scratch import scratch_folder
 from tidyreel.sources.tables import read_table, read_tables
 from tidyreel.sources.warehouse import scratch_warehouse
-from tidyreel.tablespec import by_name
+
+
+def _restored(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    lines = read_table(spark, data_dir, "raw_lines")
+    with scratch_warehouse(spark).publish() as draft:
+        dumps.load_tables(draft, dumps.lines_by_table(lines, *names), RENTAL_TABLES)
+    return {name: draft.read(name, lines.select(*salvage.LINE).schema) for name in names}
 
 
 def export_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the rental tables as dump files, and return the data lines of these files."""
-    folder = scratch_folder(spark, "dump")
-    dumps.export_dump(spark, read_tables(spark, data_dir, *RENTAL_TABLES), folder)
+    tables = read_tables(spark, data_dir, *RENTAL_TABLES)
+    folder = dumps.export_dump(spark, tables, scratch_folder(spark, "dumps"))
     files = {name: spark.read.text(f"{folder}/{name}").toDF("line_text") for name in RENTAL_TABLES}
     return stack_metrics(files, "table_name").where(F.col("line_text") != dump.END_MARKER)
 
 
 def load_dump_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the film dump's lines into typed rows, quarantining those that do not fit."""
-    lines = read_table(spark, data_dir, "raw_lines")
-    with scratch_warehouse(spark).publish() as draft:
-        return dumps.load_tables(draft, lines, by_name(FILM), "file_id", "line_no")[FILM.name]
+    return _restored(spark, data_dir, FILM.name)[FILM.name].select(*salvage.LINE, *FILM.names)
+
+
+def salvage_restored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the dumped rows that keep every rule, and list the others with their dependants."""
+    restored = _restored(spark, data_dir, *RENTAL_TABLES)
+    return salvage.salvage_tables(restored, scratch_warehouse(spark)).drop("record")
 
 
 def normalize_rental_tables(spark: SparkSession, data_dir: str) -> DataFrame:

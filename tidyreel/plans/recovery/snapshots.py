@@ -17,9 +17,10 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidyreel.functions.clock import moment
-from tidyreel.operators.metrics import stack_metrics
+from tidyreel.operators.metrics import measure_write, stack_metrics
 from tidyreel.operators.reconcile import compare_contents
 from tidyreel.session import run_together
 from tidyreel.sources.folders import Folder
@@ -82,9 +83,11 @@ class Backups:
         with self._logged("backup", name) as outcome, self.warehouse(name).publish() as draft:
 
             def store(table: str) -> tuple:
-                row_count = draft.replace(table, tables[table]).count()
+                written = measure_write(
+                    partial(draft.replace, table), tables[table], n=F.count("*")
+                )
                 size = Folder(self.spark, *draft.folders(table)).size_in_bytes()
-                return name, table, run_time, row_count, size
+                return name, table, run_time, written["n"], size
 
             stored = run_together(self.spark, {table: partial(store, table) for table in tables})
             outcome["size_bytes"] = size = sum(entry[-1] for entry in stored.values())

@@ -13,6 +13,7 @@ from tidyreel.plans.rentals import (
     customers,
     directory,
     estimates,
+    ratings,
     reports,
     sales,
     stock,
@@ -110,6 +111,11 @@ def top_films_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.top_films_by_category(_copy_sales(spark, data_dir), film)
 
 
+def store_offer_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each store's stock and sales lies within each rating limit."""
+    return ratings.store_offer_by_rating(**read_tables(spark, data_dir, *_SALES, "film"))
+
+
 def inventory_in_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every copy whether it is on the shelf."""
     return stock.inventory_in_stock(**read_tables(spark, data_dir, *_STOCK))

@@ -17,21 +17,24 @@ from tidyreel.sources.scratch import materialize
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 
-def csv_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace ``line_text`` by ``columns`` in the well-formed lines after each file's header.
+def judge_csv_lines(lines: DataFrame, field_count: int) -> DataFrame:
+    """Keep the lines after each file's header, and tell in ``is_record`` which are well formed.
+
+    The others have a wrong number of fields or a stray quote.
+    """
+    return _after_header(lines).withColumn("is_record", _is_well_formed(field_count))
+
+
+def with_csv_fields(judged: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the fields of each record as ``columns``, which are null in all other lines.
 
     An unquoted empty field is null, and a quoted one is the empty string.
     """
     text = F.col("line_text")
     fields = F.when(text.contains('"'), _quoted_fields(text)).otherwise(F.split(text, ","))
-    records = _after_header(lines).where(_is_well_formed(len(columns))).withColumn("fields", fields)
+    split = judged.withColumn("fields", F.when(F.col("is_record"), fields))
     values = {name: _field_value(F.col("fields")[index]) for index, name in enumerate(columns)}
-    return records.withColumns(values).drop("line_text", "fields")
-
-
-def malformed_csv_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Return the lines after each header with a wrong number of fields or a stray quote."""
-    return _after_header(lines).where(~_is_well_formed(len(columns)))
+    return split.withColumns(values).drop("fields")
 
 
 def join_long_records(lines: DataFrame, columns: Sequence[str], max_lines: int) -> DataFrame:

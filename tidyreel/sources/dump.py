@@ -4,20 +4,21 @@ There is no header. A field that is exactly ``\N`` is null, backslash escapes pr
 breaks, and the line ``\.`` ends a file's data.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidyreel.functions.logic import first_label
 from tidyreel.functions.text import matching
+from tidyreel.sources.folders import Folder
 from tidyreel.sources.scratch import materialize
 
 END_MARKER = r"\."
 NULL_MARKER = r"\N"
 
+# The range of Spark's increasing ids that each partition has to itself.
+_ROWS_PER_PARTITION = 2**33
+
 # The characters that are written as a backslash and a letter.
 _CONTROL_ESCAPES = {"\t": "t", "\n": "n", "\r": "r"}
 
@@ -67,9 +68,9 @@ def parse_dump_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     return parsed.select(*lines.columns, F.inline(F.array("outcome")))
 
 
-def sound_records(parsed: DataFrame, *line_columns: str) -> DataFrame:
-    """Return the typed rows of the sound lines, after any ``line_columns`` to keep."""
-    return parsed.where("problem IS NULL").select(*line_columns, "record.*")
+def sound_records(parsed: DataFrame) -> DataFrame:
+    """Return the typed rows of the sound lines."""
+    return parsed.where("problem IS NULL").select("record.*")
 
 
 def format_dump_lines(rows: DataFrame) -> DataFrame:
@@ -83,17 +84,15 @@ def format_dump_lines(rows: DataFrame) -> DataFrame:
 
 def write_dump(rows: DataFrame, folder: str) -> None:
     """Write ``rows`` to a new folder, as one complete dump file per partition."""
-    marker = END_MARKER
-
-    def end_with_marker(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = None
-        for batch in batches:
-            schema = batch.schema
-            yield batch
-        yield pa.RecordBatch.from_pydict({"line_text": [marker]}, schema)
-
-    lines = format_dump_lines(rows).mapInArrow(end_with_marker, "line_text string")
-    lines.write.option("maxRecordsPerFile", 0).text(folder)
+    lines = format_dump_lines(rows).withColumn("position", F.monotonically_increasing_id())
+    # A partition's first row brings the marker along, and a sort within the task puts it last.
+    is_first = F.col("position") % _ROWS_PER_PARTITION == 0
+    roles = F.when(is_first, F.lit([False, True])).otherwise(F.lit([False]))
+    ended = lines.withColumn("is_end", F.explode(roles)).sortWithinPartitions("is_end")
+    text = F.when(F.col("is_end"), END_MARKER).otherwise(F.col("line_text"))
+    ended.select(text).write.option("maxRecordsPerFile", 0).text(folder)
+    # Spark writes the first partition's file even if it has no rows.
+    Folder(rows.sparkSession, folder).fill_empty_files("part-00000-*", f"{END_MARKER}\n")
 
 
 def _decoded_fields(line: Column) -> Column:

@@ -46,14 +46,16 @@ class Folder:
     def add_text(self, name: str, text: str) -> None:
         """Add a small file that readers see whole or not at all; never replace an existing one."""
         draft = self._make_path(self._path, f".draft-{uuid4().hex}")
-        stream = self._system.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self._write(draft, text)
         if self.holds(name) or not self._system.rename(draft, self._make_path(self._path, name)):
             raise FileExistsError(f"{name} already exists in {self._path}")
 
+    def fill_empty_files(self, pattern: str, text: str) -> None:
+        """Write ``text`` into the files that match a pattern and hold nothing."""
+        for file in self._system.globStatus(self._make_path(self._path, pattern)):
+            if not file.getLen():
+                self._write(file.getPath(), text)
+
     def add_temporary_folder(self, prefix: str) -> str:
         """Make a new subfolder that is removed when the application exits; return its path."""
         made = self._make_path(self._path, f"{prefix}-{uuid4().hex}")
@@ -70,3 +72,10 @@ class Folder:
             yield made.toString()
         finally:
             self._system.delete(made, True)
+
+    def _write(self, path, text: str) -> None:
+        stream = self._system.create(path)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()

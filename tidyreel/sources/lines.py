@@ -1,18 +1,24 @@
 """Text files as tables of numbered lines, the common input of the CSV and dump readers."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tidyreel.operators.metrics import union_all
 from tidyreel.sources.scratch import materialize
 
 LINE_COLUMNS = "file_id string, folder string, file_name string, line_no bigint, line_text string"
 
+_SPLIT = ["file_id", "split_start"]
+_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
 
 def scan_text(
-    reader: DataFrameReader | DataStreamReader, folder: str, line_end: str | None = None
+    reader: DataFrameReader | DataStreamReader,
+    folder: str | Sequence[str],
+    line_end: str | None = None,
 ) -> DataFrame:
     """Read all UTF-8 files below ``folder``, as a batch or a stream, ready for `number_lines`.
 
@@ -26,30 +32,55 @@ def scan_text(
     )
 
 
-def number_lines(text: DataFrame, folder_of_file: Mapping[str, str] | None = None) -> DataFrame:
+def number_lines(text: DataFrame) -> DataFrame:
     """Turn scanned text into numbered lines with the `LINE_COLUMNS`.
 
     ``file_id`` is the file's path, ``folder`` the name of the folder it lies in, and ``line_no``
-    counts from 1. A large file is read in many splits at once. Each split numbers its own lines,
-    and is then shifted by the lines of the splits before it, so the text needs no sort.
+    counts from 1.
+    """
+    return number_scans({"text": text})["text"]
+
 
-    ``folder_of_file`` names files that count as lying in another folder than they do.
+def number_scans(
+    scans: Mapping[str, DataFrame], end_marker: str | None = None
+) -> dict[str, DataFrame]:
+    """Apply `number_lines` to several scans, leaving out each file's ``end_marker`` and all after.
+
+    A large file is read in many splits at once. One pass over all scans counts the lines of each
+    split and finds the markers. The result then reads the files again and shifts each split's lines
+    by those before it, so the text is neither copied nor sorted. A line that the first pass did not
+    see raises an error.
     """
-    folder = _path_part(-2)
-    if folder_of_file:
-        assigned = F.create_map([F.lit(name) for pair in folder_of_file.items() for name in pair])
-        folder = F.coalesce(assigned[_path_part(-1)], folder)
-    # The folder is stored with the text, so that a reader of one folder skips all the others.
-    placed = {"folder": folder, "position": F.monotonically_increasing_id()}
-    lines = materialize(text.withColumns(placed))
-    split = ["folder", "file_id", "split_start"]
-    sizes = lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("position").alias("last"))
-    last_line_no = F.sum("size").over(Window.partitionBy("file_id").orderBy("split_start"))
-    shift = (last_line_no - F.col("last")).alias("shift")
-    shifts = materialize(sizes.select(*split, _path_part(-1).alias("file_name"), shift))
-    return lines.join(shifts, split).selectExpr(
-        "file_id", "folder", "file_name", "position + shift AS line_no", "line_text"
+    spark = next(iter(scans.values())).sparkSession
+    # Splits would otherwise follow the number of executors, which can change between the passes.
+    if spark.conf.get(_SPLITS_SETTING, None) is None:
+        spark.conf.set(_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+
+    position = F.monotonically_increasing_id()
+    placed = {name: text.withColumn("position", position) for name, text in scans.items()}
+    marker = F.when(F.col("line_text") == end_marker, F.col("position"))
+    sizes = union_all(placed.values()).groupBy(*_SPLIT).agg(
+        F.min(
+            "position"
+        ).alias("first"), F.max("position").alias("last"), F.min(marker).alias("end")
     )
+    so_far = Window.partitionBy("file_id").orderBy("split_start")
+    shift = F.sum(F.col("last") - F.col("first") + 1).over(so_far) - F.col("last")
+    details = {
+        "end_no": F.min(F.col("end") + F.col("shift")).over(so_far),
+        "folder": _path_part(-2),
+        "file_name": _path_part(-1),
+    }
+    splits = materialize(sizes.withColumn("shift", shift).withColumns(details))
+
+    line_no = """if(position BETWEEN first AND last, position + shift,
+        raise_error(file_id || ' changed while it was read')) AS line_no"""
+    return {
+        name: text.join(splits, _SPLIT, "left")
+        .where("end_no IS NULL OR position + shift < end_no")
+        .selectExpr("file_id", "folder", "file_name", line_no, "line_text")
+        for name, text in placed.items()
+    }
 
 
 def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
