@@ -66,7 +66,7 @@ def test_the_memo_asks_once_per_word_and_stays_right_when_it_forgets():
         asked.extend(words)
         return [word.upper().encode() for word in words]
 
-    memo = WordMemo(shout, limit_bytes=200)
+    memo = WordMemo(shout, slots=50)
     memo(pa.array(["to be or not to be", "to be"]), np.uint8)
     assert asked == ["to", " be", " or", " not", " to"]
     for text in (prose(seed, 40, vocabulary=60) for seed in range(5)):

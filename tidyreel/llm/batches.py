@@ -1,6 +1,7 @@
 """Running vectorised Python inside Spark tasks, on slices of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,6 +24,14 @@ _ROWS_AT_ONCE = 256
 
 Batches = Iterator[pa.RecordBatch]
 
+_worker_caches: list = []
+
+
+def kept_while_used(load: Callable) -> Callable:
+    """Keep what ``load`` last returned in the worker, until a task ends that did not ask for it."""
+    _worker_caches.append(lru_cache(maxsize=1)(load))
+    return _worker_caches[-1]
+
 
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
@@ -47,15 +56,12 @@ def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema:
 
 
 def map_text(
-    text: ColumnOrName,
-    function: Callable[[pa.Array], pa.Array],
-    result_type: str,
-    slice_bytes: int = SLICE_BYTES,
+    text: ColumnOrName, function: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Column:
     """Apply a function that gives one value per text; it sees null texts as empty."""
 
     def by_slice(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        slices = (texts[rows] for texts in columns for rows in _text_ranges(texts, slice_bytes))
+        slices = (texts[rows] for texts in columns for rows in _text_ranges(texts, SLICE_BYTES))
         return _releasing(function(texts.fill_null("")) for texts in slices)
 
     _prepare(SparkSession.active())
@@ -83,10 +89,18 @@ def _prepare(spark: SparkSession) -> None:
 
 
 def _releasing(results: Iterable) -> Iterator:
-    """Arrow's allocator would otherwise keep its peak for as long as the worker lives."""
+    """Hand back the memory that a worker would otherwise hold on to through all later tasks."""
+    # With one allocator, Arrow and NumPy reuse what the other has freed.
+    pa.set_memory_pool(pa.system_memory_pool())
+    uses = {cache: cache.cache_info() for cache in _worker_caches}
+    has_worked = False
     for result in results:
+        has_worked = True
         yield result
-        pa.default_memory_pool().release_unused()
+    for cache, before in uses.items():
+        if has_worked and cache.cache_info() == before:
+            cache.cache_clear()
+    pa.system_memory_pool().release_unused()
 
 
 def _text_ranges(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tidyreel.llm.batches import Batches, document_slices, id_and_text, map_batches
 from tidyreel.llm.ragged import spread, to_binary
-from tidyreel.llm.tokenizing import MEMO_SLICE_BYTES, load_encoder
+from tidyreel.llm.tokenizing import load_encoder
 
 # Pools are packed independently. At this size, their last sequences waste next to nothing.
 DOCUMENTS_PER_POOL = 10_000
@@ -130,7 +130,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 def _cut(batches: Batches, tokenizer: str, end_id: int, capacity: int) -> Batches:
-    for doc_ids, texts in document_slices(batches, MEMO_SLICE_BYTES):
+    for doc_ids, texts in document_slices(batches):
         ids, bounds = load_encoder(tokenizer).encode(texts, end_id)
         document, piece = spread(-(-np.diff(bounds) // capacity))
         edges = np.append(bounds[document] + piece * capacity, len(ids))

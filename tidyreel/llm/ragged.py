@@ -44,7 +44,8 @@ def from_binary(rows: pa.Array, dtype: np.typing.DTypeLike) -> tuple[np.ndarray,
 
 def to_binary(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Make each row one binary value, without copying the numbers."""
-    edges = pa.array(bounds * flat.itemsize).cast(pa.int32()).buffers()[1]
+    in_bytes = bounds if flat.itemsize == 1 else bounds * flat.itemsize
+    edges = pa.array(in_bytes).cast(pa.int32()).buffers()[1]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, edges, pa.py_buffer(flat)])
 
 

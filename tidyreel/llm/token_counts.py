@@ -9,7 +9,6 @@ tokens that end at a place, just one can follow the last token of the prefix tha
 Stored counts then answer questions about any budget with column expressions alone.
 """
 
-from functools import lru_cache
 from operator import sub
 
 import ahocorasick
@@ -21,9 +20,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tidyreel.functions.logic import ColumnOrName
-from tidyreel.llm.batches import map_text
+from tidyreel.llm.batches import kept_while_used, map_text
 from tidyreel.llm.ragged import to_lists
-from tidyreel.llm.tokenizing import MEMO_SLICE_BYTES, WordMemo
+from tidyreel.llm.tokenizing import WordMemo
 
 _SPACE_SIGN = "▁"
 
@@ -46,7 +45,7 @@ def prefix_token_counts(text: ColumnOrName, model: str) -> Column:
     empty text gives ``[0]``. Time and memory are linear in the text's length. Being a function of
     the text alone, it is unaffected by ids, repeated rows or other columns.
     """
-    return map_text(text, lambda texts: _load(model).count(texts), "array<int>", MEMO_SLICE_BYTES)
+    return map_text(text, lambda texts: _load(model).count(texts), "array<int>")
 
 
 def total_tokens(counts: ColumnOrName) -> Column:
@@ -135,6 +134,6 @@ def _spell(characters: str, counts: list[int], last: list[int]) -> None:
         last.append(_NO_TOKEN)
 
 
-@lru_cache(maxsize=1)
+@kept_while_used
 def _load(path: str) -> PrefixCounter:
     return PrefixCounter(path)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tidyreel.llm.batches import Batches, document_slices, id_and_text, map_batches
 from tidyreel.llm.ragged import bounded_ranges, to_binary
-from tidyreel.llm.tokenizing import ID_TYPE, MEMO_SLICE_BYTES, load_encoder, narrowest_type
+from tidyreel.llm.tokenizing import ID_TYPE, load_encoder, narrowest_type
 from tidyreel.sources.folders import Folder
 from tidyreel.sources.scratch import materialize, scratch_scope
 
@@ -72,7 +72,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_shard(batches: Batches, folder: str, tokenizer: str, end_id: int) -> Batches:
-    slices = document_slices(batches, MEMO_SLICE_BYTES)
+    slices = document_slices(batches)
     if (first := next(slices, None)) is None:
         return
     encoder = load_encoder(tokenizer)

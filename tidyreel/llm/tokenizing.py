@@ -11,15 +11,14 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from xxhash import xxh3_128_digest
 
+from tidyreel.llm.batches import kept_while_used
 from tidyreel.llm.ragged import from_binary, to_binary
 
 # In tables, a document's ids are one binary value of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# Every slice is matched against all remembered words, so slices are larger than elsewhere.
-MEMO_SLICE_BYTES = 8 << 20
-
 _WORDS_PER_CALL = 2_000
 
 # White space, and the sign by which SentencePiece writes a space.
@@ -37,30 +36,53 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class WordMemo:
     """Applies a function from words to bytes to whole texts, and remembers its answers.
 
-    Beyond ``limit_bytes`` it forgets the later half of its words, which are the rarer ones.
+    Its size is fixed. One half of a word's 128-bit hash picks a slot, and the other half tells
+    whether the slot is this word's. Once the space for answers is used up, it starts afresh.
     """
 
-    def __init__(self, answer: Callable[[list[str]], Iterable[bytes]], limit_bytes: int = 48 << 20):
-        self._answer, self._limit_bytes = answer, limit_bytes
-        self._words = self._answers = pa.array([], pa.binary())
+    def __init__(self, answer: Callable[[list[str]], Iterable[bytes]], slots: int = 1 << 21):
+        self._answer = answer
+        self._tags, self._entries = np.zeros(slots, np.uint64), np.zeros(slots, np.int32)
+        self._stored, self._bounds = np.empty(8 * slots, np.uint8), np.zeros(slots, np.int32)
+        # Entry 0 is that of every unused slot.
+        self._count = 1
 
     def __call__(self, texts: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
         """Return the answers for all words as flat numbers, with the bounds of each text."""
         words, text_bounds = cut_before_spaces(texts)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        parts = [self._answers]
-        for first in range(len(self._words), len(coded.dictionary), _WORDS_PER_CALL):
-            new = coded.dictionary[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False)
-            decoded = [word.decode(errors="replace") for word in new]
-            parts.append(pa.array(self._answer(decoded), pa.binary()))
-        answers = pa.concat_arrays(parts)
-        flat, word_bounds = from_binary(answers.take(coded.indices[len(self._words) :]), dtype)
-
-        fits = coded.dictionary.nbytes + answers.nbytes <= self._limit_bytes
-        kept = len(answers) if fits else len(answers) // 2
-        self._words, self._answers = coded.dictionary[:kept], answers[:kept]
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        hashes = np.frombuffer(b"".join(map(xxh3_128_digest, distinct)), np.uint64)
+        slots, tags = hashes[::2] % len(self._tags), hashes[1::2]
+        entries = self._entries[slots] * (self._tags[slots] == tags)
+
+        new = np.flatnonzero(entries == 0)
+        known = to_binary(self._stored, self._bounds[: self._count + 1]).take(entries)
+        answers = pa.concat_arrays([known, *self._ask(distinct[new])])
+        self._remember(slots[new], tags[new], answers[len(known) :])
+
+        places = np.arange(len(distinct))
+        places[new] = np.arange(len(known), len(answers))
+        flat, word_bounds = from_binary(answers.take(places[coded.indices.to_numpy()]), dtype)
         return flat, word_bounds[text_bounds]
 
+    def _ask(self, words: np.ndarray) -> Iterable[pa.Array]:
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            decoded = [word.decode(errors="replace") for word in words[first:][:_WORDS_PER_CALL]]
+            yield pa.array(self._answer(decoded), pa.binary())
+
+    def _remember(self, slots: np.ndarray, tags: np.ndarray, answers: pa.Array) -> None:
+        data, bounds = from_binary(answers, np.uint8)
+        used, stop = int(self._bounds[self._count]), self._count + len(answers)
+        if stop >= len(self._bounds) or used + len(data) > len(self._stored):
+            self._entries[:], self._count = 0, 1
+            return
+        self._stored[used : used + len(data)] = data
+        self._bounds[self._count : stop + 1] = used + bounds
+        taken, first = np.unique(slots, return_index=True)
+        self._tags[taken], self._entries[taken] = tags[first], self._count + first
+        self._count = stop
+
 
 class Encoder:
     """A tokenizer of the ``tokenizers`` library, without added special tokens, padding or cuts."""
@@ -94,9 +116,11 @@ class Encoder:
         return [by_word.tobytes()] == self._encode_each([_PROBE])
 
 
-@lru_cache(maxsize=1)
+@kept_while_used
 def load_encoder(path: str) -> Encoder:
     """Return this process's encoder, whose remembered words outlast a task."""
+    # Spark gives a task one core, and every further thread would keep memory of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(path)
 
 

@@ -104,7 +104,7 @@ class ToxicityScorer:
 
         A null or empty text scores 0. Ids, repeated rows and other columns play no part.
         """
-        return map_text(text, self._score, "double", 4 << 20)
+        return map_text(text, self._score, "double")
 
     def _score(self, texts: pa.Array) -> pa.Array:
         worst = np.zeros(len(texts))
