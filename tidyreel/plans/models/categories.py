@@ -31,7 +31,7 @@ def suggest_film_category(film: DataFrame) -> DataFrame:
 
     category = F.explode("own").alias("category")
     members = films.select("length", category).groupBy("category")
-    sizes = members.agg(F.count("*").alias("films"), F.sum("length").alias("total"))
+    sizes = materialize(members.agg(F.count("*").alias("films"), F.sum("length").alias("total")))
     counts = uses.select("word", category).groupBy("word", "category").count()
     usage = F.collect_list(F.struct("category", "count", "films", "total")).alias("usage")
     model = join_totals(counts, sizes, "category").groupBy("word").agg(usage)
@@ -51,20 +51,23 @@ def suggest_film_category(film: DataFrame) -> DataFrame:
         .groupBy("film_id")
         .agg(F.min_by("category", F.struct("surprise", "category")).alias("best"))
     )
-    return films.join(best, "film_id", "left").select(
+    return films.join(best, "film_id", "left").withColumn("leading", _leading(sizes)).select(
         "film_id",
         (F.size("own") > 0).alias("labelled"),
-        F.coalesce("best", _largest_category(sizes)).alias("suggested_category"),
+        F.coalesce("best", _largest_category("leading")).alias("suggested_category"),
     )
 
 
-def _largest_category(sizes: DataFrame) -> Column:
-    """The category with the most other films, which is within one film of the very largest."""
-    most = sizes.agg(F.max("films")).first()[0] or 0
-    leading = sizes.where(F.col("films") >= most - 1)
+def _leading(sizes: DataFrame) -> Column:
+    """The categories within one film of the largest; no other can be the largest without a film."""
+    leading = sizes.where(F.col("films") >= sizes.agg(F.max("films")).scalar() - 1)
+    return leading.agg(F.collect_list(F.struct("films", "category"))).scalar()
+
+
+def _largest_category(sizes: str) -> Column:
+    """The category with the most other films."""
     ranks = F.transform(
-        leading.agg(F.collect_list(F.struct("films", "category"))).scalar(),
-        lambda size: size.withField("films", _is_own(size["category"]) - size["films"]),
+        sizes, lambda size: size.withField("films", _is_own(size["category"]) - size["films"])
     )
     return F.array_min(F.filter(ranks, lambda rank: rank["films"] < 0))["category"]
 

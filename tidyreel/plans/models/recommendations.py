@@ -50,7 +50,7 @@ def recommend_films(
 
     cells = _learn_tastes(seen)
     chances = materialize(_film_chances(cells))
-    beliefs = _taste_beliefs(seen, cells)
+    beliefs = materialize(_taste_beliefs(seen, cells))
 
     all_beliefs = F.array(*_each("belief{k}"))
     taste = F.array_position(all_beliefs, F.array_max(all_beliefs)) - 1
