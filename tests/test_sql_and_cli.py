@@ -6,8 +6,17 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import NOW, VALID_ORDER, assert_matches_sql, assert_rows, rows_of, run_sql
+from tests.support import (
+    NOW,
+    VALID_ORDER,
+    assert_matches_sql,
+    assert_rows,
+    data_folder,
+    rows_of,
+    run_sql,
+)
 from tidyreel.cli import main
+from tidyreel.plans.integrity.queries import check_foreign_keys
 from tidyreel.plans.registry import parse_parameters
 from tidyreel.plans.rentals.queries import film_search, rewards_report
 from tidyreel.plans.rentals.sql_functions import register_sql
@@ -121,7 +130,7 @@ def test_staged_files_are_transformed_in_a_later_run(tmp_path, warehouse):
     on_two_lines = VALID_ORDER.replace("lune", '"lu\nne"')
     (tmp_path / "in" / "a.csv").write_text(f"header\n{VALID_ORDER}\n{on_two_lines}\n")
     assert main(["ingest-csv", str(tmp_path / "in"), warehouse.root, "--record-lines", "2"]) == 0
-    assert main(["transform", warehouse.root]) == 0
+    assert main(["transform", warehouse.root]) == main(["replay-rejects", warehouse.root]) == 0
     assert rows_of(warehouse.read("final_customers").select("source_staging_id")) == [(2,)]
 
 
@@ -140,3 +149,28 @@ def test_maintenance_commands_change_a_warehouse_in_turn(spark, sample, warehous
     assert main(["open-accounts", sample, warehouse.root]) == 0
     for table in ("blocked_deletes", "moved_rows", "refused_changes", "new_accounts"):
         assert not warehouse.read(table).isEmpty()
+
+
+def test_an_export_is_restored_salvaged_and_then_takes_writes(spark, tmp_path, warehouse):
+    data, dump, restored = data_folder("sf0.001"), str(tmp_path / "dump"), str(
+        tmp_path / "restored"
+    )
+    assert main(["export-dump", data, dump]) == main(["restore-dump", dump, restored]) == 0
+    assert main(["salvage-restore", restored, warehouse.root]) == 0
+
+    film, rental = warehouse.read("film"), warehouse.read("rental")
+    batches = {
+        "updates": film.selectExpr("film_id", "'G' AS rating"),
+        "inserts": spark.sql("SELECT 1L change_id, 'New' title, 'Savulian' language_name"),
+        "returns": rental.selectExpr("rental_id", "rental_date AS return_date"),
+    }
+    updates, inserts, returns = paths = [str(tmp_path / name) for name in batches]
+    for path, rows in zip(paths, batches.values()):
+        rows.write.parquet(path)
+    assert main(["post", "return", returns, warehouse.root]) == 0
+    assert main(["renumber", warehouse.root, "inventory", "rental"]) == 0
+    assert main(["merge-films", updates, inserts, warehouse.root]) == 0
+
+    assert rows_of(warehouse.read("film").groupBy("rating").count()) == [("G", film.count() + 1)]
+    assert warehouse.read("rental").where("return_date = rental_date").count() == rental.count() > 0
+    assert check_foreign_keys(spark, warehouse.root).isEmpty()

@@ -18,6 +18,8 @@ from tidyreel.plans.integrity.changelog import (
     last_changes,
     move_requests,
 )
+from tidyreel.plans.integrity.films import FILM_TERMS, FILMS
+from tidyreel.plans.rentals.catalogue import film_stems
 from tidyreel.schemas import RENTAL_CUSTOMER, RENTAL_TABLES
 from tidyreel.sources.scratch import materialize, scratch_scope
 from tidyreel.sources.warehouse import Warehouse
@@ -87,12 +89,14 @@ def renumber_keys(
     """Carry out ``(old_id, new_id)`` requests for any of the rental ``tables``, all at once.
 
     Publishes the changed tables, every changed value in ``changed_keys``, and the requests that
-    collide or that a reference forbids in ``blocked_key_changes``.
+    collide or that a reference forbids in ``blocked_key_changes``. Stored search terms follow.
     """
     with scratch_scope(warehouse.spark), warehouse.publish() as draft:
         update = update_keys(tables, RENTAL_TABLES, requests, run_time)
         logs = {CHANGED_KEYS: update.moved_rows, BLOCKED_KEY_CHANGES: update.blocked}
-        draft.replace_all(update.tables | logs)
+        stored = draft.replace_all(update.tables | logs)
+        if FILMS in requests and FILM_TERMS in draft.table_names():
+            draft.replace(FILM_TERMS, film_stems(stored[FILMS]))
 
 
 def purge(
