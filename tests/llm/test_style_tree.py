@@ -18,7 +18,8 @@ UNLABELLED = """<div class="a"><div class="b">Welcome to the finest site in all
 LABELLED = """<!DOCTYPE html><html><head><title>Site</title><style>p {{}}</style></head>
 <body class="nav-open"><form><div class="page has-sidebar"><header><h1>Site name</h1></header>
 <div id="cookieNotice">We use cookies.</div><nav>Home</nav><div><a href="/a">One link</a></div>
-<main><article><header><h1>{title}</h1></header><p>{story}<div class="ad-slot">Buy now</div>
+<main><article><header><h1><a href="#">{title}</a></h1></header>
+<p>{story}<div class="ad-slot">Buy now</div>
 <ul><li>First<li>Second</ul><script>var end = "</p>";</script><footer>Share this</footer></article>
 <section id="comments"><article><p>{comment}</p></article></section></main>
 <aside>More stories</aside><form><label>Search</label></form>
@@ -81,7 +82,7 @@ def test_no_pages_give_no_texts(spark):
         ("a<!-- <p>b --><![if x]><span hidden>c</span><i style='display: none'>d</i>e", ["ae"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>d<hr>e", ["a", "b", "c", "d", "e"]),
         ("<p>1 < 2<svg><text>x</text></svg><button>Go</button>", ["1 < 2"]),
-        ("<p hidden>a<p>b", ["b"]),
+        ("<p hidden>a<p>b<template><div>c</div></template> d", ["b d"]),
     ],
 )
 def test_malformed_markup_gives_the_blocks_that_a_reader_sees(html, blocks):

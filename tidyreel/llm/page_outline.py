@@ -6,6 +6,7 @@ the content of the node around them, so that articles of any length have the sam
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -112,7 +113,7 @@ class _OutlineReader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in _BLOCKS
-        if is_block and self._depths["p"][-1] > self._depths["noscript"][-1]:
+        if is_block and (depth := self._depths["p"][-1]) and depth > self._deepest(_NOT_TEXT):
             self.handle_endtag("p")
         if tag in _ENDED_BY:
             ended, shield = map(self._deepest, _ENDED_BY[tag])
@@ -144,7 +145,8 @@ class _OutlineReader(HTMLParser):
         _, node, is_hidden, is_link, _ = self._open[-1]
         if not is_hidden:
             self._text.append(data)
-            if is_link:
+            # A headline often links to its own page.
+            if is_link and not self._depths["h1"][-1]:
                 self.nodes[node].link_chars += len(data.strip())
 
     def end_block(self) -> None:
@@ -178,7 +180,7 @@ class _OutlineReader(HTMLParser):
         is_header = (tag == "header" or "header" in words) and _ARTICLE_WORDS.isdisjoint(words)
         return is_header and not self._deepest(["article", "main"])
 
-    def _deepest(self, tags: list[str]) -> int:
+    def _deepest(self, tags: Iterable[str]) -> int:
         return max((self._depths[tag][-1] for tag in tags), default=0)
 
     def _close_from(self, depth: int) -> None:
