@@ -43,7 +43,7 @@ _SPARE_EVERY = 50
 # The index lists of tokens above this frequency level are salted.
 _UNSALTED_LEVEL = 6
 
-_TILE = ("low", "low_chunk", "high", "high_chunk")
+_TILE = ("host", "is_own", "host_chunk", "guest_chunk")
 _TOKENS_PER_PRODUCT = 2_048
 
 
@@ -206,7 +206,7 @@ def _group_sizes(members: DataFrame) -> DataFrame:
     load = F.greatest(F.count("*") / CHUNK_SETS, F.sum("size") / CHUNK_TOKENS)
     return members.groupBy("group").agg(
         F.sum("copies").alias("all_copies"),
-        F.ceil(load).alias("chunks"),
+        load.cast("decimal(24,6)").alias("load"),
         (F.bool_and("is_core") | (F.count("*") == 1)).alias("is_settled"),
     )
 
@@ -242,21 +242,43 @@ def _meeting_groups(entries: DataFrame, members: DataFrame, least: Fraction) ->
 
 
 def _tile_seats(pairs: DataFrame, members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Cut each pair of groups into tiles, and list the sets on either ``side`` of each."""
-    for side in ("low", "high"):
-        chunks = groups.selectExpr(f"group AS {side}", "chunks", "is_settled")
-        pairs = (
-            pairs.join(chunks, side)
-            .where("low != high OR NOT is_settled")
-            .withColumn(f"{side}_chunk", F.expr("explode(sequence(0, chunks - 1))"))
-            .drop("chunks", "is_settled")
+    """List the sets on either ``side`` of each tile.
+
+    The larger group of a pair is its host. All guests of one host are pooled before they are cut
+    into chunks, so a large group is not sent anew to every small one that meets it.
+    """
+    for end in ("low", "high"):
+        described = groups.selectExpr(
+            f"group AS {end}", f"struct(load, group, is_settled) {end}_is"
         )
-    sides = "array_distinct(array(array(low, low_chunk), array(high, high_chunk)))"
-    tiles = pairs.where("low != high OR low_chunk <= high_chunk").selectExpr(
-        *_TILE, f"posexplode({sides}) AS (side, chunk)"
+        pairs = pairs.join(described, end)
+    visits = materialize(
+        pairs.where("low != high OR NOT low_is.is_settled").selectExpr(
+            "low = high AS is_own",
+            "greatest(low_is, high_is).group AS host",
+            "greatest(low_is, high_is).load AS host_load",
+            "least(low_is, high_is).group AS guest",
+            "least(low_is, high_is).load AS guest_load",
+        )
+    )
+    # Loads are decimals, so their sum does not depend on the order of the rows.
+    pools = visits.groupBy("host", "is_own").agg(
+        F.expr("ceil(max(host_load)) AS host_chunks"),
+        F.expr("ceil(sum(guest_load)) AS guest_chunks"),
     )
-    chunk = "array(group, pmod(hash(id), chunks)) AS chunk"
-    return members.join(groups, "group").selectExpr("id", chunk).join(tiles, "chunk").drop("chunk")
+
+    def seats(side: int, own: str, other: str, invited: DataFrame) -> DataFrame:
+        seated = join_totals(members.selectExpr("id", f"group AS {own}"), invited, own).selectExpr(
+            "*",
+            f"pmod(hash(id), int({own}_chunks)) AS {own}_chunk",
+            f"explode(sequence(0, int({other}_chunks) - 1)) AS {other}_chunk",
+        )
+        # Within one group, two chunks meet once, and a chunk meets itself without guests.
+        once = seated.where(f"NOT is_own OR host_chunk + {side} <= guest_chunk")
+        return once.select("id", *_TILE, F.lit(side).alias("side"))
+
+    guests = join_totals(visits, pools, ["host", "is_own"])
+    return seats(0, "host", "guest", pools).union(seats(1, "guest", "host", guests))
 
 
 def _compare(candidates: DataFrame, seats: DataFrame, least: Fraction) -> DataFrame:
@@ -270,7 +292,8 @@ def _link_tile(tile: pa.Table, least: Fraction) -> pa.Table:
     ids, copies, side = (tile[name].to_numpy() for name in ("id", "copies", "side"))
     sets = tile["tokens"].combine_chunks()
     sizes = sets.value_lengths().to_numpy().astype(np.int64)
-    with_itself = all(tile[f"low{part}"][0] == tile[f"high{part}"][0] for part in ("", "_chunk"))
+    _, is_own, host_chunk, guest_chunk = (tile[name][0].as_py() for name in _TILE)
+    with_itself = is_own and host_chunk == guest_chunk
     left = np.flatnonzero(side == 0)
     right = left if with_itself else np.flatnonzero(side)
 
