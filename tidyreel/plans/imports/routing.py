@@ -19,6 +19,7 @@ from tidyreel.plans.imports.cleansing import (
     CONTACT,
     RECENCY,
     clean_orders,
+    invalid_reason,
     is_valid,
     reject_reason,
     standardize_cities,
@@ -64,9 +65,10 @@ def judged_candidates(staging: DataFrame, cities: DataFrame) -> DataFrame:
     return placed.select(*CANDIDATE_FIELDS, "rn", *VERDICT).withColumnsRenamed(_STORED_NAMES)
 
 
-def customer_table(judged: DataFrame, run_time: datetime) -> DataFrame:
-    """Return the accepted among `judged_candidates`, numbered from 1 in staging order."""
-    return as_customers(_as_orders(judged).where("reject_reason IS NULL"), run_time)
+def customer_table(candidates: DataFrame, run_time: datetime) -> DataFrame:
+    """Return the valid first-ranked candidates, numbered from 1 in the order they were staged."""
+    accepted = _as_orders(candidates).where(invalid_reason().isNull() & (F.col("rn") == 1))
+    return as_customers(accepted, run_time)
 
 
 def as_customers(orders: DataFrame, run_time: datetime, first_id: int = 1) -> DataFrame:
