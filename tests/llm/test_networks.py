@@ -149,6 +149,21 @@ def test_texts_without_words_and_all_texts_of_an_untrained_model_score_zero(spar
         assert len(rows_of(documents(spark, rows).select(scorer.score("text")))) == len(rows)
 
 
+@pytest.mark.parametrize(
+    ("clean", "toxic", "cut"),
+    [
+        ([-6, -1], [5, 7], 0),
+        ([-6, 0.5, 1], [4, 7], 2.5),
+        ([-6, -5], [-1, 7], -3),
+        ([-6, -5, 0.5, 1, 9], [-7, 4, 7], 2.5),
+        ([2], [2], 0),
+    ],
+)
+def test_the_cut_moves_only_to_misjudge_fewer_documents_and_ignores_stray_labels(clean, toxic, cut):
+    is_toxic = np.repeat([False, True], [len(clean), len(toxic)])
+    assert toxicity.best_cut(np.array(clean + toxic, float), is_toxic) == cut
+
+
 def test_windows_overlap_and_cover_every_word():
     sizes = [0, 1, 128, 129, 224, 225]
     windows = toxicity.overlapping_windows(np.cumsum([0, *sizes]))

@@ -3,7 +3,8 @@
 Each word enters as the sum of an embedding of the word itself and of its character n-grams, so that
 unseen inflections and attached punctuation still register. The network reads overlapping windows of
 words, pools its states by attention, and scores each window. A document gets its worst window's
-score, so abuse at the end of a long text counts as much as in a short one.
+score, so abuse at the end of a long text counts as much as in a short one. The worst of many clean
+windows scores higher than a single one, so the bias is finally set on whole documents.
 """
 
 from dataclasses import dataclass
@@ -97,6 +98,8 @@ class ToxicityScorer:
             return gradients(weights, owners, found, windows, is_toxic[chosen])
 
         gru.train(weights, on_random_windows, steps, _LEARNING_RATE)
+        worst = worst_scores(weights, word_vectors(weights, owners, found), words, bounds)
+        weights["bias"] -= best_cut(_log_odds(worst), is_toxic)
         return cls(features, weights)
 
     def score(self, text: ColumnOrName) -> Column:
@@ -107,17 +110,34 @@ class ToxicityScorer:
         return map_text(text, self._score, "double")
 
     def _score(self, texts: pa.Array) -> pa.Array:
-        worst = np.zeros(len(texts))
-        if self.features is not None:
-            distinct, words, bounds = split_words(texts)
-            words, owners, found = self.features.of(distinct, words)
-            vectors = word_vectors(self.weights, owners, found)
-            documents, starts, lengths = overlapping_windows(bounds)
-            for lanes in gru.lane_batches(lengths):
-                batch = gru.gather_lanes(words, starts[lanes], lengths[lanes])
-                *_, scores = forward(self.weights, vectors, Windows(batch, lengths[lanes]))
-                np.maximum.at(worst, documents[lanes], scores)
-        return pa.array(worst)
+        if self.features is None:
+            return pa.array(np.zeros(len(texts)))
+        distinct, words, bounds = split_words(texts)
+        words, owners, found = self.features.of(distinct, words)
+        vectors = word_vectors(self.weights, owners, found)
+        return pa.array(worst_scores(self.weights, vectors, words, bounds))
+
+
+def worst_scores(
+    weights: gru.Weights, vectors: np.ndarray, words: np.ndarray, bounds: np.ndarray
+) -> np.ndarray:
+    """The highest score among all windows of each document; 0 for one without words."""
+    worst = np.zeros(len(bounds) - 1)
+    documents, starts, lengths = overlapping_windows(bounds)
+    for lanes in gru.lane_batches(lengths):
+        batch = gru.gather_lanes(words, starts[lanes], lengths[lanes])
+        *_, scores = forward(weights, vectors, Windows(batch, lengths[lanes]))
+        np.maximum.at(worst, documents[lanes], scores)
+    return worst
+
+
+def best_cut(log_odds: np.ndarray, is_toxic: np.ndarray) -> float:
+    """The threshold that misjudges the fewest documents; among equals, the one nearest to 0."""
+    values = np.unique(log_odds)
+    cuts = np.append(0, (values[:-1] + values[1:]) / 2)
+    missed = np.searchsorted(np.sort(log_odds[is_toxic]), cuts)
+    cleared = np.searchsorted(np.sort(log_odds[~is_toxic]), cuts)
+    return float(cuts[np.lexsort((np.abs(cuts), missed - cleared))[0]])
 
 
 def overlapping_windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -204,6 +224,12 @@ def _training_sample(
     return sample["text"].combine_chunks(), sample["label"].to_numpy().astype(bool)
 
 
+def _log_odds(scores: np.ndarray) -> np.ndarray:
+    """Scores have single precision, so the surest are exactly 0 or 1."""
+    step = np.finfo(np.float32).eps
+    return np.log((scores + step) / (1 - scores + step))
+
+
 def _most_suspect_words(suspicion: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The place of the most suspect word in each document's most suspect window."""
     documents, starts, lengths = overlapping_windows(bounds)
