@@ -25,6 +25,20 @@ LABELLED = """<!DOCTYPE html><html><head><title>Site</title><style>p {{}}</style
 <aside>More stories</aside><form><label>Search</label></form>
 <footer>Imprint</footer></div></form>"""
 
+# Stories in several shapes, among teasers and comments that differ on every page and have no
+# telling names.
+STORIES = [
+    "<article><h1>{0}</h1><p>{1}</p><div><p>{2}</p></div></article>",
+    '<div class="s"><h1>{0}</h1><p>{1}</p><p>{2}</p></div>',
+    '<div class="s"><div><h1>{0}</h1></div><div class="t"><p>{1}</p><p>{2}</p></div></div>',
+    '<div class="s"><h1>{0}</h1><p>{1}</p></div><div class="t"><p>{2}</p></div>',
+    "<section><h1>{0}</h1><p>{1}</p></section><section><p>{2}</p></section>",
+    '<div class="s"><div><h1>{0}</h1><p>{1}</p></div><p>{2}</p></div>',
+    "<article><h2>{0}</h2><p>{1}</p><table><tr><td>{2}</table></article>",
+]
+SURROUNDINGS = """<div class="a"><h1>The Savulia Post</h1></div><div class="b">{teaser}</div>{story}
+<div class="c"><div><p>{comment}</p></div><article><p>{answer}</p></article></div>"""
+
 
 def extract(spark, rows):
     pages = literal_table(spark, rows, "page_id long, url string, html string")
@@ -68,6 +82,20 @@ def test_markup_decides_where_entropy_cannot_and_odd_pages_have_defined_texts(sp
     assert_rows(extracted, [(page_id, url, text) for page_id, url, _, text in cases])
 
 
+def test_a_headline_or_an_article_sets_the_story_apart_from_unlabelled_comments(spark):
+    rows, expected = [], []
+    for number in range(20 * len(STORIES)):
+        shape = number % len(STORIES)
+        # Only an article with a headline can win against a longer comment.
+        sizes = [4, 60, 30, 8, 40 if shape else 300, 20]
+        *blocks, teaser, comment, answer = (prose(9 * number + n, k) for n, k in enumerate(sizes))
+        story, url = STORIES[shape].format(*blocks), f"https://shape{shape}.test/{number}"
+        html = SURROUNDINGS.format(story=story, teaser=teaser, comment=comment, answer=answer)
+        rows.append((number, url, html))
+        expected.append((number, url, "\n\n".join(blocks)))
+    assert_rows(extract(spark, rows), expected)
+
+
 def test_no_pages_give_no_texts(spark):
     assert extract(spark, []).isEmpty()
 

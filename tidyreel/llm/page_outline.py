@@ -41,10 +41,10 @@ _ENDED_BY = {
 # Tags, and words in classes, ids and roles, by which authors mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related share sidebar social sponsor
-    sponsored subscribe widget""".split()
+    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies footer gdpr masthead menu modal nav
+    navbar navigation newsletter notice pagination popup promo related replies share sidebar signup
+    social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _ARTICLE_WORDS = frozenset("article content entry main post section story".split())
 
@@ -63,13 +63,15 @@ class Node:
         label: Its tag, the words of its class and id, and its number among such siblings.
         style: The labels of its child blocks, in order.
         is_furniture: Whether markup names it, or a node around it, as a menu, advert or the like.
-        landmarks: Which of ``main`` and ``h1`` it holds.
+        has_headline: Whether an ``h1`` is among its own blocks.
+        landmarks: Which of ``main`` and ``h1`` it holds, at any depth.
     """
 
     parent: int
     tag: str
     label: str
     is_furniture: bool = False
+    has_headline: bool = False
     style: list[str] = field(default_factory=list)
     landmarks: set[str] = field(default_factory=set)
     chars: int = 0
@@ -172,6 +174,7 @@ class _OutlineReader(HTMLParser):
         self.nodes[parent].style.append(label)
         if tag in ("main", "h1"):
             self.nodes[place].landmarks.add(tag)
+            self.nodes[place].has_headline |= tag == "h1"
         return place
 
     def _is_furniture(self, tag: str, words: list[str]) -> bool:

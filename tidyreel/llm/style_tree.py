@@ -9,7 +9,7 @@ little entropy, and what authors write has much:
 
 Either makes a node important. Entropy cannot tell reader comments from an article, and knows
 nothing of a host with one page, so link text and markup that names furniture lower the result as
-priors.
+priors. Where a headline or an ``article`` shows the story's branch, the other branches go as well.
 
 The tree is a table with one row per node, built by aggregation, so no task holds a host's pages.
 """
@@ -37,9 +37,13 @@ _ENTROPY_FLOOR, _ABSOLUTE_THRESHOLD, _FURNITURE_PRIOR = 0.2, 0.15, 0.1
 # Entropies are scaled as if a host had at least so many pages: two equal ones prove no template.
 _LEAST_PAGES = 20
 
+# Text right beside a story continues it if it has this share of the main node's characters.
+_CONTINUING_SHARE = 0.25
+
 _PAGE_NODES = (
-    "site long, layout long, place int, parent int, node long, is_article boolean, "
-    "is_furniture boolean, style long, chars long, link_chars long, blocks map<long, long>"
+    "site long, layout long, place int, parent int, node long, kind long, is_article boolean, "
+    "has_headline boolean, is_furniture boolean, style long, chars long, link_chars long, "
+    "blocks map<long, long>"
 )
 _PAGE_BLOCKS = "page_id long, url string, layout long, places array<int>, texts array<string>"
 
@@ -99,39 +103,80 @@ def prune(nodes: list[dict], threshold: float) -> list[bool]:
     """Tell for each node of a layout whether its text stays.
 
     The main node has the most characters, weighted by the cube of its importance so that a long
-    template loses to a short story; a tie goes to the first. No branch that holds it is cut, and an
-    ``article`` keeps its own text even if that is copied.
+    template loses to a short story; a tie goes to the first. An ``article`` with a headline has the
+    first claim to it. No branch that holds the main node is cut, and an ``article`` within the
+    story keeps its own text even if that is copied.
     """
-    chars = [node["chars"] for node in nodes]
-    weights = [node["chars"] * node["importance"] for node in nodes]
-    eligible = [node["importance"] >= _ABSOLUTE_THRESHOLD for node in nodes]
-    claims = [node["chars"] * node["importance"] ** 3 * may for node, may in zip(nodes, eligible)]
+    parents = [node["parent"] for node in nodes]
+    eligible = [node["importance"] >= _ABSOLUTE_THRESHOLD and node["chars"] > 0 for node in nodes]
+    is_headed = [node["has_headline"] and may for node, may in zip(nodes, eligible)]
+    headlines = _branch_sums(parents, is_headed)
+    titled = _passed_down(parents, [n["is_article"] and h > 0 for n, h in zip(nodes, headlines)])
+    claims = [
+        (may, is_titled, node["chars"] * node["importance"] ** 3)
+        for node, may, is_titled in zip(nodes, eligible, titled)
+    ]
     main = claims.index(max(claims))
     cut = max(threshold * nodes[main]["importance"], _ABSOLUTE_THRESHOLD)
 
-    is_story = [node["is_article"] and may for node, may in zip(nodes, eligible)]
-    sheltered = [story or place == main for place, story in enumerate(is_story)]
-    for place in range(len(nodes) - 1, 0, -1):
-        parent = nodes[place]["parent"]
-        chars[parent] += chars[place]
-        weights[parent] += weights[place]
-        sheltered[parent] |= sheltered[place]
-
-    stands = {-1: True}
-    for place, node in enumerate(nodes):
-        is_sound = sheltered[place] or weights[place] >= chars[place] * cut / 2
-        stands[place] = stands[node["parent"]] and is_sound
+    is_article = [node["is_article"] and may for node, may in zip(nodes, eligible)]
+    sheltered = _branch_sums(parents, [own or at == main for at, own in enumerate(is_article)])
+    margins = _branch_sums(parents, [n["chars"] * (n["importance"] - cut / 2) for n in nodes])
+    fallen = _passed_down(parents, [not own and gap < 0 for own, gap in zip(sheltered, margins)])
     return [
-        is_story[place] or (stands[place] and node["importance"] >= cut)
-        for place, node in enumerate(nodes)
+        inside and (is_article[place] or (not fallen[place] and nodes[place]["importance"] >= cut))
+        for place, inside in enumerate(_story(nodes, main, cut))
     ]
 
 
+def _story(nodes: list[dict], main: int, cut: float) -> list[bool]:
+    """Tell which nodes lie in the main node's story; all of them if nothing marks one.
+
+    The story is the smallest branch with the main node and a headline, or the ``article`` around
+    that. Siblings of the same kind continue it, and so does much text next to an unmarked story.
+    """
+    parents = [node["parent"] for node in nodes]
+    path = [main]
+    while path[-1]:
+        path.append(parents[path[-1]])
+    # A site's name may be an h1 too, but it repeats and is therefore unimportant.
+    headlines = _branch_sums(parents, [n["has_headline"] and n["importance"] >= cut for n in nodes])
+    titled = [place for place in path if headlines[place]]
+    articles = [place for place in titled or path if nodes[place]["is_article"]]
+    top = nodes[(articles or titled or [0])[0]]
+
+    def continues(place: int, node: dict) -> bool:
+        is_long = node["chars"] >= _CONTINUING_SHARE * nodes[main]["chars"]
+        if node["parent"] == top["parent"] and node["kind"] == top["kind"]:
+            return True
+        return is_long and top["parent"] in (place, node["parent"]) and not top["is_article"]
+
+    return _passed_down(parents, [continues(place, node) for place, node in enumerate(nodes)])
+
+
+def _branch_sums(parents: list[int], values: list[float]) -> list[float]:
+    """Each node's value plus those of all nodes below it."""
+    sums = list(values)
+    for place in range(len(sums) - 1, 0, -1):
+        sums[parents[place]] += sums[place]
+    return sums
+
+
+def _passed_down(parents: list[int], marks: list[bool]) -> list[bool]:
+    """Whether each node, or any node above it, is marked."""
+    passed = list(marks)
+    for place in range(1, len(passed)):
+        passed[place] |= passed[parents[place]]
+    return passed
+
+
 def _prune_layouts(nodes: DataFrame, tree: DataFrame, threshold: float) -> DataFrame:
     """Decide once for all pages with the same nodes. A row is no larger than one page's outline."""
-    places = nodes.groupBy("layout", "place", "parent", "node", "is_article")
-    weighed = join_totals(places.agg(F.sum("chars").alias("chars")), tree, "node")
-    node = F.struct("place", "parent", "is_article", "chars", "importance")
+    places = nodes.groupBy("layout", "place", "parent", "node", "kind", "is_article").agg(
+        F.sum("chars").alias("chars"), F.bool_or("has_headline").alias("has_headline")
+    )
+    weighed = join_totals(places, tree, "node")
+    node = F.struct("place", "parent", "kind", "is_article", "has_headline", "chars", "importance")
     layouts = weighed.groupBy("layout").agg(F.sort_array(F.collect_list(node)).alias("nodes"))
     return map_rows(
         layouts,
@@ -147,7 +192,8 @@ def _page_nodes(site: int, html: str) -> list[tuple]:
     for place, text in blocks:
         features[place][_hash(text)] += len(text)
     return [
-        (site, layout, place, node.parent, ids[place], node.tag == "article", node.is_furniture)
+        (site, layout, place, node.parent, ids[place], _hash(node.label.partition("#")[0]))
+        + (node.tag == "article", node.has_headline, node.is_furniture)
         + (_hash(" ".join(node.style)), node.chars, node.link_chars, list(features[place].items()))
         for place, node in enumerate(nodes)
     ]
