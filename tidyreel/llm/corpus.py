@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidyreel.operators.metrics import union_all
+
 CORPUS_TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "pages": "page_id long, url string, html string",
@@ -19,6 +21,15 @@ def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(CORPUS_TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def corpus_version(spark: SparkSession, folder: str, *names: str) -> int:
+    """A number that changes when a file with rows of these tables comes, goes or is rewritten."""
+    file = F.expr(
+        "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) file"
+    )
+    files = union_all(read_corpus(spark, folder, name).select(file) for name in names)
+    return files.distinct().agg(F.zeroifnull(F.bit_xor("file"))).first()[0]
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table of numbers for broadcast if it is short, which spares texts a shuffle.
 

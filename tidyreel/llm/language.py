@@ -80,6 +80,15 @@ class LanguageIdentifier:
         """
         return map_text(text, self._identify, "struct<lang: string, score: double>")
 
+    def is_known(self, text: ColumnOrName, least_score: float) -> Column:
+        """Whether a text reaches a positive ``least_score`` in any language.
+
+        With no language learned there is nothing to judge by, so every text with a letter passes.
+        """
+        if not self.languages:
+            return F.regexp_like(F.coalesce(text, F.lit("")), F.lit(_LETTER))
+        return self.identify(text)["score"] >= least_score
+
     def label_bytes(self, text: ColumnOrName) -> Column:
         """For every byte of a text, the place of its likeliest language in ``languages``."""
         if not self.languages:
