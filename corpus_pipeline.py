@@ -12,7 +12,7 @@ from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyreel.llm.corpus import read_corpus
+from tidyreel.llm.corpus import corpus_version, read_corpus
 from tidyreel.llm.decontamination import drop_contaminated
 from tidyreel.llm.jaccard import drop_near_duplicates
 from tidyreel.llm.language import LanguageIdentifier
@@ -35,9 +35,11 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the documents' own languages, and drop those that clearly are in none of them."""
-    identified = LanguageIdentifier.fit(docs).identify("text")
-    return docs.where(identified["score"] >= LEAST_LANGUAGE_SCORE)
+    """Learn the documents' own languages, and drop those that clearly are in none of them.
+
+    If no document names its language, only the texts without letters go.
+    """
+    return docs.where(LanguageIdentifier.fit(docs).is_known("text", LEAST_LANGUAGE_SCORE))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,14 +71,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     Each stage is published as a Parquet table of its name in the warehouse ``output``, or in
     scratch space, and read back for the next. A run on the same ``output`` resumes after the last
-    stage that was finished there.
+    stage that was finished there, and starts anew if the corpus has changed since.
     """
     warehouse = Warehouse(spark, output or scratch_folder(spark, "pipeline"))
     docs = read_corpus(spark, sf_dir, "documents")
+    version = corpus_version(spark, sf_dir, "documents", "labels", "benchmark")
     for name, stage in STAGES:
-        if name not in warehouse.current().table_names():
+        if warehouse.current().marks.get(name) != version:
             with scratch_scope(spark), warehouse.publish() as draft:
                 draft.replace(name, stage(spark, docs, sf_dir))
+                draft.marks[name] = version
         docs = warehouse.read(name)
     return docs
 
