@@ -64,3 +64,21 @@ def test_a_stopped_run_resumes_and_no_documents_give_no_pieces(spark, tmp_path,
     monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + stages[2:])
     assert corpus_pipeline.run(spark, folder, output).isEmpty()
     assert Warehouse(spark, output).current().table_names() == sorted(dict(stages))
+
+
+def test_a_finished_run_is_repeated_once_the_corpus_has_grown(spark, tmp_path, monkeypatch):
+    folder = write_corpus(spark, tmp_path, documents=[(1, "kari", "ka", "web", 4)])
+    output = str(tmp_path / "output")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    assert rows_of(corpus_pipeline.run(spark, folder, output).select("doc_id")) == [(1,)]
+
+    later = literal_table(spark, [(2, "tomu", "ka", "web", 4)], CORPUS_TABLES["documents"])
+    later.write.parquet(f"{folder}/documents.parquet", mode="append")
+    pieces = corpus_pipeline.run(spark, folder, output)
+    assert sorted(rows_of(pieces.select("doc_id"))) == [(1,), (2,)]
+
+
+def test_a_corpus_that_names_no_language_loses_only_texts_without_letters(spark):
+    rows = [(1, "kari", None), (2, "ёж", None), (3, "12 !", None), (4, None, None)]
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, rows, ", lang string"), "")
+    assert sorted(rows_of(kept.select("doc_id"))) == [(1,), (2,)]
