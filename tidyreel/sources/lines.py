@@ -60,9 +60,9 @@ def number_scans(
     placed = {name: text.withColumn("position", position) for name, text in scans.items()}
     marker = F.when(F.col("line_text") == end_marker, F.col("position"))
     sizes = union_all(placed.values()).groupBy(*_SPLIT).agg(
-        F.min(
-            "position"
-        ).alias("first"), F.max("position").alias("last"), F.min(marker).alias("end")
+        F.min("position").alias("first"),
+        F.max("position").alias("last"),
+        F.min(marker).alias("end"),
     )
     so_far = Window.partitionBy("file_id").orderBy("split_start")
     shift = F.sum(F.col("last") - F.col("first") + 1).over(so_far) - F.col("last")
