@@ -3,13 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOW, session_with
+from tests.support import NOW, order, rows_of, session_with, table_of
 from tidyreel.operators.filters import filter_computed
 from tidyreel.operators.lookup import join_totals
 from tidyreel.plans.imports import quality
 from tidyreel.plans.imports.cleansing import clean_orders
+from tidyreel.plans.imports.identity import probable_matches
 from tidyreel.plans.registry import named_queries
 from tidyreel.plans.rentals.facts import rented_copies
+from tidyreel.schemas import STAGING_CUSTOMERS
 from tidyreel.sources.tables import read_table
 
 QUERIES = named_queries()
@@ -122,3 +124,15 @@ def test_a_hot_key_is_split_in_the_join_to_its_own_total(skewed, plan):
     joined = join_totals(skewed, totals, "inventory_id")
     joined.toArrow()
     assert "skew=true" in plan(joined)
+
+
+def test_matching_never_broadcasts_the_patterns_of_its_rows(spark, plan):
+    # Made-up people, who each order twice.
+    people = [
+        {"last_name": f"name{n}", "email": f"p{n}@mail.test", "phone": f"555{n:07}"}
+        for n in range(100)
+    ]
+    orders = [order(number, **details) for number, details in enumerate(people * 2)]
+    matches = probable_matches(clean_orders(table_of(spark, STAGING_CUSTOMERS, *orders)))
+    assert "Broadcast" not in plan(matches)
+    assert {row[:2] for row in rows_of(matches)} == {(n, (n + 100) % 200) for n in range(200)}

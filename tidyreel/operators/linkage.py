@@ -117,15 +117,20 @@ def best_matches(
     """
     chances = model.probabilities()
     likely = [pattern for pattern, chance in enumerate(chances) if pattern and chance >= threshold]
-    memberships = join_totals(
-        _fingerprints(rows, row_id, model.fields, likely),
-        groups.where(F.col("pattern").isin(likely)),
-        ["pattern", "fingerprint"],
-    )
     evidence = np.log(np.divide(model.agree_if_same, model.agree_if_different)).tolist()
     doubt = sum((1 - trust) * weight for trust, weight in zip(_trusts(model.fields), evidence))
+    log_odds = F.get(F.lit(model.log_odds().tolist()), "pattern") - doubt
+    group = ["pattern", "fingerprint"]
+    scored = _fingerprints(rows, row_id, model.fields, likely).select(
+        row_id, *group, log_odds.alias("log_odds")
+    )
+    # Spark's size estimate ignores that each row has become one per pattern, so without the hint
+    # it would try to broadcast many times the table.
+    memberships = join_totals(
+        scored.hint("merge"), groups.where(F.col("pattern").isin(likely)), group
+    )
     candidate = F.struct(
-        (F.get(F.lit(model.log_odds().tolist()), "pattern") - doubt).alias("log_odds"),
+        "log_odds",
         "pattern",
         F.expr(f"if({row_id} = first_id, last_id, first_id) AS match_id"),
     )

@@ -91,10 +91,18 @@ def _most_recent(field: str) -> Column:
 
 
 def _with_contact_trust(people: DataFrame) -> DataFrame:
-    """Trust is 1 for a value under one name, a half under five, and a hundredth under 400."""
+    """Trust is 1 for a value under one name, a half under five, and a hundredth under 400.
+
+    A value that only one row holds agrees with nothing. It becomes null, which says the same and
+    spares the search for its partners.
+    """
     trust = 4 / (3 + F.greatest(F.count_distinct("full_name"), F.lit(1)))
     weighed = people
     for field in CONTACT:
-        values = people.groupBy(field).agg(trust.alias(f"{field}_trust"))
-        weighed = join_totals(weighed, values, field, "left")
+        values = people.groupBy(field).agg(
+            trust.alias(f"{field}_trust"), F.expr("count(*) > 1 AS shared")
+        )
+        # There are nearly as many values as rows, however small their compressed file looks.
+        joined = join_totals(weighed.hint("merge"), values, field, "left")
+        weighed = joined.withColumn(field, F.when(F.col("shared"), F.col(field))).drop("shared")
     return weighed
