@@ -7,12 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, data_folder, order, rows_of, run_sql, table_of
+from tests.support import assert_rows, data_folder, order, rows_of, run_sql, session_with, table_of
 from tidyreel.functions.clock import moment
 from tidyreel.plans.dates import LAST_QUARTER
 from tidyreel.plans.imports.cleansing import clean_orders
 from tidyreel.plans.imports.identity import probable_matches
-from tidyreel.plans.models import categories, late_returns, queries
+from tidyreel.plans.models import categories, late_returns, queries, recommendations
 from tidyreel.plans.rentals.catalogue import film_search_stemmed, film_stems
 from tidyreel.schemas import FILM, STAGING_CUSTOMERS
 from tidyreel.sources.tables import read_tables
@@ -83,6 +83,33 @@ def test_recommendations_are_complete_for_customers_who_have_seen_most_films(spl
     assert checked_recommendations(splitting, awkward)
 
 
+def shuffled_bytes(spark) -> int:
+    """How much the application has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
+def test_learning_tastes_does_not_shuffle_their_numbers_once_per_rental(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "24",
+    }
+    session, customers, rentals = session_with(spark, settings), 1_000, 30_000
+    inventory = session.range(800).selectExpr("id inventory_id", "id film_id", "id % 4 store_id")
+    rental = session.range(rentals).selectExpr(
+        f"id % {customers} AS customer_id",
+        "4 * pmod(hash(id), 200) + id % 4 AS inventory_id",
+        "timestamp_ntz '2025-01-01' AS rental_date",
+    )
+    before = shuffled_bytes(session)
+    offered = rows_of(recommendations.recommend_films(rental, inventory, LAST_QUARTER))
+    once_per_rental = 8 * recommendations.TASTES * recommendations.ITERATIONS * rentals
+    assert len(offered) == 10 * customers
+    assert shuffled_bytes(session) - before < once_per_rental
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_customer_segments_are_tight_and_settled(spark, scale):
     customers = queries.cluster_customers(spark, data_folder(scale)).toArrow().to_pandas()

@@ -2,7 +2,9 @@
 
 What a customer rents depends on two things: what their usual store's customers rent at all, and
 their taste, which makes some films more likely and others less. Tastes are learned across all
-stores by expectation maximisation, in joins and aggregates on the distinct rentals.
+stores by expectation maximisation, in joins and aggregates on the distinct rentals. A store's
+customers rent much the same films, so the rentals are kept in blocks by store, and the numbers of a
+film or customer are shuffled once per block rather than once per rental.
 
 Customers with the same store and taste share one ranked list. A customer who has seen n films finds
 their ten best unseen ones among its first n + 10 entries, so no customer is scored against the
@@ -10,6 +12,7 @@ whole catalogue and yet no better film is missed.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +23,7 @@ from tidyreel.operators.dedup import keep_latest
 from tidyreel.operators.lookup import join_totals
 from tidyreel.operators.ordered import row_number, scan_groups
 from tidyreel.operators.ranking import top_per_group
+from tidyreel.operators.slicing import hot_group_rows
 from tidyreel.plans.rentals.facts import rented_copies
 from tidyreel.sources.scratch import materialize, stores_only_result
 
@@ -32,6 +36,22 @@ PRIOR_WEIGHT = 0.6
 # Ranked lists are looked up in pages of 2**4 films.
 _PAGE_BITS = 4
 _CELL = ["store_id", "film_id"]
+_BLOCK = ["store_id", "block"]
+
+
+@dataclass(frozen=True)
+class _Rentals:
+    """The distinct rentals in the stored forms that every pass reads.
+
+    Attributes:
+        histories: For each block and customer, the array of their films.
+        audiences: For each block and film, the array of its renters.
+        cells: For each store and film, the ``picks`` of all tastes together.
+    """
+
+    histories: DataFrame
+    audiences: DataFrame
+    cells: DataFrame
 
 
 def recommend_films(
@@ -48,9 +68,11 @@ def recommend_films(
     customers = materialize(_usual_stores(visits).join(_films_seen(seen), "customer_id"))
     seen = materialize(seen.join(customers, "customer_id"))
 
-    cells = _learn_tastes(seen)
-    chances = materialize(_film_chances(cells))
-    beliefs = materialize(_taste_beliefs(seen, cells))
+    rentals = _in_blocks(seen, customers)
+    likings = _learn_tastes(customers, rentals)
+    totals = _store_totals(rentals.cells, likings)
+    chances = materialize(_film_chances(rentals.cells, likings, totals))
+    beliefs = materialize(_taste_beliefs(customers, rentals, likings, totals))
 
     all_beliefs = F.array(*_each("belief{k}"))
     taste = F.array_position(all_beliefs, F.array_max(all_beliefs)) - 1
@@ -94,49 +116,85 @@ def _films_seen(seen: DataFrame) -> DataFrame:
     return seen.groupBy("customer_id").agg(F.count("*").alias("seen"))
 
 
+def _in_blocks(seen: DataFrame, customers: DataFrame) -> _Rentals:
+    """Deal each store's customers to blocks that suit one task; a long history spans several.
+
+    A history weighs as the root of its length, so that the walk-in account shapes no taste alone.
+    """
+    limit = hot_group_rows(seen.sparkSession)
+    stores = customers.groupBy("store_id").agg(F.expr(f"ceil(sum(seen) / {limit}) AS blocks"))
+    block = F.expr(f"pmod(hash(customer_id) + pmod(hash(film_id), ceil(seen / {limit})), blocks)")
+    sized = join_totals(seen, materialize(stores), "store_id")
+    dealt = sized.withColumn("block", block).repartition(*_BLOCK)
+    histories = dealt.groupBy(*_BLOCK, "customer_id").agg(F.collect_list("film_id").alias("ids"))
+    audiences = materialize(
+        dealt.groupBy(*_BLOCK, "film_id").agg(
+            F.collect_list("customer_id").alias("ids"), F.expr("sum(1 / sqrt(seen)) AS picks")
+        )
+    )
+    cells = audiences.groupBy(*_CELL).agg(F.sum("picks").alias("picks"))
+    # With a film's cells side by side, its sums are nearly complete before they are shuffled.
+    by_film = cells.hint("rebalance", "film_id")
+    return _Rentals(materialize(histories), audiences, materialize(by_film))
+
+
+def _sum_across(blocks: DataFrame, values: DataFrame, source: str, target: str) -> DataFrame:
+    """Sum for each film the ``values`` of its renters, or for each customer those of their films.
+
+    The values reach their blocks before they are repeated for each rental, and are summed there.
+    """
+    arrived = join_totals(blocks, values, source).repartition(*_BLOCK)
+    sums = [F.sum(name).alias(name) for name in values.columns if name != source]
+    return arrived.withColumn(target, F.explode("ids")).groupBy(target).agg(*sums)
+
+
 @stores_only_result
-def _learn_tastes(seen: DataFrame) -> DataFrame:
-    """Alternate between who has which taste and what each taste picks, with one write per pass."""
+def _learn_tastes(customers: DataFrame, rentals: _Rentals) -> DataFrame:
+    """Alternate between who has which taste and what each taste likes; return the likings."""
     first_guess = _each(f"double(pmod(hash(customer_id), {TASTES}) = {{k}}) AS belief{{k}}")
-    cells = _picks(seen.select("*", *first_guess))
+    likings = _likings(customers.select("*", *first_guess), rentals)
     for _ in range(1, ITERATIONS):
-        beliefs = _taste_beliefs(seen, materialize(cells))
-        cells = _picks(join_totals(seen, beliefs.drop("store_id", "seen"), "customer_id"))
-    return cells
+        likings = materialize(likings)
+        beliefs = _taste_beliefs(customers, rentals, likings, _store_totals(rentals.cells, likings))
+        likings = _likings(materialize(beliefs), rentals)
+    return likings
 
 
-def _picks(believed: DataFrame) -> DataFrame:
-    """How much each taste picks each film in each store.
+def _likings(beliefs: DataFrame, rentals: _Rentals) -> DataFrame:
+    """How much more than others each taste picks each film."""
+    weights = beliefs.select("customer_id", *_each("belief{k} / sqrt(seen) AS picks{k}"))
+    picks = _sum_across(rentals.histories, weights, "customer_id", "film_id")
+    shares = _each("sum(belief{k} * sqrt(seen)) / sum(sqrt(seen)) AS share{k}")
+    crowds = materialize(beliefs.groupBy("store_id").agg(*shares))
+    films = join_totals(rentals.cells, crowds, "store_id").groupBy("film_id")
+    usual = films.agg(*_each("sum(picks * share{k}) AS usual{k}"))
+    liking = f"(picks{{k}} + {PRIOR_WEIGHT}) / (usual{{k}} + {PRIOR_WEIGHT}) AS liking{{k}}"
+    return picks.join(usual, "film_id").select("film_id", *_each(liking))
 
-    A history weighs as the root of its length, so that the walk-in account shapes no taste alone.
-    """
-    picks = _each("sum(belief{k} / sqrt(seen)) AS picks{k}")
-    return believed.groupBy(*_CELL).agg(F.expr("sum(1 / sqrt(seen)) AS picks"), *picks)
 
+def _store_totals(cells: DataFrame, likings: DataFrame) -> DataFrame:
+    """The sum of each taste's likings over all that is picked in each store.
 
-def _likings(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """How much more than others each taste picks each film, and the sum of this in each store."""
-    crowds = cells.groupBy("store_id").agg(*_each("sum(picks{k}) / sum(picks) AS share{k}"))
-    liking = f"(sum(picks{{k}}) + {PRIOR_WEIGHT}) / (sum(picks * share{{k}}) + {PRIOR_WEIGHT})"
-    films = join_totals(cells, crowds, "store_id").groupBy("film_id")
-    likings = films.agg(*_each(liking + " AS liking{k}"))
+    It is stored so that Spark knows its size before it shuffles a larger table to meet it.
+    """
     stores = join_totals(cells, likings, "film_id").groupBy("store_id")
-    return likings, stores.agg(*_each("sum(picks * liking{k}) AS total{k}"))
+    return materialize(stores.agg(*_each("sum(picks * liking{k}) AS total{k}")))
 
 
-def _film_chances(cells: DataFrame) -> DataFrame:
+def _film_chances(cells: DataFrame, likings: DataFrame, totals: DataFrame) -> DataFrame:
     """How likely each taste is to pick each film in each store."""
-    likings, totals = _likings(cells)
     appeal = join_totals(join_totals(cells, likings, "film_id"), totals, "store_id")
     return appeal.select(*_CELL, *_each("picks * liking{k} / total{k} AS chance{k}"))
 
 
-def _taste_beliefs(seen: DataFrame, cells: DataFrame) -> DataFrame:
+def _taste_beliefs(
+    customers: DataFrame, rentals: _Rentals, likings: DataFrame, totals: DataFrame
+) -> DataFrame:
     """How likely each customer is to have each taste. A film's general popularity cancels out."""
-    likings, totals = _likings(cells)
+    logs = likings.select("film_id", *_each("ln(liking{k}) AS liked{k}"))
+    histories = _sum_across(rentals.audiences, logs, "film_id", "customer_id")
+    liked = join_totals(histories.join(customers, "customer_id"), totals, "store_id")
     customer = ["customer_id", "store_id", "seen"]
-    histories = join_totals(seen, likings, "film_id").groupBy(*customer)
-    liked = join_totals(histories.agg(*_each("sum(ln(liking{k})) AS liked{k}")), totals, "store_id")
     fits = liked.select(*customer, *_each("liked{k} - seen * ln(total{k}) AS fit{k}"))
     odds = fits.withColumn("best", F.greatest(*_each("fit{k}")))
     return odds.withColumn("total", sum(_each("exp(fit{k} - best)"))).select(
@@ -149,8 +207,11 @@ def _list_heads(
 ) -> DataFrame:
     """Give each customer enough of their segment's best films to hold ``size`` unseen ones."""
     ranked = scan_groups(scores, segment, _best_first(), rank=row_number())
-    pages = ranked.withColumn("page", F.shiftright("rank", _PAGE_BITS))
     depth = F.col("seen") + size
+    if segment:
+        depths = customers.groupBy(*segment).agg(F.max(depth).alias("deepest"))
+        ranked = ranked.join(depths, list(segment)).where("rank <= deepest")
+    pages = ranked.withColumn("page", F.shiftright("rank", _PAGE_BITS))
     wanted = customers.withColumn(
         "page", F.explode(F.sequence(F.lit(0).cast("long"), F.shiftright(depth, _PAGE_BITS)))
     )
