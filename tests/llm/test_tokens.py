@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 from math import ceil
 from random import Random
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer, normalizers
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from tests.llm.texts import ODD_TEXTS, documents, odd_rows, prose, with_clashing_columns
 from tests.support import assert_rows, rows_of
@@ -59,6 +60,40 @@ def test_a_tokenizer_that_marks_the_start_of_a_text_gets_whole_texts(tmp_path):
     assert [ids.tolist()] == library_ids(path, ["one two"], 0)
 
 
+@pytest.mark.parametrize("path", [BYTE_BPE, WORD_BPE], ids=["bytes", "words"])
+def test_new_words_share_library_calls_whatever_punctuation_follows_them(path, monkeypatch):
+    encoder, asked = Encoder(path), []
+    encode_each = encoder._encode_each
+    monkeypatch.setattr(encoder, "_encode_each", lambda new: asked.extend(new) or encode_each(new))
+    words = [f" q{first}{last}" for first in "abcdefghij" for last in "klmnopéüяΩ"]
+    text = "".join(word + mark for word in words for mark in ["", ",", ".", "!?", ".\nSo"])
+    ids, _ = encoder.encode(pa.array([text]), 0)
+    assert [ids.tolist()] == library_ids(path, [text], 0)
+    assert "".join(asked).count("q") == len(words) and len(asked) < 10
+
+
+@pytest.mark.parametrize("path", [BYTE_BPE, WORD_BPE], ids=["bytes", "words"])
+def test_any_character_before_any_punctuation_is_encoded_as_in_the_whole_text(path):
+    texts = [
+        "".join(f" a{chr(code)}{mark}" for mark in [*punctuation, "\n", "'s", " ^", "=\u0338"])
+        for code in range(0x820)
+    ]
+    ids, bounds = Encoder(path).encode(pa.array(texts), 0)
+    assert [row.tolist() for row in np.split(ids, bounds[1:-1])] == library_ids(path, texts, 0)
+
+
+def test_punctuation_stays_with_its_word_where_the_tokenizer_may_join_them(tmp_path):
+    by_spaces = Tokenizer(models.WordLevel({"?": 0, "etc.": 1, "^": 2}, "?"))
+    by_spaces.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    rewriting, extended = Tokenizer.from_file(BYTE_BPE), Tokenizer.from_file(BYTE_BPE)
+    rewriting.normalizer = normalizers.Replace("etc.", "etcetera")
+    extended.add_tokens(["etc."])
+    for number, tokenizer in enumerate([by_spaces, rewriting, extended]):
+        tokenizer.save(path := str(tmp_path / f"{number}.json"))
+        ids, _ = Encoder(path).encode(pa.array(["and so, etc."]), 0)
+        assert [ids.tolist()] == library_ids(path, ["and so, etc."], 0)
+
+
 def test_the_memo_asks_once_per_word_and_stays_right_when_it_forgets():
     asked = []
 

@@ -1,12 +1,15 @@
 """Token ids from a trained tokenizer, with each distinct word encoded once per worker.
 
 Most tokenizers never join the end of a word with the space after it. A text can then be cut before
-such spaces, and its ids are those of its words put together.
+such spaces, and its ids are those of its words put together. Where a tokenizer also parts letters from
+the punctuation after them, the text is cut there too, so that "word," needs no encoding of its own.
 """
 
+import json
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +24,21 @@ ID_TYPE = np.dtype("<u4")
 
 _WORDS_PER_CALL = 2_000
 
+# The library's cost per text is about that of a word, so words share a text, parted by a rare one.
+_WORDS_PER_TEXT, _SEPARATOR = 100, " ^"
+
+# What may end a word. An apostrophe often belongs to it, depending on the letters that follow.
+_MARKS = punctuation.replace("'", "") + "\n"
+
 # White space, and the sign by which SentencePiece writes a space.
 _BLANKS = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["▁"]
 
 # A tokenizer that looks across spaces, or marks where a text starts, encodes this differently.
 _PROBE = "It's one of the  tests , in New York :\n 1 234 \t( é ) . . .  "
 
+# Finds further places at which the bytes of texts may be cut.
+Cuts = Callable[[np.ndarray], np.ndarray]
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file, which must be the same on every executor."""
@@ -40,8 +52,13 @@ class WordMemo:
     whether the slot is this word's. Once the space for answers is used up, it starts afresh.
     """
 
-    def __init__(self, answer: Callable[[list[str]], Iterable[bytes]], slots: int = 1 << 21):
-        self._answer = answer
+    def __init__(
+        self,
+        answer: Callable[[list[str]], Iterable[bytes]],
+        slots: int = 1 << 21,
+        more_cuts: Cuts | None = None,
+    ):
+        self._answer, self._more_cuts = answer, more_cuts
         self._tags, self._entries = np.zeros(slots, np.uint64), np.zeros(slots, np.int32)
         self._stored, self._bounds = np.empty(8 * slots, np.uint8), np.zeros(slots, np.int32)
         # Entry 0 is that of every unused slot.
@@ -49,7 +66,7 @@ class WordMemo:
 
     def __call__(self, texts: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
         """Return the answers for all words as flat numbers, with the bounds of each text."""
-        words, text_bounds = cut_before_spaces(texts)
+        words, text_bounds = cut_before_spaces(texts, self._more_cuts)
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         hashes = np.frombuffer(b"".join(map(xxh3_128_digest, distinct)), np.uint64)
@@ -91,9 +108,10 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._memo = WordMemo(self._encode_each)
+        self._memo = WordMemo(self._encode_words, more_cuts=_cuts_after_letters(self._tokenizer))
         self.largest_id = max(self._tokenizer.get_vocab().values())
         self._dtype = narrowest_type(self.largest_id)
+        self._separator_ids = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
         self._by_word = self._stops_at_spaces()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,6 +122,28 @@ class Encoder:
             ids, bounds = from_binary(pa.array(self._encode_each(texts.to_pylist())), self._dtype)
         return np.insert(ids.astype(ID_TYPE), bounds[1:], end_id), bounds + np.arange(len(bounds))
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """A word can stand between separators if a text would be cut on both of its sides."""
+        fits = [word[0] == " " and not word[-1].isspace() and word[-1] != "▁" for word in words]
+        joined = self._encode_joined([word for word, fit in zip(words, fits) if fit])
+        alone = iter(self._encode_each([word for word, fit in zip(words, fits) if not fit]))
+        return [next(joined if fit else alone) for fit in fits]
+
+    def _encode_joined(self, words: list[str]) -> Iterator[bytes]:
+        width = self._dtype.itemsize
+        for first in range(0, len(words), _WORDS_PER_TEXT):
+            group = words[first : first + _WORDS_PER_TEXT]
+            ends = []
+            if len(self._separator_ids) == 1:
+                [ids] = self._encode_each([_SEPARATOR.join(group) + _SEPARATOR])
+                is_separator = np.frombuffer(ids, self._dtype) == self._separator_ids[0]
+                ends = (width * np.flatnonzero(is_separator)).tolist()
+            # With the separator's id inside a word, the ends would be ambiguous.
+            if len(ends) == len(group):
+                yield from (ids[last + width : end] for last, end in zip([-width, *ends], ends))
+            else:
+                yield from self._encode_each(group)
+
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(encoding.ids, self._dtype).tobytes() for encoding in encodings]
@@ -112,8 +152,10 @@ class Encoder:
         added = self._tokenizer.get_added_tokens_decoder().values()
         if any(token.rstrip or " " in token.content for token in added):
             return False
+        words = [word.decode() for word in cut_before_spaces(pa.array([_PROBE]))[0].to_pylist()]
         by_word, _ = self._memo(pa.array([_PROBE]), self._dtype)
-        return [by_word.tobytes()] == self._encode_each([_PROBE])
+        whole, *each = self._encode_each([_PROBE, *words])
+        return whole == b"".join(each) == by_word.tobytes()
 
 
 @kept_while_used
@@ -129,21 +171,67 @@ def narrowest_type(largest_id: int) -> np.dtype:
     return np.dtype("<u2") if largest_id < 1 << 16 else ID_TYPE
 
 
-def cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def cut_before_spaces(texts: pa.Array, more: Cuts | None = None) -> tuple[pa.Array, np.ndarray]:
     """Cut before each space that follows no white space; return words and text bounds."""
     data, bounds = from_binary(texts, np.uint8)
     spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces] = ~_blank_endings()[data[spaces - 2], data[spaces - 1]]
     is_cut[bounds] = True
+    if more:
+        is_cut[more(data)] = True
     cuts = np.flatnonzero(is_cut)
     return to_binary(data, cuts), np.searchsorted(cuts, bounds)
 
 
+def _cuts_after_letters(tokenizer: Tokenizer) -> Cuts | None:
+    """Ask the pre-tokenizer which letters it parts from which marks; no token spans its splits."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    if splitter is None:
+        return None
+    if normalizer is not None and not _keeps_word_ends(json.loads(normalizer.__getstate__())):
+        return None
+    normal = str if normalizer is None else normalizer.normalize_str
+
+    def pieces(text: str) -> list[str]:
+        return [piece for piece, _ in splitter.pre_tokenize_str(normal(text))]
+
+    def parts(word: str, rests: Iterable[str]) -> bool:
+        return all(pieces(word + rest) == pieces(word) + pieces(rest) for rest in rests)
+
+    added = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    free = [mark for mark in _MARKS if mark not in added + normal(added)]
+    marks = [mark for mark in free if parts("a", [mark, mark + "b", mark + "1", mark + mark])]
+    if not marks:
+        return None
+    # These letters take two bytes at most.
+    letters = filter(str.isalpha, map(chr, range(0x800)))
+    endings = _endings(letter for letter in letters if parts(letter, [marks[0], marks[-1]]))
+    is_mark = bytes(chr(code) in marks for code in range(256))
+
+    def cuts(data: np.ndarray) -> np.ndarray:
+        places = np.flatnonzero(np.frombuffer(data[2:].tobytes().translate(is_mark), bool)) + 2
+        return places[endings[data[places - 2], data[places - 1]]]
+
+    return cuts
+
+
+def _keeps_word_ends(normalizer: dict) -> bool:
+    """Whether a normalizer is known to change nothing that spans a letter and a mark."""
+    if normalizer["type"] == "Sequence":
+        return all(map(_keeps_word_ends, normalizer["normalizers"]))
+    by_character = normalizer["type"] in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase")
+    return by_character or normalizer.get("pattern") == {"Regex": r"\s+"}
+
+
 @lru_cache(maxsize=1)
 def _blank_endings() -> np.ndarray:
-    """For every two bytes, whether a blank character can end in them."""
+    return _endings(_BLANKS)
+
+
+def _endings(characters: Iterable[str]) -> np.ndarray:
+    """For every two bytes, whether one of these characters can end in them."""
     endings = np.zeros((256, 256), bool)
-    for *before, last in map(str.encode, _BLANKS):
+    for *before, last in map(str.encode, characters):
         endings[before[-1] if before else slice(None), last] = True
     return endings
